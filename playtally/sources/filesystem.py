@@ -1,0 +1,47 @@
+"""Questions about paths, answered by whichever file system Spark uses for them."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    """Return the Hadoop file system of `path` and the path object to use with it."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def require_path(path: str | None, role: str) -> str:
+    """Return `path` without a trailing slash, refusing one that is unset."""
+    if not path:
+        raise ValueError(f"The {role} is not set")
+    return str(path).rstrip("/")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files under a path."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a new folder under `parent`. Only that folder is removed when the application ends."""
+    path = f"{parent}/{label}-{uuid4().hex}"
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+    file_system.deleteOnExit(hadoop_path)
+    return path

@@ -1,0 +1,41 @@
+"""Intermediate results on shared storage, where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from playtally.sources import filesystem
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return tempfile.gettempdir()
+    raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder in the cluster's shared folder that lasts as long as the application."""
+    return filesystem.make_temporary_folder(spark, _shared_folder(spark), f"playtally-{label}")
+
+
+def write_scratch(rows: DataFrame, label: str) -> str:
+    """Write rows as Parquet to a new scratch folder and return its path."""
+    path = scratch_folder(rows.sparkSession, label)
+    rows.write.mode("append").parquet(path)
+    return path
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once, now, and return them with their lineage cut.
+
+    A written table is preferred to `checkpoint()`: later passes read only the columns they need,
+    and Spark knows its size when it plans a join.
+    """
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows, label))

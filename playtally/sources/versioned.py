@@ -1,0 +1,158 @@
+"""Parquet tables whose changes appear whole or not at all."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
+
+from playtally.sources import filesystem
+
+FULL, APPEND, UPSERT = "full", "append", "upsert"
+DELETED = "row_deleted"
+UPSERTS_BEFORE_COMPACTION = 32
+
+
+class Version(NamedTuple):
+    """One committed write."""
+
+    number: int
+    kind: str
+    folder: str
+
+
+@dataclass
+class VersionedTable:
+    """A table kept as a sequence of write-once Parquet folders.
+
+    Every write goes to a folder of its own and counts only once Spark has put its `_SUCCESS` marker
+    there. A stopped job therefore leaves the old state, and nothing is ever overwritten or removed.
+    A write given a `number` that is already committed does nothing, which makes a replayed stream
+    batch or a restarted job harmless. A table has one writer at a time and any number of readers.
+
+    `key` is needed to write or read upserts. `schema` saves reading it from the files, and is needed
+    for a partitioned table that may be empty.
+    """
+
+    spark: SparkSession
+    path: str
+    key: Sequence[str] = ()
+    schema: StructType | None = None
+    partition_by: Sequence[str] = ()
+
+    def versions(self) -> list[Version]:
+        """The committed writes, oldest first. A compaction follows the write whose number it shares."""
+        found = []
+        for marker in filesystem.matching(self.spark, f"{self.path}/version=*/_SUCCESS"):
+            folder = marker.rpartition("/")[0]
+            number, kind = re.search(r"version=(\d+)-(\w+)-\w+$", folder).groups()
+            found.append(Version(int(number), kind, folder))
+        return sorted(found, key=lambda version: (version.number, version.kind == FULL))
+
+    def latest_number(self) -> int:
+        """The number of the last committed write, -1 before the first."""
+        versions = self.versions()
+        return versions[-1].number if versions else -1
+
+    def exists(self) -> bool:
+        """Whether any write has been committed."""
+        return self.latest_number() >= 0
+
+    def live_versions(self, as_of: int | None = None) -> list[Version]:
+        """The last full write and those after it. Older folders are only history and may be expired."""
+        versions = [version for version in self.versions() if as_of is None or version.number <= as_of]
+        start = max((place for place, version in enumerate(versions) if version.kind == FULL), default=0)
+        return versions[start:]
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The table's rows now, or as they were after write number `as_of`."""
+        versions = self.live_versions(as_of)
+        if not versions:
+            raise FileNotFoundError(f"No committed table at {self.path}")
+        base = [version for version in versions if version.kind != UPSERT]
+        upserts = [version for version in versions if version.kind == UPSERT]
+        if not upserts:
+            return self._scan(base).drop("version")
+        changed = self._latest_per_key(upserts).where(~F.col(DELETED)).drop(DELETED)
+        # The changed keys come straight from their files, so Spark sees when they are few enough
+        # to broadcast and then leaves the large base unshuffled.
+        untouched = self._scan(base).join(self._scan(upserts).select(*self.key), list(self.key), "left_anti")
+        return untouched.select(*changed.columns).unionByName(changed)
+
+    def read_or_empty(self) -> DataFrame:
+        """Like `read`, but before the first write it gives no rows of the declared `schema`."""
+        if self.exists():
+            return self.read()
+        return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
+
+    def written_since(self, number: int) -> DataFrame:
+        """The rows appended or upserted after write `number`, for jobs that follow the table."""
+        later = [version for version in self.versions() if version.number > number and version.kind != FULL]
+        return self._scan(later).drop("version", DELETED) if later else self.read().limit(0)
+
+    def replace(self, rows: DataFrame, number: int | None = None) -> None:
+        """Make `rows` the whole content."""
+        self._commit(rows, FULL, number)
+
+    def append(self, rows: DataFrame, number: int | None = None) -> None:
+        """Add rows. In a keyed table their keys must be ones it has never held."""
+        self._commit(rows, APPEND, number)
+
+    def upsert(self, rows: DataFrame, number: int | None = None, delete_where: Column | None = None) -> None:
+        """Add or replace one row per key, or remove it where `delete_where` holds.
+
+        Only the given rows are written, so the cost follows the change rather than the table.
+        """
+        columns = self.schema.names if self.schema else rows.columns
+        flagged = rows.select(*columns, (F.lit(False) if delete_where is None else delete_where).alias(DELETED))
+        live = self.live_versions()
+        if not live:
+            self.replace(flagged.where(~F.col(DELETED)).drop(DELETED), number)
+            return
+        if sum(version.kind == UPSERT for version in live) >= UPSERTS_BEFORE_COMPACTION:
+            self.compact()
+        self._commit(flagged, UPSERT, number)
+
+    def compact(self) -> None:
+        """Rewrite the current rows as one full version, so that reads have nothing to merge."""
+        live = self.live_versions()
+        if len(live) > 1:
+            self._write(self.read(), self.new_folder(FULL, live[-1].number))
+
+    def new_folder(self, kind: str, number: int) -> str:
+        """A folder for one attempt at a write. Its random suffix keeps it clear of stopped attempts."""
+        return f"{self.path}/version={number:012d}-{kind}-{uuid4().hex[:12]}"
+
+    def _commit(self, rows: DataFrame, kind: str, number: int | None) -> None:
+        latest = self.latest_number()
+        if number is None:
+            number = latest + 1
+        if number > latest:
+            self._write(rows, self.new_folder(kind, number))
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder, partitionBy=list(self.partition_by) or None)
+        self.schema = StructType([field for field in rows.schema if field.name != DELETED])
+
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        reader = self.spark.read.option("basePath", self.path)
+        if self.schema is not None:
+            flag = [StructField(DELETED, BooleanType())] if versions[0].kind == UPSERT else []
+            reader = reader.schema(StructType([*self.schema, *flag]))
+        return reader.parquet(*[version.folder for version in versions])
+
+    def _latest_per_key(self, upserts: Sequence[Version]) -> DataFrame:
+        if not self.key:
+            raise ValueError(f"The table at {self.path} holds upserts, so it must be opened with its key")
+        rows = self._scan(upserts)
+        if len(upserts) == 1:
+            return rows.drop("version")
+        latest = F.max_by(F.struct(*rows.drop("version").columns), "version")
+        return rows.groupBy(*self.key).agg(latest.alias("latest")).select("latest.*")
