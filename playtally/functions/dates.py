@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playtally.functions.columns import ColumnOrName, as_column
 
 MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
 
 
 def day_of(time: ColumnOrName) -> Column:
@@ -30,17 +31,12 @@ def midnight(day: ColumnOrName) -> Column:
     return as_column(day).cast("timestamp_ntz")
 
 
-def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Elapsed seconds as an exact decimal, microseconds included.
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Elapsed microseconds as a whole number.
 
     Subtraction is used because `timestamp_diff` reads its arguments in the session's time zone
     and moves those that fall into a daylight-saving gap.
     """
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
-
-
-def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Elapsed microseconds as a whole number."""
     return F.call_function("div", as_column(end) - as_column(start), F.expr("INTERVAL 1 MICROSECOND"))
 
 

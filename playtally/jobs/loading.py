@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.arithmetic import count_or_zero
-from playtally.jobs.parallel import run_for_each
 from playtally.notices import warn_of_rows
 from playtally.operators.deliveries import UNKNOWN_USER
 from playtally.operators.frames import stack, stack_labelled
 from playtally.operators.kpis import daily_kpis
 from playtally.operators.quality import surplus_key_rows, unknown_user_rows
 from playtally.operators.skew import Lookup
+from playtally.parallel import run_for_each
 from playtally.schemas import EVENTS, ID, PLAYERS, SESSIONS, STORED_TABLES, Table
 from playtally.sources.csv_exports import CsvExports
 from playtally.sources.filesystem import require_path

@@ -121,10 +121,8 @@ def _on_days(time: str, days: list[date]) -> Column:
 
 def _days_changed_since(sessions: VersionedTable, number: int) -> list[date]:
     """The old and new start dates of the sessions written after write `number`, each once."""
-    written = sessions.written_since(number)
-    replaced = sessions.read(as_of=number).join(written, SESSIONS.key, "left_semi")
-    starts = written.select("session_start").union(replaced.select("session_start"))
-    return [day for (day,) in starts.select(day_of("session_start")).distinct().collect()]
+    days = sessions.rows_changed_since(number).select(day_of("session_start")).distinct()
+    return [day for (day,) in days.collect()]
 
 
 def refresh_daily_kpis(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.jobs.parallel import run_for_each
 from playtally.operators import engagement, experiments, profiling
 from playtally.operators.bootstrap import ab_bootstrap
 from playtally.operators.frames import stack, stack_labelled
+from playtally.parallel import run_for_each
 from playtally.schemas import STORED_TABLES
 from playtally.sources.dataset import Dataset
 from playtally.sources.filesystem import require_path

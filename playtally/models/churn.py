@@ -90,7 +90,9 @@ def churn_quality(predictions: DataFrame) -> DataFrame:
         F.col("idle_days").cast("double"),
     ).unpivot(["churned", "error"], ["model", "idle_days"], "scorer", "score")
     counts = scores.groupBy("scorer", "score").agg(
-        F.count_if("churned").alias("left"), F.count_if(~F.col("churned")).alias("stayed"), F.sum("error").alias("error")
+        F.count_if("churned").alias("left"),
+        F.count_if(~F.col("churned")).alias("stayed"),
+        F.sum("error").alias("error"),
     )
     outranked = F.sum("stayed").over(Window.partitionBy("scorer").orderBy("score")) - F.col("stayed") / 2
     ranked = counts.withColumn("ordered_pairs", F.col("left") * outranked)

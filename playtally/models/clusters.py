@@ -49,7 +49,7 @@ def rfm_clusters(
     if not users:
         return measures.withColumn("segment", F.lit(1))
 
-    scaled = [(log - mean) / deviation if deviation else F.lit(0.0) for log, mean, deviation in zip(logs, means, deviations)]
+    scaled = [(log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, means, deviations)]
     point = array_to_vector(F.array(*scaled))
     # Sorting makes the seeded start independent of the order in which shuffled rows arrive.
     points = measures.groupBy(*MEASURES).count().sortWithinPartitions(*MEASURES).withColumn("features", point)

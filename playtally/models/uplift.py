@@ -73,7 +73,8 @@ def _normal_equations(examples: DataFrame) -> DataFrame:
         F.count("*").alias("users"), F.avg(outcome).alias("outcome")
     )
     exposure = F.col("treated") - F.col("propensity")
-    entries = cells.join(typical, STRATUM).withColumn("row", F.explode(_slots())).withColumn("column", F.explode(_slots()))
+    rows = cells.join(typical, STRATUM).withColumn("row", F.explode(_slots()))
+    entries = rows.withColumn("column", F.explode(_slots()))
     return entries.groupBy("test_name", "fold", "row", "column").agg(
         F.sum(F.col("users") * exposure * exposure).alias("gram"),
         F.sum(F.col("users") * exposure * (F.col("outcome") - F.col("usual"))).alias("moment"),

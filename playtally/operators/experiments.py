@@ -33,24 +33,26 @@ LENGTH_METRIC = "session_minutes"
 
 
 def enrolments(assignments: DataFrame) -> DataFrame:
-    """One row per test and user: test_group, test_start_date and, if they cannot take part, why.
+    """One row per test and user: test_group and test_start_date, or else the reason for `exclusion`.
 
-    Identical assignments count once. `exclusion` is 'conflicting' for a user logged with two groups
-    or two start dates, 'other_group' for a group other than A and B, and otherwise null.
+    Identical assignments count once. A user logged with two groups or two start dates is
+    'conflicting', and one in a group other than A and B is 'other_group'; their test_group is null.
     """
-    assignment = F.struct("test_group", "test_start_date")
-    extremes = assignments.groupBy("test_name", "user_id").agg(
-        F.min(assignment).alias("lowest"), F.max(assignment).alias("highest")
+    group = F.col("test_group")
+    one_start = F.min("test_start_date") == F.max("test_start_date")
+    # Deciding the arm from flags leaves no text in the aggregate, which Spark can then hash, not sort.
+    arm = F.when(F.every(group == CONTROL), CONTROL).when(F.every(group == TREATMENT), TREATMENT)
+    conflicting = ~one_start | (F.min(group) != F.max(group))
+    return assignments.groupBy("test_name", "user_id").agg(
+        F.when(one_start, arm).alias("test_group"),
+        F.min("test_start_date").alias("test_start_date"),
+        F.when(conflicting, "conflicting").when(arm.isNull(), "other_group").alias("exclusion"),
     )
-    exclusion = F.when(F.col("lowest") != F.col("highest"), "conflicting").when(
-        ~F.col("lowest.test_group").isin(CONTROL, TREATMENT), "other_group"
-    )
-    return extremes.select("test_name", "user_id", "lowest.*", exclusion.alias("exclusion"))
 
 
 def participants(assignments: DataFrame) -> DataFrame:
     """Columns: test_name, user_id, test_group, test_start_date, for the users who take part."""
-    return enrolments(assignments).where(F.isnull("exclusion")).drop("exclusion")
+    return enrolments(assignments).where(F.isnotnull("test_group")).drop("exclusion")
 
 
 def excluded_assignments(assignments: DataFrame) -> DataFrame:
@@ -77,9 +79,8 @@ def spend_between(first_test_day: int, last_test_day: int) -> Column:
 
 def ab_srm(assignments: DataFrame, control_share: float = 0.5) -> DataFrame:
     """Chi-square test of each test's split against the planned one, with counts of who was left out."""
-    eligible = F.isnull("exclusion")
     counts = enrolments(assignments).groupBy("test_name").agg(
-        *[F.count_if(eligible & (F.col("test_group") == group)).alias(f"n_{arm}") for arm, group in ARMS.items()],
+        *[F.count_if(F.col("test_group") == group).alias(f"n_{arm}") for arm, group in ARMS.items()],
         F.count_if(F.col("exclusion") == "other_group").alias("n_other"),
         F.count_if(F.col("exclusion") == "conflicting").alias("n_conflicting"),
     )

@@ -127,7 +127,7 @@ def revenue_mix(players: DataFrame, sessions: DataFrame, by: Sequence[str] = ("s
     months = cells.groupBy("month").agg(F.sum("revenue").alias("month_total"))
     months = months.withColumn("grand_total", F.sum("month_total").over(whole_series()))
     segment_total = F.sum("revenue").over(Window.partitionBy(*by))
-    shares = cells.join(months, "month").select(
+    shares = cells.join(months, "month", "left").select(
         *by,
         "month",
         "revenue",

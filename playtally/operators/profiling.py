@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from playtally.functions.arithmetic import mean_of
+from playtally.functions.arithmetic import count_or_zero, mean_of, money_or_zero, money_sum
 from playtally.functions.dates import day_of
 from playtally.functions.parsing import parse_value
+from playtally.operators.frames import stack
 from playtally.operators.ranking import group_columns, quantiles_of_counts, value_counts
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -31,6 +32,37 @@ def table_extent(rows: DataFrame, time: str) -> DataFrame:
     )
 
 
+def daily_volume(rows: DataFrame, money: str) -> DataFrame:
+    """Per value of the column `day`: row_count, distinct users and money_total."""
+    return rows.groupBy("day").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("user_id").alias("users"),
+        money_sum(money).alias("money_total"),
+    )
+
+
+def user_volume(players: DataFrame, sessions: DataFrame, events: DataFrame) -> DataFrame:
+    """Per user in any of the tables: registration_date, sessions, revenue, events and amount.
+
+    Spark forgets how a full outer join's rows are arranged, so a chain of them would shuffle even
+    bucketed tables. Players and the users missing from them are therefore joined separately.
+    """
+    play = sessions.groupBy("user_id").agg(F.count("*").alias("sessions"), F.sum("revenue").alias("revenue"))
+    money = events.groupBy("user_id").agg(F.count("*").alias("events"), F.sum("amount").alias("amount"))
+    registered = players.join(play, "user_id", "left").join(money, "user_id", "left")
+    strangers = play.join(players, "user_id", "left_anti").join(
+        money.join(players, "user_id", "left_anti"), "user_id", "full"
+    )
+    return stack([registered, strangers]).select(
+        "user_id",
+        "registration_date",
+        count_or_zero("sessions").alias("sessions"),
+        money_or_zero("revenue").alias("revenue"),
+        count_or_zero("events").alias("events"),
+        money_or_zero("amount").alias("amount"),
+    )
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, in one pass: column_name, data_type, value_count and missing (null or NaN)."""
 

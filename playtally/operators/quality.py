@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.arithmetic import count_or_zero
-from playtally.functions.columns import any_of
 from playtally.functions.dates import day_of
 from playtally.operators.frames import stack, stack_labelled
-from playtally.operators.skew import running_max, salted_join
+from playtally.operators.skew import Lookup, running_max
 from playtally.schemas import EVENT_TYPES, EVENTS, SESSIONS, Table
 from playtally.sources.scratch import materialize
 
@@ -42,8 +41,9 @@ def validate_constraints(rows: DataFrame, table: Table, users: DataFrame) -> Dat
     return stack_labelled(checks, "rule")
 
 
-def _tally(counts: DataFrame, findings: Sequence[str]) -> DataFrame:
+def _tally(counts: DataFrame) -> DataFrame:
     """Turn rows of user_id and one count per finding into finding, row_count, users."""
+    findings = counts.drop("user_id").columns
     per_user = counts.groupBy("user_id").agg(*[F.sum(name).alias(name) for name in findings])
 
     def totals(name: str) -> Column:
@@ -56,50 +56,71 @@ def _tally(counts: DataFrame, findings: Sequence[str]) -> DataFrame:
     return per_user.agg(F.array(*map(totals, findings)).alias("totals")).select(F.inline("totals"))
 
 
-def _rows_where(rows: DataFrame, **conditions: Column) -> DataFrame:
-    flags = [condition.cast("int").alias(name) for name, condition in conditions.items()]
-    return rows.where(any_of(conditions.values())).select("user_id", *flags)
-
-
-def _before_registration(rows: DataFrame, table: Table, players: DataFrame) -> DataFrame:
-    user_days = rows.groupBy("user_id", day_of(table.time_column).alias("day")).count()
+def _before_registration(counts: DataFrame, time: str, players: DataFrame) -> DataFrame:
+    """From rows that each stand for `count` stored ones: those dated before their user's registration."""
+    user_days = counts.groupBy("user_id", day_of(time).alias("day")).agg(F.sum("count").alias("before_registration"))
     early = user_days.join(players, "user_id").where(F.col("day") < F.col("registration_date"))
-    return early.select("user_id", F.col("count").alias("before_registration"))
+    return early.select("user_id", "before_registration")
 
 
-def _repeated(rows: DataFrame, table: Table) -> DataFrame:
-    copies = rows.groupBy(*[name for name in table.columns if name != table.key]).count().where("count > 1")
-    return copies.select("user_id", (F.col("count") - 1).alias("repeated"))
+def _content(table: Table) -> list[str]:
+    return [name for name in table.columns if name != table.key]
 
 
-def _overlaps(sessions: DataFrame) -> DataFrame:
-    """Count sessions that start before an earlier one ends, earlier meaning by start and then id.
+def _session_findings(players: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Partial counts per user of early, repeated, backward and overlapping sessions.
 
     Sessions are first merged per user and start, so that a mass of copies is one row. If a session
-    with an earlier start is still open they all overlap it. Otherwise the lowest id that has any
-    length opens the instant, and the sessions with higher ids overlap that one.
+    with an earlier start is still open, they all overlap it. Otherwise the lowest id that has any
+    length is the opener, and the ids above it overlap that one. Only the few starts that several
+    sessions share are looked at row by row.
     """
     instant = ["user_id", "session_start"]
-    has_length = F.col("session_end") > F.col("session_start")
-    instants = sessions.groupBy(*instant).agg(
-        F.max("session_end").alias("session_end"),
-        F.count("*").alias("sessions"),
-        F.count_if(has_length).alias("with_length"),
-        F.min(F.when(has_length, F.col("session_id"))).alias("opener"),
+    start, end = F.col("session_start"), F.col("session_end")
+    starts = sessions.groupBy(*instant).agg(
+        F.count("*").alias("count"),
+        F.count_if(end < start).alias("ends_before_start"),
+        F.min(F.when(end > start, F.col("session_id"))).alias("opener"),
+        F.max(end).alias("session_end"),
     )
-    instants = materialize(instants, "session-starts")
+    starts = materialize(starts, "session-starts")
 
-    mixed = instants.where("with_length > 0 AND with_length < sessions").select(*instant, "opener")
-    empty_followers = salted_join(sessions.where(~has_length), mixed, instant, "session_id").where(
-        "session_id > opener"
+    shared = Lookup(starts.where("count > 1").select(*instant, "opener"), instant)
+    copies = shared.attach(sessions, spread_by="session_id").groupBy(*_content(SESSIONS)).agg(
+        (F.count("*") - 1).alias("repeated"),
+        F.count_if(F.col("session_id") > F.col("opener")).alias("after_opener"),
+    )
+    copies = materialize(copies, "shared-starts")
+
+    timeline = stack([starts, copies]).select(*instant, "session_end", "count", "after_opener")
+    overlaps = F.when(F.col("running_max") > start, F.col("count")).otherwise(F.col("after_opener"))
+    return stack(
+        [
+            _before_registration(starts, "session_start", players),
+            copies.select("user_id", "repeated"),
+            starts.where("ends_before_start > 0").select("user_id", "ends_before_start"),
+            running_max(timeline, *instant, "session_end", inclusive=False)
+            .select("user_id", overlaps.alias("overlaps"))
+            .where("overlaps > 0"),
+        ]
     )
-    followers = F.greatest(F.col("with_length") - 1, F.lit(0)).alias("followers")
-    timeline = instants.select(*instant, "session_end", "sessions", followers).unionByName(
-        empty_followers.select(*instant, "session_end", F.lit(0).alias("sessions"), F.lit(1).alias("followers"))
+
+
+def _event_findings(players: DataFrame, events: DataFrame) -> DataFrame:
+    """Partial counts per user of early, repeated, negative and oddly typed events."""
+    copies = events.groupBy(*_content(EVENTS)).count().where("count > 1")
+    negative, undocumented = F.col("amount") < 0, ~F.col("event_type").isin(*EVENT_TYPES)
+    return stack(
+        [
+            _before_registration(events.withColumn("count", F.lit(1)), "event_time", players),
+            copies.select("user_id", (F.col("count") - 1).alias("repeated")),
+            events.where(negative | undocumented).select(
+                "user_id",
+                negative.cast("int").alias("negative_amount"),
+                undocumented.cast("int").alias("unknown_type"),
+            ),
+        ]
     )
-    still_open = F.col("running_max") > F.col("session_start")
-    overlaps = F.when(still_open, F.col("sessions")).otherwise(F.col("followers")).alias("overlaps")
-    return running_max(timeline, *instant, "session_end", inclusive=False).select("user_id", overlaps)
 
 
 def plausibility_audit(players: DataFrame, sessions: DataFrame, events: DataFrame) -> DataFrame:
@@ -108,21 +129,9 @@ def plausibility_audit(players: DataFrame, sessions: DataFrame, events: DataFram
     Both tables are checked for rows dated before registration and rows repeated under another id;
     sessions for negative lengths and overlaps; events for negative amounts and undocumented types.
     """
-    particular = {
-        SESSIONS: [
-            _rows_where(sessions, ends_before_start=F.col("session_end") < F.col("session_start")),
-            _overlaps(sessions),
-        ],
-        EVENTS: [
-            _rows_where(
-                events,
-                negative_amount=F.col("amount") < 0,
-                unknown_type=~F.col("event_type").isin(*EVENT_TYPES),
-            )
-        ],
-    }
-    reports = {}
-    for table, rows in ((SESSIONS, sessions), (EVENTS, events)):
-        counts = stack([_before_registration(rows, table, players), _repeated(rows, table), *particular[table]])
-        reports[table.name] = _tally(counts, counts.drop("user_id").columns)
-    return stack_labelled(reports)
+    return stack_labelled(
+        {
+            SESSIONS.name: _tally(_session_findings(players, sessions)),
+            EVENTS.name: _tally(_event_findings(players, events)),
+        }
+    )

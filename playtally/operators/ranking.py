@@ -11,19 +11,21 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import ColumnOrName, as_column
 
 BANDS_PER_E_FOLD = 2_048
-ID_BITS_PER_LEVEL = 21
+ID_BITS_PER_LEVEL = 14
 
 
 def magnitude_band(value: ColumnOrName) -> Column:
     """An order-preserving cell about 0.05% wide. All 64-bit numbers fit in under 200,000 of them."""
     number = as_column(value).cast("double")
-    return (F.signum(number) * F.log1p(F.least(F.abs(number), F.lit(1e300))) * BANDS_PER_E_FOLD).cast("int")
+    band = F.signum(number) * F.log1p(F.least(F.abs(number), F.lit(1e300))) * BANDS_PER_E_FOLD
+    # Were it nullable, a join on it would add a filter to one of two otherwise shared scans.
+    return F.coalesce(band.cast("int"), F.lit(0))
 
 
 def locate_ranks(
@@ -104,34 +106,39 @@ def exact_quantiles(
     return found.select(*group_columns(by), "value_count", *quantiles)
 
 
+def _tile_limits(rows: DataFrame, orders: Mapping[str, Column], identifier: Column, tiles: int) -> list[Row]:
+    """The `value` and `id` of the first row of every tile but the lowest, with its order's name as `group`."""
+    total, lowest, highest = rows.agg(F.count("*"), F.min(identifier), F.max(identifier)).first()
+    if total < 2:
+        return []
+    size, larger_tiles = divmod(total, tiles)
+    first_ranks = [F.lit(size * tile + min(tile, larger_tiles)) for tile in range(1, tiles)]
+
+    # Ties are narrowed by ever longer prefixes of the id, in as many levels as its range needs.
+    shifts = reversed(range(ID_BITS_PER_LEVEL, (highest - lowest).bit_length(), ID_BITS_PER_LEVEL))
+    prefixes = {f"id_above_bit_{shift}": F.shiftright("id", shift) for shift in shifts}
+    coarsest, *finer = [*prefixes, "id"]
+    levels = [["band"], ["value", coarsest], *[[name] for name in finer]]
+
+    stacked = rows.select(identifier.alias("id"), *[order.alias(name) for name, order in orders.items()])
+    cells = stacked.unpivot("id", list(orders), "group", "value").withColumns(
+        {"weight": F.lit(1), "band": magnitude_band("value"), **prefixes}
+    )
+    return locate_ranks(cells, levels, lambda _: first_ranks, fixed_groups=True).collect()
+
+
 def with_tiles(rows: DataFrame, orders: Mapping[str, Column], tie_breaker: str, tiles: int) -> DataFrame:
     """Add, for each named order, the column `ntile(tiles) OVER (ORDER BY order, tie_breaker)`.
 
     The orders are non-null integers and `tie_breaker` is a unique integer column. Only the first
-    row of each tile is searched for; every row is then compared with those few limits where it
-    lies. Ties are narrowed by the bits of the tie-breaker, so it does not matter if most rows share
-    one value. `rows` is read several times and should be materialized.
+    row of each tile is searched for, and every row is then compared with those few limits where it
+    lies. It does not matter if most rows share one value. `rows` is read several times and should
+    be materialized.
     """
     if tiles < 2:
         raise ValueError("At least two tiles are needed")
-    orders = {name: order.cast("bigint") for name, order in orders.items()}
     identifier = F.col(tie_breaker).cast("bigint")
-    stacked = rows.select(identifier.alias("id"), *[order.alias(name) for name, order in orders.items()])
-    cells = stacked.unpivot("id", list(orders), "group", "value").withColumns(
-        {
-            "weight": F.lit(1),
-            "band": magnitude_band("value"),
-            "id_high": F.shiftright("id", 2 * ID_BITS_PER_LEVEL),
-            "id_middle": F.shiftright("id", ID_BITS_PER_LEVEL),
-        }
-    )
-
-    def first_ranks(total: Column) -> list[Column]:
-        smallest_tile = F.call_function("div", total, F.lit(tiles))
-        return [smallest_tile * tile + F.least(total % tiles, F.lit(tile)) for tile in range(1, tiles)]
-
-    levels = [["band"], ["value", "id_high"], ["id_middle"], ["id"]]
-    limits = locate_ranks(cells, levels, first_ranks, fixed_groups=True).collect()
+    limits = _tile_limits(rows, orders, identifier, tiles)
 
     def tile_of(name: str, order: Column) -> Column:
         reached = [

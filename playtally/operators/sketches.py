@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import month_of
@@ -26,20 +26,17 @@ def daily_user_sketches(
 
 def active_users_from_sketches(sketches: DataFrame, by: str = "source") -> DataFrame:
     """Estimated users on the 1, 7 and 30 dates ending with every date, from daily sketches alone."""
-    longest = max(ACTIVE_USER_WINDOWS.values())
-    spread = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(longest - 1))))
-
-    def users_within(days: int) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < days, F.col("sketch"))))
-
-    estimates = spread.groupBy(by, F.date_add("day", "age").alias("day")).agg(
-        *[users_within(days).alias(f"approx_{name}") for name, days in ACTIVE_USER_WINDOWS.items()]
-    )
     span = sketches.select(F.struct(F.min("day").alias("first"), F.max("day").alias("last"))).scalar()
     offsets = F.explode(F.sequence(F.lit(0), F.datediff("span.last", "span.first")))
     groups = sketches.select(by).distinct().withColumn("span", span).withColumn("offset", offsets)
     calendar = groups.select(by, F.date_add("span.first", "offset").alias("day"))
-    return calendar.join(estimates, [by, "day"], "left").fillna(0)
+
+    def users_within(days: int) -> Column:
+        trailing = Window.partitionBy(by).orderBy("day").rowsBetween(1 - days, 0)
+        return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(trailing))
+
+    estimates = [users_within(days).alias(f"approx_{name}") for name, days in ACTIVE_USER_WINDOWS.items()]
+    return calendar.join(sketches, [by, "day"], "left").select(by, "day", *estimates)
 
 
 def approx_amount_quantiles(

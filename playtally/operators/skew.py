@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import any_null
-from playtally.functions.dates import MICROS_PER_MINUTE, epoch_micros
+from playtally.functions.dates import MICROS_PER_DAY, epoch_micros
 from playtally.sources import filesystem
 from playtally.sources.scratch import write_scratch
 
@@ -27,15 +27,15 @@ JoinType = Literal["inner", "left"]
 
 
 def heavy_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys with the most rows and the `shards` each should be split into, marked for broadcast.
+    """The keys with the most rows and the `shards` each should be split into.
 
-    There are at most `MAX_HEAVY_KEYS`, so any key left out holds under 1 / `MAX_HEAVY_KEYS` of the
-    rows and is handled as an ordinary one.
+    There are at most `MAX_HEAVY_KEYS`, so the result is safe to broadcast. A key left out holds
+    under 1 / `MAX_HEAVY_KEYS` of the rows and is handled, in full, as an ordinary one.
     """
     sizes = rows.groupBy(*key).count().where(F.col("count") > HEAVY_KEY_ROWS)
     heaviest = sizes.orderBy(F.desc("count"), *key).limit(MAX_HEAVY_KEYS)
     shards = F.least(F.ceil(F.col("count") / HEAVY_KEY_ROWS), F.lit(MAX_SHARDS))
-    return F.broadcast(heaviest.select(*key, shards.cast("int").alias("shards")))
+    return heaviest.select(*key, shards.cast("int").alias("shards"))
 
 
 def salted_join(
@@ -47,7 +47,7 @@ def salted_join(
     and its lookup row is repeated in each shard. Rows with a null key are scattered as well.
     """
     key = list(key)
-    heavy = heavy_keys(rows, key)
+    heavy = F.broadcast(heavy_keys(rows, key))
     shards = F.coalesce("shards", F.lit(1))
     row_shards = F.when(any_null(key), MAX_SHARDS).otherwise(shards)
     scattered = rows.join(heavy, key, "left").withColumn("shard", F.pmod(F.hash(spread_by), row_shards))
@@ -79,29 +79,25 @@ class Lookup:
 def running_max(timeline: DataFrame, key: str, time: str, value: str, *, inclusive: bool) -> DataFrame:
     """Add `running_max`: the greatest `value` of the same key before `time`, or up to it if inclusive.
 
-    An ordinary key is one window. A heavy key is cut into minutes, each a window of its own, and a
-    second window over one row per minute carries the maximum forward. Rows of a heavy key that
-    share an instant are merged first, so every other column must be a measure that can be summed.
+    An ordinary key is one window. A heavy key is cut into time slices, the more per day the heavier
+    it is. Each is a window of its own, and a second window over one row per slice carries the
+    maximum forward. Rows of a heavy key that share an instant are merged first, so every other
+    column must be a measure that can be summed.
     """
     measures = [name for name in timeline.columns if name not in (key, time, value)]
-    heavy = heavy_keys(timeline, [key])
+    heavy = F.broadcast(heavy_keys(timeline, [key]))
     so_far = Window.orderBy(epoch_micros(time)).rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
 
     ordinary = timeline.join(heavy, key, "left_anti")
     ordinary = ordinary.withColumn("running_max", F.max(value).over(so_far.partitionBy(key)))
 
-    instants = (
-        timeline.join(heavy, key, "left_semi")
-        .groupBy(key, time)
-        .agg(F.max(value).alias(value), *[F.sum(name).alias(name) for name in measures])
-        .withColumn("minute", F.floor(epoch_micros(time) / MICROS_PER_MINUTE))
+    slice_no = F.floor(epoch_micros(time) / MICROS_PER_DAY * F.col("shards"))
+    sliced = timeline.join(heavy, key).withColumn("slice", slice_no)
+    earlier_slices = Window.partitionBy(key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sliced.groupBy(key, "slice").agg(F.max(F.max(value)).over(earlier_slices).alias("carried"))
+    instants = sliced.groupBy(time, key, "slice").agg(
+        F.max(value).alias(value), *[F.sum(name).alias(name) for name in measures]
     )
-    earlier_minutes = Window.partitionBy(key).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        instants.groupBy(key, "minute")
-        .agg(F.max(value).alias(value))
-        .select(key, "minute", F.max(value).over(earlier_minutes).alias("carried"))
-    )
-    within_minute = F.max(value).over(so_far.partitionBy(key, "minute"))
-    sliced = instants.join(carried, [key, "minute"]).withColumn("running_max", F.greatest("carried", within_minute))
-    return ordinary.unionByName(sliced.drop("minute", "carried"))
+    overall = F.greatest("carried", F.max(value).over(so_far.partitionBy(key, "slice")))
+    resolved = instants.join(carried, [key, "slice"]).withColumn("running_max", overall)
+    return ordinary.unionByName(resolved.drop("slice", "carried"))

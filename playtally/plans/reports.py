@@ -2,60 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.jobs import reporting
 from playtally.plans import cohorts, engagement, experiments, funnels, monetization, profiling, segments, timeseries
+from playtally.plans.catalog import Plan, definition_sql
 from playtally.plans.storage import SCAN_TABLE_SQL
 from playtally.sources.dataset import Dataset
 from playtally.sources.scratch import scratch_folder
 
-Plan = Callable[[SparkSession, str], DataFrame]
-
-# The plans of each set, with the SQL that defines them.
-BASIC_REPORTS = {
-    engagement.daily_registrations: engagement.DAILY_REGISTRATIONS_SQL,
-    engagement.top_countries: engagement.TOP_COUNTRIES_SQL,
-    engagement.dau: engagement.DAU_SQL,
-    engagement.mau: engagement.MAU_SQL,
-    engagement.stickiness: engagement.STICKINESS_SQL,
-    engagement.avg_session_minutes: engagement.AVG_SESSION_MINUTES_SQL,
-    monetization.top_games: monetization.TOP_GAMES_SQL,
-    engagement.daily_event_counts: engagement.DAILY_EVENT_COUNTS_SQL,
-    monetization.paying_users: monetization.PAYING_USERS_SQL,
-    monetization.recent_spenders: monetization.RECENT_SPENDERS_SQL,
-}
-COHORT_REPORTS = {
-    segments.rfm_scores: segments.RFM_SCORES_SQL,
-    funnels.activation_funnel: funnels.ACTIVATION_FUNNEL_SQL,
-    timeseries.rolling_user_purchases: timeseries.ROLLING_USER_PURCHASES_SQL,
-    timeseries.rolling_revenue: timeseries.ROLLING_REVENUE_SQL,
-    cohorts.cohort_retention: cohorts.COHORT_RETENTION_SQL,
-    monetization.first_deposit: monetization.FIRST_DEPOSIT_SQL,
-    monetization.deposit_conversion: monetization.DEPOSIT_CONVERSION_SQL,
-    monetization.payer_conversion: monetization.PAYER_CONVERSION_SQL,
-    monetization.arppu: monetization.ARPPU_SQL,
-    monetization.arpdau: monetization.ARPDAU_SQL,
-}
-ADVANCED_REPORTS = {
-    timeseries.revenue_anomalies: timeseries.REVENUE_ANOMALIES_SQL,
-    monetization.revenue_mix: monetization.REVENUE_MIX_SQL,
-    cohorts.cohort_ltv: cohorts.COHORT_LTV_SQL,
-    engagement.churned_users: engagement.CHURNED_USERS_SQL,
-}
-
-
-def _run(spark: SparkSession, location: str, output: str | None, plans: Mapping[Plan, str]) -> DataFrame:
+# A set's reports are started in this order, so the slowest come first.
+BASIC_REPORTS = (
+    engagement.dau,
+    engagement.mau,
+    engagement.stickiness,
+    engagement.avg_session_minutes,
+    engagement.daily_event_counts,
+    monetization.recent_spenders,
+    monetization.paying_users,
+    monetization.top_games,
+    engagement.daily_registrations,
+    engagement.top_countries,
+)
+COHORT_REPORTS = (
+    segments.rfm_scores,
+    funnels.activation_funnel,
+    timeseries.rolling_user_purchases,
+    cohorts.cohort_retention,
+    monetization.payer_conversion,
+    monetization.arpdau,
+    monetization.first_deposit,
+    monetization.deposit_conversion,
+    monetization.arppu,
+    timeseries.rolling_revenue,
+)
+ADVANCED_REPORTS = (
+    monetization.revenue_mix,
+    cohorts.cohort_ltv,
+    engagement.churned_users,
+    timeseries.revenue_anomalies,
+)
+
+
+def _run(spark: SparkSession, location: str, output: str | None, plans: Sequence[Plan]) -> DataFrame:
     builders = {plan.__name__: partial(plan, spark, location) for plan in plans}
     return reporting.run_reports(spark, builders, output or scratch_folder(spark, "reports"))
 
 
-def _row_counts_sql(plans: Mapping[Plan, str]) -> str:
+def _row_counts_sql(plans: Sequence[Plan]) -> str:
     return "\nUNION ALL\n".join(
-        f"SELECT '{plan.__name__}' AS report, count(*) AS row_count FROM ({query})" for plan, query in plans.items()
+        f"SELECT '{plan.__name__}' AS report, count(*) AS row_count FROM ({definition_sql(plan)})" for plan in plans
     )
 
 

@@ -38,6 +38,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless there is one."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.createNewFile(hadoop_path)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a new folder under `parent`. Only that folder is removed when the application ends."""
     path = f"{parent}/{label}-{uuid4().hex}"

@@ -10,13 +10,17 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playtally.functions.dates import day_of
-from playtally.operators.skew import heavy_keys
+from playtally.operators.frames import stack
+from playtally.operators.skew import Lookup, heavy_keys
+from playtally.parallel import run_for_each
 from playtally.schemas import DATE, Table
-from playtally.sources.versioned import FULL, VersionedTable
+from playtally.sources import filesystem
+from playtally.sources.versioned import COMMIT_MARKER, FULL, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -48,8 +52,8 @@ class DateLayout:
 class UserLayout:
     """Copies of tables bucketed and sorted by user_id, which join and group by user without a shuffle.
 
-    A bucket is read by one task, which would leave that task alone with a very heavy user. Such
-    users are therefore kept in a partition of their own, `heavy = 1`, that can also be read in
+    A bucket is read by one task, which would leave that task alone with a very heavy user. In all
+    the copies such users are therefore kept in a partition of their own, which can also be read in
     splits. Choose `buckets` so that a bucket of the largest table holds a few hundred megabytes.
     """
 
@@ -57,49 +61,65 @@ class UserLayout:
     path: str
     buckets: int
 
-    def write(self, table: Table, rows: DataFrame) -> None:
-        """Replace the copy of a table."""
-        marked = rows.join(heavy_keys(rows, ["user_id"]), "user_id", "left")
-        is_heavy = F.isnotnull("shards")
-        # An ordinary user goes to the task of their bucket; a heavy user's rows go to all tasks.
-        route = F.when(is_heavy, F.xxhash64(*table.columns)).otherwise(F.col("user_id"))
-        routed = marked.repartition(self.buckets, route).select(*table.columns, is_heavy.cast("int").alias("heavy"))
-        stored = self._stored(table)
-        folder = stored.new_folder(FULL, stored.latest_number() + 1)
-        writer = routed.write.partitionBy("heavy").bucketBy(self.buckets, "user_id").sortBy("user_id")
-        writer.saveAsTable(self._catalog_name(table, folder), format="parquet", path=folder)
+    def write(self, tables: Mapping[Table, DataFrame]) -> None:
+        """Replace all the copies, in one commit."""
+        users = stack(rows.select("user_id") for table, rows in tables.items() if table.key != "user_id")
+        heavy = Lookup(heavy_keys(users, ["user_id"]), ["user_id"])
+        folder = self._versions.new_folder(FULL, self._versions.latest_number() + 1)
+
+        def write_copy(table: Table) -> None:
+            marked = heavy.attach(tables[table], spread_by=table.columns[0], how="left")
+            is_heavy = F.isnotnull("shards")
+            # An ordinary user goes to the task of their bucket; a heavy user's rows go to all tasks.
+            route = F.when(is_heavy, F.xxhash64(*table.columns)).otherwise(F.col("user_id"))
+            routed = marked.repartition(self.buckets, route).select(*table.columns, is_heavy.cast("int").alias("heavy"))
+            writer = routed.write.partitionBy("heavy").bucketBy(self.buckets, "user_id").sortBy("user_id")
+            writer.saveAsTable(_catalog_name(table, folder), format="parquet", path=f"{folder}/{table.name}")
+
+        run_for_each(self.spark, write_copy, tables)
+        filesystem.touch(self.spark, f"{folder}/{COMMIT_MARKER}")
 
     def read(self, table: Table) -> DataFrame:
         """All rows of a copy, arranged by user."""
         return self._bucketed(table).drop("heavy")
 
-    def per_user(self, table: Table, aggregates: Mapping[str, Column]) -> DataFrame:
-        """Aggregate a copy per user. The result is again arranged by user; only heavy users move."""
-        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        ordinary = self._bucketed(table).where("heavy = 0").groupBy("user_id").agg(*named)
-        heavy = self._stored(table).read().where("heavy = 1").groupBy("user_id").agg(*named)
-        return ordinary.unionByName(heavy.repartition(self.buckets, "user_id"))
+    def read_ordinary(self, table: Table) -> DataFrame:
+        """The rows of all but the heavy users, arranged by user."""
+        return self._bucketed(table).where("heavy = 0").drop("heavy")
 
-    def _stored(self, table: Table) -> VersionedTable:
-        path = f"{self.path}/{table.name}_in_{self.buckets}_buckets"
-        return VersionedTable(self.spark, path, schema=table.schema.add("heavy", "integer"))
+    def read_heavy(self, table: Table) -> DataFrame:
+        """The rows of the heavy users, in as many splits as their size calls for."""
+        files = self.spark.read.schema(_with_heavy_flag(table)).parquet(f"{self._folder()}/{table.name}")
+        return files.where("heavy = 1").drop("heavy")
+
+    @property
+    def _versions(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}/in_{self.buckets}_buckets")
 
-    @staticmethod
-    def _catalog_name(table: Table, folder: str) -> str:
-        return f"{table.name}_by_user_{folder.rpartition('-')[2]}"
+    def _folder(self) -> str:
+        versions = self._versions.live_versions()
+        if not versions:
+            raise FileNotFoundError(f"No committed layout at {self._versions.path}")
+        return versions[0].folder
 
     def _bucketed(self, table: Table) -> DataFrame:
         """Spark learns of buckets only from its catalog, so a new session registers the files there."""
-        stored = self._stored(table)
-        if not stored.exists():
-            raise FileNotFoundError(f"No committed table at {stored.path}")
-        folder = stored.live_versions()[0].folder
-        name = self._catalog_name(table, folder)
+        folder = self._folder()
+        name = _catalog_name(table, folder)
         if not self.spark.catalog.tableExists(name):
             self.spark.sql(
-                f"CREATE TABLE {name} ({stored.schema.toDDL()}) USING parquet PARTITIONED BY (heavy) "
-                f"CLUSTERED BY (user_id) SORTED BY (user_id) INTO {self.buckets} BUCKETS LOCATION :folder",
-                args={"folder": folder},
+                f"CREATE TABLE {name} ({_with_heavy_flag(table).toDDL()}) USING parquet PARTITIONED BY (heavy) "
+                f"CLUSTERED BY (user_id) SORTED BY (user_id) INTO {self.buckets} BUCKETS LOCATION :files",
+                args={"files": f"{folder}/{table.name}"},
             )
             self.spark.catalog.recoverPartitions(name)
         return self.spark.table(name)
+
+
+def _with_heavy_flag(table: Table) -> StructType:
+    return table.schema.add("heavy", "integer")
+
+
+def _catalog_name(table: Table, folder: str) -> str:
+    """A name that is unique to one written copy, so no catalog entry is ever replaced."""
+    return f"{table.name}_by_user_{folder.rpartition('-')[2]}"

@@ -15,6 +15,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from playtally.sources import filesystem
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
+COMMIT_MARKER = "_SUCCESS"
 DELETED = "row_deleted"
 UPSERTS_BEFORE_COMPACTION = 32
 
@@ -49,7 +50,7 @@ class VersionedTable:
     def versions(self) -> list[Version]:
         """The committed writes, oldest first. A compaction follows the write whose number it shares."""
         found = []
-        for marker in filesystem.matching(self.spark, f"{self.path}/version=*/_SUCCESS"):
+        for marker in filesystem.matching(self.spark, f"{self.path}/version=*/{COMMIT_MARKER}"):
             folder = marker.rpartition("/")[0]
             number, kind = re.search(r"version=(\d+)-(\w+)-\w+$", folder).groups()
             found.append(Version(int(number), kind, folder))
@@ -91,10 +92,18 @@ class VersionedTable:
             return self.read()
         return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
 
-    def written_since(self, number: int) -> DataFrame:
-        """The rows appended or upserted after write `number`, for jobs that follow the table."""
-        later = [version for version in self.versions() if version.number > number and version.kind != FULL]
-        return self._scan(later).drop("version", DELETED) if later else self.read().limit(0)
+    def rows_changed_since(self, number: int) -> DataFrame:
+        """The old and the new form of every row written after write `number`, for jobs that follow along."""
+        later = [version for version in self.versions() if version.number > number]
+        changes = [version for version in later if version.kind != FULL]
+        before = self.read(as_of=number)
+        was_replaced = len({version.number for version in later}) > len(changes)
+        if was_replaced:
+            return before.unionByName(self.read())
+        if not changes:
+            return before.where(F.lit(False))
+        written = self._scan(changes).select(*before.columns)
+        return written.unionByName(before.join(written, list(self.key), "left_semi"))
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make `rows` the whole content."""

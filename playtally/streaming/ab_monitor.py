@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from playtally.functions.arithmetic import count_or_zero, money_sum, ratio
 from playtally.operators.activity import daily_purchases
 from playtally.operators.experiments import METRIC_DAYS, days_into_test, participants
 from playtally.operators.frames import stack
 from playtally.sources.scratch import materialize
-from playtally.sources.versioned import VersionedTable
 from playtally.streaming.base import StreamJob
 
 ARM = ["test_name", "test_group"]
+SPEND_COLUMNS = "test_name STRING, test_group STRING, user_id BIGINT, test_day INT, amount DECIMAL(22,2)"
 
 
 def cumulative_by_arm(members: DataFrame, spend: DataFrame, days: int) -> DataFrame:
@@ -53,14 +52,11 @@ class AbMonitorStream(StreamJob):
     def start(self, events: DataFrame, assignments: DataFrame, days: int = METRIC_DAYS) -> StreamingQuery:
         """Follow a stream of money events; `assignments` is static."""
         members = materialize(participants(assignments), "participants")
-        schema = StructType.fromDDL(
-            "test_name STRING, test_group STRING, user_id BIGINT, test_day INT, amount DECIMAL(22,2)"
-        )
-        spend = VersionedTable(self.spark, f"{self.destination}/participant_spend", schema=schema)
+        spend = self._table("participant_spend", SPEND_COLUMNS)
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             matched = members.join(daily_purchases(batch), "user_id").withColumn("test_day", days_into_test())
-            spend.append(matched.where(F.col("test_day").between(0, days - 1)).select(*schema.names), batch_id)
+            spend.append(matched.where(F.col("test_day").between(0, days - 1)).select(*spend.schema.names), batch_id)
             self.table.replace(cumulative_by_arm(members, spend.read(), days), batch_id)
 
         return self._start(events.drop("event_id"), write_batch)

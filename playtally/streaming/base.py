@@ -93,12 +93,15 @@ class StreamJob:
         self.spark = spark
         self.destination = require_path(destination, "destination folder")
         self.interval = interval
-        self.table = VersionedTable(spark, f"{self.destination}/{self.name}", self.key, StructType.fromDDL(self.columns))
+        self.table = self._table(self.name, self.columns)
 
     def result(self) -> DataFrame:
         """The maintained table as it stands."""
         return self.table.read_or_empty()
 
+    def _table(self, name: str, columns: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.destination}/{name}", self.key, StructType.fromDDL(columns))
+
     def _start(self, updates: DataFrame, write_batch: BatchWriter) -> StreamingQuery:
         """Run `updates` and hand each batch to `write_batch`, whose last write must be to `self.table`."""
 

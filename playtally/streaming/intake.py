@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from playtally.operators.deliveries import ACCEPTED, check_deliveries
 from playtally.schemas import EVENTS
@@ -26,8 +25,7 @@ class EventIntakeStream(StreamJob):
     @property
     def quarantine(self) -> VersionedTable:
         """The refused messages, with their outcome and the time as it was sent."""
-        schema = StructType.fromDDL(f"{self.columns}, outcome STRING, event_time_text STRING")
-        return VersionedTable(self.spark, f"{self.destination}/quarantined_events", self.key, schema)
+        return self._table("quarantined_events", f"{self.columns}, outcome STRING, event_time_text STRING")
 
     def start(self, deliveries: DataFrame, players: DataFrame) -> StreamingQuery:
         """Follow a stream of incoming events; `players` is static."""
