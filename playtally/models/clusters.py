@@ -41,12 +41,11 @@ def rfm_clusters(
     """
     measures = materialize(recent_measures(sessions, events, days), "recent-rfm")
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
-    users, means, deviations = measures.agg(
-        F.count("*"),
+    means, deviations = measures.agg(
         F.array(*map(F.avg, logs)),
         F.array(*[F.when(F.min(log) < F.max(log), F.stddev_pop(log)) for log in logs]),
     ).first()
-    if not users:
+    if not any(deviations):
         return measures.withColumn("segment", F.lit(1))
 
     scaled = [(log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, means, deviations)]

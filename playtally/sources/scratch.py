@@ -11,7 +11,8 @@ from playtally.sources import filesystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only local mode may do without one."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
@@ -22,7 +23,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the cluster's shared folder that lasts as long as the application."""
-    return filesystem.make_temporary_folder(spark, _shared_folder(spark), f"playtally-{label}")
+    return filesystem.make_temporary_folder(spark, shared_folder(spark), f"playtally-{label}")
 
 
 def write_scratch(rows: DataFrame, label: str) -> str:

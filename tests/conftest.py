@@ -36,6 +36,11 @@ def typical(spark, scales) -> Dataset:
     return Dataset(spark, str(scales / "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large(spark, scales) -> Dataset:
+    return Dataset(spark, str(scales / "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def small(spark, tmp_path_factory) -> Dataset:
     return datasets.store(spark, tmp_path_factory.mktemp("small"), datasets.SMALL)

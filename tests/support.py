@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -84,18 +87,39 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    previous = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file with its modification time, to show that a run touched nothing."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 
 
-def stop_before_write(monkeypatch, table_name: str, number: int | None = None) -> None:
-    """Make a job die just before it commits to the named table, or makes that write number there."""
+@contextmanager
+def stopped_while_writing(table_name: str) -> Iterator[None]:
+    """Kill the job in the block once it has written the named table's files, before their commit."""
     write = VersionedTable._write
 
     def write_or_stop(table: VersionedTable, rows: DataFrame, folder: str) -> None:
-        if table.path.endswith(f"/{table_name}") and (number is None or f"={number:012d}-" in folder):
+        if table.path.endswith(f"/{table_name}"):
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
-            raise Stopped
+            raise Stopped("stopped on purpose")
         write(table, rows, folder)
 
-    monkeypatch.setattr(VersionedTable, "_write", write_or_stop)
+    # A stream reports the stop wrapped in an exception of its own.
+    with patch.object(VersionedTable, "_write", write_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
