@@ -2,6 +2,6 @@
 
 from playtally.session import build_session
 from playtally.sources.dataset import Dataset
-from playtally.sources.versioned import VersionedTable
+from playtally.storage.versioned import VersionedTable
 
 __all__ = ["Dataset", "VersionedTable", "build_session"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
 
 
+def date_literal(day: date | None) -> Column:
+    """A constant date. It is passed as text because `lit` fails on or shifts dates before 1583."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def day_of(time: ColumnOrName) -> Column:
     """The calendar date as written."""
     return as_column(time).cast("date")

@@ -7,28 +7,27 @@ Each writes one table per file name, split by export_id. Exports never affect ea
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.arithmetic import count_or_zero
 from playtally.notices import warn_of_rows
-from playtally.operators.deliveries import UNKNOWN_USER
-from playtally.operators.frames import stack, stack_labelled
+from playtally.operators.frames import stack
 from playtally.operators.kpis import daily_kpis
 from playtally.operators.quality import surplus_key_rows, unknown_user_rows
 from playtally.operators.skew import Lookup
+from playtally.outcomes import DUPLICATE_KEY, FAILED, LOADED, NOT_REACHED, SKIPPED, UNKNOWN_USER
 from playtally.parallel import run_for_each
-from playtally.schemas import EVENTS, ID, PLAYERS, SESSIONS, STORED_TABLES, Table
-from playtally.sources.csv_exports import CsvExports
-from playtally.sources.filesystem import require_path
-from playtally.sources.scratch import materialize
-from playtally.sources.versioned import VersionedTable
-
-LOADED, FAILED, SKIPPED, NOT_REACHED = "loaded", "failed", "skipped", "not_reached"
-DUPLICATE_KEY = "duplicate_key"
+from playtally.schemas import CSV_LINES, EVENTS, ID, PLAYERS, SESSIONS, STORED_TABLES, Table
+from playtally.sources.csv_exports import FILE, CsvExports
+from playtally.storage.filesystem import require_path
+from playtally.storage.scratch import materialize
+from playtally.storage.versioned import VersionedTable
+
 EXPORT = ["export_id"]
+USER = ["export_id", "user_id"]
 
 
 @dataclass(frozen=True)
@@ -56,50 +55,50 @@ class LoadedExports:
         self.table(table).replace(records.select(*table.columns, "export_id"), number)
 
 
-def _typed_records(exports: CsvExports, table: Table) -> DataFrame:
-    return materialize(exports.records(table).drop("line_text", "malformed"), "csv-records")
+def _parse(exports: CsvExports, tables: Sequence[Table]) -> dict[Table, DataFrame]:
+    """Each table's records, parsed once for the checks and the write that follow."""
 
+    def parse(table: Table) -> DataFrame:
+        return materialize(exports.records(table), "csv-records")
 
-def _audit(records: DataFrame, table: Table, users: DataFrame | None) -> DataFrame:
-    """Partial counts, to be summed per export_id, of `records` and of their `violations`."""
-    counts = [records.groupBy(*EXPORT).agg(F.count("*").alias("records"), F.count("fault").alias("violations"))]
-    if table.key:
-        counts.append(surplus_key_rows(records, table.key, by=EXPORT))
-    if table.refers_to_players:
-        counts.append(unknown_user_rows(records, users, by=EXPORT))
-    return stack(counts)
+    return dict(zip(tables, run_for_each(exports.lines.sparkSession, parse, tables)))
 
 
-def _load_table(exports: CsvExports, records: DataFrame, loaded: LoadedExports, table: Table) -> None:
-    """Decide every export's status for one table, commit the sound files, and then log the statuses."""
-    log = loaded.report("load_log")
-    if table is PLAYERS:
-        scope, users = exports.export_ids().withColumn("stopped", F.lit(False)), None
-    else:
-        scope = log.read().select("export_id", (F.col("status") == FAILED).alias("stopped"))
-        users = loaded.table(PLAYERS).read()
-    facts = stack([scope, exports.files(table), _audit(records, table, users)]).groupBy("export_id").agg(
-        *[F.max(name).alias(name) for name in ("stopped", "delimiter")],
-        *[count_or_zero(F.sum(name)).alias(name) for name in ("records", "violations")],
+def _audit(records: Mapping[Table, DataFrame], users: DataFrame) -> DataFrame:
+    """Per export_id and file_name: its `records`, and their faults and broken keys as `violations`."""
+    rows = stack(
+        rows.select(*FILE, "fault", "user_id", (F.col(table.key) if table.key else F.lit(None)).cast(ID).alias("key"))
+        for table, rows in records.items()
     )
+    counts = [
+        rows.groupBy(*FILE).agg(F.count("*").alias("records"), F.count("fault").alias("violations")),
+        surplus_key_rows(rows, "key", by=FILE),
+        unknown_user_rows(rows.where(F.col("file_name") != PLAYERS.file_name), users.select(*USER), by=FILE),
+    ]
+    return stack(counts).groupBy(*FILE).agg(*[F.sum(name).alias(name) for name in ("records", "violations")])
+
+
+def _statuses(exports: CsvExports, audit: DataFrame, scope: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The load log's rows for these tables. `scope` has each export_id and whether it has `stopped`."""
+    names = F.posexplode(F.lit([table.export_name for table in tables])).alias("step", "table_name")
+    expected = scope.select("*", names).withColumn("file_name", F.concat("table_name", F.lit(".csv")))
+    files = expected.join(exports.delimiters(), FILE, "left").join(audit, FILE, "left").fillna(0)
+
+    faulty = F.col("violations") > 0
+    earlier_files = Window.partitionBy("export_id").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     status = (
-        F.when(F.col("stopped"), NOT_REACHED)
+        F.when(F.col("stopped") | F.max(faulty).over(earlier_files), NOT_REACHED)
         .when(F.isnull("delimiter"), SKIPPED)
-        .when(F.col("violations") > 0, FAILED)
+        .when(faulty, FAILED)
         .otherwise(LOADED)
     )
-    # An export that turns up in the middle of a load has no `stopped` flag, and is not part of it.
-    statuses = facts.where(F.isnotnull("stopped")).select(
+    return files.withColumn("status", status).select(
         "export_id",
-        F.lit(table.export_name).alias("table_name"),
-        status.alias("status"),
-        F.when(~F.col("stopped"), F.col("delimiter")).alias("delimiter"),
-        F.when(status == LOADED, F.col("records")).otherwise(0).alias("row_count"),
+        "table_name",
+        "status",
+        F.when(F.col("status") != NOT_REACHED, F.col("delimiter")).alias("delimiter"),
+        F.when(F.col("status") == LOADED, F.col("records")).otherwise(0).alias("row_count"),
     )
-    decided = Lookup(statuses, EXPORT)
-    # A fixed write number keeps a table that was committed just before a stop from being rewritten.
-    loaded.commit(table, decided.attach(records, "line_no").where(F.col("status") == LOADED), number=0)
-    log.append(decided.rows, number=STORED_TABLES.index(table))
 
 
 def load_pending_tables(source: str, loaded: LoadedExports) -> None:
@@ -109,12 +108,22 @@ def load_pending_tables(source: str, loaded: LoadedExports) -> None:
     if not pending:
         return
     exports = CsvExports.from_folder(loaded.spark, source)
-    parsed = run_for_each(loaded.spark, lambda table: _typed_records(exports, table), pending)
-    for table, records in zip(pending, parsed):
-        _load_table(exports, records, loaded, table)
-    problems = log.read().where(F.col("status").isin(SKIPPED, FAILED))
+    records = _parse(exports, pending)
+    if PLAYERS in pending:
+        scope = exports.files.select("export_id").distinct().withColumn("stopped", F.lit(False))
+    else:
+        scope = log.read().groupBy("export_id").agg(F.max(F.col("status") == FAILED).alias("stopped"))
+    users = loaded.table(PLAYERS).read() if loaded.table(PLAYERS).exists() else records[PLAYERS]
+    statuses = Lookup(_statuses(exports, _audit(records, users), scope, pending), ["export_id", "table_name"])
+    problems = statuses.rows.where(F.col("status").isin(SKIPPED, FAILED))
     warn_of_rows(problems.select("export_id", "table_name", "status"), "File is missing or faulty")
 
+    for table in pending:
+        judged = statuses.attach(records[table].withColumn("table_name", F.lit(table.export_name)), "line_no")
+        # A fixed write number keeps a table that was committed just before a stop from being rewritten.
+        loaded.commit(table, judged.where(F.col("status") == LOADED), number=0)
+        log.append(statuses.rows.where(F.col("table_name") == table.export_name), STORED_TABLES.index(table))
+
 
 def load_dataset(spark: SparkSession, source: str, destination: str, *, resume: bool = False) -> DataFrame:
     """Load every export table by table, players first, and return the load log.
@@ -137,17 +146,16 @@ def csv_to_daily_kpis(spark: SparkSession, source: str, destination: str) -> Dat
     """Go from CSV exports to a published table of daily KPIs per export, and return that table.
 
     An export takes part only if its users, sessions and events are all sound; an absent file is an
-    empty table. The others are listed in `refused_exports` with their violations per table.
+    empty table. The others are listed in `refused_exports` with their faulty files.
     """
     exports = CsvExports.from_folder(spark, source)
     loaded = LoadedExports(spark, require_path(destination, "destination folder"))
     tables = (PLAYERS, SESSIONS, EVENTS)
-    records = dict(zip(tables, run_for_each(spark, lambda table: _typed_records(exports, table), tables)))
+    records = _parse(exports, tables)
 
-    users = records[PLAYERS].select("export_id", "user_id").distinct()
-    audits = stack_labelled({table.export_name: _audit(records[table], table, users) for table in tables})
-    refusals = audits.where("violations > 0").groupBy("export_id").agg(
-        F.sort_array(F.collect_set("table_name")).alias("faulty_tables"), F.sum("violations").alias("violations")
+    faulty_files = _audit(records, records[PLAYERS].select(*USER).distinct()).where("violations > 0")
+    refusals = faulty_files.groupBy("export_id").agg(
+        F.sort_array(F.collect_set("file_name")).alias("faulty_files"), F.sum("violations").alias("violations")
     )
     refused = Lookup(refusals, EXPORT)
     loaded.report("refused_exports").replace(refused.rows)
@@ -168,14 +176,12 @@ def _add_fault(records: DataFrame, suspects: Lookup, applies: Column, fault: str
     return marked.withColumn("fault", F.coalesce("fault", F.when(applies, fault))).select(*records.columns)
 
 
-def _screen(exports: CsvExports, loaded: LoadedExports, table: Table) -> DataFrame:
-    """Commit a table's sound records, and return all its lines' export_id, line_no and outcome."""
-    records = _typed_records(exports, table)
+def _screen(records: DataFrame, table: Table, loaded: LoadedExports) -> DataFrame:
+    """Commit a table's sound records, and return the file, line_no and outcome of all."""
     if table.refers_to_players:
-        user = ["export_id", "user_id"]
-        named = records.where(F.isnull("fault")).select(*user).distinct()
-        unknown = named.join(loaded.table(PLAYERS).read(), user, "left_anti").withColumn("unknown", F.lit(True))
-        records = _add_fault(records, Lookup(unknown, user), F.col("unknown"), UNKNOWN_USER)
+        named = records.where(F.isnull("fault")).select(*USER).distinct()
+        unknown = named.join(loaded.table(PLAYERS).read(), USER, "left_anti").withColumn("unknown", F.lit(True))
+        records = _add_fault(records, Lookup(unknown, USER), F.col("unknown"), UNKNOWN_USER)
     if table.key:
         key = ["export_id", table.key]
         lines = records.where(F.isnull("fault")).groupBy(*key).agg(
@@ -184,13 +190,8 @@ def _screen(exports: CsvExports, loaded: LoadedExports, table: Table) -> DataFra
         is_later = F.col("line_no") > F.col("first_line_no")
         records = _add_fault(records, Lookup(lines.where("lines > 1"), key), is_later, DUPLICATE_KEY)
     loaded.commit(table, records.where(F.isnull("fault")))
-    return records.select(
-        "export_id",
-        F.lit(table.export_name).alias("table_name"),
-        F.lit(table.file_name).alias("file_name"),
-        "line_no",
-        F.coalesce("fault", F.lit(LOADED)).alias("outcome"),
-    )
+    outcome = F.coalesce("fault", F.lit(LOADED)).alias("outcome")
+    return records.select(*FILE, "line_no", F.lit(table.export_name).alias("table_name"), outcome)
 
 
 def load_with_quarantine(exports: CsvExports, destination: str) -> DataFrame:
@@ -202,14 +203,13 @@ def load_with_quarantine(exports: CsvExports, destination: str) -> DataFrame:
     """
     spark = exports.lines.sparkSession
     loaded = LoadedExports(spark, require_path(destination, "destination folder"))
-    players, *dependants = STORED_TABLES
-    screened = [_screen(exports, loaded, players)]
-    screened += run_for_each(spark, lambda table: _screen(exports, loaded, table), dependants)
-    outcomes = stack(screened)
-
-    line = ["export_id", "file_name", "line_no"]
-    rejected = Lookup(outcomes.where(F.col("outcome") != LOADED).select(*line, F.col("outcome").alias("reason")), line)
-    loaded.report("quarantine").replace(rejected.attach(exports.lines, spread_by="line_no"))
+    records = _parse(exports, STORED_TABLES)
+    users = _screen(records.pop(PLAYERS), PLAYERS, loaded)
+    outcomes = stack([users, *run_for_each(spark, lambda table: _screen(records[table], table, loaded), records)])
+
+    rejected = Lookup(outcomes.where(F.col("outcome") != LOADED), [*FILE, "line_no"])
+    with_text = rejected.attach(exports.lines, spread_by="line_no")
+    loaded.report("quarantine").replace(with_text.select(*CSV_LINES.columns, F.col("outcome").alias("reason")))
     return outcomes.groupBy("export_id", "table_name", "outcome").agg(
         F.count("*").alias("line_count"),
         F.min("line_no").alias("first_line_no"),

@@ -12,17 +12,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import day_of, midnight
+from playtally.functions.dates import date_literal, day_of, midnight
 from playtally.operators import deliveries
-from playtally.operators.deliveries import ACCEPTED, INCOMPLETE, INSERTED, UNCHANGED, UPDATED
 from playtally.operators.kpis import daily_kpis
 from playtally.operators.skew import Lookup
+from playtally.outcomes import ACCEPTED, INCOMPLETE, INSERTED, MISSING_USER_ID, UNCHANGED, UPDATED
 from playtally.schemas import EVENTS, PLAYERS, SESSIONS, Table
 from playtally.sources.dataset import Dataset, managed_table
-from playtally.sources.scratch import materialize
-from playtally.sources.versioned import VersionedTable
-
-MISSING_USER_ID = "missing_user_id"
+from playtally.storage.scratch import materialize
+from playtally.storage.versioned import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -115,8 +113,8 @@ def append_events(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
 
 def _on_days(time: str, days: list[date]) -> Column:
     """A filter for these dates whose bounds can be pushed down to the files."""
-    first, after_last = midnight(F.lit(min(days))), midnight(F.date_add(F.lit(max(days)), 1))
-    return (F.col(time) >= first) & (F.col(time) < after_last) & day_of(time).isin(days)
+    first, after_last = midnight(date_literal(min(days))), midnight(date_literal(max(days)) + 1)
+    return (F.col(time) >= first) & (F.col(time) < after_last) & day_of(time).isin(*map(date_literal, days))
 
 
 def _days_changed_since(sessions: VersionedTable, number: int) -> list[date]:
@@ -141,7 +139,7 @@ def refresh_daily_kpis(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
         recomputed = daily_kpis(
             sessions.read().where(_on_days("session_start", days)), events.where(_on_days("event_time", days))
         )
-        stale = before.select("day").where(F.col("day").isin(days))
+        stale = before.select("day").where(_on_days("day", days))
         kpis.upsert(recomputed.join(stale, "day", "full"), sessions.latest_number(), delete_where=F.isnull("dau"))
 
     row = F.struct(*before.columns)

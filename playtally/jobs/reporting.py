@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from playtally.operators.frames import stack, stack_labelled
 from playtally.parallel import run_for_each
 from playtally.schemas import STORED_TABLES
 from playtally.sources.dataset import Dataset
-from playtally.sources.filesystem import require_path
-from playtally.sources.versioned import VersionedTable
+from playtally.storage.filesystem import require_path
+from playtally.storage.versioned import VersionedTable
 
 SUMMARY = "run_summary"
 
@@ -56,10 +57,19 @@ class ReportRun:
         return self._summary.read()
 
 
-def run_reports(spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], output: str) -> DataFrame:
-    """Write independent reports as one restartable run and return their row counts."""
+def run_reports(
+    spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], output: str, shared: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Write independent reports as one restartable run and return their row counts.
+
+    `shared` lists small results that several reports are built on. They are cached for the run, and
+    Spark then computes each once, if an unfinished report needs it.
+    """
     run = ReportRun(spark, output)
-    run.write(builders)
+    with ExitStack() as cleanup:
+        for rows in shared:
+            cleanup.callback(rows.persist().unpersist)
+        run.write(builders)
     return run.finish()
 
 

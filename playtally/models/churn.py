@@ -11,9 +11,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import day_of
+from playtally.functions.dates import date_literal, day_of
 from playtally.operators.activity import latest_date, user_activity
-from playtally.sources.scratch import materialize
+from playtally.storage.scratch import materialize
 
 ACTIVE_DAYS = 30
 TRAINING_SNAPSHOTS = 2
@@ -27,7 +27,7 @@ def snapshots(players: DataFrame, sessions: DataFrame, events: DataFrame, horizo
     another horizon back. `churned` tells whether the horizon after a snapshot had no session; it is
     the only column that looks past the snapshot.
     """
-    last_day = F.lit(latest_date(sessions, "session_start")).cast("date")
+    last_day = date_literal(latest_date(sessions, "session_start"))
     days = (
         user_activity(sessions, events, day_of)
         .join(players, "user_id")

@@ -8,16 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.arithmetic import money_or_zero
-from playtally.functions.dates import day_of, midnight
+from playtally.functions.dates import date_literal, day_of, midnight
 from playtally.operators.activity import latest_date, purchases
-from playtally.sources.scratch import materialize
+from playtally.storage.scratch import materialize
 
 MEASURES = ["recency_days", "frequency", "monetary"]
 
 
 def recent_measures(sessions: DataFrame, events: DataFrame, days: int = 30) -> DataFrame:
     """Recency, frequency and spend of each user who played in the data's last `days` dates."""
-    last_day = F.lit(latest_date(sessions, "session_start")).cast("date")
+    last_day = date_literal(latest_date(sessions, "session_start"))
 
     def in_window(time: str) -> Column:
         return (F.col(time) >= midnight(last_day - (days - 1))) & (F.col(time) < midnight(last_day + 1))

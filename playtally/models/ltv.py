@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.arithmetic import money_sum
-from playtally.functions.dates import day_of
+from playtally.functions.dates import date_literal, day_of
 from playtally.operators.activity import latest_date, user_activity
-from playtally.sources.scratch import materialize
+from playtally.storage.scratch import materialize
 
 EARLY_DAYS = 7
 HORIZON_DAYS = 30
@@ -19,7 +19,7 @@ OLDEST_SCORED_AGE = 65
 
 def first_month(players: DataFrame, sessions: DataFrame, events: DataFrame) -> DataFrame:
     """Per player: `age` at the latest event date, first-week behaviour and the 30-day `actual_amount`."""
-    last_day = F.lit(latest_date(events, "event_time")).cast("date")
+    last_day = date_literal(latest_date(events, "event_time"))
     life_day = F.datediff("period", "registration_date")
     early = life_day < EARLY_DAYS
     late_in_week = life_day.between(EARLY_DAYS // 2, EARLY_DAYS - 1)

@@ -1,9 +1,10 @@
 """Learning who responds to a test's treatment, to decide where to roll it out.
 
-Each test gets an additive model of the treatment effect over a player's device, source, country
-and activity before the test. It is an R-learner (Nie and Wager, Biometrika 2021): the outcome and
-the arm are both centred among players of similar earlier activity, and one is regressed on the
-other. Spark aggregates the normal equations, whose size is fixed, and one task per test solves them.
+A treatment is taken to scale what a player would usually spend, by a factor that adds up over their
+device, source, country and activity before the test. Each test's factors come from an R-learner
+(Nie and Wager, Biometrika 2021): outcome and arm are both centred among players of similar earlier
+activity, and one is regressed on the other. Spark aggregates the normal equations, whose size is
+fixed, and one task per test solves them.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from playtally.operators.experiments import (
     spend_between,
 )
 from playtally.operators.skew import Lookup
-from playtally.sources.scratch import materialize
+from playtally.storage.scratch import materialize
 
 FOLDS = 5
 # Trait values are hashed into this many coefficients, so the model does not grow with the data.
@@ -65,29 +66,36 @@ def _slots() -> Column:
     return F.array(F.lit(0), *hashed)
 
 
-def _normal_equations(examples: DataFrame) -> DataFrame:
-    """Per test and fold, the entries `gram` at (row, column); `moment` counts in column 0 only."""
+def _strata(examples: DataFrame) -> DataFrame:
+    """Among participants of like earlier activity: `usual` spend, its mean `square`, and the share treated."""
     outcome = F.col("metric").cast("double")
-    typical = examples.groupBy(*STRATUM).agg(F.avg(outcome).alias("usual"), F.avg("treated").alias("propensity"))
-    cells = examples.groupBy("test_name", "fold", "treated", *TRAITS).agg(
-        F.count("*").alias("users"), F.avg(outcome).alias("outcome")
+    return examples.groupBy(*STRATUM).agg(
+        F.avg(outcome).alias("usual"), F.avg(outcome * outcome).alias("square"), F.avg("treated").alias("propensity")
     )
-    exposure = F.col("treated") - F.col("propensity")
-    rows = cells.join(typical, STRATUM).withColumn("row", F.explode(_slots()))
-    entries = rows.withColumn("column", F.explode(_slots()))
-    return entries.groupBy("test_name", "fold", "row", "column").agg(
-        F.sum(F.col("users") * exposure * exposure).alias("gram"),
-        F.sum(F.col("users") * exposure * (F.col("outcome") - F.col("usual"))).alias("moment"),
+
+
+def _normal_equations(centred: DataFrame) -> DataFrame:
+    """Per test and fold, the entries `gram` at (row, column); `moment` counts in column 0 only.
+
+    Dividing by the stratum's mean square keeps the noise of big spenders from drowning the rest.
+    """
+    exposure = (F.col("treated") - F.col("propensity")) * F.col("usual")
+    cells = centred.groupBy("test_name", "fold", *TRAITS).agg(
+        F.sum(F.try_divide(exposure * exposure, "square")).alias("gram"),
+        F.sum(F.try_divide(exposure * (F.col("metric") - F.col("usual")), "square")).alias("moment"),
     )
+    entries = cells.withColumn("row", F.explode(_slots())).withColumn("column", F.explode(_slots()))
+    totals = [F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("gram", "moment")]
+    return entries.groupBy("test_name", "fold", "row", "column").agg(*totals)
 
 
-def _held_out_coefficients(equations: DataFrame, prior_users: float) -> DataFrame:
-    """Per test and fold, the ridge solution from the other folds; null if they lack an arm."""
+def _held_out_coefficients(equations: DataFrame, trait_effect: float) -> DataFrame:
+    """Per test and fold, the ridge solution from the other folds; null if they lack an arm or any spend."""
 
     def solve(entries: pd.DataFrame) -> pd.DataFrame:
         used = np.unique(entries["row"])
-        # A participant of an even split adds 1/4 to the diagonal. The overall effect is not shrunk.
-        penalty = np.diag(np.where(used == 0, 0.0, prior_users / 4))
+        # The overall effect in slot 0 is not shrunk.
+        penalty = np.diag(np.where(used == 0, 0.0, trait_effect**-2))
         models = []
         for fold in range(FOLDS):
             others = entries[entries["fold"] != fold]
@@ -111,18 +119,20 @@ def ab_user_effect_model(
     sessions: DataFrame,
     events: DataFrame,
     days: int = METRIC_DAYS,
-    prior_users: float = 1_000,
+    trait_effect: float = 0.1,
 ) -> DataFrame:
     """Each participant in `players` with their traits, `predicted_uplift` and whether to `target` them.
 
     The prediction is the change in their purchases over `days` days that the treatment causes, and
     is null in a test with one arm. It comes from a model that never saw the participant's fold.
-    A trait value's effect is shrunk as if `prior_users` more users with it had shown none.
+    `trait_effect` is the relative change that one trait is typically expected to make; smaller values
+    shrink the predictions harder towards the test's overall effect.
     """
     examples = materialize(_examples(assignments, players, sessions, events, days), "uplift-examples")
-    models = Lookup(_held_out_coefficients(_normal_equations(examples), prior_users), ["test_name", "fold"])
-    uplift = F.aggregate(_slots(), F.lit(0.0), lambda total, slot: total + F.col("coefficients")[slot])
-    scored = models.attach(examples, spread_by="user_id").select(
+    centred = Lookup(_strata(examples), STRATUM).attach(examples, spread_by="user_id")
+    models = Lookup(_held_out_coefficients(_normal_equations(centred), trait_effect), ["test_name", "fold"])
+    factor = F.aggregate(_slots(), F.lit(0.0), lambda total, slot: total + F.col("coefficients")[slot])
+    scored = models.attach(centred, spread_by="user_id").select(
         "test_name",
         "user_id",
         "test_group",
@@ -130,7 +140,7 @@ def ab_user_effect_model(
         "prior_active_days",
         "prior_amount",
         "metric",
-        uplift.alias("predicted_uplift"),
+        (factor * F.col("usual")).alias("predicted_uplift"),
     )
     return scored.withColumn("target", F.col("predicted_uplift") > 0)
 

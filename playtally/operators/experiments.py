@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.arithmetic import count_or_zero, mean_of, money_sum
 from playtally.functions.columns import ColumnOrName, as_column
-from playtally.functions.dates import MICROS_PER_MINUTE, day_of, micros_between
+from playtally.functions.dates import MICROS_PER_MINUTE, day_of, micros_between, midnight
 from playtally.functions.statistics import (
     chi_square_upper_tail,
     normal_lower_tail,
@@ -62,6 +62,11 @@ def excluded_assignments(assignments: DataFrame) -> DataFrame:
     return assignments.distinct().join(reasons, ["test_name", "user_id"])
 
 
+def since_first_start(facts: DataFrame, time: str, assignments: DataFrame, lead_days: int = 0) -> DataFrame:
+    """Skip the history from before any test, keeping `lead_days` of it. The bound reaches the files."""
+    return facts.where(F.col(time) >= assignments.select(midnight(F.min("test_start_date") - lead_days)).scalar())
+
+
 def days_into_test() -> Column:
     """Days from a participant's own start to `day`."""
     return F.datediff("day", "test_start_date")
@@ -91,8 +96,9 @@ def ab_srm(assignments: DataFrame, control_share: float = 0.5) -> DataFrame:
 
 def ab_user_metric(assignments: DataFrame, events: DataFrame, days: int = METRIC_DAYS) -> DataFrame:
     """Each participant's purchase total over the `days` dates from their start, 0 for non-buyers."""
+    spend = daily_purchases(since_first_start(events, "event_time", assignments))
     metric = spend_between(0, days - 1).alias("metric")
-    return per_participant(participants(assignments), daily_purchases(events), metric).drop("test_start_date")
+    return per_participant(participants(assignments), spend, metric).drop("test_start_date")
 
 
 def _in_arm(arm: str, value: ColumnOrName) -> Column:
@@ -163,7 +169,8 @@ def ab_guardrails(
     Retention uses the pooled two-proportion z. Length uses Welch's t on each active participant's
     own mean, so that a user with many sessions weighs no more than any other.
     """
-    user_days = sessions.groupBy("user_id", day_of("session_start").alias("day")).agg(
+    relevant = since_first_start(sessions, "session_start", assignments)
+    user_days = relevant.groupBy("user_id", day_of("session_start").alias("day")).agg(
         F.count("*").alias("sessions"),
         F.sum(micros_between("session_start", "session_end").cast("double")).alias("micros"),
     )
@@ -205,7 +212,7 @@ def ab_adjusted_uplift(assignments: DataFrame, events: DataFrame, days: int = ME
     """
     spend = per_participant(
         participants(assignments),
-        daily_purchases(events),
+        daily_purchases(since_first_start(events, "event_time", assignments, lead_days=days)),
         spend_between(-days, -1).alias("before"),
         spend_between(0, days - 1).alias("after"),
     )

@@ -18,7 +18,7 @@ from playtally.operators.activity import first_events, first_sessions, purchases
 from playtally.operators.ranking import exact_quantiles
 from playtally.operators.skew import salted_join
 from playtally.schemas import PURCHASE
-from playtally.sources.scratch import materialize
+from playtally.storage.scratch import materialize
 
 
 def _ordered_steps(players: DataFrame, sessions: DataFrame, events: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from playtally.functions.dates import day_of
 from playtally.operators.frames import stack, stack_labelled
 from playtally.operators.skew import Lookup, running_max
 from playtally.schemas import EVENT_TYPES, EVENTS, SESSIONS, Table
-from playtally.sources.scratch import materialize
+from playtally.storage.scratch import materialize
 
 
 def surplus_key_rows(rows: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
@@ -21,9 +21,12 @@ def surplus_key_rows(rows: DataFrame, key: str, by: Sequence[str] = ()) -> DataF
 
 
 def unknown_user_rows(rows: DataFrame, users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Columns: `by`, violations. Counts the rows whose non-null user_id is not among `users`."""
-    key = [*by, "user_id"]
-    unknown = rows.where(F.isnotnull("user_id")).groupBy(*key).count().join(users, key, "left_anti")
+    """Columns: `by`, violations. Counts the rows whose non-null user_id is not among `users`.
+
+    `users` has user_id and those columns of `by` within which an id is valid.
+    """
+    named = rows.where(F.isnotnull("user_id")).groupBy(*by, "user_id").count()
+    unknown = named.join(users, users.columns, "left_anti")
     return unknown.groupBy(*by).agg(count_or_zero(F.sum("count")).alias("violations"))
 
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from playtally.functions.arithmetic import cents, count_or_zero, money_or_zero
 from playtally.functions.dates import day_of, midnight
-from playtally.operators.activity import amount_if, latest_day, purchases
+from playtally.operators.activity import active_dates, amount_if, latest_day, purchases
 from playtally.operators.engagement import CHURN_DAYS
 from playtally.operators.ranking import with_tiles
 from playtally.schemas import BONUS, DEPOSIT, PURCHASE, REDEEM
-from playtally.sources.scratch import materialize
+from playtally.storage.scratch import materialize
 
 SORTS_FIRST, SORTS_LAST = -(2**63) + 1, 2**63 - 1
 LIFETIME_TOTALS = {
@@ -112,16 +112,11 @@ def player_summary(
 ) -> DataFrame:
     """One lifetime record per player: activity, most played game, money by type and churn state."""
     per_game = sessions.groupBy("user_id", "game_played").agg(
-        F.count("*").alias("sessions"),
-        F.collect_set(day_of("session_start")).alias("dates"),
-        F.sum("revenue").alias("revenue"),
+        F.count("*").alias("sessions"), F.sum("revenue").alias("revenue")
     )
     most_played = F.min(F.struct((-F.col("sessions")).alias("fewer"), "game_played"))["game_played"]
     play = per_game.groupBy("user_id").agg(
-        F.sum("sessions").alias("sessions"),
-        F.array_distinct(F.flatten(F.collect_set("dates"))).alias("dates"),
-        most_played.alias("top_game"),
-        F.sum("revenue").alias("revenue"),
+        F.sum("sessions").alias("sessions"), most_played.alias("top_game"), F.sum("revenue").alias("revenue")
     )
     money = events.groupBy("user_id").agg(
         *[F.sum(amount_if(event_type)).alias(name) for name, event_type in LIFETIME_TOTALS.items()]
@@ -129,6 +124,7 @@ def player_summary(
     last_session = F.array_max("dates")
     return (
         players.join(play, "user_id", "left")
+        .join(active_dates(sessions), "user_id", "left")
         .join(money, "user_id", "left")
         .select(
             "user_id",

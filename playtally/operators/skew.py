@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from playtally.functions.columns import any_null
 from playtally.functions.dates import MICROS_PER_DAY, epoch_micros
-from playtally.sources import filesystem
-from playtally.sources.scratch import write_scratch
+from playtally.storage import filesystem
+from playtally.storage.scratch import write_scratch
 
 HEAVY_KEY_ROWS = 10_000
 MAX_HEAVY_KEYS = 10_000

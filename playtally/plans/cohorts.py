@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.operators import cohorts
 from playtally.plans import sql
 from playtally.sources.dataset import Dataset
-from playtally.sources.scratch import materialize
+from playtally.storage.scratch import materialize
 
 
 def cohort_retention(spark: SparkSession, location: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.operators import engagement, sketches
 from playtally.plans import sql
 from playtally.sources.dataset import Dataset
-from playtally.sources.scratch import scratch_folder
-from playtally.sources.versioned import VersionedTable
+from playtally.storage.scratch import scratch_folder
+from playtally.storage.versioned import VersionedTable
 
 
 def daily_registrations(spark: SparkSession, location: str) -> DataFrame:

@@ -9,7 +9,7 @@ from playtally.plans import sql
 from playtally.schemas import CSV_LINES, DATE, ID, MONEY, STORED_TABLES, TEXT, TIME, Table
 from playtally.sources.csv_exports import CsvExports
 from playtally.sources.dataset import Dataset
-from playtally.sources.scratch import scratch_folder
+from playtally.storage.scratch import scratch_folder
 
 
 def load_with_quarantine(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

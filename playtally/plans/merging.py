@@ -8,7 +8,7 @@ from playtally.jobs import merging
 from playtally.plans import sql
 from playtally.schemas import EVENTS, PLAYERS, SESSIONS
 from playtally.sources.dataset import Dataset
-from playtally.sources.scratch import scratch_folder
+from playtally.storage.scratch import scratch_folder
 
 
 def _warehouse(spark: SparkSession, location: str, output: str | None) -> merging.Warehouse:

@@ -8,11 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.jobs import reporting
+from playtally.operators.engagement import monthly_activity
 from playtally.plans import cohorts, engagement, experiments, funnels, monetization, profiling, segments, timeseries
 from playtally.plans.catalog import Plan, definition_sql
 from playtally.plans.storage import SCAN_TABLE_SQL
 from playtally.sources.dataset import Dataset
-from playtally.sources.scratch import scratch_folder
+from playtally.storage.scratch import scratch_folder
 
 # A set's reports are started in this order, so the slowest come first.
 BASIC_REPORTS = (
@@ -49,7 +50,8 @@ ADVANCED_REPORTS = (
 
 def _run(spark: SparkSession, location: str, output: str | None, plans: Sequence[Plan]) -> DataFrame:
     builders = {plan.__name__: partial(plan, spark, location) for plan in plans}
-    return reporting.run_reports(spark, builders, output or scratch_folder(spark, "reports"))
+    shared = [monthly_activity(Dataset(spark, location).sessions)]
+    return reporting.run_reports(spark, builders, output or scratch_folder(spark, "reports"), shared)
 
 
 def _row_counts_sql(plans: Sequence[Plan]) -> str:

@@ -1 +1 @@
-"""Reading and writing: stored tables, CSV exports, databases and scratch space."""
+"""Where data comes from and goes to: stored tables, their layouts, CSV exports and databases."""

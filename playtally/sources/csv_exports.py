@@ -12,96 +12,105 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import any_null, any_of
 from playtally.functions.parsing import DELIMITERS, delimiter_number, field_text, parse_value, split_fields
 from playtally.notices import warn_of_rows
-from playtally.operators.deliveries import BAD_VALUE, MISSING_VALUE
 from playtally.operators.skew import Lookup
-from playtally.schemas import CSV_LINES, Table
-from playtally.sources import filesystem
-from playtally.sources.scratch import materialize
+from playtally.outcomes import BAD_VALUE, FIELD_COUNT, MISSING_VALUE
+from playtally.schemas import Table
+from playtally.storage import filesystem
+from playtally.storage.scratch import materialize
 
-FIELD_COUNT = "field_count"
 FILE = ["export_id", "file_name"]
 
-# <export_id>/<file>.csv, where the file may be a folder of parts and names may be Hive-style.
-_EXPORT_PATH = r"/(?:export_id=)?(-?\d+)/(?:file_name=)?([^/]+)(?:/part-[^/]*)?$"
 
+def _land_text(spark: SparkSession, source: str) -> DataFrame:
+    """Copy the files' lines to scratch with their file, their split and a `serial` that rises within it.
 
-def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Read every file under `source` as export_id, file_name, line_no, line_text.
-
-    A large file may be delivered as a folder of `part-*` files, which follow each other in name
-    order. Files are read in parallel splits: each split numbers its own lines, and a running total
-    of the split sizes gives its offset. The text is copied once so that both see the same splits.
+    Serials depend on how Spark cuts the files into splits, so they must be fixed before they are used.
     """
     text = spark.read.text(filesystem.require_path(source, "source folder"), recursiveFileLookup=True, lineSep="\n")
-    split = ["path", "split_start"]
+    part = F.col("_metadata.file_name")
+
+    def path_name(levels_up: int) -> Column:
+        segment = F.substring_index(F.substring_index("_metadata.file_path", "/", -1 - levels_up), "/", 1)
+        return F.substring_index(segment, "=", -1)
+
+    def above_parts(levels_up: int) -> Column:
+        return F.when(part.startswith("part-"), path_name(levels_up + 1)).otherwise(path_name(levels_up))
+
+    line = F.col("value")
     landed = text.select(
-        F.col("_metadata.file_path").alias("path"),
+        above_parts(1).try_cast("bigint").alias("export_id"),
+        above_parts(0).alias("file_name"),
+        part.alias("part"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("serial"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-    )
-    landed = materialize(landed, "csv-text")
-
-    splits = landed.groupBy(*split).agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
-    named = splits.where(F.col("path").rlike(_EXPORT_PATH)).withColumns(
-        {
-            "export_id": F.regexp_extract("path", _EXPORT_PATH, 1).try_cast("bigint"),
-            "file_name": F.regexp_extract("path", _EXPORT_PATH, 2),
-        }
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
     )
-    lines_before = F.sum("lines").over(Window.partitionBy(*FILE).orderBy(*split)) - F.col("lines")
-    offsets = named.select(*split, *FILE, (lines_before + 1 - F.col("first_serial")).alias("offset"))
-    numbered = Lookup(offsets, split).attach(landed, spread_by="serial")
-    return numbered.withColumn("line_no", F.col("serial") + F.col("offset")).select(*CSV_LINES.columns)
+    return materialize(landed.where(F.isnotnull("export_id")), "csv-text")
 
 
 @dataclass(frozen=True)
 class CsvExports:
-    """The lines of any number of exports, and per file its header's place and its delimiter."""
+    """Any number of exports, ready to be parsed.
+
+    `files` has export_id, file_name and delimiter_no. `lines` adds line_no and line_text, for every
+    line but the headers.
+    """
 
+    files: DataFrame
     lines: DataFrame
-    headers: Lookup
 
     @classmethod
     def from_folder(cls, spark: SparkSession, source: str) -> CsvExports:
-        """The exports in the numbered subfolders of `source`."""
-        return cls.from_lines(read_lines(spark, source))
+        """The files `<source>/<export_id>/<name>.csv`; folder names may also be Hive-style.
+
+        A large file may be a folder of `part-*` files, which follow each other in name order. Files
+        are read in parallel splits, and a running total of the splits' sizes numbers their lines.
+        """
+        landed, split = _land_text(spark, source), [*FILE, "part", "split_start"]
+        splits = landed.groupBy(*split).agg(
+            F.count("*").alias("size"),
+            F.min("serial").alias("first_serial"),
+            F.min_by(delimiter_number("line_text"), "serial").alias("delimiter_no"),
+        )
+        in_file = Window.partitionBy(*FILE).orderBy("part", "split_start")
+        offset = F.sum("size").over(in_file) - F.col("size") + 1 - F.col("first_serial")
+        places = Lookup(
+            splits.select(*split, offset.alias("offset"), F.first("delimiter_no").over(in_file).alias("delimiter_no")),
+            split,
+        )
+        lines = places.attach(landed, spread_by="serial").withColumn("line_no", F.col("serial") + F.col("offset"))
+        return cls(places.rows.select(*FILE, "delimiter_no").distinct(), lines.where("line_no > 1"))
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> CsvExports:
         """The exports in a table of export_id, file_name, line_no and line_text."""
-        headers = lines.groupBy(*FILE).agg(
+        first_lines = lines.groupBy(*FILE).agg(
             F.min("line_no").alias("header_line_no"),
             F.min_by(delimiter_number("line_text"), "line_no").alias("delimiter_no"),
         )
-        return cls(lines, Lookup(headers, FILE))
-
-    def export_ids(self) -> DataFrame:
-        """Column: export_id, for each export that has a file with a line."""
-        return self.headers.rows.select("export_id").distinct()
+        headers = Lookup(first_lines, FILE)
+        return cls(headers.rows, headers.attach(lines, spread_by="line_no").where("line_no > header_line_no"))
 
-    def files(self, table: Table) -> DataFrame:
-        """Columns: export_id and the delimiter's name, for the exports that have this table's file."""
+    def delimiters(self) -> DataFrame:
+        """Columns: export_id, file_name and the name of that file's delimiter."""
         name = F.element_at(F.lit(list(DELIMITERS)), F.col("delimiter_no"))
-        present = self.headers.rows.where(F.col("file_name") == table.file_name)
-        return present.select("export_id", name.alias("delimiter"))
+        return self.files.select(*FILE, name.alias("delimiter"))
 
     def records(self, table: Table) -> DataFrame:
-        """Every record of a table's files: export_id, line_no, line_text and the typed columns.
+        """Every record of a table's files: export_id, file_name, line_no and the typed columns.
 
         `fault` is the first that applies of 'field_count', 'missing_value' and 'bad_value', or null.
         `malformed` tells whether the record cannot be read even with missing values allowed.
         """
-        lines = self.headers.attach(self.lines.where(F.col("file_name") == table.file_name), "line_no")
         delimiter = F.element_at(F.lit(list(DELIMITERS.values())), F.col("delimiter_no"))
-        place = ["export_id", "line_no", "line_text"]
-        split = lines.where("line_no > header_line_no").select(
+        place = [*FILE, "line_no"]
+        split = self.lines.where(F.col("file_name") == table.file_name).select(
             *place, split_fields("line_text", delimiter).alias("fields")
         )
         complete = F.array_size("fields").eqNullSafe(len(table.columns))
@@ -128,7 +137,7 @@ def read_csv_table(exports: CsvExports, table: Table) -> tuple[DataFrame, DataFr
     A file with a malformed record gives no rows. `failures` has export_id, malformed_lines and
     first_line_no for each such file, and is also logged.
     """
-    records = materialize(exports.records(table).drop("line_text"), "csv-records")
+    records = materialize(exports.records(table), "csv-records")
     failures = records.where("malformed").groupBy("export_id").agg(
         F.count("*").alias("malformed_lines"), F.min("line_no").alias("first_line_no")
     )

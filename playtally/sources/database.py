@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from playtally.notices import logger
 from playtally.schemas import DATE, ID, MONEY, TEXT, TIME, Table
-from playtally.sources.scratch import materialize
+from playtally.storage.scratch import materialize
 
 URL_SETTING = "spark.playtally.database.url"
 URL_VARIABLE = "DATABASE_URL"

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.schemas import ASSIGNMENTS, EVENTS, INCOMING, PLAYERS, SESSIONS, STORED_TABLES, Table
-from playtally.sources import filesystem
-from playtally.sources.versioned import VersionedTable
+from playtally.storage import filesystem
+from playtally.storage.versioned import VersionedTable
 
 
 class SchemaMismatch(ValueError):

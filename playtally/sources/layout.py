@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtally.functions.dates import day_of
+from playtally.functions.dates import date_literal, day_of
 from playtally.operators.frames import stack
 from playtally.operators.skew import Lookup, heavy_keys
 from playtally.parallel import run_for_each
 from playtally.schemas import DATE, Table
-from playtally.sources import filesystem
-from playtally.sources.versioned import COMMIT_MARKER, FULL, VersionedTable
+from playtally.storage import filesystem
+from playtally.storage.versioned import COMMIT_MARKER, FULL, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -38,9 +38,9 @@ class DateLayout:
         """The rows from `first_day` to `last_day`, both included. Only those dates' files are opened."""
         rows = self._stored(table).read()
         if first_day:
-            rows = rows.where(F.col("day") >= first_day)
+            rows = rows.where(F.col("day") >= date_literal(first_day))
         if last_day:
-            rows = rows.where(F.col("day") <= last_day)
+            rows = rows.where(F.col("day") <= date_literal(last_day))
         return rows
 
     def _stored(self, table: Table) -> VersionedTable:

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.sources import filesystem
+from playtally.storage import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from playtally.sources import filesystem
+from playtally.storage import filesystem
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
 COMMIT_MARKER = "_SUCCESS"

@@ -10,7 +10,7 @@ from playtally.functions.arithmetic import count_or_zero, money_sum, ratio
 from playtally.operators.activity import daily_purchases
 from playtally.operators.experiments import METRIC_DAYS, days_into_test, participants
 from playtally.operators.frames import stack
-from playtally.sources.scratch import materialize
+from playtally.storage.scratch import materialize
 from playtally.streaming.base import StreamJob
 
 ARM = ["test_name", "test_group"]

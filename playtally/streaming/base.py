@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import ClassVar
 
@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from playtally.schemas import Table
-from playtally.sources.filesystem import require_path
-from playtally.sources.versioned import VersionedTable
+from playtally.session import default_settings
+from playtally.storage.filesystem import require_path
+from playtally.storage.versioned import VersionedTable
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -64,19 +65,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a moment, those of the settings that the user has not chosen."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 class StreamJob:
     """A stream that maintains the table `<destination>/<name>`, with its progress saved beside it.
 
@@ -114,5 +102,5 @@ class StreamJob:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = updates.writeStream.outputMode("update").foreachBatch(write_once).trigger(**trigger)
-        with _default_settings(self.spark, STATE_STORE_DEFAULTS):
+        with default_settings(self.spark, STATE_STORE_DEFAULTS):
             return writer.start(checkpointLocation=f"{self.destination}/{self.name}_progress")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtally.operators.deliveries import ACCEPTED, check_deliveries
+from playtally.operators.deliveries import check_deliveries
+from playtally.outcomes import ACCEPTED
 from playtally.schemas import EVENTS
-from playtally.sources.versioned import VersionedTable
+from playtally.storage.versioned import VersionedTable
 from playtally.streaming.base import StreamJob, aggregate_marking_new, cached
 
 
@@ -32,7 +33,9 @@ class EventIntakeStream(StreamJob):
         quarantine = self.quarantine
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch), cached(check_deliveries(batch, EVENTS, players)) as checked:
+            # Narrowing the players first lets a small batch be broadcast, instead of shuffling them all.
+            senders = players.join(batch.select("user_id").distinct(), "user_id", "left_semi")
+            with cached(batch), cached(check_deliveries(batch, EVENTS, senders)) as checked:
                 accepted = F.col("outcome") == ACCEPTED
                 quarantine.append(checked.where(~accepted).select(*quarantine.schema.names), batch_id)
                 self.table.append(checked.where(accepted).select(*self.table.schema.names), batch_id)

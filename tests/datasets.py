@@ -63,6 +63,7 @@ _FIRST_DAY = date(2025, 1, 20)
 _CLOCK_CHANGE = date(2025, 3, 9)
 _NAMES = ["alpha", "alpha", "alpha", "Alpha", "alpha ", "", 'a "b", c;d|e', "Café", "Café", "\U0001f3b2"]
 _EVENT_TYPES = ["purchase"] * 6 + ["deposit"] * 2 + ["bonus", "redeem", "Purchase", "purchase ", ""]
+_FAR_OFF_DAYS = ["0001-01-01", "1582-10-10", "9999-12-31"]
 _UNREADABLE = ["", "n/a", "2025-02", "2025-02-30", "0000-01-01", " 2025-02-03", "2025-02-03 24:00:00", "1e3"]
 
 
@@ -128,7 +129,8 @@ class _AwkwardRows:
             if self.random.random() < 0.06:
                 return None
             if isinstance(value, date):
-                return self.pick([str(value)] * 6 + [value.isoformat(), self.pick(_UNREADABLE)])
+                far_off = self.pick(_FAR_OFF_DAYS) + str(value)[10:]
+                return self.pick([str(value)] * 6 + [value.isoformat(), far_off, self.pick(_UNREADABLE)])
             return value
 
         sent = [(number, datetime(2025, 6, self.pick([1, 2])), *map(as_sent, row)) for number, row in enumerate(rows)]

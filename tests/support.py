@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from playtally.schemas import DATE, MONEY, TIME, Table
-from playtally.sources.versioned import VersionedTable
+from playtally.storage.versioned import VersionedTable
 
 _FROM_TEXT = {DATE: date.fromisoformat, TIME: datetime.fromisoformat, MONEY: Decimal}
 

@@ -8,7 +8,7 @@ import pytest
 from playtally.jobs import loading
 from playtally.plans import loading as plans
 from playtally.schemas import EVENTS, PLAYERS, SESSIONS, STORED_TABLES
-from playtally.sources.csv_exports import CsvExports, read_csv_table, read_lines
+from playtally.sources.csv_exports import CsvExports, read_csv_table
 from tests.support import assert_matches_sql, assert_same_rows, files_under, plain, settings, stopped_while_writing
 
 USERS = "id,date,country,source,device\n1,2025-05-01,DE,ads,ios\n"
@@ -57,8 +57,8 @@ def test_lines_keep_their_numbers_across_splits_and_parts(spark, tmp_path):
         "7/events.csv/part-00001.gz": numbers(2_001, 3_000),
     }
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}):
-        lines = read_lines(spark, write_files(tmp_path / "with space", files)).collect()
-    assert len(lines) == 8_000
+        lines = CsvExports.from_folder(spark, write_files(tmp_path / "with space", files)).lines.collect()
+    assert sorted(line.line_no for line in lines) == sorted([*range(2, 5_001), *range(2, 3_001)])
     assert all(line.export_id == 7 and str(line.line_no) == line.line_text for line in lines)
 
 
@@ -115,8 +115,8 @@ class TestStrictLoad:
 def test_kpis_are_published_only_for_sound_exports(spark, source, loaded):
     kpis = loading.csv_to_daily_kpis(spark, source, loaded.path)
     assert plain(kpis) == [(1, "2025-05-01", 1, "4.00", "0.00", "2.50", "4.00")]
-    refused = plain(loaded.report("refused_exports").read(), "export_id", "faulty_tables")
-    assert sorted(refused) == [(2, ["sessions"]), (3, ["sessions"])]
+    refused = plain(loaded.report("refused_exports").read(), "export_id", "faulty_files")
+    assert sorted(refused) == [(2, ["sessions.csv"]), (3, ["sessions.csv"])]
     assert plain(loaded.table(PLAYERS).read(), "export_id") == [(1,)]
 
 

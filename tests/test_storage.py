@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from playtally import Dataset, VersionedTable
 from playtally.operators.profiling import user_volume
 from playtally.schemas import EVENTS, PLAYERS, SESSIONS
-from playtally.sources import scratch, versioned
 from playtally.sources.dataset import SchemaMismatch
 from playtally.sources.layout import DateLayout, UserLayout
+from playtally.storage import scratch, versioned
 from tests.datasets import HEAVY_USER
 from tests.support import assert_same_rows, executed_plan, files_under, settings, stopped_while_writing
 
