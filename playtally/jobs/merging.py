@@ -9,25 +9,30 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import date_literal, day_of, midnight
+from playtally.functions.dates import date_literal, day_of
 from playtally.operators import deliveries
+from playtally.operators.activity import fact_day
+from playtally.operators.frames import stack
 from playtally.operators.kpis import daily_kpis
 from playtally.operators.skew import Lookup
 from playtally.outcomes import ACCEPTED, INCOMPLETE, INSERTED, MISSING_USER_ID, UNCHANGED, UPDATED
-from playtally.schemas import EVENTS, PLAYERS, SESSIONS, Table
+from playtally.schemas import DAY, EVENTS, PLAYERS, SESSIONS, Table
 from playtally.sources.dataset import Dataset, managed_table
 from playtally.storage.scratch import materialize
 from playtally.storage.versioned import VersionedTable
 
+WRITE_NUMBER_BASE = 1_000_000
+
 
 @dataclass(frozen=True)
 class Warehouse:
     """Changeable copies, under `path`, of the tables of a read-only dataset.
 
-    A table is copied the first time a job changes it. Until then it is read from the dataset.
+    A table is copied the first time a job changes it. Until then it is read from the dataset. The
+    copies of the fact tables carry `day`, so that a refresh reads only the files it needs.
     """
 
     origin: Dataset
@@ -37,7 +42,7 @@ class Warehouse:
         """The changeable copy of a table."""
         copy = managed_table(self.origin.spark, self.path, table)
         if not copy.exists():
-            copy.replace(self.origin.table(table))
+            copy.replace(_as_stored(self.origin.table(table), table))
         return copy
 
     def current(self, table: Table) -> DataFrame:
@@ -49,9 +54,18 @@ class Warehouse:
         """The deliveries refused for a table, each once, with their `reason`."""
         return VersionedTable(self.origin.spark, f"{self.path}/{table.name}_quarantine", key=["delivery_id"])
 
+    def last_write(self, table: Table) -> int:
+        """The number of a table's last change, 0 if it has had none."""
+        return max(managed_table(self.origin.spark, self.path, table).latest_number(), 0)
+
     def daily_kpis(self) -> VersionedTable:
-        """The daily KPI table. Its write number is that of the sessions it reflects."""
-        return VersionedTable(self.origin.spark, f"{self.path}/daily_kpis", key=["day"])
+        """The daily KPI table."""
+        return VersionedTable(self.origin.spark, f"{self.path}/daily_kpis", key=[DAY])
+
+
+def _as_stored(rows: DataFrame, table: Table) -> DataFrame:
+    declared = rows.select(*table.columns)
+    return declared if table is PLAYERS else declared.withColumn(DAY, day_of(table.time_column))
 
 
 def _screen(warehouse: Warehouse, incoming: DataFrame, table: Table) -> DataFrame:
@@ -63,12 +77,12 @@ def _screen(warehouse: Warehouse, incoming: DataFrame, table: Table) -> DataFram
     return checked
 
 
-def _apply(stored: VersionedTable, changes: DataFrame) -> DataFrame:
+def _apply(changes: DataFrame, table: Table, stored: VersionedTable) -> DataFrame:
     """Write the inserted and updated rows, and return the whole table with each row's merge_action."""
     effective = changes.where(F.col("merge_action").isin(INSERTED, UPDATED))
-    stored.upsert(effective.drop("merge_action"))
-    actions = effective.select(*stored.key, "merge_action")
-    return stored.read().join(actions, list(stored.key), "left").fillna({"merge_action": UNCHANGED})
+    stored.upsert(_as_stored(effective, table))
+    merged = stored.read().join(effective.select(table.key, "merge_action"), table.key, "left")
+    return merged.select(*table.columns, F.coalesce("merge_action", F.lit(UNCHANGED)).alias("merge_action"))
 
 
 def upsert_sessions(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
@@ -77,7 +91,7 @@ def upsert_sessions(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
     checked = _screen(warehouse, incoming, SESSIONS)
     winners = Lookup(deliveries.winning_deliveries(checked, SESSIONS, "latest"), stored.key)
     changes = deliveries.row_changes(winners.rows, winners.matches_in(stored.read()), SESSIONS)
-    return _apply(stored, materialize(changes, "session-changes"))
+    return _apply(materialize(changes, "session-changes"), SESSIONS, stored)
 
 
 def upsert_players(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
@@ -95,7 +109,7 @@ def upsert_players(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
     reason = F.when(F.isnull("user_id"), MISSING_USER_ID).otherwise(F.col("merge_action"))
     refused = marked.select(*incoming.columns, reason.alias("reason")).where(F.isnotnull("reason"))
     warehouse.quarantine(PLAYERS).upsert(refused)
-    return _apply(stored, changes)
+    return _apply(changes, PLAYERS, stored)
 
 
 def append_events(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
@@ -107,41 +121,47 @@ def append_events(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
     checked = _screen(warehouse, incoming, EVENTS)
     offered = Lookup(deliveries.winning_deliveries(checked, EVENTS, "earliest"), ledger.key)
     added = materialize(offered.rows.join(offered.matches_in(ledger.read()), EVENTS.key, "left_anti"), "new-events")
-    ledger.append(added.select(*EVENTS.columns))
+    ledger.append(_as_stored(added, EVENTS))
     return added
 
 
-def _on_days(time: str, days: list[date]) -> Column:
-    """A filter for these dates whose bounds can be pushed down to the files."""
-    first, after_last = midnight(date_literal(min(days))), midnight(date_literal(max(days)) + 1)
-    return (F.col(time) >= first) & (F.col(time) < after_last) & day_of(time).isin(*map(date_literal, days))
+def _kpi_write_number(warehouse: Warehouse) -> int:
+    """The KPI table's write number spells out which writes of both facts it reflects."""
+    return warehouse.last_write(SESSIONS) * WRITE_NUMBER_BASE + warehouse.last_write(EVENTS)
 
 
-def _days_changed_since(sessions: VersionedTable, number: int) -> list[date]:
-    """The old and new start dates of the sessions written after write `number`, each once."""
-    days = sessions.rows_changed_since(number).select(day_of("session_start")).distinct()
-    return [day for (day,) in days.collect()]
+def _stale_days(warehouse: Warehouse) -> list[date]:
+    """The old and new dates of the facts written since the KPI table was, each date once."""
+    reflected = divmod(warehouse.daily_kpis().latest_number(), WRITE_NUMBER_BASE)
+    days = [
+        warehouse.table(table).rows_changed_since(number).select(DAY)
+        for table, number in zip((SESSIONS, EVENTS), reflected)
+        if warehouse.last_write(table) > number
+    ]
+    return [day for (day,) in stack(days).distinct().collect()] if days else []
 
 
 def refresh_daily_kpis(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
     """Apply session deliveries and recompute only the dates they touch.
 
     Returns the KPI table with `changed`, true for a new or different row. The dates come from the
-    session table's own history, so sessions merged by an earlier or stopped run are caught up too.
+    fact tables' own history, so rows written by another job or a stopped run are caught up too.
     """
-    sessions, events, kpis = warehouse.table(SESSIONS), warehouse.current(EVENTS), warehouse.daily_kpis()
+    kpis, events = warehouse.daily_kpis(), warehouse.current(EVENTS)
     if not kpis.exists():
-        kpis.replace(daily_kpis(sessions.read(), events), number=sessions.latest_number())
-    before, reflected = kpis.read(), kpis.latest_number()
+        kpis.replace(daily_kpis(warehouse.current(SESSIONS), events), _kpi_write_number(warehouse))
+    before = kpis.read()
 
     upsert_sessions(warehouse, incoming)
-    if days := _days_changed_since(sessions, reflected):
-        recomputed = daily_kpis(
-            sessions.read().where(_on_days("session_start", days)), events.where(_on_days("event_time", days))
-        )
-        stale = before.select("day").where(_on_days("day", days))
-        kpis.upsert(recomputed.join(stale, "day", "full"), sessions.latest_number(), delete_where=F.isnull("dau"))
+    if days := [date_literal(day) for day in _stale_days(warehouse)]:
+
+        def on_days(rows: DataFrame, time: str) -> DataFrame:
+            return rows.where(fact_day(rows, time).isin(days))
+
+        recomputed = daily_kpis(on_days(warehouse.current(SESSIONS), "session_start"), on_days(events, "event_time"))
+        with_emptied_days = recomputed.join(on_days(before, DAY).select(DAY), DAY, "full")
+        kpis.upsert(with_emptied_days, _kpi_write_number(warehouse), delete_where=F.isnull("dau"))
 
     row = F.struct(*before.columns)
-    compared = kpis.read().join(before.select("day", row.alias("before")), "day", "left")
+    compared = kpis.read().join(before.select(DAY, row.alias("before")), DAY, "left")
     return compared.withColumn("changed", ~row.eqNullSafe(F.col("before"))).drop("before")

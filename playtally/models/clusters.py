@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.arithmetic import money_or_zero
-from playtally.functions.dates import date_literal, day_of, midnight
-from playtally.operators.activity import latest_date, purchases
+from playtally.functions.dates import date_literal, day_of
+from playtally.operators.activity import fact_day, latest_date, purchases
 from playtally.storage.scratch import materialize
 
 MEASURES = ["recency_days", "frequency", "monetary"]
@@ -19,14 +19,14 @@ def recent_measures(sessions: DataFrame, events: DataFrame, days: int = 30) -> D
     """Recency, frequency and spend of each user who played in the data's last `days` dates."""
     last_day = date_literal(latest_date(sessions, "session_start"))
 
-    def in_window(time: str) -> Column:
-        return (F.col(time) >= midnight(last_day - (days - 1))) & (F.col(time) < midnight(last_day + 1))
+    def recent(facts: DataFrame, time: str) -> DataFrame:
+        return facts.where(fact_day(facts, time).between(last_day - (days - 1), last_day))
 
-    play = sessions.where(in_window("session_start")).groupBy("user_id").agg(
+    play = recent(sessions, "session_start").groupBy("user_id").agg(
         F.datediff(last_day, day_of(F.max("session_start"))).alias("recency_days"),
         F.count("*").alias("frequency"),
     )
-    spend = purchases(events).where(in_window("event_time")).groupBy("user_id").agg(F.sum("amount").alias("monetary"))
+    spend = recent(purchases(events), "event_time").groupBy("user_id").agg(F.sum("amount").alias("monetary"))
     return play.join(spend, "user_id", "left").withColumn("monetary", money_or_zero("monetary"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import day_of
-from playtally.schemas import PURCHASE
+from playtally.schemas import DAY, PURCHASE
 
 Period = Callable[[str], Column]
 
@@ -29,14 +29,19 @@ def amount_if(event_type: str) -> Column:
     return F.when(F.col("event_type") == event_type, F.col("amount"))
 
 
+def fact_day(facts: DataFrame, time: str) -> Column:
+    """The date of a fact, for use in filters: its stored `day` if it has one, which lets Spark skip files."""
+    return F.col(DAY) if DAY in facts.columns else day_of(time)
+
+
 def latest_day(rows: DataFrame, time: str) -> Column:
     """The latest date in a column, as a scalar subquery; null for an empty table."""
-    return rows.select(day_of(F.max(time))).scalar()
+    return rows.select(F.max(fact_day(rows, time))).scalar()
 
 
 def latest_date(rows: DataFrame, time: str) -> date | None:
     """Like `latest_day`, but looked up now, for plans that would repeat the subquery many times."""
-    return rows.select(day_of(F.max(time))).first()[0]
+    return rows.select(F.max(fact_day(rows, time))).first()[0]
 
 
 def first_sessions(sessions: DataFrame) -> DataFrame:

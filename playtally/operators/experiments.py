@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.arithmetic import count_or_zero, mean_of, money_sum
 from playtally.functions.columns import ColumnOrName, as_column
-from playtally.functions.dates import MICROS_PER_MINUTE, day_of, micros_between, midnight
+from playtally.functions.dates import MICROS_PER_MINUTE, day_of, micros_between
 from playtally.functions.statistics import (
     chi_square_upper_tail,
     normal_lower_tail,
@@ -21,7 +21,7 @@ from playtally.functions.statistics import (
     t_lower_tail,
     t_two_sided,
 )
-from playtally.operators.activity import daily_purchases
+from playtally.operators.activity import daily_purchases, fact_day
 from playtally.operators.profiling import describe
 
 CONTROL, TREATMENT = "A", "B"
@@ -63,8 +63,8 @@ def excluded_assignments(assignments: DataFrame) -> DataFrame:
 
 
 def since_first_start(facts: DataFrame, time: str, assignments: DataFrame, lead_days: int = 0) -> DataFrame:
-    """Skip the history from before any test, keeping `lead_days` of it. The bound reaches the files."""
-    return facts.where(F.col(time) >= assignments.select(midnight(F.min("test_start_date") - lead_days)).scalar())
+    """Skip the history from before any test, except for its last `lead_days` dates."""
+    return facts.where(fact_day(facts, time) >= assignments.select(F.min("test_start_date") - lead_days).scalar())
 
 
 def days_into_test() -> Column:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.arithmetic import count_or_zero, money_or_zero, money_sum, percent, ratio
-from playtally.functions.dates import day_of, midnight, month_of
-from playtally.operators.activity import first_events, purchases, user_activity
+from playtally.functions.dates import day_of, month_of
+from playtally.operators.activity import fact_day, first_events, purchases, user_activity
 from playtally.operators.calendars import whole_series
 from playtally.operators.engagement import dau
 from playtally.operators.skew import running_max
@@ -40,9 +40,9 @@ def recent_spenders(
     The period starts `lookback_days` before the latest date of any event, so it covers one date
     more than that number.
     """
+    day = fact_day(events, "event_time")
     # Only a comparison with a bare subquery reaches the files, so the arithmetic is done inside it.
-    since = events.select(midnight(day_of(F.max("event_time")) - lookback_days)).scalar()
-    recent = purchases(events).where(F.col("event_time") >= since)
+    recent = purchases(events).where(day >= events.select(F.max(day) - lookback_days).scalar())
     totals = recent.groupBy("user_id").agg(money_sum("amount").alias("amount"))
     return totals.where(F.col("amount") > threshold if strict else F.col("amount") >= threshold)
 

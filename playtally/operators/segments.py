@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.arithmetic import cents, count_or_zero, money_or_zero
-from playtally.functions.dates import day_of, midnight
-from playtally.operators.activity import active_dates, amount_if, latest_day, purchases
+from playtally.functions.dates import date_literal, day_of, midnight
+from playtally.operators.activity import active_dates, amount_if, fact_day, latest_day, purchases
 from playtally.operators.engagement import CHURN_DAYS
 from playtally.operators.ranking import with_tiles
 from playtally.schemas import BONUS, DEPOSIT, PURCHASE, REDEEM
@@ -38,13 +38,13 @@ def rfm_measures(
     who never played. Frequency and monetary are the sessions and purchases from `days` before
     `as_of` onward; without any they are 0, or null unless `fill_zero`.
     """
-    today = F.lit(as_of or date.today())
-    since = midnight(F.date_sub(today, days))
+    today = date_literal(as_of or date.today())
+    since = today - days
     play = sessions.groupBy("user_id").agg(
         F.datediff(today, day_of(F.max("session_end"))).alias("recency_days"),
-        F.sum(F.when(F.col("session_start") >= since, 1)).alias("frequency"),
+        F.sum(F.when(F.col("session_start") >= midnight(since), 1)).alias("frequency"),
     )
-    recent = purchases(events).where(F.col("event_time") >= since)
+    recent = purchases(events).where(fact_day(events, "event_time") >= since)
     spend = recent.groupBy("user_id").agg(F.sum("amount").alias("monetary"))
     measures = players.select("user_id").join(play, "user_id", "left").join(spend, "user_id", "left")
     if not fill_zero:

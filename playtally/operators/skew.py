@@ -72,8 +72,12 @@ class Lookup:
         return salted_join(rows, self.rows, self.key, spread_by, how)
 
     def matches_in(self, keyed: DataFrame) -> DataFrame:
-        """The rows of a table with the same unique key whose key is in the lookup."""
-        return keyed.join(F.broadcast(self.rows) if self.is_small else self.rows, self.key, "left_semi")
+        """The rows of a table with the same unique key whose key is in the lookup.
+
+        Ids tend to grow with time, so the lowest wanted one lets Spark skip most of a long history.
+        """
+        recent = keyed.where(F.col(self.key[0]) >= self.rows.select(F.min(self.key[0])).scalar())
+        return recent.join(F.broadcast(self.rows) if self.is_small else self.rows, self.key, "left_semi")
 
 
 def running_max(timeline: DataFrame, key: str, time: str, value: str, *, inclusive: bool) -> DataFrame:

@@ -21,6 +21,10 @@ DATE = DateType()
 TIME = TimestampNTZType()
 MONEY = DecimalType(12, 2)
 
+# A stored fact table may carry this extra column: the date of its time column. Spark cannot skip
+# Parquet files by a zone-free time, but it can by a date.
+DAY = "day"
+
 # The documented kinds of money movement: cash in, spend in a game, marketing cost and withdrawal.
 DEPOSIT = "deposit"
 PURCHASE = "purchase"

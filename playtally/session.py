@@ -24,7 +24,9 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the active session or start one; without `master`, the launcher's choice applies."""
+    """Start a session, or return the active one as it is. Without `master`, the launcher's applies."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("playtally").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)

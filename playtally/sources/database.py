@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import dataclass, field
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructField
 
 from playtally.notices import logger
 from playtally.schemas import DATE, ID, MONEY, TEXT, TIME, Table
@@ -20,14 +21,21 @@ URL_VARIABLE = "DATABASE_URL"
 
 _SQL_TYPES = {ID: "BIGINT", DATE: "DATE", TIME: "TIMESTAMP", MONEY: "NUMERIC(12,2)", TEXT: "TEXT"}
 # Derby has no TEXT; this is the longest string that it can compare.
-_DERBY_TYPES = _SQL_TYPES | {TEXT: "VARCHAR(32672)"}
+_VENDOR_TYPES = {"derby": {TEXT: "VARCHAR(32672)"}}
+# Without this property PostgreSQL refuses text for a date or time column.
+_VENDOR_PROPERTIES = {"postgresql": {"stringtype": "unspecified"}}
+
+
+def _selected(column: StructField) -> str:
+    name = f'"{column.name}"'
+    return f"CAST({name} AS VARCHAR(29)) AS {name}" if column.dataType in (DATE, TIME) else name
 
 
 @dataclass(frozen=True)
 class Database:
     """A database that executors read and write in parallel, over at most `connections` at a time.
 
-    JDBC passes times through the JVM's default time zone, so the JVMs should run in UTC.
+    Dates and times travel as text, because JDBC's own types pass through the JVM's time zone.
     """
 
     spark: SparkSession
@@ -40,13 +48,13 @@ class Database:
     def from_configuration(cls, spark: SparkSession) -> Database:
         """Use the JDBC address in the Spark setting, or else in the environment variable."""
         url = spark.conf.get(URL_SETTING, None) or os.environ.get(URL_VARIABLE)
-        if not url:
+        if not url or not url.startswith("jdbc:"):
             raise ValueError(f"No database address: set {URL_SETTING} or {URL_VARIABLE} to a JDBC URL")
         return cls(spark, url)
 
     def create_table(self, table: Table, players: Table | None = None) -> None:
         """Create a table with all columns required, its primary key and, given `players`, its foreign key."""
-        sql_types = _DERBY_TYPES if self.url.startswith("jdbc:derby:") else _SQL_TYPES
+        sql_types = _SQL_TYPES | _VENDOR_TYPES.get(self._vendor, {})
         parts = [f"{name} {sql_types[data_type]} NOT NULL" for name, data_type in table.types.items()]
         if table.key:
             parts.append(f"PRIMARY KEY ({table.key})")
@@ -66,7 +74,8 @@ class Database:
         """
         is_query = len(table_or_query.split()) > 1
         relation = f"({table_or_query.strip().rstrip(';')}) selected" if is_query else table_or_query
-        reader = self._reader(relation)
+        schema = self._reader(relation).load().schema
+        reader = self._reader(f"(SELECT {', '.join(map(_selected, schema))} FROM {relation}) as_text")
         if split_by:
             bounds = f"(SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {relation}) bounds"
             low, high = self._reader(bounds).load().first()
@@ -75,7 +84,7 @@ class Database:
                     partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections
                 )
         rows = reader.load()
-        return rows.toDF(*[name.lower() for name in rows.columns])
+        return rows.select(*[rows[column.name].cast(column.dataType).alias(column.name.lower()) for column in schema])
 
     def append(self, rows: DataFrame, table: Table, attempts: int = 3) -> None:
         """Add rows to an existing table. Rows whose key is already there are left out.
@@ -111,20 +120,29 @@ class Database:
     def _row_count(self, table: Table) -> int:
         return self.read(f"SELECT COUNT(*) AS row_count FROM {table.name}").first().row_count
 
+    @property
+    def _vendor(self) -> str:
+        return self.url.split(":")[1]
+
+    @property
+    def _properties(self) -> dict[str, str]:
+        return {**_VENDOR_PROPERTIES.get(self._vendor, {}), **self.properties}
+
     def _insert(self, rows: DataFrame, table: Table) -> None:
-        writer = rows.write.options(batchsize=self.rows_per_trip, numPartitions=self.connections)
-        writer.jdbc(self.url, table.name, mode="append", properties=dict(self.properties))
+        as_text = rows.withColumns({name: rows[name].cast(TEXT) for name in table.temporal_types})
+        writer = as_text.write.options(batchsize=self.rows_per_trip, numPartitions=self.connections)
+        writer.jdbc(self.url, table.name, mode="append", properties=self._properties)
 
     def _reader(self, relation: str) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(
-            **self.properties, url=self.url, dbtable=relation, fetchsize=self.rows_per_trip, preferTimestampNTZ=True
+            **self._properties, url=self.url, dbtable=relation, fetchsize=self.rows_per_trip, preferTimestampNTZ=True
         )
 
     def _connect(self):
         """Open a JDBC connection, for the statements that Spark's reader and writer cannot send."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
-        for name, value in self.properties.items():
+        for name, value in self._properties.items():
             properties.setProperty(name, value)
         return java.sql.DriverManager.getConnection(self.url, properties)
 
@@ -134,20 +152,22 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """Point the configuration at a new in-memory Derby database, and discard it afterwards.
 
     It starts no server and only this JVM sees it, so it serves to rehearse a transfer in local mode.
+    Derby cannot hold a time that the JVM's zone skips, so the JVM is kept in UTC meanwhile.
     """
-    system = spark._jvm.java.lang.System
-    if not system.getProperty("derby.stream.error.method"):
-        system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    java = spark._jvm.java
     url = f"jdbc:derby:memory:playtally_{uuid4().hex}"
-    previous = spark.conf.get(URL_SETTING, None)
-    spark.conf.set(URL_SETTING, f"{url};create=true")
-    try:
-        yield Database.from_configuration(spark)
-    finally:
-        if previous is None:
-            spark.conf.unset(URL_SETTING)
-        else:
-            spark.conf.set(URL_SETTING, previous)
+
+    def drop() -> None:
         # Derby reports a successful drop by raising.
         with suppress(Py4JJavaError):
-            Database(spark, f"{url};drop=true")._connect()
+            java.sql.DriverManager.getConnection(f"{url};drop=true")
+
+    with ExitStack() as cleanup:
+        # Derby would otherwise leave a log file in the working folder.
+        java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        cleanup.callback(java.util.TimeZone.setDefault, java.util.TimeZone.getDefault())
+        java.util.TimeZone.setDefault(java.util.TimeZone.getTimeZone("UTC"))
+        cleanup.callback(spark.conf.set, URL_SETTING, spark.conf.get(URL_SETTING, ""))
+        spark.conf.set(URL_SETTING, f"{url};create=true")
+        cleanup.callback(drop)
+        yield Database.from_configuration(spark)

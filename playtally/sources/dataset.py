@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.schemas import ASSIGNMENTS, EVENTS, INCOMING, PLAYERS, SESSIONS, STORED_TABLES, Table
+from playtally.schemas import ASSIGNMENTS, DATE, DAY, EVENTS, INCOMING, PLAYERS, SESSIONS, STORED_TABLES, Table
 from playtally.storage import filesystem
 from playtally.storage.versioned import VersionedTable
 
@@ -26,12 +26,14 @@ def open_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
         rows = spark.read.parquet(plain)
     else:
         rows = managed_table(spark, location, table).read()
-    if {field.name: field.dataType for field in rows.schema} != table.types:
+    stored_types = {field.name: field.dataType for field in rows.schema}
+    if stored_types not in (table.types, table.types | {DAY: DATE}):
         raise SchemaMismatch(
             f"{table.name} is declared as {table.schema.simpleString()} "
             f"but stored as {rows.schema.simpleString()}"
         )
-    return rows if rows.columns == table.columns else rows.select(*table.columns)
+    declared_order = list(table.types | stored_types)
+    return rows if rows.columns == declared_order else rows.select(*declared_order)
 
 
 class Dataset:

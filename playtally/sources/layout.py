@@ -18,34 +18,37 @@ from playtally.functions.dates import date_literal, day_of
 from playtally.operators.frames import stack
 from playtally.operators.skew import Lookup, heavy_keys
 from playtally.parallel import run_for_each
-from playtally.schemas import DATE, Table
+from playtally.schemas import DATE, DAY, Table
 from playtally.storage import filesystem
 from playtally.storage.versioned import COMMIT_MARKER, FULL, VersionedTable
 
 
 @dataclass(frozen=True)
 class DateLayout:
-    """Copies of tables with one folder per date, in an added column `day`."""
+    """Copies of tables with one folder per date, in an added column `day`.
+
+    `path` can serve as the location of a `Dataset`. Analyses of recent dates then read only those.
+    """
 
     spark: SparkSession
     path: str
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Replace the copy of a table. A busy date is written by several tasks, quiet dates share one."""
-        self._stored(table).replace(rows.withColumn("day", day_of(table.time_column)).hint("rebalance", "day"))
+        self._stored(table).replace(rows.withColumn(DAY, day_of(table.time_column)).hint("rebalance", DAY))
 
     def read(self, table: Table, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The rows from `first_day` to `last_day`, both included. Only those dates' files are opened."""
         rows = self._stored(table).read()
         if first_day:
-            rows = rows.where(F.col("day") >= date_literal(first_day))
+            rows = rows.where(F.col(DAY) >= date_literal(first_day))
         if last_day:
-            rows = rows.where(F.col("day") <= date_literal(last_day))
+            rows = rows.where(F.col(DAY) <= date_literal(last_day))
         return rows
 
     def _stored(self, table: Table) -> VersionedTable:
-        schema = table.schema.add("day", DATE)
-        return VersionedTable(self.spark, f"{self.path}/{table.name}", schema=schema, partition_by=["day"])
+        schema = table.schema.add(DAY, DATE)
+        return VersionedTable(self.spark, f"{self.path}/{table.name}", schema=schema, partition_by=[DAY])
 
 
 @dataclass(frozen=True)

@@ -82,9 +82,15 @@ def assert_matches_sql(result: DataFrame, location: str, query: str) -> None:
 
 
 def executed_plan(result: DataFrame) -> str:
-    """Run a query and return the physical plan that Spark ended up using."""
+    """Run a query and return the physical plan that Spark ended up using, subqueries included."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+    kept, skip_beyond = [], None
+    for line in result._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if skip_beyond is None or depth < skip_beyond:
+            skip_beyond = depth if "== Initial Plan ==" in line else None
+            kept.append(line)
+    return "\n".join(kept)
 
 
 @contextmanager

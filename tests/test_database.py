@@ -1,12 +1,14 @@
 """Round trips through an in-memory database that only this process sees."""
 
+from contextlib import contextmanager
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from playtally.schemas import EVENTS, PLAYERS, STORED_TABLES
 from playtally.sources.database import URL_VARIABLE, Database, embedded_database
-from tests.support import assert_same_rows, plain
+from tests.support import assert_same_rows, frame, plain
 
 
 @pytest.fixture
@@ -30,6 +32,35 @@ def test_every_table_comes_back_unchanged_from_a_split_read(database, awkward):
         assert_same_rows(rows.collect(), awkward.table(table).collect())
 
 
+@contextmanager
+def jvm_in_new_york(spark):
+    zones = spark._jvm.java.util.TimeZone
+    original = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        yield
+    finally:
+        zones.setDefault(original)
+
+
+def assert_times_are_held_as_written(database, times):
+    database.create_table(EVENTS)
+    database.append(frame(database.spark, EVENTS, [(n, 1, time, "", "0") for n, time in enumerate(times)]), EVENTS)
+    held = database.read("SELECT event_time, HOUR(event_time) AS stored_hour FROM money_events")
+    assert sorted(plain(held)) == [(time, int(time[11:13])) for time in times]
+
+
+def test_the_jvms_time_zone_shifts_no_time_in_transit(spark, database):
+    times = ["0001-01-01 00:00:00", "2025-11-02 01:30:00", "2025-11-02 05:30:00", "9999-12-31 23:59:59.999999"]
+    with jvm_in_new_york(spark):
+        assert_times_are_held_as_written(database, times)
+
+
+def test_the_embedded_database_holds_a_time_that_the_jvms_zone_skips(spark):
+    with jvm_in_new_york(spark), embedded_database(spark) as database:
+        assert_times_are_held_as_written(database, ["2025-03-09 02:30:00.000001"])
+
+
 def test_a_query_is_run_by_the_database(database, small):
     database.create_table(EVENTS)
     database.append(small.events, EVENTS)
@@ -60,4 +91,4 @@ def test_the_database_enforces_the_declared_constraints(database, small):
     with pytest.raises(Py4JJavaError, match="foreign key"):
         database.append(small.events, EVENTS, attempts=1)
     with pytest.raises(Py4JJavaError, match="NULL"):
-        database.append(small.players.withColumn("registration_date", F.lit(None).cast("date")), PLAYERS, attempts=1)
+        database.append(small.players.withColumn("user_id", F.lit(None).cast("bigint")), PLAYERS, attempts=1)

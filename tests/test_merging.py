@@ -46,14 +46,15 @@ def test_sessions_survive_a_stop_and_a_rerun(small, warehouse, session_deliverie
     warehouse.table(SESSIONS)
     with stopped_while_writing(SESSIONS.name):
         merging.upsert_sessions(warehouse, session_deliveries)
-    assert_same_rows(warehouse.current(SESSIONS).collect(), small.sessions.collect())
+    assert_same_rows(warehouse.current(SESSIONS).drop("day").collect(), small.sessions.collect())
 
     merged = merging.upsert_sessions(warehouse, session_deliveries)
     actions = changed(merged, "session_id", "game_played", "merge_action")
     assert actions == [(6, "poker", "updated"), (9, "", "inserted")]
 
     assert changed(merging.upsert_sessions(warehouse, session_deliveries)) == []
-    assert_same_rows(Dataset(small.spark, warehouse.path).sessions.collect(), merged.drop("merge_action").collect())
+    reopened = Dataset(small.spark, warehouse.path).sessions
+    assert_same_rows(reopened.drop("day").collect(), merged.drop("merge_action").collect())
     assert reasons(warehouse, SESSIONS) == [(6, "bad_value"), (7, "unknown_user"), (8, "missing_value")]
 
 
@@ -90,7 +91,8 @@ def test_events_are_appended_exactly_once(spark, small, warehouse):
 
     assert plain(merging.append_events(warehouse, deliveries)) == [(10, 1, NOON, "", "-1.00", 3)]
     assert plain(merging.append_events(warehouse, deliveries)) == []
-    assert sorted(plain(warehouse.current(EVENTS))) == [*plain(small.events), (10, 1, NOON, "", "-1.00")]
+    ledger = plain(warehouse.current(EVENTS), *EVENTS.columns)
+    assert sorted(ledger) == [*plain(small.events), (10, 1, NOON, "", "-1.00")]
     assert reasons(warehouse, EVENTS) == [(2, "bad_value")]
 
 
@@ -108,3 +110,11 @@ def test_a_kpi_refresh_rewrites_only_affected_days_and_catches_up_after_a_stop(s
 
     again = merging.refresh_daily_kpis(warehouse, session_deliveries)
     assert_same_rows(again.collect(), [(*row, False) for row in recomputed.collect()])
+
+
+def test_a_kpi_refresh_also_catches_up_with_appended_events(spark, warehouse):
+    no_sessions = frame(spark, INCOMING[SESSIONS], [])
+    merging.refresh_daily_kpis(warehouse, no_sessions)
+    merging.append_events(warehouse, frame(spark, INCOMING[EVENTS], [(1, LATE, 10, 1, NOON, "deposit", "7.00")]))
+    refreshed = merging.refresh_daily_kpis(warehouse, no_sessions)
+    assert plain(refreshed.where("changed"), "day", "deposits_sum") == [("2025-05-19", "7.00")]

@@ -1,5 +1,6 @@
 """Versioned tables, opening stored tables, scratch space and the two layouts."""
 
+import re
 from datetime import date
 from types import SimpleNamespace
 
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 
 from playtally import Dataset, VersionedTable
 from playtally.operators.profiling import user_volume
+from playtally.plans.monetization import recent_spenders
 from playtally.schemas import EVENTS, PLAYERS, SESSIONS
 from playtally.sources.dataset import SchemaMismatch
 from playtally.sources.layout import DateLayout, UserLayout
 from playtally.storage import scratch, versioned
 from tests.datasets import HEAVY_USER
-from tests.support import assert_same_rows, executed_plan, files_under, settings, stopped_while_writing
+from tests.support import assert_same_rows, executed_plan, files_under, plain, settings, stopped_while_writing
 
 
 class TestVersionedTable:
@@ -130,6 +132,12 @@ class TestLayouts:
         rows = layout.read(SESSIONS, date(2025, 5, 2), date(2025, 5, 8)).collect()
         assert sorted(row.session_id for row in rows) == [2, 3, 4]
 
+    def test_an_analysis_of_recent_dates_skips_the_other_folders(self, small, tmp_path):
+        DateLayout(small.spark, str(tmp_path)).write(EVENTS, small.events)
+        spenders = recent_spenders(small.spark, str(tmp_path))
+        assert plain(spenders) == [(5, "100.00")]
+        assert re.search(r"PartitionFilters: \[.*\(day#\d+ >= Subquery", executed_plan(spenders))
+
     def test_copies_by_user_join_without_a_shuffle_in_a_later_session(self, awkward, tmp_path, low_skew_limit):
         spark, tables = awkward.spark, (PLAYERS, SESSIONS, EVENTS)
         layout = UserLayout(spark, str(tmp_path), buckets=4)
