@@ -2,7 +2,7 @@
 
 The three jobs differ in what a fault costs. `load_dataset` refuses the faulty file and those after
 it, `csv_to_daily_kpis` refuses the whole export, and `load_with_quarantine` only the faulty line.
-Each writes one table per file name, split by export_id. Exports never affect each other.
+Each writes the stored tables, split by export_id. Exports never affect each other.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from playtally.outcomes import DUPLICATE_KEY, FAILED, LOADED, NOT_REACHED, SKIPP
 from playtally.parallel import run_for_each
 from playtally.schemas import CSV_LINES, EVENTS, ID, PLAYERS, SESSIONS, STORED_TABLES, Table
 from playtally.sources.csv_exports import FILE, CsvExports
+from playtally.sources.dataset import Dataset
 from playtally.storage.filesystem import require_path
 from playtally.storage.scratch import materialize
 from playtally.storage.versioned import VersionedTable
@@ -40,11 +41,11 @@ class LoadedExports:
     def table(self, table: Table) -> VersionedTable:
         """The loaded rows of one file name: its declared columns and export_id."""
         schema = table.schema.add("export_id", ID)
-        return VersionedTable(self.spark, f"{self.path}/{table.export_name}", schema=schema, partition_by=EXPORT)
+        return VersionedTable(self.spark, f"{self.path}/{table.name}", schema=schema, partition_by=EXPORT)
 
-    def export(self, export_id: int, table: Table) -> DataFrame:
-        """One export's rows, in the shape that the analyses take."""
-        return self.table(table).read().where(F.col("export_id") == export_id).select(*table.columns)
+    def export(self, export_id: int) -> Dataset:
+        """One export's tables, ready for the analyses."""
+        return Dataset(self.spark, f"{self.path}/export_id={export_id}")
 
     def report(self, name: str) -> VersionedTable:
         """A table written beside the loaded ones: load_log, quarantine, refused_exports or daily_kpis."""
@@ -66,14 +67,16 @@ def _parse(exports: CsvExports, tables: Sequence[Table]) -> dict[Table, DataFram
 
 def _audit(records: Mapping[Table, DataFrame], users: DataFrame) -> DataFrame:
     """Per export_id and file_name: its `records`, and their faults and broken keys as `violations`."""
-    rows = stack(
-        rows.select(*FILE, "fault", "user_id", (F.col(table.key) if table.key else F.lit(None)).cast(ID).alias("key"))
-        for table, rows in records.items()
-    )
+
+    def keys(table: Table) -> DataFrame:
+        key = F.col(table.key) if table.key else F.lit(None).cast(ID)
+        return records[table].select(*FILE, "fault", "user_id", key.alias("key"))
+
+    rows, known = stack(map(keys, records)), users.select(*USER).distinct()
     counts = [
         rows.groupBy(*FILE).agg(F.count("*").alias("records"), F.count("fault").alias("violations")),
         surplus_key_rows(rows, "key", by=FILE),
-        unknown_user_rows(rows.where(F.col("file_name") != PLAYERS.file_name), users.select(*USER), by=FILE),
+        unknown_user_rows(rows.where(F.col("file_name") != PLAYERS.file_name), known, by=FILE),
     ]
     return stack(counts).groupBy(*FILE).agg(*[F.sum(name).alias(name) for name in ("records", "violations")])
 
@@ -148,12 +151,10 @@ def csv_to_daily_kpis(spark: SparkSession, source: str, destination: str) -> Dat
     An export takes part only if its users, sessions and events are all sound; an absent file is an
     empty table. The others are listed in `refused_exports` with their faulty files.
     """
-    exports = CsvExports.from_folder(spark, source)
     loaded = LoadedExports(spark, require_path(destination, "destination folder"))
-    tables = (PLAYERS, SESSIONS, EVENTS)
-    records = _parse(exports, tables)
+    records = _parse(CsvExports.from_folder(spark, source), (PLAYERS, SESSIONS, EVENTS))
 
-    faulty_files = _audit(records, records[PLAYERS].select(*USER).distinct()).where("violations > 0")
+    faulty_files = _audit(records, records[PLAYERS]).where("violations > 0")
     refusals = faulty_files.groupBy("export_id").agg(
         F.sort_array(F.collect_set("file_name")).alias("faulty_files"), F.sum("violations").alias("violations")
     )
@@ -164,7 +165,7 @@ def csv_to_daily_kpis(spark: SparkSession, source: str, destination: str) -> Dat
     def commit(table: Table) -> None:
         loaded.commit(table, refused.attach(records[table], "line_no", "left").where(F.isnull("violations")))
 
-    run_for_each(spark, commit, tables)
+    run_for_each(spark, commit, records)
     kpis = loaded.report("daily_kpis")
     kpis.replace(daily_kpis(loaded.table(SESSIONS).read(), loaded.table(EVENTS).read(), by=EXPORT))
     return kpis.read()

@@ -21,6 +21,7 @@ from playtally.operators.skew import Lookup
 from playtally.outcomes import ACCEPTED, INCOMPLETE, INSERTED, MISSING_USER_ID, UNCHANGED, UPDATED
 from playtally.schemas import DAY, EVENTS, PLAYERS, SESSIONS, Table
 from playtally.sources.dataset import Dataset, managed_table
+from playtally.storage.filesystem import require_path
 from playtally.storage.scratch import materialize
 from playtally.storage.versioned import VersionedTable
 
@@ -38,6 +39,10 @@ class Warehouse:
     origin: Dataset
     path: str
 
+    def __post_init__(self) -> None:
+        if require_path(self.path, "warehouse folder") == self.origin.location.rstrip("/"):
+            raise ValueError("The warehouse needs a folder of its own, apart from the dataset's")
+
     def table(self, table: Table) -> VersionedTable:
         """The changeable copy of a table."""
         copy = managed_table(self.origin.spark, self.path, table)

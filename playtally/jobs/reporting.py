@@ -13,6 +13,7 @@ from playtally.operators.bootstrap import ab_bootstrap
 from playtally.operators.frames import stack, stack_labelled
 from playtally.parallel import run_for_each
 from playtally.schemas import STORED_TABLES
+from playtally.session import default_settings
 from playtally.sources.dataset import Dataset
 from playtally.storage.filesystem import require_path
 from playtally.storage.versioned import VersionedTable
@@ -67,8 +68,10 @@ def run_reports(
     """
     run = ReportRun(spark, output)
     with ExitStack() as cleanup:
-        for rows in shared:
-            cleanup.callback(rows.persist().unpersist)
+        # Lets a cached result's partitions be merged to fit its size, as an uncached one's would be.
+        with default_settings(spark, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+            for rows in shared:
+                cleanup.callback(rows.persist().unpersist)
         run.write(builders)
     return run.finish()
 

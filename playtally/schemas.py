@@ -118,4 +118,6 @@ INCOMING = {
     EVENTS: _deliveries_for(EVENTS, "incoming_events"),
 }
 
+# The id of an export that is loaded on its own rather than from a numbered folder.
+SINGLE_EXPORT = 0
 CSV_LINES = Table("csv_lines", {"export_id": ID, "file_name": TEXT, "line_no": ID, "line_text": TEXT})

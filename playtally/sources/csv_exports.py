@@ -20,33 +20,43 @@ from playtally.functions.parsing import DELIMITERS, delimiter_number, field_text
 from playtally.notices import warn_of_rows
 from playtally.operators.skew import Lookup
 from playtally.outcomes import BAD_VALUE, FIELD_COUNT, MISSING_VALUE
-from playtally.schemas import Table
+from playtally.schemas import ID, SINGLE_EXPORT, STORED_TABLES, Table
 from playtally.storage import filesystem
 from playtally.storage.scratch import materialize
 
 FILE = ["export_id", "file_name"]
 
 
+def _path_name(levels_above_file: int) -> Column:
+    """A name in the path of the file being read, without any Hive-style `column=` before it."""
+
+    def segment(levels_up: int) -> Column:
+        return F.substring_index(F.substring_index("_metadata.file_path", "/", -1 - levels_up), "/", 1)
+
+    is_part = F.col("_metadata.file_name").startswith("part-")
+    name = F.when(is_part, segment(levels_above_file + 1)).otherwise(segment(levels_above_file))
+    return F.substring_index(name, "=", -1)
+
+
 def _land_text(spark: SparkSession, source: str) -> DataFrame:
     """Copy the files' lines to scratch with their file, their split and a `serial` that rises within it.
 
     Serials depend on how Spark cuts the files into splits, so they must be fixed before they are used.
     """
-    text = spark.read.text(filesystem.require_path(source, "source folder"), recursiveFileLookup=True, lineSep="\n")
-    part = F.col("_metadata.file_name")
-
-    def path_name(levels_up: int) -> Column:
-        segment = F.substring_index(F.substring_index("_metadata.file_path", "/", -1 - levels_up), "/", 1)
-        return F.substring_index(segment, "=", -1)
-
-    def above_parts(levels_up: int) -> Column:
-        return F.when(part.startswith("part-"), path_name(levels_up + 1)).otherwise(path_name(levels_up))
+    source = filesystem.require_path(source, "source folder")
+    names = [table.file_name for table in STORED_TABLES]
+    paths = [f"{source}/{name}" for name in names if filesystem.exists(spark, f"{source}/{name}")]
+    if paths:
+        export_id = F.lit(SINGLE_EXPORT).cast(ID)
+    else:
+        misplaced = F.raise_error(F.concat(F.lit("Not in a numbered export folder: "), "_metadata.file_path"))
+        export_id = F.coalesce(_path_name(1).try_cast(ID), F.when(_path_name(0).isin(names), misplaced))
 
     line = F.col("value")
-    landed = text.select(
-        above_parts(1).try_cast("bigint").alias("export_id"),
-        above_parts(0).alias("file_name"),
-        part.alias("part"),
+    landed = spark.read.text(paths or source, recursiveFileLookup=True, lineSep="\n").select(
+        export_id.alias("export_id"),
+        _path_name(0).alias("file_name"),
+        F.col("_metadata.file_name").alias("part"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("serial"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
@@ -67,7 +77,7 @@ class CsvExports:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, source: str) -> CsvExports:
-        """The files `<source>/<export_id>/<name>.csv`; folder names may also be Hive-style.
+        """The single export whose files lie in `source`, or else those in its numbered subfolders.
 
         A large file may be a folder of `part-*` files, which follow each other in name order. Files
         are read in parallel splits, and a running total of the splits' sizes numbers their lines.

@@ -3,8 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from playtally.schemas import ASSIGNMENTS, DATE, DAY, EVENTS, INCOMING, PLAYERS, SESSIONS, STORED_TABLES, Table
+from pyspark.sql import functions as F
+
+from playtally.schemas import (
+    ASSIGNMENTS,
+    DATE,
+    DAY,
+    EVENTS,
+    INCOMING,
+    PLAYERS,
+    SESSIONS,
+    SINGLE_EXPORT,
+    STORED_TABLES,
+    Table,
+)
 from playtally.storage import filesystem
 from playtally.storage.versioned import VersionedTable
 
@@ -14,18 +26,31 @@ class SchemaMismatch(ValueError):
 
 
 def managed_table(spark: SparkSession, location: str, table: Table) -> VersionedTable:
-    """The changeable copy of a table that the merge jobs keep under `location`."""
+    """The changeable copy of a table that jobs keep under `location`."""
     return VersionedTable(spark, f"{location}/{table.name}", key=[table.key] if table.key else [])
 
 
+def _one_export(rows: DataFrame, export_id: str) -> DataFrame:
+    """Ids are valid only within an export, so several exports are never read as one table."""
+    if not export_id and not rows.where(F.col("export_id") != SINGLE_EXPORT).isEmpty():
+        raise ValueError("The location holds numbered exports; choose one with <location>/export_id=<id>")
+    return rows.where(F.col("export_id") == int(export_id or SINGLE_EXPORT)).drop("export_id")
+
+
 def open_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
-    """Read `<location>/<name>.parquet`, or else the managed table at `<location>/<name>`."""
+    """Read `<location>/<name>.parquet`, or else the table that a job keeps at `<location>/<name>`.
+
+    One of several loaded exports is chosen with the location `<destination>/export_id=<id>`.
+    """
     location = filesystem.require_path(location, "location of the tables")
     plain = f"{location}/{table.name}.parquet"
     if filesystem.exists(spark, plain):
         rows = spark.read.parquet(plain)
     else:
-        rows = managed_table(spark, location, table).read()
+        folder, _, export_id = location.partition("/export_id=")
+        rows = managed_table(spark, folder, table).read()
+        if "export_id" in rows.columns:
+            rows = _one_export(rows, export_id)
     stored_types = {field.name: field.dataType for field in rows.schema}
     if stored_types not in (table.types, table.types | {DAY: DATE}):
         raise SchemaMismatch(

@@ -20,7 +20,9 @@ from playtally.operators.skew import Lookup, heavy_keys
 from playtally.parallel import run_for_each
 from playtally.schemas import DATE, DAY, Table
 from playtally.storage import filesystem
-from playtally.storage.versioned import COMMIT_MARKER, FULL, VersionedTable
+from playtally.storage.versioned import COMMIT_MARKER, WHOLE, VersionedTable
+
+ROWS_PER_BUCKET = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -56,31 +58,33 @@ class UserLayout:
     """Copies of tables bucketed and sorted by user_id, which join and group by user without a shuffle.
 
     A bucket is read by one task, which would leave that task alone with a very heavy user. In all
-    the copies such users are therefore kept in a partition of their own, which can also be read in
-    splits. Choose `buckets` so that a bucket of the largest table holds a few hundred megabytes.
+    the copies such users therefore have a partition of their own, which can also be read in splits.
     """
 
     spark: SparkSession
     path: str
-    buckets: int
 
-    def write(self, tables: Mapping[Table, DataFrame]) -> None:
-        """Replace all the copies, in one commit."""
+    def write(self, tables: Mapping[Table, DataFrame], buckets: int | None = None) -> None:
+        """Replace all the copies, in one commit. Without `buckets`, their number follows the data's size."""
         users = stack(rows.select("user_id") for table, rows in tables.items() if table.key != "user_id")
         heavy = Lookup(heavy_keys(users, ["user_id"]), ["user_id"])
-        folder = self._versions.new_folder(FULL, self._versions.latest_number() + 1)
+        if buckets is None:
+            wanted = max(users.count() // ROWS_PER_BUCKET, self.spark.sparkContext.defaultParallelism)
+            buckets = min(wanted, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        version = self._versions.new_folder(WHOLE, self._versions.latest_number() + 1)
+        copies = _Copies(f"{version}/buckets-{buckets}")
 
         def write_copy(table: Table) -> None:
             marked = heavy.attach(tables[table], spread_by=table.columns[0], how="left")
             is_heavy = F.isnotnull("shards")
             # An ordinary user goes to the task of their bucket; a heavy user's rows go to all tasks.
             route = F.when(is_heavy, F.xxhash64(*table.columns)).otherwise(F.col("user_id"))
-            routed = marked.repartition(self.buckets, route).select(*table.columns, is_heavy.cast("int").alias("heavy"))
-            writer = routed.write.partitionBy("heavy").bucketBy(self.buckets, "user_id").sortBy("user_id")
-            writer.saveAsTable(_catalog_name(table, folder), format="parquet", path=f"{folder}/{table.name}")
+            routed = marked.repartition(buckets, route).select(*table.columns, is_heavy.cast("int").alias("heavy"))
+            writer = routed.write.partitionBy("heavy").bucketBy(buckets, "user_id").sortBy("user_id")
+            writer.saveAsTable(copies.catalog_name(table), format="parquet", path=copies.files(table))
 
         run_for_each(self.spark, write_copy, tables)
-        filesystem.touch(self.spark, f"{folder}/{COMMIT_MARKER}")
+        filesystem.touch(self.spark, f"{version}/{COMMIT_MARKER}")
 
     def read(self, table: Table) -> DataFrame:
         """All rows of a copy, arranged by user."""
@@ -92,37 +96,50 @@ class UserLayout:
 
     def read_heavy(self, table: Table) -> DataFrame:
         """The rows of the heavy users, in as many splits as their size calls for."""
-        files = self.spark.read.schema(_with_heavy_flag(table)).parquet(f"{self._folder()}/{table.name}")
+        files = self.spark.read.schema(_with_heavy_flag(table)).parquet(self._committed().files(table))
         return files.where("heavy = 1").drop("heavy")
 
     @property
     def _versions(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/in_{self.buckets}_buckets")
+        return VersionedTable(self.spark, f"{self.path}/by_user")
 
-    def _folder(self) -> str:
-        versions = self._versions.live_versions()
-        if not versions:
-            raise FileNotFoundError(f"No committed layout at {self._versions.path}")
-        return versions[0].folder
+    def _committed(self) -> _Copies:
+        for version in self._versions.versions():
+            return _Copies(next(filesystem.matching(self.spark, f"{version.folder}/buckets-*")))
+        raise FileNotFoundError(f"No committed layout at {self._versions.path}")
 
     def _bucketed(self, table: Table) -> DataFrame:
         """Spark learns of buckets only from its catalog, so a new session registers the files there."""
-        folder = self._folder()
-        name = _catalog_name(table, folder)
+        copies = self._committed()
+        name = copies.catalog_name(table)
         if not self.spark.catalog.tableExists(name):
             self.spark.sql(
                 f"CREATE TABLE {name} ({_with_heavy_flag(table).toDDL()}) USING parquet PARTITIONED BY (heavy) "
-                f"CLUSTERED BY (user_id) SORTED BY (user_id) INTO {self.buckets} BUCKETS LOCATION :files",
-                args={"files": f"{folder}/{table.name}"},
+                f"CLUSTERED BY (user_id) SORTED BY (user_id) INTO {copies.buckets} BUCKETS LOCATION :files",
+                args={"files": copies.files(table)},
             )
             self.spark.catalog.recoverPartitions(name)
         return self.spark.table(name)
 
 
-def _with_heavy_flag(table: Table) -> StructType:
-    return table.schema.add("heavy", "integer")
+@dataclass(frozen=True)
+class _Copies:
+    """One write of a `UserLayout`, in the folder `version=<number>-whole-<attempt>/buckets-<count>`."""
+
+    folder: str
 
+    @property
+    def buckets(self) -> int:
+        return int(self.folder.rpartition("-")[2])
 
-def _catalog_name(table: Table, folder: str) -> str:
-    """A name that is unique to one written copy, so no catalog entry is ever replaced."""
-    return f"{table.name}_by_user_{folder.rpartition('-')[2]}"
+    def files(self, table: Table) -> str:
+        return f"{self.folder}/{table.name}"
+
+    def catalog_name(self, table: Table) -> str:
+        """A name that is unique to this write, so no catalog entry is ever replaced."""
+        attempt = self.folder.rpartition("/")[0].rpartition("-")[2]
+        return f"{table.name}_by_user_{attempt}"
+
+
+def _with_heavy_flag(table: Table) -> StructType:
+    return table.schema.add("heavy", "integer")

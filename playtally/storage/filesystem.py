@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -26,10 +27,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
+def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, last name first."""
     file_system, hadoop_path = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
+    statuses = file_system.globStatus(hadoop_path) or []
+    return (statuses[place].getPath().toString() for place in reversed(range(len(statuses))))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -14,7 +14,8 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from playtally.storage import filesystem
 
-FULL, APPEND, UPSERT = "full", "append", "upsert"
+# Folders sort by number and then by kind, which puts a compaction after the write whose number it shares.
+APPEND, UPSERT, WHOLE = "append", "upsert", "whole"
 COMMIT_MARKER = "_SUCCESS"
 DELETED = "row_deleted"
 UPSERTS_BEFORE_COMPACTION = 32
@@ -37,8 +38,7 @@ class VersionedTable:
     A write given a `number` that is already committed does nothing, which makes a replayed stream
     batch or a restarted job harmless. A table has one writer at a time and any number of readers.
 
-    `key` is needed to write or read upserts. `schema` saves reading it from the files, and is needed
-    for a partitioned table that may be empty.
+    `key` is needed to write or read upserts. `schema` saves reading it from the files.
     """
 
     spark: SparkSession
@@ -47,29 +47,30 @@ class VersionedTable:
     schema: StructType | None = None
     partition_by: Sequence[str] = ()
 
-    def versions(self) -> list[Version]:
-        """The committed writes, oldest first. A compaction follows the write whose number it shares."""
-        found = []
-        for marker in filesystem.matching(self.spark, f"{self.path}/version=*/{COMMIT_MARKER}"):
-            folder = marker.rpartition("/")[0]
-            number, kind = re.search(r"version=(\d+)-(\w+)-\w+$", folder).groups()
-            found.append(Version(int(number), kind, folder))
-        return sorted(found, key=lambda version: (version.number, version.kind == FULL))
+    def versions(self) -> Iterator[Version]:
+        """The committed writes, newest first, so that most callers never visit a long history."""
+        for folder in filesystem.matching(self.spark, f"{self.path}/version=*"):
+            if filesystem.exists(self.spark, f"{folder}/{COMMIT_MARKER}"):
+                number, kind, _ = folder.rpartition("=")[2].split("-")
+                yield Version(int(number), kind, folder)
 
     def latest_number(self) -> int:
         """The number of the last committed write, -1 before the first."""
-        versions = self.versions()
-        return versions[-1].number if versions else -1
+        return next((version.number for version in self.versions()), -1)
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
         return self.latest_number() >= 0
 
     def live_versions(self, as_of: int | None = None) -> list[Version]:
-        """The last full write and those after it. Older folders are only history and may be expired."""
-        versions = [version for version in self.versions() if as_of is None or version.number <= as_of]
-        start = max((place for place, version in enumerate(versions) if version.kind == FULL), default=0)
-        return versions[start:]
+        """The last whole write and those after it, in order. Older folders are only history."""
+        live = []
+        for version in self.versions():
+            if as_of is None or version.number <= as_of:
+                live.append(version)
+                if version.kind == WHOLE:
+                    break
+        return live[::-1]
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows now, or as they were after write number `as_of`."""
@@ -94,8 +95,8 @@ class VersionedTable:
 
     def rows_changed_since(self, number: int) -> DataFrame:
         """The old and the new form of every row written after write `number`, for jobs that follow along."""
-        later = [version for version in self.versions() if version.number > number]
-        changes = [version for version in later if version.kind != FULL]
+        later = list(takewhile(lambda version: version.number > number, self.versions()))
+        changes = [version for version in later if version.kind != WHOLE]
         before = self.read(as_of=number)
         was_replaced = len({version.number for version in later}) > len(changes)
         if was_replaced:
@@ -107,7 +108,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make `rows` the whole content."""
-        self._commit(rows, FULL, number)
+        self._commit(rows, WHOLE, number)
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows. In a keyed table their keys must be ones it has never held."""
@@ -129,10 +130,10 @@ class VersionedTable:
         self._commit(flagged, UPSERT, number)
 
     def compact(self) -> None:
-        """Rewrite the current rows as one full version, so that reads have nothing to merge."""
+        """Rewrite the current rows as one whole version, so that reads have nothing to merge."""
         live = self.live_versions()
         if len(live) > 1:
-            self._write(self.read(), self.new_folder(FULL, live[-1].number))
+            self._write(self.read(), self.new_folder(WHOLE, live[-1].number))
 
     def new_folder(self, kind: str, number: int) -> str:
         """A folder for one attempt at a write. Its random suffix keeps it clear of stopped attempts."""
@@ -148,6 +149,9 @@ class VersionedTable:
     def _write(self, rows: DataFrame, folder: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy=list(self.partition_by) or None)
+        if self.partition_by and not any(filesystem.matching(self.spark, f"{folder}/*=*")):
+            # A partitioned write of no rows leaves no file from which a reader could learn the schema.
+            rows.where(F.lit(False)).write.mode("append").parquet(folder)
         self.schema = StructType([field for field in rows.schema if field.name != DELETED])
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:

@@ -40,11 +40,12 @@ def test_sql_is_run_and_printed(small, capsys):
     assert "40.00" in capsys.readouterr().out
 
 
-def test_exports_are_loaded(spark, tmp_path, capsys):
-    (tmp_path / "exports" / "1").mkdir(parents=True)
-    (tmp_path / "exports" / "1" / "users.csv").write_text("a|b\n1|2025-05-01|DE|ads|ios\n")
-    main(["load", str(tmp_path / "exports"), str(tmp_path / "loaded")])
-    assert "|1|users|loaded|pipe|1|" in capsys.readouterr().out.replace(" ", "")
+def test_a_folder_of_csv_files_is_loaded_and_then_analysed(spark, tmp_path, capsys):
+    (tmp_path / "users.csv").write_text("a|b\n1|2025-05-01|DE|ads|ios\n")
+    main(["load", str(tmp_path), str(tmp_path / "loaded")])
+    assert "|0|users|loaded|pipe|1|" in capsys.readouterr().out.replace(" ", "")
+    main(["run", "top_countries", str(tmp_path / "loaded")])
+    assert "|DE|1|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_tables_go_to_a_database_and_back(small, tmp_path):

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from playtally import Dataset
 from playtally.jobs import loading
 from playtally.plans import loading as plans
 from playtally.schemas import EVENTS, PLAYERS, SESSIONS, STORED_TABLES
@@ -62,6 +63,11 @@ def test_lines_keep_their_numbers_across_splits_and_parts(spark, tmp_path):
     assert all(line.export_id == 7 and str(line.line_no) == line.line_text for line in lines)
 
 
+def test_a_file_outside_a_numbered_folder_is_not_passed_over(spark, tmp_path):
+    with pytest.raises(Exception, match="Not in a numbered export folder"):
+        CsvExports.from_folder(spark, write_files(tmp_path, {"1/users.csv": USERS, "may/users.csv": USERS}))
+
+
 def test_a_malformed_file_gives_no_rows_but_constraints_go_unchecked(spark, source, caplog):
     rows, failures = read_csv_table(CsvExports.from_folder(spark, source), SESSIONS)
     assert sorted(plain(rows, "export_id", "session_id")) == [(1, 1), (2, 1), (2, 1)]
@@ -85,15 +91,18 @@ class TestStrictLoad:
         assert_same_rows(log.collect(), self.LOG)
         exports = [sorted(row.export_id for row in loaded.table(table).read().collect()) for table in STORED_TABLES]
         assert exports == [[1, 2], [1], [1], []]
-        assert plain(loaded.export(1, PLAYERS)) == [(1, "2025-05-01", "", 'a;"b"', "ios ")]
+        assert plain(loaded.export(1).players) == [(1, "2025-05-01", "", 'a;"b"', "ios ")]
+        assert plain(loaded.export(1).assignments) == []
 
     def test_a_failed_file_stops_only_its_own_export(self, spark, source, loaded, caplog):
         self.assert_fully_loaded(loading.load_dataset(spark, source, loaded.path), loaded)
         assert "export_id=1, table_name=ab_tests, status=skipped" in caplog.text
         with pytest.raises(FileExistsError):
             loading.load_dataset(spark, source, loaded.path)
+        with pytest.raises(ValueError, match="choose one"):
+            Dataset(spark, loaded.path).table(PLAYERS)
 
-    @pytest.mark.parametrize("stop_at", ["events", "load_log"])
+    @pytest.mark.parametrize("stop_at", ["money_events", "load_log"])
     def test_a_stopped_load_resumes_without_touching_what_is_committed(self, spark, source, loaded, tmp_path, stop_at):
         with stopped_while_writing(stop_at):
             loading.load_dataset(spark, source, loaded.path)
@@ -102,7 +111,7 @@ class TestStrictLoad:
 
         self.assert_fully_loaded(loading.load_dataset(spark, source, loaded.path, resume=True), loaded)
         finished = files_under(tmp_path)
-        assert committed.items() <= finished.items() and len(loaded.table(PLAYERS).versions()) == 1
+        assert committed.items() <= finished.items() and len(list(loaded.table(PLAYERS).versions())) == 1
         loading.load_dataset(spark, source, loaded.path, resume=True)
         assert files_under(tmp_path) == finished
 

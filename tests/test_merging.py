@@ -105,7 +105,7 @@ def test_a_kpi_refresh_rewrites_only_affected_days_and_catches_up_after_a_stop(s
     recomputed = daily_kpis(warehouse.current(SESSIONS), small.events)
     assert_same_rows(refreshed.drop("changed").collect(), recomputed.collect())
     assert plain(refreshed.where("changed"), "day", "dau") == [("2025-05-19", 2)]
-    last_write = small.spark.read.parquet(warehouse.daily_kpis().versions()[-1].folder)
+    last_write = small.spark.read.parquet(warehouse.daily_kpis().live_versions()[-1].folder)
     assert sorted(plain(last_write, "day", "row_deleted")) == [("2025-05-17", True), ("2025-05-19", False)]
 
     again = merging.refresh_daily_kpis(warehouse, session_deliveries)

@@ -64,7 +64,7 @@ class TestVersionedTable:
         monkeypatch.setattr(versioned, "UPSERTS_BEFORE_COMPACTION", 2)
         for number in range(6):
             table.upsert(rows(a=number, **{f"k{number}": 1}), number)
-        assert [version.kind for version in table.live_versions()] == ["full", "upsert"]
+        assert [version.kind for version in table.live_versions()] == ["whole", "upsert"]
         assert self.content(table) == {"a": 5} | {f"k{number}": 1 for number in range(6)}
 
     def test_changes_come_in_their_old_and_new_form(self, table, rows):
@@ -140,9 +140,9 @@ class TestLayouts:
 
     def test_copies_by_user_join_without_a_shuffle_in_a_later_session(self, awkward, tmp_path, low_skew_limit):
         spark, tables = awkward.spark, (PLAYERS, SESSIONS, EVENTS)
-        layout = UserLayout(spark, str(tmp_path), buckets=4)
-        for _ in range(2):
-            layout.write({table: awkward.table(table) for table in tables})
+        layout = UserLayout(spark, str(tmp_path))
+        for buckets in (3, 4):
+            layout.write({table: awkward.table(table) for table in tables}, buckets)
         for entry in spark.catalog.listTables(pattern="*_by_user_*"):
             spark.sql(f"DROP TABLE {entry.name}")
 
