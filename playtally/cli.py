@@ -11,14 +11,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from playtally import streaming
-from playtally.jobs import loading
+from playtally.jobs import loading, transfer
 from playtally.notices import logger
 from playtally.plans.catalog import all_plans
-from playtally.schemas import ASSIGNMENTS, EVENTS, INCOMING, PLAYERS, SESSIONS, STORED_TABLES
+from playtally.schemas import ASSIGNMENTS, EVENTS, INCOMING, PLAYERS, SESSIONS
 from playtally.session import build_session
 from playtally.sources.csv_exports import CsvExports
 from playtally.sources.database import Database
-from playtally.sources.dataset import Dataset, managed_table
+from playtally.sources.dataset import Dataset
 
 Command = Callable[[argparse.Namespace], DataFrame | None]
 
@@ -68,19 +68,12 @@ def _load(arguments: argparse.Namespace) -> DataFrame:
 def _to_database(arguments: argparse.Namespace) -> None:
     """Create the four tables in the configured database and fill them from a location."""
     spark = build_session(arguments.master)
-    database, data = Database.from_configuration(spark), Dataset(spark, arguments.location)
-    for table in STORED_TABLES:
-        database.create_table(table, players=PLAYERS)
-        database.append(data.table(table), table)
+    transfer.export_dataset(Dataset(spark, arguments.location), Database.from_configuration(spark))
 
 
 def _from_database(arguments: argparse.Namespace) -> None:
     """Copy the four tables from the configured database to a location."""
-    spark = build_session(arguments.master)
-    database = Database.from_configuration(spark)
-    for table in STORED_TABLES:
-        rows = database.read(table.name, split_by=table.key or "user_id")
-        managed_table(spark, arguments.location, table).replace(rows.to(table.schema))
+    transfer.import_dataset(Database.from_configuration(build_session(arguments.master)), arguments.location)
 
 
 def _stream(arguments: argparse.Namespace) -> DataFrame:

@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playtally.functions.arithmetic import MONEY_TOTAL
 from playtally.notices import warn_of_rows
-from playtally.operators.frames import stack
+from playtally.operators.frames import stack, stack_labelled
 from playtally.operators.kpis import daily_kpis
 from playtally.operators.quality import surplus_key_rows, unknown_user_rows
 from playtally.operators.skew import Lookup
@@ -29,6 +30,7 @@ from playtally.storage.versioned import VersionedTable
 
 EXPORT = ["export_id"]
 USER = ["export_id", "user_id"]
+LOG_KEY = ["export_id", "table_name"]
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,23 @@ class LoadedExports:
         """A table written beside the loaded ones: load_log, quarantine, refused_exports or daily_kpis."""
         return VersionedTable(self.spark, f"{self.path}/{name}")
 
+    def inventory(self) -> DataFrame:
+        """Per export and loaded table, measured from the table itself: row_count, users and money_total.
+
+        `loaded_in_run` counts the runs of a stopped and resumed load from 1.
+        """
+
+        def measure(table: Table) -> DataFrame:
+            money = F.sum(table.money_column) if table.money_column else F.lit(None).cast(MONEY_TOTAL)
+            by_export = self.table(table).read_or_empty().groupBy("export_id")
+            return by_export.agg(
+                F.count("*").alias("row_count"), F.count_distinct("user_id").alias("users"), money.alias("money_total")
+            )
+
+        measures = stack_labelled({table.export_name: measure(table) for table in STORED_TABLES})
+        logged = self.report("load_log").read().where(F.col("status") == LOADED).select(*LOG_KEY, "loaded_in_run")
+        return logged.join(measures, LOG_KEY, "left").fillna(0, ["row_count", "users"])
+
     def commit(self, table: Table, records: DataFrame, number: int | None = None) -> None:
         """Write checked records as a table, whole or not at all."""
         self.table(table).replace(records.select(*table.columns, "export_id"), number)
@@ -81,10 +100,21 @@ def _audit(records: Mapping[Table, DataFrame], users: DataFrame) -> DataFrame:
     return stack(counts).groupBy(*FILE).agg(*[F.sum(name).alias(name) for name in ("records", "violations")])
 
 
-def _statuses(exports: CsvExports, audit: DataFrame, scope: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """The load log's rows for these tables. `scope` has each export_id and whether it has `stopped`."""
+def _progress(exports: CsvExports, log: VersionedTable) -> DataFrame:
+    """Per export of this load: whether a failed file has `stopped` it, and the number of this run."""
+    if not log.exists():
+        export_ids = exports.files.select("export_id").distinct()
+        return export_ids.withColumns({"stopped": F.lit(False), "loaded_in_run": F.lit(1)})
+    by_export = log.read().groupBy("export_id")
+    return by_export.agg(
+        F.max(F.col("status") == FAILED).alias("stopped"), (F.max("loaded_in_run") + 1).alias("loaded_in_run")
+    )
+
+
+def _statuses(exports: CsvExports, audit: DataFrame, progress: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The load log's rows for these tables."""
     names = F.posexplode(F.lit([table.export_name for table in tables])).alias("step", "table_name")
-    expected = scope.select("*", names).withColumn("file_name", F.concat("table_name", F.lit(".csv")))
+    expected = progress.select("*", names).withColumn("file_name", F.concat("table_name", F.lit(".csv")))
     files = expected.join(exports.delimiters(), FILE, "left").join(audit, FILE, "left").fillna(0)
 
     faulty = F.col("violations") > 0
@@ -101,6 +131,7 @@ def _statuses(exports: CsvExports, audit: DataFrame, scope: DataFrame, tables: S
         "status",
         F.when(F.col("status") != NOT_REACHED, F.col("delimiter")).alias("delimiter"),
         F.when(F.col("status") == LOADED, F.col("records")).otherwise(0).alias("row_count"),
+        "loaded_in_run",
     )
 
 
@@ -112,14 +143,10 @@ def load_pending_tables(source: str, loaded: LoadedExports) -> None:
         return
     exports = CsvExports.from_folder(loaded.spark, source)
     records = _parse(exports, pending)
-    if PLAYERS in pending:
-        scope = exports.files.select("export_id").distinct().withColumn("stopped", F.lit(False))
-    else:
-        scope = log.read().groupBy("export_id").agg(F.max(F.col("status") == FAILED).alias("stopped"))
     users = loaded.table(PLAYERS).read() if loaded.table(PLAYERS).exists() else records[PLAYERS]
-    statuses = Lookup(_statuses(exports, _audit(records, users), scope, pending), ["export_id", "table_name"])
+    statuses = Lookup(_statuses(exports, _audit(records, users), _progress(exports, log), pending), LOG_KEY)
     problems = statuses.rows.where(F.col("status").isin(SKIPPED, FAILED))
-    warn_of_rows(problems.select("export_id", "table_name", "status"), "File is missing or faulty")
+    warn_of_rows(problems.select(*LOG_KEY, "status"), "File is missing or faulty")
 
     for table in pending:
         judged = statuses.attach(records[table].withColumn("table_name", F.lit(table.export_name)), "line_no")
@@ -142,7 +169,7 @@ def load_dataset(spark: SparkSession, source: str, destination: str, *, resume:
     if not resume and loaded.table(PLAYERS).exists():
         raise FileExistsError(f"{loaded.path} already holds a load; resume it or choose another folder")
     load_pending_tables(source, loaded)
-    return loaded.report("load_log").read()
+    return loaded.report("load_log").read().drop("loaded_in_run")
 
 
 def csv_to_daily_kpis(spark: SparkSession, source: str, destination: str) -> DataFrame:

@@ -23,7 +23,7 @@ from playtally.schemas import DAY, EVENTS, PLAYERS, SESSIONS, Table
 from playtally.sources.dataset import Dataset, managed_table
 from playtally.storage.filesystem import require_path
 from playtally.storage.scratch import materialize
-from playtally.storage.versioned import VersionedTable
+from playtally.storage.versioned import WRITE_NUMBER, VersionedTable
 
 WRITE_NUMBER_BASE = 1_000_000
 
@@ -86,8 +86,10 @@ def _apply(changes: DataFrame, table: Table, stored: VersionedTable) -> DataFram
     """Write the inserted and updated rows, and return the whole table with each row's merge_action."""
     effective = changes.where(F.col("merge_action").isin(INSERTED, UPDATED))
     stored.upsert(_as_stored(effective, table))
-    merged = stored.read().join(effective.select(table.key, "merge_action"), table.key, "left")
-    return merged.select(*table.columns, F.coalesce("merge_action", F.lit(UNCHANGED)).alias("merge_action"))
+    rows, just_written = stored.read_with_write_numbers(), F.col(WRITE_NUMBER) == stored.latest_number()
+    touched = rows.where(just_written).join(effective.select(table.key, "merge_action"), table.key)
+    untouched = rows.where(~just_written).withColumn("merge_action", F.lit(UNCHANGED))
+    return touched.unionByName(untouched).select(*table.columns, "merge_action")
 
 
 def upsert_sessions(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:

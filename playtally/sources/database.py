@@ -130,7 +130,9 @@ class Database:
 
     def _insert(self, rows: DataFrame, table: Table) -> None:
         as_text = rows.withColumns({name: rows[name].cast(TEXT) for name in table.temporal_types})
-        writer = as_text.write.options(batchsize=self.rows_per_trip, numPartitions=self.connections)
+        as_spelled = {name.lower(): name for name in self._reader(table.name).load().columns}
+        writer = as_text.withColumnsRenamed(as_spelled).write
+        writer = writer.options(batchsize=self.rows_per_trip, numPartitions=self.connections)
         writer.jdbc(self.url, table.name, mode="append", properties=self._properties)
 
     def _reader(self, relation: str) -> DataFrameReader:

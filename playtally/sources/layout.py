@@ -67,7 +67,7 @@ class UserLayout:
     def write(self, tables: Mapping[Table, DataFrame], buckets: int | None = None) -> None:
         """Replace all the copies, in one commit. Without `buckets`, their number follows the data's size."""
         users = stack(rows.select("user_id") for table, rows in tables.items() if table.key != "user_id")
-        heavy = Lookup(heavy_keys(users, ["user_id"]), ["user_id"])
+        heavy = Lookup(heavy_keys(users, ["user_id"]).select("user_id", F.lit(1).alias("heavy")), ["user_id"])
         if buckets is None:
             wanted = max(users.count() // ROWS_PER_BUCKET, self.spark.sparkContext.defaultParallelism)
             buckets = min(wanted, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
@@ -75,11 +75,10 @@ class UserLayout:
         copies = _Copies(f"{version}/buckets-{buckets}")
 
         def write_copy(table: Table) -> None:
-            marked = heavy.attach(tables[table], spread_by=table.columns[0], how="left")
-            is_heavy = F.isnotnull("shards")
+            marked = heavy.attach(tables[table], spread_by=table.columns[0], how="left").fillna({"heavy": 0})
             # An ordinary user goes to the task of their bucket; a heavy user's rows go to all tasks.
-            route = F.when(is_heavy, F.xxhash64(*table.columns)).otherwise(F.col("user_id"))
-            routed = marked.repartition(buckets, route).select(*table.columns, is_heavy.cast("int").alias("heavy"))
+            route = F.when(F.col("heavy") == 1, F.xxhash64(*table.columns)).otherwise(F.col("user_id"))
+            routed = marked.repartition(buckets, route).select(*table.columns, "heavy")
             writer = routed.write.partitionBy("heavy").bucketBy(buckets, "user_id").sortBy("user_id")
             writer.saveAsTable(copies.catalog_name(table), format="parquet", path=copies.files(table))
 

@@ -18,6 +18,7 @@ from playtally.storage import filesystem
 APPEND, UPSERT, WHOLE = "append", "upsert", "whole"
 COMMIT_MARKER = "_SUCCESS"
 DELETED = "row_deleted"
+WRITE_NUMBER = "write_number"
 UPSERTS_BEFORE_COMPACTION = 32
 
 
@@ -74,18 +75,28 @@ class VersionedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows now, or as they were after write number `as_of`."""
+        return self.read_with_write_numbers(as_of).drop(WRITE_NUMBER)
+
+    def read_with_write_numbers(self, as_of: int | None = None) -> DataFrame:
+        """Like `read`, with the `write_number` that each row last came from."""
         versions = self.live_versions(as_of)
         if not versions:
             raise FileNotFoundError(f"No committed table at {self.path}")
-        base = [version for version in versions if version.kind != UPSERT]
+        base = self._scan([version for version in versions if version.kind != UPSERT])
         upserts = [version for version in versions if version.kind == UPSERT]
         if not upserts:
-            return self._scan(base).drop("version")
-        changed = self._latest_per_key(upserts).where(~F.col(DELETED)).drop(DELETED)
+            return base
+        if not self.key:
+            raise ValueError(f"The table at {self.path} holds upserts, so it must be opened with its key")
+
+        changes = latest = self._scan(upserts)
+        if len(upserts) > 1:
+            newest = F.max_by(F.struct(*changes.columns), WRITE_NUMBER).alias("newest")
+            latest = changes.groupBy(*self.key).agg(newest).select("newest.*")
         # The changed keys come straight from their files, so Spark sees when they are few enough
         # to broadcast and then leaves the large base unshuffled.
-        untouched = self._scan(base).join(self._scan(upserts).select(*self.key), list(self.key), "left_anti")
-        return untouched.select(*changed.columns).unionByName(changed)
+        untouched = base.join(changes.select(*self.key), list(self.key), "left_anti").select(*base.columns)
+        return untouched.unionByName(latest.where(~F.col(DELETED)).drop(DELETED))
 
     def read_or_empty(self) -> DataFrame:
         """Like `read`, but before the first write it gives no rows of the declared `schema`."""
@@ -159,13 +170,5 @@ class VersionedTable:
         if self.schema is not None:
             flag = [StructField(DELETED, BooleanType())] if versions[0].kind == UPSERT else []
             reader = reader.schema(StructType([*self.schema, *flag]))
-        return reader.parquet(*[version.folder for version in versions])
-
-    def _latest_per_key(self, upserts: Sequence[Version]) -> DataFrame:
-        if not self.key:
-            raise ValueError(f"The table at {self.path} holds upserts, so it must be opened with its key")
-        rows = self._scan(upserts)
-        if len(upserts) == 1:
-            return rows.drop("version")
-        latest = F.max_by(F.struct(*rows.drop("version").columns), "version")
-        return rows.groupBy(*self.key).agg(latest.alias("latest")).select("latest.*")
+        rows = reader.parquet(*[version.folder for version in versions])
+        return rows.withColumn(WRITE_NUMBER, F.substring_index("version", "-", 1).cast("bigint")).drop("version")

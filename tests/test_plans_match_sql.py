@@ -1,28 +1,31 @@
 """Every plan that has a SQL definition returns exactly what DuckDB makes of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from playtally.operators import skew
 from playtally.plans.catalog import all_plans, definition_sql
 from tests.support import assert_matches_sql
 
 DEFINED = {name: plan for name, plan in all_plans().items() if definition_sql(plan)}
-each_plan = pytest.mark.parametrize("plan", DEFINED.values(), ids=DEFINED)
-
-
-def check(plan, data):
-    assert_matches_sql(plan(data.spark, data.location), data.location, definition_sql(plan))
 
 
-@each_plan
-def test_typical_tables(plan, typical):
-    check(plan, typical)
+@pytest.fixture(scope="module", params=["typical", "awkward", "empty"])
+def comparisons(request):
+    """The finished comparison of each selected plan. They run side by side, as each uses about one core."""
+    data = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
+    def compare(plan):
+        assert_matches_sql(plan(data.spark, data.location), data.location, definition_sql(plan))
 
-@each_plan
-def test_awkward_rows(plan, awkward, low_skew_limit):
-    check(plan, awkward)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        if request.param == "awkward":
+            patch.setattr(skew, "HEAVY_KEY_ROWS", 12)
+        return {name: pool.submit(compare, DEFINED[name]) for name in sorted(selected)}
 
 
-@each_plan
-def test_empty_tables(plan, empty):
-    check(plan, empty)
+@pytest.mark.parametrize("name", DEFINED)
+def test_plan_matches_its_sql(comparisons, name):
+    comparisons[name].result()
