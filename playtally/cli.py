@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from playtally import streaming
-from playtally.jobs import loading, transfer
+from playtally.jobs import loading, merging, transfer
 from playtally.notices import logger
 from playtally.plans.catalog import all_plans
 from playtally.schemas import ASSIGNMENTS, EVENTS, INCOMING, PLAYERS, SESSIONS
@@ -65,6 +65,11 @@ def _load(arguments: argparse.Namespace) -> DataFrame:
     return loading.load_dataset(spark, arguments.source, arguments.destination, resume=arguments.resume)
 
 
+def _warehouse(arguments: argparse.Namespace) -> None:
+    """Copy the stored tables to a folder that the merge jobs can change and the analyses can read."""
+    merging.Warehouse(Dataset(build_session(arguments.master), arguments.location), arguments.folder).dataset()
+
+
 def _to_database(arguments: argparse.Namespace) -> None:
     """Create the four tables in the configured database and fill them from a location."""
     spark = build_session(arguments.master)
@@ -118,6 +123,10 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--quarantine", action="store_true", help="set faulty lines aside instead of failing files")
     mode.add_argument("--kpis", action="store_true", help="load only sound exports and publish their daily KPIs")
 
+    warehouse = command("warehouse", _warehouse)
+    warehouse.add_argument("location")
+    warehouse.add_argument("folder")
+
     command("to-database", _to_database).add_argument("location")
     command("from-database", _from_database).add_argument("location")
 

@@ -1,7 +1,8 @@
 """Applying deliveries to the stored tables, and keeping the daily KPIs in step with them.
 
 Each job writes only the rows that change, in a single commit, and sets invalid deliveries aside in
-a quarantine. Running it again with the same deliveries changes no row.
+a quarantine. Running it again with the same deliveries changes no row. Arrival times decide between
+the deliveries of one run; between runs, the later run wins.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from playtally.operators.frames import stack
 from playtally.operators.kpis import daily_kpis
 from playtally.operators.skew import Lookup
 from playtally.outcomes import ACCEPTED, INCOMPLETE, INSERTED, MISSING_USER_ID, UNCHANGED, UPDATED
-from playtally.schemas import DAY, EVENTS, PLAYERS, SESSIONS, Table
+from playtally.parallel import run_for_each
+from playtally.schemas import DAY, EVENTS, FACT_TABLES, PLAYERS, SESSIONS, STORED_TABLES, Table
 from playtally.sources.dataset import Dataset, managed_table
 from playtally.storage.filesystem import require_path
 from playtally.storage.scratch import materialize
@@ -55,6 +57,11 @@ class Warehouse:
         copy = managed_table(self.origin.spark, self.path, table)
         return copy.read() if copy.exists() else self.origin.table(table)
 
+    def dataset(self) -> Dataset:
+        """Copy the tables that no job has changed yet, which makes `path` a location for any analysis."""
+        run_for_each(self.origin.spark, self.table, STORED_TABLES)
+        return Dataset(self.origin.spark, self.path)
+
     def quarantine(self, table: Table) -> VersionedTable:
         """The deliveries refused for a table, each once, with their `reason`."""
         return VersionedTable(self.origin.spark, f"{self.path}/{table.name}_quarantine", key=["delivery_id"])
@@ -70,7 +77,7 @@ class Warehouse:
 
 def _as_stored(rows: DataFrame, table: Table) -> DataFrame:
     declared = rows.select(*table.columns)
-    return declared if table is PLAYERS else declared.withColumn(DAY, day_of(table.time_column))
+    return declared.withColumn(DAY, day_of(table.time_column)) if table in FACT_TABLES else declared
 
 
 def _screen(warehouse: Warehouse, incoming: DataFrame, table: Table) -> DataFrame:
@@ -142,7 +149,7 @@ def _stale_days(warehouse: Warehouse) -> list[date]:
     reflected = divmod(warehouse.daily_kpis().latest_number(), WRITE_NUMBER_BASE)
     days = [
         warehouse.table(table).rows_changed_since(number).select(DAY)
-        for table, number in zip((SESSIONS, EVENTS), reflected)
+        for table, number in zip(FACT_TABLES, reflected)
         if warehouse.last_write(table) > number
     ]
     return [day for (day,) in stack(days).distinct().collect()] if days else []

@@ -12,7 +12,7 @@ from playtally.operators import engagement, experiments, profiling
 from playtally.operators.bootstrap import ab_bootstrap
 from playtally.operators.frames import stack, stack_labelled
 from playtally.parallel import run_for_each
-from playtally.schemas import STORED_TABLES
+from playtally.schemas import FACT_TABLES, STORED_TABLES
 from playtally.session import default_settings
 from playtally.sources.dataset import Dataset
 from playtally.storage.filesystem import require_path
@@ -76,14 +76,20 @@ def run_reports(
     return run.finish()
 
 
+def declared_columns(data: Dataset) -> DataFrame:
+    """`column_profile` of the declared columns of each stored table, labelled with table_name."""
+    return stack_labelled(
+        {table.name: profiling.column_profile(data.table(table).select(*table.columns)) for table in STORED_TABLES}
+    )
+
+
 def money_statistics(data: Dataset) -> DataFrame:
-    """`describe` of each stored table's money column, labelled with table_name and column_name."""
+    """`describe` of each fact table's money column, labelled with table_name and column_name."""
     return stack(
         profiling.describe(data.table(table), table.money_column).select(
             F.lit(table.name).alias("table_name"), F.lit(table.money_column).alias("column_name"), "*"
         )
-        for table in STORED_TABLES
-        if table.money_column
+        for table in FACT_TABLES
     )
 
 
@@ -92,7 +98,7 @@ def profile_dataset(data: Dataset, output: str) -> DataFrame:
 
     Opening the tables confirms their declared types, dates and times among them.
     """
-    columns = stack_labelled({table.name: profiling.column_profile(data.table(table)) for table in STORED_TABLES})
+    columns = declared_columns(data)
 
     def column_profile() -> DataFrame:
         return columns.join(money_statistics(data).drop("value_count"), ["table_name", "column_name"], "left")

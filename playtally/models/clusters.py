@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from playtally.functions.arithmetic import money_or_zero
 from playtally.functions.dates import date_literal, day_of
 from playtally.operators.activity import fact_day, latest_date, purchases
+from playtally.parallel import run_for_each
 from playtally.storage.scratch import materialize
 
 MEASURES = ["recency_days", "frequency", "monetary"]
+STARTS = 4
 
 
 def recent_measures(sessions: DataFrame, events: DataFrame, days: int = 30) -> DataFrame:
@@ -30,32 +32,45 @@ def recent_measures(sessions: DataFrame, events: DataFrame, days: int = 30) -> D
     return play.join(spend, "user_id", "left").withColumn("monetary", money_or_zero("monetary"))
 
 
+def _standardized_point(measures: DataFrame) -> Column | None:
+    """A user's measures as a vector of standardized logarithms; None if all users are alike."""
+    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
+    means, spreads = measures.agg(
+        F.array(*map(F.avg, logs)), F.array(*[F.when(F.min(log) < F.max(log), F.stddev_pop(log)) for log in logs])
+    ).first()
+    scaled = [(log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads)]
+    return array_to_vector(F.array(*scaled)) if any(spreads) else None
+
+
+def _best_fit(measures: DataFrame, point: Column, segments: int, seed: int) -> KMeansModel:
+    """The tightest of several k-means runs, since one run may stop in a poor local optimum.
+
+    Users with equal measures are fitted as one weighted point. Sorting the points makes the seeded
+    starts independent of the order in which shuffled rows arrive.
+    """
+    points = measures.groupBy(*MEASURES).count().sortWithinPartitions(*MEASURES).withColumn("features", point)
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=segments, weightCol="count", seed=seed * STARTS + start, maxIter=100, tol=0.005).fit(points)
+
+    return min(run_for_each(measures.sparkSession, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
+
+
 def rfm_clusters(
     sessions: DataFrame, events: DataFrame, segments: int = 5, days: int = 30, seed: int = 42
 ) -> DataFrame:
-    """`recent_measures` with a k-means `segment`, numbered from 1.
+    """`recent_measures` with a k-means `segment`, numbered from 1 in order of spend.
 
-    The measures are heavy-tailed, so users are clustered on their standardized logarithms. Users
-    with equal measures are fitted as one weighted point. Segments are numbered by their centre's
-    spend, lowest first.
+    The measures are heavy-tailed, so users are clustered on their standardized logarithms.
     """
     measures = materialize(recent_measures(sessions, events, days), "recent-rfm")
-    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
-    means, deviations = measures.agg(
-        F.array(*map(F.avg, logs)),
-        F.array(*[F.when(F.min(log) < F.max(log), F.stddev_pop(log)) for log in logs]),
-    ).first()
-    if not any(deviations):
+    point = _standardized_point(measures)
+    if point is None:
         return measures.withColumn("segment", F.lit(1))
 
-    scaled = [(log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, means, deviations)]
-    point = array_to_vector(F.array(*scaled))
-    # Sorting makes the seeded start independent of the order in which shuffled rows arrive.
-    points = measures.groupBy(*MEASURES).count().sortWithinPartitions(*MEASURES).withColumn("features", point)
-    model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=0.005).fit(points)
-
+    model = _best_fit(measures, point, segments, seed)
     centres = model.clusterCenters()
-    by_spend = sorted(range(len(centres)), key=lambda cluster: tuple(reversed(centres[cluster])))
+    by_spend = sorted(range(len(centres)), key=lambda cluster: centres[cluster].round(6)[::-1].tolist())
     segment = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int")
     return model.transform(measures.withColumn("features", point)).select(*measures.columns, segment.alias("segment"))
 

@@ -79,11 +79,6 @@ def column_profile(rows: DataFrame) -> DataFrame:
     return rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
-def schema_report(rows: DataFrame) -> DataFrame:
-    """Per column: column_name, data_type and how many values it holds."""
-    return column_profile(rows).drop("missing")
-
-
 def missing_report(rows: DataFrame) -> DataFrame:
     """The columns that have missing values, with the most first; empty if there are none."""
     gaps = column_profile(rows).where("missing > 0").select("column_name", "missing")

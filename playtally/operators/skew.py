@@ -21,7 +21,8 @@ from playtally.storage.scratch import write_scratch
 HEAVY_KEY_ROWS = 10_000
 MAX_HEAVY_KEYS = 10_000
 MAX_SHARDS = 4_096
-MAX_BROADCAST_BYTES = 8 * 2**20
+MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_BROADCAST_ROWS = 1_000_000
 
 JoinType = Literal["inner", "left"]
 
@@ -63,7 +64,9 @@ class Lookup:
         path = write_scratch(rows, "lookup")
         self.key = list(key)
         self.rows = spark.read.schema(rows.schema).parquet(path)
-        self.is_small = filesystem.size_in_bytes(spark, path) <= MAX_BROADCAST_BYTES
+        # Files are compressed, so their size alone says too little.
+        few_bytes = filesystem.size_in_bytes(spark, path) <= MAX_BROADCAST_BYTES
+        self.is_small = few_bytes and self.rows.count() <= MAX_BROADCAST_ROWS
 
     def attach(self, rows: DataFrame, spread_by: str, how: JoinType = "inner") -> DataFrame:
         """Join it to `rows`: by broadcast if it is small, which spares them a shuffle, else salted."""

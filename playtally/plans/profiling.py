@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.jobs.reporting import money_statistics
+from playtally.jobs.reporting import declared_columns, money_statistics
 from playtally.operators import profiling, quality, sketches
 from playtally.operators.frames import stack_labelled
 from playtally.plans import sql
-from playtally.schemas import DATE, INCOMING, PLAYERS, STORED_TABLES, TIME, Table
+from playtally.schemas import DATE, FACT_TABLES, INCOMING, PLAYERS, STORED_TABLES, TIME, Table
 from playtally.sources.dataset import Dataset
 
 
@@ -61,8 +61,7 @@ MISSING_REPORT_SQL = "\nUNION ALL\n".join(
 
 def schema_report(spark: SparkSession, location: str) -> DataFrame:
     """Each stored column's type and number of values."""
-    data = Dataset(spark, location)
-    return stack_labelled({table.name: profiling.schema_report(data.table(table)) for table in STORED_TABLES})
+    return declared_columns(Dataset(spark, location)).drop("missing")
 
 
 SCHEMA_REPORT_SQL = "\nUNION ALL\n".join(
@@ -81,8 +80,7 @@ def describe_column(spark: SparkSession, location: str) -> DataFrame:
 DESCRIBE_COLUMN_SQL = "\nUNION ALL\n".join(
     f"SELECT '{table.name}' AS table_name, '{table.money_column}' AS column_name, count(*) AS value_count, "
     f"{sql.describe(table.money_column)} FROM {table.name} HAVING value_count > 0"
-    for table in STORED_TABLES
-    if table.money_column
+    for table in FACT_TABLES
 )
 
 

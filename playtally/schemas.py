@@ -104,6 +104,7 @@ ASSIGNMENTS = Table(
 
 # In load order: players come first because the other three refer to them.
 STORED_TABLES = (PLAYERS, SESSIONS, EVENTS, ASSIGNMENTS)
+FACT_TABLES = (SESSIONS, EVENTS)
 
 
 def _deliveries_for(table: Table, name: str) -> Table:

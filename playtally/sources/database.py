@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager, suppress
+from contextlib import ExitStack, closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from playtally.notices import logger
-from playtally.schemas import DATE, ID, MONEY, TEXT, TIME, Table
+from playtally.schemas import DATE, ID, MONEY, PLAYERS, TEXT, TIME, Table
 from playtally.storage.scratch import materialize
 
 URL_SETTING = "spark.playtally.database.url"
@@ -52,19 +53,15 @@ class Database:
             raise ValueError(f"No database address: set {URL_SETTING} or {URL_VARIABLE} to a JDBC URL")
         return cls(spark, url)
 
-    def create_table(self, table: Table, players: Table | None = None) -> None:
-        """Create a table with all columns required, its primary key and, given `players`, its foreign key."""
+    def create_table(self, table: Table, foreign_key: bool = False) -> None:
+        """Create a table with all columns required, its primary key and, if asked, its key to the players."""
         sql_types = _SQL_TYPES | _VENDOR_TYPES.get(self._vendor, {})
         parts = [f"{name} {sql_types[data_type]} NOT NULL" for name, data_type in table.types.items()]
         if table.key:
             parts.append(f"PRIMARY KEY ({table.key})")
-        if players and table.refers_to_players:
-            parts.append(f"FOREIGN KEY (user_id) REFERENCES {players.name} ({players.key})")
-        connection = self._connect()
-        try:
-            connection.createStatement().execute(f"CREATE TABLE {table.name} ({', '.join(parts)})")
-        finally:
-            connection.close()
+        if foreign_key and table.refers_to_players:
+            parts.append(f"FOREIGN KEY (user_id) REFERENCES {PLAYERS.name} ({PLAYERS.key})")
+        self._execute(f"CREATE TABLE {table.name} ({', '.join(parts)})")
 
     def read(self, table_or_query: str, split_by: str | None = None) -> DataFrame:
         """Read a table, or the result of a query, with lower-case column names.
@@ -95,7 +92,7 @@ class Database:
         """
         rows = rows.select(*table.columns)
         if table.key is None:
-            self._append_unkeyed(rows, table)
+            self._append_unkeyed(rows, table, attempts)
             return
         for attempt in range(1, attempts + 1):
             present = materialize(self.read(table.name, split_by=table.key).select(table.key), "stored-keys")
@@ -110,15 +107,17 @@ class Database:
                     raise
                 logger.warning("Appending to %s failed; sending the rows that are still missing", table.name)
 
-    def _append_unkeyed(self, rows: DataFrame, table: Table) -> None:
-        """Without a key the database cannot refuse a repeated task, so the row count is checked."""
-        expected = self._row_count(table) + rows.count()
-        self._insert(rows, table)
-        if (found := self._row_count(table)) != expected:
-            raise RuntimeError(f"{table.name} holds {found} rows after the append instead of {expected}")
-
-    def _row_count(self, table: Table) -> int:
-        return self.read(f"SELECT COUNT(*) AS row_count FROM {table.name}").first().row_count
+    def _append_unkeyed(self, rows: DataFrame, table: Table, attempts: int) -> None:
+        """Only a key lets the database refuse a repeated task, so the rows go through a table that has one."""
+        staging = Table(f"staging_{uuid4().hex}", {"row_no": ID} | table.types, key="row_no")
+        numbered = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()), "numbered-rows")
+        columns = ", ".join(table.columns)
+        self.create_table(staging)
+        try:
+            self.append(numbered, staging, attempts)
+            self._execute(f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging.name}")
+        finally:
+            self._execute(f"DROP TABLE {staging.name}")
 
     @property
     def _vendor(self) -> str:
@@ -140,13 +139,14 @@ class Database:
             **self._properties, url=self.url, dbtable=relation, fetchsize=self.rows_per_trip, preferTimestampNTZ=True
         )
 
-    def _connect(self):
-        """Open a JDBC connection, for the statements that Spark's reader and writer cannot send."""
+    def _execute(self, statement: str) -> None:
+        """Run, as one transaction, a statement that Spark's reader and writer cannot send."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self._properties.items():
             properties.setProperty(name, value)
-        return java.sql.DriverManager.getConnection(self.url, properties)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().execute(statement)
 
 
 @contextmanager

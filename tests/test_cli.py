@@ -48,6 +48,12 @@ def test_a_folder_of_csv_files_is_loaded_and_then_analysed(spark, tmp_path, caps
     assert "|DE|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_warehouse_can_be_analysed(small, tmp_path, capsys):
+    main(["warehouse", small.location, str(tmp_path)])
+    main(["run", "cohort_ltv", str(tmp_path)])
+    assert "|2025-05-01|80.00|2|40.00|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_tables_go_to_a_database_and_back(small, tmp_path):
     with embedded_database(small.spark):
         main(["to-database", small.location])

@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from playtally.schemas import EVENTS, PLAYERS, STORED_TABLES
+from playtally.schemas import ASSIGNMENTS, EVENTS, PLAYERS, STORED_TABLES
 from playtally.sources.database import URL_VARIABLE, Database, embedded_database
 from tests.support import assert_same_rows, frame, plain
 
@@ -68,26 +68,33 @@ def test_a_query_is_run_by_the_database(database, small):
     assert sorted(plain(database.read(query, split_by="user_id"), "user_id", "total")) == [(1, "50.00"), (2, "20.00")]
 
 
-def test_rows_committed_by_a_lost_task_are_not_doubled(database, small, monkeypatch):
+@pytest.mark.parametrize("table", [EVENTS, ASSIGNMENTS], ids=["keyed", "unkeyed"])
+def test_rows_committed_by_a_lost_task_are_not_doubled(database, awkward, monkeypatch, table):
     insert, calls = Database._insert, []
 
-    def insert_with_a_repeated_task(self, rows, table):
-        calls.append(table)
+    def insert_with_a_repeated_task(self, rows, target):
+        calls.append(target)
         if len(calls) == 1:
-            insert(self, rows.where("event_id = 3"), table)
-        insert(self, rows, table)
+            insert(self, rows.where("user_id = 3"), target)
+        insert(self, rows, target)
 
     monkeypatch.setattr(Database, "_insert", insert_with_a_repeated_task)
-    database.create_table(EVENTS)
-    database.append(small.events, EVENTS)
+    database.create_table(table)
+    database.append(awkward.table(table), table)
     assert len(calls) > 1
-    database.append(small.events, EVENTS)
+    assert_same_rows(database.read(table.name).collect(), awkward.table(table).collect())
+
+
+def test_appending_keyed_rows_again_adds_nothing(database, small):
+    database.create_table(EVENTS)
+    for _ in range(2):
+        database.append(small.events, EVENTS)
     assert_same_rows(database.read(EVENTS.name).collect(), small.events.collect())
 
 
 def test_the_database_enforces_the_declared_constraints(database, small):
     database.create_table(PLAYERS)
-    database.create_table(EVENTS, players=PLAYERS)
+    database.create_table(EVENTS, foreign_key=True)
     with pytest.raises(Py4JJavaError, match="foreign key"):
         database.append(small.events, EVENTS, attempts=1)
     with pytest.raises(Py4JJavaError, match="NULL"):
