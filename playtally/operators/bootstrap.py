@@ -37,7 +37,10 @@ def _resampled_totals(metric: DataFrame, iterations: int, seed: int) -> DataFram
         totals = (weights * rows["value"].to_numpy()).sum(axis=1)
         return pd.DataFrame([(test_name, test_group, weights.sum(axis=1), totals)])
 
-    drawn = seeded.groupBy("test_name", "test_group", "seed").applyInPandas(
+    # Few bytes stand for many draws, so Spark must not merge these partitions by their size.
+    keys = ["test_name", "test_group", "seed"]
+    blocks = seeded.repartition(metric.sparkSession.sparkContext.defaultParallelism, *keys).groupBy(*keys)
+    drawn = blocks.applyInPandas(
         draw, "test_name STRING, test_group STRING, users ARRAY<DOUBLE>, total ARRAY<DOUBLE>"
     )
     exploded = F.posexplode(F.arrays_zip("users", "total")).alias("resample", "sums")

@@ -29,36 +29,37 @@ def top_countries(players: DataFrame, k: int = 10) -> DataFrame:
     return counts.orderBy(F.desc("users"), "country").limit(k)
 
 
-def monthly_activity(sessions: DataFrame) -> DataFrame:
-    """Columns: month, mau, and `daily`, an array of the distinct users on each day of the month.
+def daily_activity(sessions: DataFrame) -> DataFrame:
+    """Columns: day, dau, and `first_in_month`, the users for whom it is their month's first active day.
 
     A user's active days in a month are the bits of one integer. So a single shuffle, of one row per
     user and month, gives exact daily and monthly counts.
     """
-    day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth(day_of("session_start")) - 1)
     user_months = sessions.groupBy(month_of("session_start").alias("month"), "user_id").agg(
-        F.bit_or(day_bit).alias("days")
+        F.expr("bit_or(shiftleft(1L, dayofmonth(date(session_start)) - 1)) AS days")
+    )
+    user_days = user_months.withColumn("offset", F.expr("explode(sequence(0, 30))")).where("getbit(days, offset) = 1")
+    no_earlier_day = F.expr("days % shiftleft(1L, offset) = 0")
+    return user_days.groupBy(F.date_add("month", "offset").alias("day")).agg(
+        F.count("*").alias("dau"), F.count_if(no_earlier_day).alias("first_in_month")
     )
-    daily = F.array(*[F.expr(f"sum(getbit(days, {bit}))") for bit in range(31)])
-    return user_months.groupBy("month").agg(F.count("*").alias("mau"), daily.alias("daily"))
 
 
 def dau(sessions: DataFrame) -> DataFrame:
     """Distinct active users on each date that has a session."""
-    days = monthly_activity(sessions).select("month", F.posexplode("daily").alias("offset", "dau"))
-    return days.where("dau > 0").select(F.date_add("month", "offset").alias("day"), "dau").orderBy("day")
+    return daily_activity(sessions).select("day", "dau").orderBy("day")
 
 
 def mau(sessions: DataFrame) -> DataFrame:
     """Distinct active users in each calendar month that has a session."""
-    return monthly_activity(sessions).select("month", "mau").orderBy("month")
+    by_month = sessions.groupBy(month_of("session_start").alias("month"))
+    return by_month.agg(F.count_distinct("user_id").alias("mau")).orderBy("month")
 
 
 def stickiness(sessions: DataFrame) -> DataFrame:
     """Per month: mean DAU over the dates that have sessions, MAU, and the rounded mean over MAU."""
-    user_days = F.aggregate("daily", F.lit(0).cast("bigint"), lambda total, users: total + users)
-    avg_dau = ratio(user_days, F.size(F.array_remove("daily", 0)), 2).alias("avg_dau")
-    monthly = monthly_activity(sessions).select("month", avg_dau, "mau")
+    by_month = daily_activity(sessions).groupBy(month_of("day").alias("month"))
+    monthly = by_month.agg(ratio(F.sum("dau"), F.count("*"), 2).alias("avg_dau"), F.sum("first_in_month").alias("mau"))
     return monthly.withColumn("stickiness", ratio("avg_dau", "mau", 5)).orderBy("month")
 
 

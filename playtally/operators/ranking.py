@@ -69,7 +69,8 @@ def value_counts(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFra
     if dict(rows.dtypes)[value] in ("float", "double"):
         present &= ~F.isnan(value)
     counts = rows.where(present).groupBy(*by, value).agg(F.count("*").alias("weight"))
-    group = F.struct(*by) if by else F.struct(F.lit(True).alias("everything"))
+    # A literal would do for the single group, but Spark would fold joins on it into nested loops.
+    group = F.struct(*by) if by else F.struct(F.isnotnull(value).alias("everything"))
     return counts.select(group.alias("group"), F.col(value).alias("value"), "weight")
 
 

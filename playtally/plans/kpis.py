@@ -16,7 +16,7 @@ _PAYERS = "count(DISTINCT user_id) FILTER (event_id IS NOT NULL)"
 def daily_kpis(spark: SparkSession, location: str) -> DataFrame:
     """Active users, purchases, deposits, net revenue and ARPDAU per day."""
     data = Dataset(spark, location)
-    return kpis.daily_kpis(data.sessions, data.events)
+    return kpis.daily_kpis(data.sessions, data.events).orderBy("day")
 
 
 DAILY_KPIS_SQL = sql.daily_kpis("play_sessions", "money_events")

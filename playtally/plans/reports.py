@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.jobs import reporting
-from playtally.operators.engagement import monthly_activity
+from playtally.operators.engagement import daily_activity
 from playtally.plans import cohorts, engagement, experiments, funnels, monetization, profiling, segments, timeseries
 from playtally.plans.catalog import Plan, definition_sql
 from playtally.plans.storage import SCAN_TABLE_SQL
@@ -50,7 +50,7 @@ ADVANCED_REPORTS = (
 
 def _run(spark: SparkSession, location: str, output: str | None, plans: Sequence[Plan]) -> DataFrame:
     builders = {plan.__name__: partial(plan, spark, location) for plan in plans}
-    shared = [monthly_activity(Dataset(spark, location).sessions)]
+    shared = [daily_activity(Dataset(spark, location).sessions)]
     return reporting.run_reports(spark, builders, output or scratch_folder(spark, "reports"), shared)
 
 

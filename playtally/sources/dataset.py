@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from playtally.schemas import (
     ASSIGNMENTS,
     DATE,
     DAY,
     EVENTS,
+    FACT_TABLES,
     INCOMING,
     PLAYERS,
     SESSIONS,
     SINGLE_EXPORT,
     STORED_TABLES,
+    TIME,
     Table,
 )
 from playtally.storage import filesystem
@@ -30,6 +33,15 @@ def managed_table(spark: SparkSession, location: str, table: Table) -> Versioned
     return VersionedTable(spark, f"{location}/{table.name}", key=[table.key] if table.key else [])
 
 
+def _read_plain(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet files, keeping times zone-free even in a session told not to recognize them."""
+    rows = spark.read.parquet(path)
+    if spark.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled").lower() == "true":
+        return rows
+    fields = [StructField(f.name, TIME if f.dataType == TimestampType() else f.dataType) for f in rows.schema]
+    return spark.read.schema(StructType(fields)).parquet(path)
+
+
 def _one_export(rows: DataFrame, export_id: str) -> DataFrame:
     """Ids are valid only within an export, so several exports are never read as one table."""
     if not export_id and not rows.where(F.col("export_id") != SINGLE_EXPORT).isEmpty():
@@ -45,14 +57,15 @@ def open_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     location = filesystem.require_path(location, "location of the tables")
     plain = f"{location}/{table.name}.parquet"
     if filesystem.exists(spark, plain):
-        rows = spark.read.parquet(plain)
+        rows = _read_plain(spark, plain)
     else:
         folder, _, export_id = location.partition("/export_id=")
         rows = managed_table(spark, folder, table).read()
         if "export_id" in rows.columns:
             rows = _one_export(rows, export_id)
     stored_types = {field.name: field.dataType for field in rows.schema}
-    if stored_types not in (table.types, table.types | {DAY: DATE}):
+    optional = {DAY: DATE} if table in FACT_TABLES else {}
+    if stored_types not in (table.types, table.types | optional):
         raise SchemaMismatch(
             f"{table.name} is declared as {table.schema.simpleString()} "
             f"but stored as {rows.schema.simpleString()}"

@@ -102,7 +102,8 @@ class VersionedTable:
         """Like `read`, but before the first write it gives no rows of the declared `schema`."""
         if self.exists():
             return self.read()
-        return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
+        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        return self.spark.range(0).where(F.lit(False)).select(*columns)
 
     def rows_changed_since(self, number: int) -> DataFrame:
         """The old and the new form of every row written after write `number`, for jobs that follow along."""

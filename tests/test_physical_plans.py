@@ -24,6 +24,7 @@ SCANS = {
     "rolling_user_purchases": (0, 1),
     "ab_uplift": (0, 1),
     "ab_adjusted_uplift": (0, 1),
+    "describe_column": (1, 1),
     "daily_kpis": (1, 1),
     "segment_kpis": (1, 1),
     "activation_funnel": (1, 1),

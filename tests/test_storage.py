@@ -98,6 +98,11 @@ class TestDataset:
         with pytest.raises(SchemaMismatch):
             Dataset(small.spark, str(tmp_path)).table(PLAYERS)
 
+    def test_times_stay_zone_free_in_a_session_that_does_not_infer_them(self, small):
+        with settings(small.spark, {"spark.sql.parquet.inferTimestampNTZ.enabled": "false"}):
+            sessions = Dataset(small.spark, small.location).sessions
+            assert plain(sessions, "session_start")[0] == ("2025-05-01 10:00:00",)
+
     def test_the_tables_can_be_reached_from_sql(self, small):
         small.create_views()
         assert small.spark.sql("SELECT count(*) FROM players JOIN money_events USING (user_id)").first()[0] == 9
