@@ -28,16 +28,17 @@ def snapshots(players: DataFrame, sessions: DataFrame, events: DataFrame, horizo
     the only column that looks past the snapshot.
     """
     last_day = date_literal(latest_date(sessions, "session_start"))
+    # A user's days are brought together before they are repeated per snapshot, not after.
     days = (
         user_activity(sessions, events, day_of)
-        .join(players, "user_id")
+        .repartition("user_id")
         .withColumn("snapshot", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_SNAPSHOTS))))
         .withColumn("as_of", F.date_sub(last_day, (F.col("snapshot") + 1) * horizon_days))
         .withColumn("ago", F.datediff("as_of", "period"))
     )
     ago = F.col("ago")
     played, purchased = (F.col(name) & (ago >= 0) for name in ("played", "purchased"))
-    history = days.groupBy("user_id", "snapshot", F.datediff("as_of", "registration_date").alias("tenure")).agg(
+    history = days.groupBy("user_id", "snapshot", "as_of").agg(
         F.min(F.when(played, ago)).alias("idle_days"),
         F.min(F.when(ago >= 0, ago)).alias("days_since_seen"),
         F.count_if(played & (ago < 7)).alias("days_played_7"),
@@ -46,7 +47,8 @@ def snapshots(players: DataFrame, sessions: DataFrame, events: DataFrame, horizo
         F.count_if(purchased & (ago < ACTIVE_DAYS)).alias("days_purchased_30"),
         (F.count_if(F.col("played") & ago.between(-horizon_days, -1)) == 0).alias("churned"),
     )
-    return history.where(F.col("idle_days") < ACTIVE_DAYS)
+    active = history.where(F.col("idle_days") < ACTIVE_DAYS).join(players, "user_id")
+    return active.select(*history.columns, F.datediff("as_of", "registration_date").alias("tenure"))
 
 
 def _features() -> Column:

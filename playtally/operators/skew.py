@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from playtally.functions.columns import any_null
 from playtally.functions.dates import MICROS_PER_DAY, epoch_micros
+from playtally.operators.frames import stack
 from playtally.storage import filesystem
-from playtally.storage.scratch import write_scratch
+from playtally.storage.scratch import materialize, write_scratch
 
 HEAVY_KEY_ROWS = 10_000
 MAX_HEAVY_KEYS = 10_000
@@ -27,14 +28,17 @@ MAX_BROADCAST_ROWS = 1_000_000
 JoinType = Literal["inner", "left"]
 
 
+def _heaviest(sizes: DataFrame, key: Sequence[str]) -> DataFrame:
+    return sizes.where(F.col("count") > HEAVY_KEY_ROWS).orderBy(F.desc("count"), *key).limit(MAX_HEAVY_KEYS)
+
+
 def heavy_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys with the most rows and the `shards` each should be split into.
 
     There are at most `MAX_HEAVY_KEYS`, so the result is safe to broadcast. A key left out holds
     under 1 / `MAX_HEAVY_KEYS` of the rows and is handled, in full, as an ordinary one.
     """
-    sizes = rows.groupBy(*key).count().where(F.col("count") > HEAVY_KEY_ROWS)
-    heaviest = sizes.orderBy(F.desc("count"), *key).limit(MAX_HEAVY_KEYS)
+    heaviest = _heaviest(rows.groupBy(*key).count(), key)
     shards = F.least(F.ceil(F.col("count") / HEAVY_KEY_ROWS), F.lit(MAX_SHARDS))
     return heaviest.select(*key, shards.cast("int").alias("shards"))
 
@@ -87,24 +91,26 @@ def running_max(timeline: DataFrame, key: str, time: str, value: str, *, inclusi
     """Add `running_max`: the greatest `value` of the same key before `time`, or up to it if inclusive.
 
     An ordinary key is one window. A heavy key is cut into time slices, the more per day the heavier
-    it is. Each is a window of its own, and a second window over one row per slice carries the
-    maximum forward. Rows of a heavy key that share an instant are merged first, so every other
-    column must be a measure that can be summed.
+    it is, and each slice is opened by a row without a time that carries the maximum of the slices
+    before it. If a slice is still crowded, its rows that share an instant are merged, so every
+    other column must be a measure that can be summed.
     """
     measures = [name for name in timeline.columns if name not in (key, time, value)]
-    heavy = F.broadcast(heavy_keys(timeline, [key]))
-    so_far = Window.orderBy(epoch_micros(time)).rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-
-    ordinary = timeline.join(heavy, key, "left_anti")
-    ordinary = ordinary.withColumn("running_max", F.max(value).over(so_far.partitionBy(key)))
-
+    window_key = [key, "slice"]
     slice_no = F.floor(epoch_micros(time) / MICROS_PER_DAY * F.col("shards"))
-    sliced = timeline.join(heavy, key).withColumn("slice", slice_no)
+    heavy = F.broadcast(materialize(heavy_keys(timeline, [key]), "heavy-keys"))
+    sliced = timeline.join(heavy, key, "left").withColumn("slice", slice_no).drop("shards")
+
+    slices = sliced.where(F.isnotnull("slice")).groupBy(*window_key)
+    slices = materialize(slices.agg(F.max(value).alias(value), F.count("*").alias("count")), "time-slices")
     earlier_slices = Window.partitionBy(key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = sliced.groupBy(key, "slice").agg(F.max(F.max(value)).over(earlier_slices).alias("carried"))
-    instants = sliced.groupBy(time, key, "slice").agg(
-        F.max(value).alias(value), *[F.sum(name).alias(name) for name in measures]
-    )
-    overall = F.greatest("carried", F.max(value).over(so_far.partitionBy(key, "slice")))
-    resolved = instants.join(carried, [key, "slice"]).withColumn("running_max", overall)
-    return ordinary.unionByName(resolved.drop("slice", "carried"))
+    openings = slices.select(*window_key, F.max(value).over(earlier_slices).alias(value))
+
+    crowded = F.broadcast(_heaviest(slices, window_key).select(*window_key))
+    instants = sliced.join(crowded, window_key, "left_semi").groupBy(*window_key, time)
+    merged = instants.agg(F.max(value).alias(value), *[F.sum(name).alias(name) for name in measures])
+    rows = stack([sliced.join(crowded, window_key, "left_anti"), merged, openings])
+
+    so_far = Window.partitionBy(*window_key).orderBy(epoch_micros(time).asc_nulls_first())
+    greatest = F.max(value).over(so_far.rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+    return rows.withColumn("running_max", greatest).where(F.isnotnull(time)).drop("slice")

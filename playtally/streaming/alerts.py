@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,31 @@ from playtally.operators.activity import purchases
 from playtally.streaming.base import StreamJob
 
 
+def trailing_spend(events: DataFrame, days: int) -> DataFrame:
+    """Per user and purchase date: rolling_amount and purchases, and whether a refund lies nearby.
+
+    The windows that end in one block of `days` dates are aggregated as one row. A purchase then
+    updates at most two entries of a stream's state, rather than one for each window it falls into.
+    """
+    day_no = F.unix_date(day_of("event_time"))
+    blocks = F.array_distinct(F.array(*[end - F.pmod(end, F.lit(days)) for end in (day_no, day_no + days - 1)]))
+    placed = purchases(events).withColumn("block", F.explode(blocks)).withColumn("place", day_no - F.col("block"))
+
+    def window_ending_at(place: int) -> Column:
+        amount = F.when(F.col("place").between(place - days + 1, place), F.col("amount"))
+        return F.struct(
+            F.date_from_unix_date(F.col("block") + place).alias("day"),
+            F.sum(amount).alias("rolling_amount"),
+            F.count(amount).alias("purchases"),
+            F.max(F.col("place") == place).alias("is_purchase_date"),
+        )
+
+    totals = placed.groupBy("user_id", "block").agg(
+        F.array(*map(window_ending_at, range(days))).alias("windows"), F.max(F.col("amount") < 0).alias("near_refund")
+    )
+    return totals.select("user_id", F.inline("windows"), "near_refund").where("is_purchase_date")
+
+
 class SpendAlertStream(StreamJob):
     """Keeps a row for each user and purchase date whose trailing total exceeds the threshold.
 
@@ -26,17 +51,9 @@ class SpendAlertStream(StreamJob):
 
     def start(self, events: DataFrame, days: int = 7, threshold: int | Decimal = 100) -> StreamingQuery:
         """Follow a stream of money events."""
-        spread = purchases(events).withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        windows = spread.groupBy("user_id", F.date_add(day_of("event_time"), "age").alias("day")).agg(
-            F.sum("amount").alias("rolling_amount"),
-            F.count("*").alias("purchases"),
-            F.min("age").alias("days_since_purchase"),
-            F.min("amount").alias("smallest_amount"),
-        )
         alerting = F.col("rolling_amount") > threshold
         # A total that only ever grew and is still low never had an alert to withdraw.
-        may_have_alerted = alerting | (F.col("smallest_amount") < 0)
-        updates = windows.where((F.col("days_since_purchase") == 0) & may_have_alerted)
+        updates = trailing_spend(events, days).where(alerting | F.col("near_refund"))
         return self._start(
             updates.select(*self.table.schema.names),
             lambda batch, batch_id: self.table.upsert(batch, batch_id, delete_where=~alerting),

@@ -57,6 +57,8 @@ def test_a_large_lookup_gives_the_same_rows(rows, lookup, no_broadcast):
 def test_running_max_equals_brute_force(spark, inclusive):
     random = Random(0)
     times = [datetime(1969, 12, 29) + timedelta(minutes=37 * n, microseconds=n % 2) for n in range(200)]
+    # A third of all rows fall on one instant, which crowds its slice.
+    times += [times[90]] * 100
     timeline = [
         (random.choice([0, 0, 1, random.randrange(99)]), random.choice(times), random.choice([None, n]), 1)
         for n in random.sample(range(600), 600)
