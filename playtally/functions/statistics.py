@@ -27,7 +27,7 @@ def _special_function(owner: str, name: str, *arguments: Column) -> Column:
     return F.when(~any_null(doubles), call.cast("double"))
 
 
-def chi_square_upper_tail(chi2: ColumnOrName, degrees_of_freedom: int = 1) -> Column:
+def chi_square_upper_tail(chi2: ColumnOrName, degrees_of_freedom: Column | int = 1) -> Column:
     """P(X >= chi2) for a chi-square variable."""
     return _special_function("Gamma", "regularizedGammaQ", F.lit(degrees_of_freedom / 2), as_column(chi2) / 2)
 

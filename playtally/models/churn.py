@@ -18,6 +18,8 @@ from playtally.storage.scratch import materialize
 ACTIVE_DAYS = 30
 TRAINING_SNAPSHOTS = 2
 SCORE_DECIMALS = 5
+# The ridge penalty weighs as much as this many examples, so it matters only when there are few.
+PRIOR_EXAMPLES = 5
 
 
 def snapshots(players: DataFrame, sessions: DataFrame, events: DataFrame, horizon_days: int) -> DataFrame:
@@ -70,7 +72,7 @@ def churn_prediction(players: DataFrame, sessions: DataFrame, events: DataFrame,
     examples, churned = training.agg(F.count("*"), F.count_if("churned")).first()
     if 0 < churned < examples:
         learner = GeneralizedLinearRegression(
-            family="binomial", regParam=5 / examples, tol=1e-3, predictionCol="churn_probability"
+            family="binomial", regParam=PRIOR_EXAMPLES / examples, tol=1e-3, predictionCol="churn_probability"
         )
         scored = learner.fit(training).transform(current)
     else:

@@ -15,6 +15,8 @@ from playtally.storage.scratch import materialize
 EARLY_DAYS = 7
 HORIZON_DAYS = 30
 OLDEST_SCORED_AGE = 65
+# The first-week spend at which a player counts a quarter as much in training as one who spent nothing.
+BIG_SPEND = 100
 
 
 def first_month(players: DataFrame, sessions: DataFrame, events: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def ltv_prediction(players: DataFrame, sessions: DataFrame, events: DataFrame) -
         {
             "features": array_to_vector(features),
             "label": F.col("actual_amount").cast("double") - early,
-            "weight": 1 / (1 + spent / 100) ** 2,
+            "weight": 1 / (1 + spent / BIG_SPEND) ** 2,
         }
     )
     training = cohorts.where(F.col("age") > OLDEST_SCORED_AGE)

@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import day_of
-from playtally.schemas import DAY, PURCHASE
+from playtally.schemas import BONUS, DAY, DEPOSIT, PURCHASE, REDEEM
 
 Period = Callable[[str], Column]
 
+SUMS_BY_TYPE = {"deposits_sum": DEPOSIT, "purchases_sum": PURCHASE, "bonuses_sum": BONUS, "redeems_sum": REDEEM}
+
 
 def purchases(events: DataFrame) -> DataFrame:
     """The events whose type is exactly 'purchase'."""

@@ -6,6 +6,7 @@ Each participant has a start date of their own, and all windows are counted from
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from playtally.operators.profiling import describe
 
 CONTROL, TREATMENT = "A", "B"
 ARMS = {"a": CONTROL, "b": TREATMENT}
+DIMENSIONS = ("device", "source")
 METRIC_DAYS = 14
 RETENTION_DAY = 7
 RETENTION_METRIC = f"retention_d{RETENTION_DAY}"
@@ -153,12 +155,50 @@ def ab_ttest(metric: DataFrame) -> DataFrame:
     return compared.select("test_name", "n_a", "n_b", "diff", "std_error", "t", "df", "p_value")
 
 
-def ab_segments(metric: DataFrame, players: DataFrame, dimensions: Sequence[str] = ("device", "source")) -> DataFrame:
-    """The effect within each value of each dimension, taken separately. P-values are not adjusted."""
+def ab_sensitivity(metric: DataFrame, target_pct: float = 5, alpha: float = 0.05, power: float = 0.8) -> DataFrame:
+    """The smallest effect that each test can detect, which tells "no effect" from "too few users".
+
+    `users_needed` is the total, at the present split and spread, for an uplift of `target_pct`.
+    """
+    standard_errors = NormalDist().inv_cdf(1 - alpha / 2) + NormalDist().inv_cdf(power)
+    users, detectable = F.col("n_a") + F.col("n_b"), standard_errors * F.col("std_error")
+    detectable_pct = F.try_divide(100 * detectable, F.abs("mean_a"))
+    return compare_arms(metric, "metric", ["test_name"]).select(
+        "test_name",
+        users.alias("users"),
+        detectable.alias("detectable_diff"),
+        detectable_pct.alias("detectable_uplift_pct"),
+        F.ceil(users * (detectable_pct / target_pct) ** 2).alias("users_needed"),
+    )
+
+
+def _compare_by_segment(metric: DataFrame, players: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     stacked = metric.join(players, "user_id").unpivot(
         ["test_name", "test_group", "metric"], list(dimensions), "dimension", "segment"
     )
-    return compare_arms(stacked, "metric", ["test_name", "dimension", "segment"]).drop("std_error", "df")
+    return compare_arms(stacked, "metric", ["test_name", "dimension", "segment"])
+
+
+def ab_segments(metric: DataFrame, players: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """The effect within each value of each dimension, taken separately. P-values are not adjusted."""
+    return _compare_by_segment(metric, players, dimensions).drop("std_error", "df")
+
+
+def ab_segment_differences(
+    metric: DataFrame, players: DataFrame, dimensions: Sequence[str] = DIMENSIONS, min_arm_size: int = 100
+) -> DataFrame:
+    """Cochran's Q test of whether the effect differs between a dimension's segments beyond chance.
+
+    Among many segments one always looks special; this gives a single p-value per dimension. The
+    test trusts each segment's standard error, so it needs `min_arm_size` users in both its arms.
+    """
+    effects = _compare_by_segment(metric, players, dimensions)
+    testable = effects.where((F.least("n_a", "n_b") >= min_arm_size) & F.isnotnull("std_error"))
+    weight, diff = F.col("std_error") ** -2, F.col("diff")
+    q = F.abs(F.sum(weight * diff * diff) - F.sum(weight * diff) ** 2 / F.sum(weight))
+    tests = testable.groupBy("test_name", "dimension").agg(F.count("*").alias("segments"), q.alias("q"))
+    p_value = reported_p_value(chi_square_upper_tail("q", F.col("segments") - 1))
+    return tests.where("segments > 1").withColumn("p_value", p_value)
 
 
 def ab_guardrails(

@@ -8,9 +8,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.arithmetic import count_or_zero, mean_of, money_sum, ratio
+from playtally.functions.arithmetic import MONEY_TOTAL, count_or_zero, mean_of, money_sum, ratio
 from playtally.functions.dates import day_of, month_of
-from playtally.operators.activity import amount_if, user_activity
+from playtally.operators.activity import SUMS_BY_TYPE, amount_if, user_activity
+from playtally.operators.calendars import along_series, fill_calendar
 from playtally.schemas import DEPOSIT, PURCHASE
 
 DAILY_SUMS = ("purchases_sum", "deposits_sum", "revenue_sum")
@@ -38,6 +39,20 @@ def daily_kpis(sessions: DataFrame, events: DataFrame, by: Sequence[str] = ()) -
     return total_daily_kpis(play.unionByName(money, allowMissingColumns=True), by)
 
 
+def daily_cash_flow(events: DataFrame) -> DataFrame:
+    """Every date's money by type, the company's `net_cash`, and the `player_balance` it owes by then.
+
+    Deposits and bonuses add to what players hold; purchases and withdrawals take from it.
+    """
+    daily = events.groupBy(day_of("event_time").alias("day")).agg(
+        *[money_sum(amount_if(event_type)).alias(name) for name, event_type in SUMS_BY_TYPE.items()]
+    )
+    net_cash = F.col("deposits_sum") - F.col("redeems_sum")
+    balance = F.sum(net_cash + F.col("bonuses_sum") - F.col("purchases_sum")).over(along_series())
+    flows = {"net_cash": net_cash.cast(MONEY_TOTAL), "player_balance": balance.cast(MONEY_TOTAL)}
+    return fill_calendar(daily).withColumns(flows).orderBy("day")
+
+
 def _by_segment(players: DataFrame, activity: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return activity.join(players, "user_id").groupBy("period", *dimensions).agg(
         F.count_if("played").alias("active_users"),

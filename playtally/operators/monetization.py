@@ -12,13 +12,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.arithmetic import count_or_zero, money_or_zero, money_sum, percent, ratio
+from playtally.functions.arithmetic import cents, count_or_zero, money_or_zero, money_sum, percent, ratio
 from playtally.functions.dates import day_of, month_of
-from playtally.operators.activity import fact_day, first_events, purchases, user_activity
+from playtally.operators.activity import fact_day, first_events, latest_day, purchases, user_activity
 from playtally.operators.calendars import whole_series
 from playtally.operators.engagement import dau
+from playtally.operators.ranking import with_tiles
 from playtally.operators.skew import running_max
 from playtally.schemas import DEPOSIT, PURCHASE
+from playtally.storage.scratch import materialize
 
 
 def top_games(sessions: DataFrame, k: int = 5) -> DataFrame:
@@ -76,6 +78,26 @@ def deposit_conversion(
     return counts.withColumn("conversion", ratio("converted", "users", 5))
 
 
+def time_to_deposit(players: DataFrame, events: DataFrame, by: str = "source") -> DataFrame:
+    """The Kaplan-Meier share of players who have deposited, for each day of life with a first deposit.
+
+    A player is `at_risk` until they deposit or the data ends, so recent registrations count for the
+    days they have lived instead of as failures. A deposit before registration counts on day 0.
+    """
+    days_lived = F.datediff(latest_day(events, "event_time"), "registration_date")
+    deposited = F.isnotnull("days_to_deposit")
+    last_day = F.when(deposited, F.greatest("days_to_deposit", F.lit(0))).otherwise(days_lived)
+    observed = _with_first_deposit(players, events).withColumn("life_day", last_day).where("life_day >= 0")
+    exits = observed.groupBy(by, "life_day").agg(
+        F.count("*").alias("leaving"), F.count_if(deposited).alias("first_deposits")
+    )
+    curve = Window.partitionBy(by)
+    at_risk = F.sum("leaving").over(curve.orderBy(F.desc("life_day"))).alias("at_risk")
+    still_waiting = F.product(1 - F.col("first_deposits") / F.col("at_risk")).over(curve.orderBy("life_day"))
+    steps = exits.select(by, "life_day", at_risk, "first_deposits").where("first_deposits > 0")
+    return steps.withColumn("conversion", 1 - still_waiting)
+
+
 def payer_conversion(sessions: DataFrame, events: DataFrame, active_only: bool = False) -> DataFrame:
     """Purchasers over active users for each date that has a session.
 
@@ -138,6 +160,18 @@ def revenue_mix(players: DataFrame, sessions: DataFrame, by: Sequence[str] = ("s
     return shares.orderBy(*[F.asc_nulls_last(name) for name in by], "month")
 
 
+def spend_concentration(events: DataFrame, tiers: int = 10) -> DataFrame:
+    """Purchasers in equal-sized tiers by lifetime purchases, biggest spenders first, with each tier's share."""
+    totals = purchases(events).groupBy("user_id").agg(money_sum("amount").alias("spend"))
+    payers = materialize(totals, "payer-totals")
+    tiered = with_tiles(payers, {"tier": -cents("spend")}, "user_id", tiers)
+    summary = tiered.groupBy("tier").agg(
+        F.count("*").alias("payers"), F.min("spend").alias("lowest_spend"), money_sum("spend").alias("purchase_amount")
+    )
+    share = percent("purchase_amount", payers.select(F.sum("spend")).scalar())
+    return summary.withColumn("pct_of_total", share).orderBy("tier")
+
+
 def purchases_by_game(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """Purchases, payers and ARPPU per game being played; a null game holds the unattributed rest.
 

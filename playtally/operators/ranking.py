@@ -14,6 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from playtally.functions.arithmetic import count_or_zero
 from playtally.functions.columns import ColumnOrName, as_column
 
 BANDS_PER_E_FOLD = 2_048
@@ -28,6 +29,19 @@ def magnitude_band(value: ColumnOrName) -> Column:
     return F.coalesce(band.cast("int"), F.lit(0))
 
 
+def _counted_cells(rows: DataFrame, scope: Sequence[str], cell: Sequence[str]) -> DataFrame:
+    """Each cell's `size`, and the rows `before` it in its scope."""
+    earlier_cells = Window.partitionBy(*scope).orderBy(*cell).rowsBetween(Window.unboundedPreceding, -1)
+    cells = rows.groupBy(*scope, *cell).agg(F.sum("weight").alias("size"))
+    return cells.withColumn("before", count_or_zero(F.sum("size").over(earlier_cells)))
+
+
+def _holding_rank(cells: DataFrame) -> DataFrame:
+    """The cells that hold their `rank`, which then counts from the cell's own first row."""
+    rebased = cells.withColumn("rank", F.col("rank") - F.col("before"))
+    return rebased.where("rank >= 0 AND rank < size").drop("size", "before")
+
+
 def locate_ranks(
     rows: DataFrame,
     levels: Sequence[Sequence[str]],
@@ -42,24 +56,14 @@ def locate_ranks(
     ranks, counted from 0. Returns group, total, slot (the rank's place in that list) and the level
     columns. `fixed_groups` promises a constant number of groups, which allows a broadcast.
     """
-    path: list[str] = []
-    found = None
-    for level in levels:
-        if found is None:
-            scope, candidates = ["group"], rows
-        else:
-            scope = ["group", "total", "slot", "rank"]
-            candidates = rows.join(F.broadcast(found) if fixed_groups else found, ["group", *path])
+    path = list(levels[0])
+    cells = _counted_cells(rows, ["group"], path).withColumn("total", F.sum("size").over(Window.partitionBy("group")))
+    wanted = F.posexplode(F.array(*ranks(F.col("total")))).alias("slot", "rank")
+    found = _holding_rank(cells.select("*", wanted))
+    for level in levels[1:]:
+        candidates = rows.join(F.broadcast(found) if fixed_groups else found, ["group", *path])
         path += level
-        cells = candidates.groupBy(*scope, *path).agg(F.sum("weight").alias("size"))
-        in_scope = Window.partitionBy(*scope)
-        running = F.sum("size").over(in_scope.orderBy(*level).rowsBetween(Window.unboundedPreceding, 0))
-        cells = cells.withColumn("before", running - F.col("size"))
-        if found is None:
-            cells = cells.withColumn("total", F.sum("size").over(in_scope))
-            cells = cells.select("*", F.posexplode(F.array(*ranks(F.col("total")))).alias("slot", "rank"))
-        inside = cells.withColumn("rank", F.col("rank") - F.col("before")).where("rank >= 0 AND rank < size")
-        found = inside.select("group", "total", "slot", "rank", *path)
+        found = _holding_rank(_counted_cells(candidates, ["group", "total", "slot", "rank"], path))
     return found
 
 

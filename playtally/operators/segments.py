@@ -9,19 +9,12 @@ from pyspark.sql import functions as F
 
 from playtally.functions.arithmetic import cents, count_or_zero, money_or_zero
 from playtally.functions.dates import date_literal, day_of, midnight
-from playtally.operators.activity import active_dates, amount_if, fact_day, latest_day, purchases
+from playtally.operators.activity import SUMS_BY_TYPE, active_dates, amount_if, fact_day, latest_day, purchases
 from playtally.operators.engagement import CHURN_DAYS
 from playtally.operators.ranking import with_tiles
-from playtally.schemas import BONUS, DEPOSIT, PURCHASE, REDEEM
 from playtally.storage.scratch import materialize
 
 SORTS_FIRST, SORTS_LAST = -(2**63) + 1, 2**63 - 1
-LIFETIME_TOTALS = {
-    "deposits_sum": DEPOSIT,
-    "purchases_sum": PURCHASE,
-    "bonuses_sum": BONUS,
-    "redeems_sum": REDEEM,
-}
 
 
 def rfm_measures(
@@ -119,7 +112,7 @@ def player_summary(
         F.sum("sessions").alias("sessions"), most_played.alias("top_game"), F.sum("revenue").alias("revenue")
     )
     money = events.groupBy("user_id").agg(
-        *[F.sum(amount_if(event_type)).alias(name) for name, event_type in LIFETIME_TOTALS.items()]
+        *[F.sum(amount_if(event_type)).alias(name) for name, event_type in SUMS_BY_TYPE.items()]
     )
     last_session = F.array_max("dates")
     return (
@@ -135,7 +128,7 @@ def player_summary(
             count_or_zero(F.array_size("dates")).cast("bigint").alias("active_days"),
             last_session.alias("last_session"),
             "top_game",
-            *[money_or_zero(name).alias(name) for name in ("revenue", *LIFETIME_TOTALS)],
+            *[money_or_zero(name).alias(name) for name in ("revenue", *SUMS_BY_TYPE)],
             (F.datediff(latest_day(sessions, "session_start"), last_session) > churn_days).alias("churned"),
         )
     )

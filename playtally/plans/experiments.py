@@ -83,6 +83,20 @@ SELECT test_name, n_a, n_b, diff, std_error, t, df, p_value FROM {_welch(_SPEND,
 """
 
 
+def ab_sensitivity(spark: SparkSession, location: str) -> DataFrame:
+    """The smallest uplift that each test can detect, and the users it would need for one of 5%."""
+    return experiments.ab_sensitivity(ab_user_metric(spark, location))
+
+
+# The factor is the sum of the normal quantiles at 97.5% and 80%.
+AB_SENSITIVITY_SQL = f"""
+SELECT test_name, n_a + n_b AS users, 2.8015852181129683 * std_error AS detectable_diff,
+       100 * detectable_diff / nullif(abs(mean_a), 0) AS detectable_uplift_pct,
+       ceil(users * pow(detectable_uplift_pct / 5, 2))::BIGINT AS users_needed
+FROM {_welch(_SPEND, "metric", "test_name")}
+"""
+
+
 def ab_bootstrap(spark: SparkSession, location: str) -> DataFrame:
     """A 95% bootstrap interval and p-value for each test's percent uplift."""
     return bootstrap.ab_bootstrap(ab_user_metric(spark, location))
@@ -121,13 +135,28 @@ def ab_segments(spark: SparkSession, location: str) -> DataFrame:
     return experiments.ab_segments(ab_user_metric(spark, location), Dataset(spark, location).players)
 
 
+_SEGMENTED = f"""
+(SELECT test_name, test_group, metric, unnest(['device', 'source']) AS dimension, unnest([device, source]) AS segment
+ FROM {_SPEND} JOIN players USING (user_id))
+"""
+_SEGMENT_EFFECTS = _welch(_SEGMENTED, "metric", "test_name, dimension, segment")
 AB_SEGMENTS_SQL = f"""
-WITH segmented AS (
-    SELECT test_name, test_group, metric, unnest(['device', 'source']) AS dimension,
-           unnest([device, source]) AS segment
-    FROM {_SPEND} JOIN players USING (user_id))
-SELECT test_name, dimension, segment, n_a, n_b, mean_a, mean_b, diff, uplift_pct, t, p_value
-FROM {_welch("segmented", "metric", "test_name, dimension, segment")}
+SELECT test_name, dimension, segment, n_a, n_b, mean_a, mean_b, diff, uplift_pct, t, p_value FROM {_SEGMENT_EFFECTS}
+"""
+
+
+def ab_segment_differences(spark: SparkSession, location: str) -> DataFrame:
+    """Whether each test's effect really differs between devices, and between acquisition sources."""
+    return experiments.ab_segment_differences(ab_user_metric(spark, location), Dataset(spark, location).players)
+
+
+AB_SEGMENT_DIFFERENCES_SQL = f"""
+SELECT *, {sql.p_value(sql.chi_square_tail("q", "segments - 1"))} AS p_value
+FROM (SELECT test_name, dimension, count(*) AS segments, sum(pow((diff - pooled) / std_error, 2)) AS q
+      FROM (SELECT *, sum(diff / (a + b)) OVER peers / sum(1 / (a + b)) OVER peers AS pooled
+            FROM {_SEGMENT_EFFECTS} WHERE n_a >= 100 AND n_b >= 100 AND std_error > 0
+            WINDOW peers AS (PARTITION BY test_name, dimension))
+      GROUP BY 1, 2 HAVING segments > 1)
 """
 
 

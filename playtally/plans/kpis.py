@@ -22,6 +22,19 @@ def daily_kpis(spark: SparkSession, location: str) -> DataFrame:
 DAILY_KPIS_SQL = sql.daily_kpis("play_sessions", "money_events")
 
 
+def daily_cash_flow(spark: SparkSession, location: str) -> DataFrame:
+    """Each day's deposits, purchases, bonuses and withdrawals, net cash, and what players then hold."""
+    return kpis.daily_cash_flow(Dataset(spark, location).events)
+
+
+DAILY_CASH_FLOW_SQL = f"""
+SELECT *, (deposits_sum - redeems_sum)::DECIMAL(22, 2) AS net_cash,
+       sum(deposits_sum + bonuses_sum - purchases_sum - redeems_sum) OVER (ORDER BY day)::DECIMAL(22, 2)
+           AS player_balance
+FROM (SELECT day, {sql.SUMS_BY_TYPE} FROM {sql.calendar(sql.MONEY)} LEFT JOIN {sql.MONEY} USING (day) GROUP BY day)
+"""
+
+
 def country_kpis(spark: SparkSession, location: str) -> DataFrame:
     """Countries compared on daily active users, ARPDAU and payer conversion."""
     data = Dataset(spark, location)

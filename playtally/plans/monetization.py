@@ -78,6 +78,25 @@ FROM (SELECT source, count(*) AS users, nullif(count(*) FILTER (days_to_deposit
 """
 
 
+def time_to_deposit(spark: SparkSession, location: str) -> DataFrame:
+    """How each source's deposit conversion builds up by day of life, allowing for young players."""
+    data = Dataset(spark, location)
+    return monetization.time_to_deposit(data.players, data.events)
+
+
+TIME_TO_DEPOSIT_SQL = f"""
+WITH lives AS (
+    SELECT source, days_to_deposit IS NOT NULL AS deposited,
+           if(deposited, greatest(days_to_deposit, 0), {sql.LAST_EVENT_DAY} - registration_date)::INT AS life_day
+    FROM players JOIN ({FIRST_DEPOSIT_SQL}) USING (user_id, registration_date))
+SELECT *, 1 - product(1 - first_deposits / at_risk) OVER (PARTITION BY source ORDER BY life_day) AS conversion
+FROM (SELECT source, d.life_day, count(*) AS at_risk,
+             count(*) FILTER (deposited AND l.life_day = d.life_day) AS first_deposits
+      FROM (SELECT DISTINCT source, life_day FROM lives WHERE deposited) d JOIN lives l USING (source)
+      WHERE l.life_day >= d.life_day GROUP BY 1, 2)
+"""
+
+
 def payer_conversion(spark: SparkSession, location: str) -> DataFrame:
     """Each day's purchasers as a ratio of its active users."""
     data = Dataset(spark, location)
@@ -149,6 +168,20 @@ FROM totals
 """
 
 
+def spend_concentration(spark: SparkSession, location: str) -> DataFrame:
+    """How much of all purchases each tenth of the purchasers accounts for."""
+    return monetization.spend_concentration(Dataset(spark, location).events)
+
+
+SPEND_CONCENTRATION_SQL = f"""
+SELECT tier, count(*) AS payers, min(spend) AS lowest_spend, {sql.total("spend")} AS purchase_amount,
+       {sql.ratio("100 * sum(spend)", "overall", 2)} AS pct_of_total
+FROM (SELECT spend, ntile(10) OVER (ORDER BY spend DESC, user_id)::INT AS tier, sum(spend) OVER () AS overall
+      FROM (SELECT user_id, {sql.total("amount")} AS spend FROM {sql.PURCHASES} GROUP BY user_id))
+GROUP BY tier, overall
+"""
+
+
 def purchases_by_game(spark: SparkSession, location: str) -> DataFrame:
     """Purchases attributed to the game being played, with their value per payer."""
     data = Dataset(spark, location)

@@ -69,10 +69,7 @@ WITH facts AS (
 SELECT user_id, country, source, device, count(session_id) AS sessions, count(DISTINCT day) AS active_days,
        max(day) AS last_session, first(game_played ORDER BY plays DESC NULLS LAST, game_played) AS top_game,
        {sql.total("revenue")} AS revenue,
-       {sql.total("amount", "event_type = 'deposit'")} AS deposits_sum,
-       {sql.total("amount", "event_type = 'purchase'")} AS purchases_sum,
-       {sql.total("amount", "event_type = 'bonus'")} AS bonuses_sum,
-       {sql.total("amount", "event_type = 'redeem'")} AS redeems_sum,
+       {sql.SUMS_BY_TYPE},
        {sql.LAST_PLAY_DAY} - max(day) > 14 AS churned
 FROM players LEFT JOIN facts USING (user_id) GROUP BY 1, 2, 3, 4
 """

@@ -34,17 +34,34 @@ def t_tail(t: str, freedom: str) -> str:
     return _upper_tail(f"{constant} - ({freedom} + 1) / 2 * ln(1 + pow({{x}}, 2) / {freedom})", f"abs({t})")
 
 
+def chi_square_tail(chi2: str, freedom: str) -> str:
+    """P(X >= chi2) for a chi-square variable."""
+    half = f"({freedom}) / 2"
+    return _upper_tail(f"({half} - 1) * ln({{x}}) - {{x}} / 2 - {half} * ln(2) - lgamma({half})", chi2)
+
+
 def p_value(probability: str) -> str:
     """A probability as reported: 0 below 1e-12."""
     return f"CASE WHEN {probability} < 1e-12 THEN 0 ELSE {probability} END"
 
 
+def calendar(relation: str) -> str:
+    """Every date from a relation's first `day` to its last."""
+    return f"(SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM {relation})"
+
+
 PLAYS = "(SELECT *, session_start::DATE AS day, date_trunc('month', day)::DATE AS month FROM play_sessions)"
 MONEY = "(SELECT *, event_time::DATE AS day, date_trunc('month', day)::DATE AS month FROM money_events)"
 PURCHASES = f"(FROM {MONEY} WHERE event_type = 'purchase')"
 LAST_PLAY_DAY = "(SELECT max(session_start)::DATE FROM play_sessions)"
 LAST_EVENT_DAY = "(SELECT max(event_time)::DATE FROM money_events)"
-PLAY_CALENDAR = f"(SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM {PLAYS})"
+PLAY_CALENDAR = calendar(PLAYS)
+SUMS_BY_TYPE = f"""
+{total("amount", "event_type = 'deposit'")} AS deposits_sum,
+{total("amount", "event_type = 'purchase'")} AS purchases_sum,
+{total("amount", "event_type = 'bonus'")} AS bonuses_sum,
+{total("amount", "event_type = 'redeem'")} AS redeems_sum
+"""
 SESSION_MINUTES = "((epoch_us(session_end) - epoch_us(session_start)) / 6e7)"
 
 _DAY_FORM = r"\d{4}-\d\d-\d\d"

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from playtally.schemas import Table
 from playtally.session import default_settings
-from playtally.storage.filesystem import require_path
+from playtally.storage.filesystem import exists, require_path
 from playtally.storage.versioned import VersionedTable
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -92,6 +92,9 @@ class StreamJob:
 
     def _start(self, updates: DataFrame, write_batch: BatchWriter) -> StreamingQuery:
         """Run `updates` and hand each batch to `write_batch`, whose last write must be to `self.table`."""
+        progress = f"{self.table.path}_progress"
+        if self.table.exists() and not exists(self.spark, progress):
+            raise FileNotFoundError(f"{progress} is gone, so new batches would be mistaken for ones already written")
 
         def write_once(batch: DataFrame, batch_id: int) -> None:
             if batch_id > self.table.latest_number():
@@ -103,4 +106,4 @@ class StreamJob:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = updates.writeStream.outputMode("update").foreachBatch(write_once).trigger(**trigger)
         with default_settings(self.spark, STATE_STORE_DEFAULTS):
-            return writer.start(checkpointLocation=f"{self.destination}/{self.name}_progress")
+            return writer.start(checkpointLocation=progress)

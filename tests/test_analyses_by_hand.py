@@ -82,6 +82,18 @@ class TestMonetization:
         filled = keyed(monetization.deposit_conversion(small.players, small.events, fill_zero=True))
         assert filled["organic"] == (2, 0, "0.00000")
 
+    def test_a_young_player_is_not_a_failed_conversion(self, spark):
+        registered = ["2025-05-01", "2025-05-01", "2025-05-01", "2025-05-09"]
+        players = frame(spark, PLAYERS, [(user, day, "DE", "ads", "ios") for user, day in enumerate(registered)])
+        events = frame(spark, EVENTS, [(0, 0, "2025-04-30", "deposit", "1"), (1, 1, "2025-05-10", "deposit", "1")])
+        assert plain(monetization.time_to_deposit(players, events)) == [("ads", 0, 4, 1, 0.25), ("ads", 9, 2, 1, 0.625)]
+
+    def test_the_first_tier_holds_the_biggest_spenders(self, small):
+        assert plain(monetization.spend_concentration(small.events, tiers=2)) == [
+            (1, 2, "95.00", "195.00", "95.12"),
+            (2, 1, "10.00", "10.00", "4.88"),
+        ]
+
     def test_payer_conversion_exceeds_one_unless_limited_to_active_users(self, small):
         anyone = keyed(monetization.payer_conversion(small.sessions, small.events))
         active = keyed(monetization.payer_conversion(small.sessions, small.events, active_only=True))
@@ -186,6 +198,11 @@ class TestSeries:
         assert days["2025-05-20"] == (0, "0.00", "0.00", "0.00", None)
         assert days["2025-05-02"] == (1, "40.00", "0.00", "2.00", "40.00")
 
+    def test_a_bonus_is_owed_to_players_but_is_no_cash(self, small):
+        days = keyed(kpis.daily_cash_flow(small.events).select("day", "net_cash", "player_balance"))
+        assert (days["2025-05-19"], days["2025-05-20"]) == (("0.00", "30.00"), ("-15.00", "15.00"))
+        assert (days["2025-05-31"], days["2025-06-01"]) == (("0.00", "-150.00"), ("0.00", "-145.00"))
+
     @pytest.mark.parametrize("usual", ["0.10", "9999999990.07"])
     def test_a_day_exactly_three_deviations_out_is_an_anomaly(self, spark, usual):
         sessions = sessions_with_daily_revenue(spark, [usual] * 9 + [usual[:-2] + "33"])

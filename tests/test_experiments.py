@@ -55,6 +55,28 @@ def test_welch_needs_two_users_per_arm_and_some_variation(spark):
     ]
 
 
+def test_sensitivity_agrees_with_the_textbook_sample_size(spark):
+    # Detecting a tenth of a standard deviation takes about 1,570 users per arm.
+    metric = metric_frame(spark, {"t": {"A": [5, 15] * 500, "B": [5, 15] * 500}})
+    assert experiments.ab_sensitivity(metric, target_pct=5).first().users_needed == pytest.approx(2 * 1_570, abs=5)
+
+
+def test_only_a_dimension_that_changes_the_effect_is_flagged(spark):
+    users = spark.range(1_600).selectExpr(
+        "id AS user_id",
+        "'t' AS test_name",
+        "if(id % 2 = 0, 'A', 'B') AS test_group",
+        "if(id % 4 < 2, 'phone', 'web') AS device",
+        "if(id % 8 < 4, 'ads', 'organic') AS source",
+        "CAST(id % 11 + if(test_group = 'B' AND device = 'phone', 2, 0) AS DECIMAL(22, 2)) AS metric",
+    )
+    result = experiments.ab_segment_differences(
+        users.drop("device", "source"), users.select("user_id", "device", "source")
+    )
+    p_values = dict(plain(result, "dimension", "p_value"))
+    assert p_values["device"] < 1e-6 and p_values["source"] > 0.5
+
+
 def test_guardrails_flag_only_the_metric_that_fell(spark):
     assignments = [(user, "t", "AB"[user % 2], "2025-05-01") for user in range(200)]
     # Arm B comes back on day 7 far less often, but stays longer when it does.

@@ -15,7 +15,7 @@ from playtally.operators.deliveries import check_deliveries
 from playtally.operators.experiments import participants
 from playtally.operators.kpis import daily_kpis
 from playtally.schemas import EVENTS, INCOMING, SESSIONS
-from tests.support import Stopped, assert_same_rows, plain, stopped_while_writing, to_arrow
+from tests.support import Stopped, assert_same_rows, frame, plain, stopped_while_writing, to_arrow
 
 ZERO = Decimal("0.00")
 
@@ -164,3 +164,26 @@ def test_a_late_session_joins_two_spells(spark, tmp_path):
     assert sorted(plain(inbox.run(), "first_day", "churned")) == [("2025-05-01", True), ("2025-05-29", False)]
     inbox.drop(SESSIONS, [(2, 1, "2025-05-15", "2025-05-15", "", "1.00")])
     assert plain(inbox.run()) == [(1, "2025-05-01", "2025-05-29", 3, "3.00", False)]
+
+
+def test_with_an_interval_a_job_keeps_running(spark, tmp_path):
+    job = streaming.SpendAlertStream(spark, str(tmp_path / "out"), interval="100 milliseconds")
+    (tmp_path / "inbox").mkdir()
+    query = job.start(streaming.read_stream(spark, str(tmp_path / "inbox"), EVENTS), days=2, threshold=5)
+    try:
+        for number, day in enumerate(["2025-05-02", "2025-05-01"]):
+            arrival = frame(spark, EVENTS, [(number, 1, day, "purchase", "3.00")])
+            arrival.write.mode("append").parquet(str(tmp_path / "inbox"))
+            query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert plain(job.result()) == [(1, "2025-05-02", "6.00", 2)]
+
+
+def test_a_table_without_its_saved_progress_is_refused(spark, tmp_path):
+    inbox = Inbox(tmp_path, streaming.SpendAlertStream(spark, str(tmp_path / "out")), [EVENTS])
+    inbox.job.table.replace(inbox.job.result())
+    inbox.drop(EVENTS, [])
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        inbox.run()
