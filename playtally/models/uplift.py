@@ -23,6 +23,7 @@ from playtally.operators.experiments import (
     days_into_test,
     participants,
     per_participant,
+    since_first_start,
     spend_between,
 )
 from playtally.operators.skew import Lookup
@@ -40,9 +41,10 @@ def _examples(
     assignments: DataFrame, players: DataFrame, sessions: DataFrame, events: DataFrame, days: int
 ) -> DataFrame:
     members = participants(assignments).join(players.select("user_id", *ATTRIBUTES), "user_id")
-    user_days = user_activity(sessions, events, day_of).withColumnsRenamed(
-        {"period": "day", "purchase_amount": "amount"}
-    )
+    sessions = since_first_start(sessions, "session_start", assignments, lead_days=days)
+    events = since_first_start(events, "event_time", assignments, lead_days=days)
+    activity = user_activity(sessions, events, day_of)
+    user_days = activity.withColumnsRenamed({"period": "day", "purchase_amount": "amount"})
     examples = per_participant(
         members,
         user_days,
@@ -67,10 +69,13 @@ def _slots() -> Column:
 
 
 def _strata(examples: DataFrame) -> DataFrame:
-    """Among participants of like earlier activity: `usual` spend, its mean `square`, and the share treated."""
+    """Per group of like earlier activity: its `peers`, their `usual` spend, its mean `square`, the share treated."""
     outcome = F.col("metric").cast("double")
     return examples.groupBy(*STRATUM).agg(
-        F.avg(outcome).alias("usual"), F.avg(outcome * outcome).alias("square"), F.avg("treated").alias("propensity")
+        F.count("*").alias("peers"),
+        F.avg(outcome).alias("usual"),
+        F.avg(outcome * outcome).alias("square"),
+        F.avg("treated").alias("propensity"),
     )
 
 
@@ -124,7 +129,7 @@ def ab_user_effect_model(
     """Each participant in `players` with their traits, `predicted_uplift` and whether to `target` them.
 
     The prediction is the change in their purchases over `days` days that the treatment causes, and
-    is null in a test with one arm. It comes from a model that never saw the participant's fold.
+    is null in a test with one arm. Its factor is fitted without the participant's own fold.
     `trait_effect` is the relative change that one trait is typically expected to make; smaller values
     shrink the predictions harder towards the test's overall effect.
     """
@@ -132,6 +137,9 @@ def ab_user_effect_model(
     centred = Lookup(_strata(examples), STRATUM).attach(examples, spread_by="user_id")
     models = Lookup(_held_out_coefficients(_normal_equations(centred), trait_effect), ["test_name", "fold"])
     factor = F.aggregate(_slots(), F.lit(0.0), lambda total, slot: total + F.col("coefficients")[slot])
+    # A participant's own outcome must not show through the group mean that their factor scales.
+    of_other_peers = F.try_divide(F.col("usual") * F.col("peers") - F.col("metric"), F.col("peers") - 1)
+    expected_spend = F.greatest(F.round(F.coalesce(of_other_peers, "prior_amount"), 6), F.lit(0.0))
     scored = models.attach(centred, spread_by="user_id").select(
         "test_name",
         "user_id",
@@ -140,7 +148,7 @@ def ab_user_effect_model(
         "prior_active_days",
         "prior_amount",
         "metric",
-        (factor * F.col("usual")).alias("predicted_uplift"),
+        (factor * expected_spend).alias("predicted_uplift"),
     )
     return scored.withColumn("target", F.col("predicted_uplift") > 0)
 
