@@ -74,11 +74,12 @@ class Database:
         schema = self._reader(relation).load().schema
         reader = self._reader(f"(SELECT {', '.join(map(_selected, schema))} FROM {relation}) as_text")
         if split_by:
+            as_spelled = {name.lower(): name for name in schema.names}.get(split_by.lower(), split_by)
             bounds = f"(SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {relation}) bounds"
             low, high = self._reader(bounds).load().first()
             if low is not None:
                 reader = reader.options(
-                    partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections
+                    partitionColumn=as_spelled, lowerBound=low, upperBound=high, numPartitions=self.connections
                 )
         rows = reader.load()
         return rows.select(*[rows[column.name].cast(column.dataType).alias(column.name.lower()) for column in schema])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playtally.schemas import ASSIGNMENTS, EVENTS, PLAYERS, STORED_TABLES
 from playtally.sources.database import URL_VARIABLE, Database, embedded_database
-from tests.support import assert_same_rows, frame, plain
+from tests.support import assert_same_rows, frame, plain, settings
 
 
 @pytest.fixture
@@ -85,6 +85,13 @@ def test_rows_committed_by_a_lost_task_are_not_doubled(database, awkward, monkey
     assert_same_rows(database.read(table.name).collect(), awkward.table(table).collect())
 
 
+def test_a_case_sensitive_session_copes_with_upper_case_column_names(database, small):
+    with settings(small.spark, {"spark.sql.caseSensitive": "true"}):
+        database.create_table(EVENTS)
+        database.append(small.events, EVENTS)
+        assert_same_rows(database.read(EVENTS.name, split_by=EVENTS.key).collect(), small.events.collect())
+
+
 def test_appending_keyed_rows_again_adds_nothing(database, small):
     database.create_table(EVENTS)
     for _ in range(2):
