@@ -49,6 +49,13 @@ def t_lower_tail(t: ColumnOrName, degrees_of_freedom: ColumnOrName) -> Column:
     return F.when(as_column(t) < 0, one_side).otherwise(1 - one_side)
 
 
+def binomial_lower_tail(successes: ColumnOrName, trials: ColumnOrName, probability: float) -> Column:
+    """P(X <= successes) for a binomial variable, exactly rather than by a normal approximation."""
+    successes, trials = as_column(successes), as_column(trials)
+    tail = _special_function("Beta", "regularizedBeta", F.lit(1 - probability), trials - successes, successes + 1)
+    return F.when(successes >= trials, 1.0).otherwise(tail)
+
+
 def reported_p_value(probability: Column) -> Column:
     """Give probabilities too small to mean anything as 0."""
     return F.when(probability < SMALLEST_P_VALUE, 0.0).otherwise(probability)

@@ -21,6 +21,12 @@ def require_path(path: str | None, role: str) -> str:
     return str(path).rstrip("/")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as an absolute URI, which means the same on every machine."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -46,10 +52,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a new folder under `parent`. Only that folder is removed when the application ends."""
-    path = f"{parent}/{label}-{uuid4().hex}"
-    file_system, hadoop_path = _resolve(spark, path)
-    file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
-    return path
+class TemporaryFolder:
+    """A new folder under `parent`. Only that folder is removed, by `remove` or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = f"{parent}/{label}-{uuid4().hex}"
+        self._file_system, self._hadoop_path = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._hadoop_path)
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        """Free its space now."""
+        self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)

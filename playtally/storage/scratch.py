@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.session import default_settings
 from playtally.storage import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Once a table is written, nothing reads the shuffle files that led to it.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,9 +25,13 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 
 
+def _new_folder(spark: SparkSession, label: str) -> filesystem.TemporaryFolder:
+    return filesystem.TemporaryFolder(spark, shared_folder(spark), f"playtally-{label}")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the cluster's shared folder that lasts as long as the application."""
-    return filesystem.make_temporary_folder(spark, shared_folder(spark), f"playtally-{label}")
+    return _new_folder(spark, label).path
 
 
 def write_scratch(rows: DataFrame, label: str) -> str:
@@ -40,3 +48,45 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     and Spark knows its size when it plans a join.
     """
     return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows, label))
+
+
+class Scratch:
+    """The intermediate tables of one job, which are removed when its `with` block ends.
+
+    A table that the job's result still reads must be passed to `keep`.
+    """
+
+    def __init__(self) -> None:
+        self._tables: list[tuple[DataFrame, filesystem.TemporaryFolder]] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*[table for table, _ in self._tables])
+
+    def materialize(self, rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Compute rows once, now, and return them with their lineage cut. `options` go to the Parquet writer."""
+        spark = rows.sparkSession
+        folder = _new_folder(spark, label)
+        with default_settings(spark, FREE_SHUFFLE_FILES):
+            rows.write.mode("append").options(**{"compression": "zstd", **(options or {})}).parquet(folder.path)
+        table = spark.read.schema(rows.schema).parquet(folder.path)
+        self._tables.append((table, folder))
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that are no longer needed. Frames that were not made here are left alone."""
+        for folder in self._forget(tables):
+            folder.remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table outlive the block, until the application ends."""
+        self._forget([table])
+        return table
+
+    def _forget(self, tables: Sequence[DataFrame]) -> list[filesystem.TemporaryFolder]:
+        chosen = set(map(id, tables))
+        folders = [folder for table, folder in self._tables if id(table) in chosen]
+        self._tables = [entry for entry in self._tables if id(entry[0]) not in chosen]
+        return folders
