@@ -3,19 +3,30 @@
 from __future__ import annotations
 
 import os
+from string import ascii_uppercase, digits
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.llm.jaccard import similarity_components
 from playtally.llm.language import identify_languages, train_language_model
+from playtally.llm.mixing import damped_weights, schedule_documents
+from playtally.llm.neighbours import VectorIndex
 from playtally.llm.packing import pack_documents, unpack_pieces
+from playtally.llm.prefix_filter import Similarity
 from playtally.llm.quality import assess_quality
+from playtally.llm.secrets import BASE_RULES, SecretLedger
+from playtally.llm.substrings import find_repeats
 from playtally.llm.token_counts import count_tokens
+from playtally.llm.warc import WarcArchive
+from playtally.storage.scratch import scratch_folder
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4_096
 FOLDS, HELD_OUT_FOLD = 4, 2
+CLOSE_COPIES = Similarity(shingle_words=3, percent=90)
+QUERY_ID_STEP = 100
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -31,12 +42,62 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def repeated_substrings(spark: SparkSession, location: str) -> DataFrame:
+    """How many of each document's words lie in repeated 35-word windows, with a digest of the words that remain."""
+    repeats = find_repeats(read_table(spark, location, "documents"))
+    return repeats.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def _base32(sha1: Column) -> Column:
+    """Forty hex digits in the base 32 of RFC 4648, converted ten at a time."""
+    groups = [F.lpad(F.conv(F.substring(sha1, start, 10), 16, 32), 8, "0") for start in range(1, 41, 10)]
+    return F.translate(F.concat(*groups), digits + ascii_uppercase[:22], ascii_uppercase + "234567")
+
+
+def archived_pages(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write all pages to a web archive at `output`, read it back, and describe each page's record and payload."""
+    archive = WarcArchive(spark, output or scratch_folder(spark, "warc"))
+    archive.write(read_table(spark, location, "pages"))
+    return archive.read_pages().select(
+        "page_id",
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        _base32(F.sha1("payload")).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
 def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
     """Each document's quality signals, and whether the rules calibrated on `labels` keep it."""
     verdicts = assess_quality(read_table(spark, location, "documents"), read_table(spark, location, "labels"))
     return verdicts.drop("n_lines", "n_non_letters")
 
 
+def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's group, where documents link if they share 90% of their three-word shingles."""
+    return similarity_components(read_table(spark, location, "documents"), CLOSE_COPIES)
+
+
+def secret_findings(spark: SparkSession, location: str, ledger: str | None = None) -> DataFrame:
+    """Each document's secrets, as counts and spans. Given a `ledger` folder, earlier runs' scans are reused."""
+    docs = read_table(spark, location, "documents").select("doc_id", "text")
+    scanned = SecretLedger(spark, ledger or scratch_folder(spark, "secret-ledger")).scan(docs)
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    return scanned.select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds],
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
 def document_languages(spark: SparkSession, location: str) -> DataFrame:
     """Each document's predicted language, from a model that never saw the held-out quarter of them."""
     docs = read_table(spark, location, "documents")
@@ -45,6 +106,12 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def source_schedule(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's place in a training stream in which oversized sources are held back."""
+    docs = read_table(spark, location, "documents")
+    return schedule_documents(docs, damped_weights(docs))
+
+
 def piece_layout(sequences: DataFrame) -> DataFrame:
     """Where each piece lies in its document and in its sequence, with a checksum of the ids found there."""
     checksum = F.crc32("token_ids").alias("ids_crc32")
@@ -61,3 +128,9 @@ def document_token_counts(spark: SparkSession, location: str, tokenizer_dir: str
     """Each document's size in bytes and tokens, and whether it exceeds a context of 4,096 tokens."""
     counts = count_tokens(read_table(spark, location, "documents"), tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, searched among all."""
+    embeddings = read_table(spark, location, "embeddings")
+    return VectorIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0))
