@@ -13,7 +13,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.columns import any_null
+from playtally.functions.columns import any_null, any_of
 from playtally.functions.dates import MICROS_PER_DAY, epoch_micros
 from playtally.operators.frames import stack
 from playtally.storage import filesystem
@@ -24,22 +24,24 @@ MAX_HEAVY_KEYS = 10_000
 MAX_SHARDS = 4_096
 MAX_BROADCAST_BYTES = 16 * 2**20
 MAX_BROADCAST_ROWS = 1_000_000
+KEY_RANGES = 32
 
 JoinType = Literal["inner", "left"]
 
 
-def _heaviest(sizes: DataFrame, key: Sequence[str]) -> DataFrame:
-    return sizes.where(F.col("count") > HEAVY_KEY_ROWS).orderBy(F.desc("count"), *key).limit(MAX_HEAVY_KEYS)
+def _heaviest(sizes: DataFrame, key: Sequence[str], shard_rows: int) -> DataFrame:
+    return sizes.where(F.col("count") > shard_rows).orderBy(F.desc("count"), *key).limit(MAX_HEAVY_KEYS)
 
 
-def heavy_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys with the most rows and the `shards` each should be split into.
+def heavy_keys(rows: DataFrame, key: Sequence[str], shard_rows: int = 0) -> DataFrame:
+    """The keys with more than `shard_rows` and `HEAVY_KEY_ROWS` rows, and the `shards` of that size that each fills.
 
     There are at most `MAX_HEAVY_KEYS`, so the result is safe to broadcast. A key left out holds
     under 1 / `MAX_HEAVY_KEYS` of the rows and is handled, in full, as an ordinary one.
     """
-    heaviest = _heaviest(rows.groupBy(*key).count(), key)
-    shards = F.least(F.ceil(F.col("count") / HEAVY_KEY_ROWS), F.lit(MAX_SHARDS))
+    shard_rows = max(shard_rows, HEAVY_KEY_ROWS)
+    heaviest = _heaviest(rows.groupBy(*key).count(), key, shard_rows)
+    shards = F.least(F.ceil(F.col("count") / shard_rows), F.lit(MAX_SHARDS))
     return heaviest.select(*key, shards.cast("int").alias("shards"))
 
 
@@ -81,10 +83,14 @@ class Lookup:
     def matches_in(self, keyed: DataFrame) -> DataFrame:
         """The rows of a table with the same unique key whose key is in the lookup.
 
-        Ids tend to grow with time, so the lowest wanted one lets Spark skip most of a long history.
+        Ids tend to grow with time, so a few ranges around the wanted ones let Spark skip most of a long history.
         """
-        recent = keyed.where(F.col(self.key[0]) >= self.rows.select(F.min(self.key[0])).scalar())
-        return recent.join(F.broadcast(self.rows) if self.is_small else self.rows, self.key, "left_semi")
+        key = F.col(self.key[0])
+        step = self.rows.select((F.max(key).cast("double") - F.min(key)) / KEY_RANGES + 1).scalar()
+        cells = self.rows.withColumn("cell", F.floor(key / step)).groupBy("cell")
+        ranges = [key.between(low, high) for _, low, high in cells.agg(F.min(key), F.max(key)).collect()]
+        nearby = keyed.where(any_of([F.lit(False), *ranges]))
+        return nearby.join(F.broadcast(self.rows) if self.is_small else self.rows, self.key, "left_semi")
 
 
 def running_max(timeline: DataFrame, key: str, time: str, value: str, *, inclusive: bool) -> DataFrame:
@@ -106,7 +112,7 @@ def running_max(timeline: DataFrame, key: str, time: str, value: str, *, inclusi
     earlier_slices = Window.partitionBy(key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     openings = slices.select(*window_key, F.max(value).over(earlier_slices).alias(value))
 
-    crowded = F.broadcast(_heaviest(slices, window_key).select(*window_key))
+    crowded = F.broadcast(_heaviest(slices, window_key, HEAVY_KEY_ROWS).select(*window_key))
     instants = sliced.join(crowded, window_key, "left_semi").groupBy(*window_key, time)
     merged = instants.agg(F.max(value).alias(value), *[F.sum(name).alias(name) for name in measures])
     rows = stack([sliced.join(crowded, window_key, "left_anti"), merged, openings])
@@ -114,3 +120,19 @@ def running_max(timeline: DataFrame, key: str, time: str, value: str, *, inclusi
     so_far = Window.partitionBy(*window_key).orderBy(epoch_micros(time).asc_nulls_first())
     greatest = F.max(value).over(so_far.rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     return rows.withColumn("running_max", greatest).where(F.isnotnull(time)).drop("slice")
+
+
+def with_next(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add `next`: the following row of the same key as a struct, null for the last. `order` must have no ties.
+
+    The rows are cut into equal ranges wherever the keys fall. Each range also gets the first row of
+    the range after it, so its last row finds its successor without the key ever being in one task.
+    """
+    ranged = rows.repartitionByRange(key, *order).withColumn("range", F.spark_partition_id())
+    ranged, row = materialize(ranged, "ranges"), F.struct(*rows.columns)
+    firsts = ranged.groupBy("range").agg(F.min_by(row, F.struct(key, *order)).alias("first"))
+    # There is one such row per partition.
+    lent = firsts.select("first.*", F.lag("range").over(Window.orderBy("range")).alias("range"))
+    following = F.lead(row).over(Window.partitionBy("range", key).orderBy(*order))
+    linked = stack([ranged, lent.withColumn("is_lent", F.lit(True))]).withColumn("next", following)
+    return linked.where(F.isnull("is_lent")).select(*rows.columns, "next")

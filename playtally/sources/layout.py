@@ -20,7 +20,7 @@ from playtally.operators.skew import Lookup, heavy_keys
 from playtally.parallel import run_for_each
 from playtally.schemas import DATE, DAY, Table
 from playtally.storage import filesystem
-from playtally.storage.versioned import COMMIT_MARKER, WHOLE, VersionedTable
+from playtally.storage.versioned import WHOLE, VersionedTable
 
 ROWS_PER_BUCKET = 10_000_000
 
@@ -57,8 +57,9 @@ class DateLayout:
 class UserLayout:
     """Copies of tables bucketed and sorted by user_id, which join and group by user without a shuffle.
 
-    A bucket is read by one task, which would leave that task alone with a very heavy user. In all
-    the copies such users therefore have a partition of their own, which can also be read in splits.
+    A bucket is read by one task, which would leave that task alone with a very heavy user. Users
+    who would fill half a bucket therefore have a partition of their own in all the copies, with files
+    of about that size, which `read_heavy` reads in parallel.
     """
 
     spark: SparkSession
@@ -67,23 +68,25 @@ class UserLayout:
     def write(self, tables: Mapping[Table, DataFrame], buckets: int | None = None) -> None:
         """Replace all the copies, in one commit. Without `buckets`, their number follows the data's size."""
         users = stack(rows.select("user_id") for table, rows in tables.items() if table.key != "user_id")
-        heavy = Lookup(heavy_keys(users, ["user_id"]).select("user_id", F.lit(1).alias("heavy")), ["user_id"])
+        total = users.count()
         if buckets is None:
-            wanted = max(users.count() // ROWS_PER_BUCKET, self.spark.sparkContext.defaultParallelism)
+            wanted = max(total // ROWS_PER_BUCKET, self.spark.sparkContext.defaultParallelism)
             buckets = min(wanted, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        heavy = Lookup(heavy_keys(users, ["user_id"], shard_rows=total // buckets // 2), ["user_id"])
         version = self._versions.new_folder(WHOLE, self._versions.latest_number() + 1)
         copies = _Copies(f"{version}/buckets-{buckets}")
 
         def write_copy(table: Table) -> None:
-            marked = heavy.attach(tables[table], spread_by=table.columns[0], how="left").fillna({"heavy": 0})
-            # An ordinary user goes to the task of their bucket; a heavy user's rows go to all tasks.
-            route = F.when(F.col("heavy") == 1, F.xxhash64(*table.columns)).otherwise(F.col("user_id"))
-            routed = marked.repartition(buckets, route).select(*table.columns, "heavy")
+            marked = heavy.attach(tables[table], spread_by=table.columns[0], how="left")
+            # An ordinary user goes to the task of their bucket, and each shard of a heavy one to a single task.
+            is_heavy, shard = F.isnotnull("shards"), F.pmod(F.xxhash64(*table.columns), F.col("shards"))
+            route = F.when(is_heavy, F.xxhash64("user_id", shard)).otherwise(F.col("user_id"))
+            routed = marked.repartition(buckets, route).select(*table.columns, is_heavy.cast("int").alias("heavy"))
             writer = routed.write.partitionBy("heavy").bucketBy(buckets, "user_id").sortBy("user_id")
             writer.saveAsTable(copies.catalog_name(table), format="parquet", path=copies.files(table))
 
         run_for_each(self.spark, write_copy, tables)
-        filesystem.touch(self.spark, f"{version}/{COMMIT_MARKER}")
+        self._versions.commit(version)
 
     def read(self, table: Table) -> DataFrame:
         """All rows of a copy, arranged by user."""
@@ -103,8 +106,8 @@ class UserLayout:
         return VersionedTable(self.spark, f"{self.path}/by_user")
 
     def _committed(self) -> _Copies:
-        for version in self._versions.versions():
-            return _Copies(next(filesystem.matching(self.spark, f"{version.folder}/buckets-*")))
+        for version in self._versions.live_versions():
+            return _Copies(next(filesystem.matching(self.spark, f"{self._versions.folder(version)}/buckets-*")))
         raise FileNotFoundError(f"No committed layout at {self._versions.path}")
 
     def _bucketed(self, table: Table) -> DataFrame:

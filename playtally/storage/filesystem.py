@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -46,10 +47,21 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file unless there is one."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     file_system, hadoop_path = _resolve(spark, path)
-    file_system.createNewFile(hadoop_path)
+    with closing(file_system.open(hadoop_path)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. An existing one is never replaced."""
+    file_system, hadoop_path = _resolve(spark, path)
+    unfinished = hadoop_path.suffix(f".{uuid4().hex}")
+    with closing(file_system.create(unfinished)) as file:
+        file.write(bytearray(text.encode()))
+    if file_system.exists(hadoop_path) or not file_system.rename(unfinished, hadoop_path):
+        raise FileExistsError(f"{path} was written by another job")
 
 
 class TemporaryFolder:

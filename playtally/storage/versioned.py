@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
@@ -12,34 +13,52 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from playtally.session import default_settings
 from playtally.storage import filesystem
 
-# Folders sort by number and then by kind, which puts a compaction after the write whose number it shares.
 APPEND, UPSERT, WHOLE = "append", "upsert", "whole"
-COMMIT_MARKER = "_SUCCESS"
 DELETED = "row_deleted"
 WRITE_NUMBER = "write_number"
-UPSERTS_BEFORE_COMPACTION = 32
+MAX_LIVE_FOLDERS = 32
+
+# A year of date folders is listed sooner in place than by a job with a task for each.
+_LISTING_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "400"}
 
 
 class Version(NamedTuple):
-    """One committed write."""
+    """One written folder, by its name within the table and its size in bytes."""
 
     number: int
     kind: str
-    folder: str
+    name: str
+    size: int
+
+
+class Commit(NamedTuple):
+    """The table after one write: the `live` folders that make it up, oldest first, and the writer's `notes`."""
+
+    live: list[Version]
+    schema: dict | None
+    notes: dict
+    is_compaction: bool
+
+    @property
+    def number(self) -> int:
+        return self.live[-1].number
 
 
 @dataclass
 class VersionedTable:
     """A table kept as a sequence of write-once Parquet folders.
 
-    Every write goes to a folder of its own and counts only once Spark has put its `_SUCCESS` marker
-    there. A stopped job therefore leaves the old state, and nothing is ever overwritten or removed.
+    Every write goes to a folder of its own and counts only once a small commit record names it. A
+    stopped job therefore leaves the old state, and nothing is ever overwritten or removed. Records
+    are numbered without gaps, so the latest is found without listing the table's history.
+
     A write given a `number` that is already committed does nothing, which makes a replayed stream
     batch or a restarted job harmless. A table has one writer at a time and any number of readers.
 
-    `key` is needed to write or read upserts. `schema` saves reading it from the files.
+    `key` is needed to write or read upserts. `schema` is needed to read a table before its first write.
     """
 
     spark: SparkSession
@@ -47,129 +66,186 @@ class VersionedTable:
     key: Sequence[str] = ()
     schema: StructType | None = None
     partition_by: Sequence[str] = ()
+    _known_commits: int = field(default=0, init=False, repr=False)
 
-    def versions(self) -> Iterator[Version]:
-        """The committed writes, newest first, so that most callers never visit a long history."""
-        for folder in filesystem.matching(self.spark, f"{self.path}/version=*"):
-            if filesystem.exists(self.spark, f"{folder}/{COMMIT_MARKER}"):
-                number, kind, _ = folder.rpartition("=")[2].split("-")
-                yield Version(int(number), kind, folder)
+    def commits(self) -> Iterator[Commit]:
+        """The table's states, newest first, so that most callers never visit a long history."""
+        for place in reversed(range(self._count_commits())):
+            record = json.loads(filesystem.read_text(self.spark, self._record(place)))
+            yield Commit(**record | {"live": [Version(*version) for version in record["live"]]})
 
     def latest_number(self) -> int:
         """The number of the last committed write, -1 before the first."""
-        return next((version.number for version in self.versions()), -1)
+        return next((commit.number for commit in self.commits()), -1)
+
+    def notes(self) -> dict:
+        """What the last write noted about itself."""
+        return next((commit.notes for commit in self.commits()), {})
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return self.latest_number() >= 0
+        return self._count_commits() > 0
 
     def live_versions(self, as_of: int | None = None) -> list[Version]:
-        """The last whole write and those after it, in order. Older folders are only history."""
-        live = []
-        for version in self.versions():
-            if as_of is None or version.number <= as_of:
-                live.append(version)
-                if version.kind == WHOLE:
-                    break
-        return live[::-1]
+        """The folders that make up the table, in order. All others are only history."""
+        return next((commit.live for commit in self.commits() if as_of is None or commit.number <= as_of), [])
+
+    def folder(self, version: Version) -> str:
+        """Where a version's files are."""
+        return f"{self.path}/{version.name}"
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows now, or as they were after write number `as_of`."""
         return self.read_with_write_numbers(as_of).drop(WRITE_NUMBER)
 
     def read_with_write_numbers(self, as_of: int | None = None) -> DataFrame:
-        """Like `read`, with the `write_number` that each row last came from."""
+        """Like `read`, with the `write_number` of the folder that each row comes from."""
         versions = self.live_versions(as_of)
         if not versions:
             raise FileNotFoundError(f"No committed table at {self.path}")
-        base = self._scan([version for version in versions if version.kind != UPSERT])
-        upserts = [version for version in versions if version.kind == UPSERT]
-        if not upserts:
-            return base
-        if not self.key:
-            raise ValueError(f"The table at {self.path} holds upserts, so it must be opened with its key")
-
-        changes = latest = self._scan(upserts)
-        if len(upserts) > 1:
-            newest = F.max_by(F.struct(*changes.columns), WRITE_NUMBER).alias("newest")
-            latest = changes.groupBy(*self.key).agg(newest).select("newest.*")
-        # The changed keys come straight from their files, so Spark sees when they are few enough
-        # to broadcast and then leaves the large base unshuffled.
-        untouched = base.join(changes.select(*self.key), list(self.key), "left_anti").select(*base.columns)
-        return untouched.unionByName(latest.where(~F.col(DELETED)).drop(DELETED))
+        return _without_deleted(self._merged(versions))
 
     def read_or_empty(self) -> DataFrame:
         """Like `read`, but before the first write it gives no rows of the declared `schema`."""
         if self.exists():
             return self.read()
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
         return self.spark.range(0).where(F.lit(False)).select(*columns)
 
-    def rows_changed_since(self, number: int) -> DataFrame:
-        """The old and the new form of every row written after write `number`, for jobs that follow along."""
-        later = list(takewhile(lambda version: version.number > number, self.versions()))
-        changes = [version for version in later if version.kind != WHOLE]
-        before = self.read(as_of=number)
-        was_replaced = len({version.number for version in later}) > len(changes)
-        if was_replaced:
-            return before.unionByName(self.read())
-        if not changes:
-            return before.where(F.lit(False))
-        written = self._scan(changes).select(*before.columns)
-        return written.unionByName(before.join(written, list(self.key), "left_semi"))
-
-    def replace(self, rows: DataFrame, number: int | None = None) -> None:
+    def keys_changed_since(self, number: int) -> DataFrame:
+        """The keys of all rows written or removed after write `number`, for jobs that follow along."""
+        later = takewhile(lambda commit: commit.number > number, self.commits())
+        written = [commit.live[-1] for commit in later if not commit.is_compaction]
+        if not written:
+            return self.read().where(F.lit(False)).select(*self.key)
+        if any(version.kind == WHOLE for version in written):
+            return self.read(as_of=number).unionByName(self.read()).select(*self.key)
+        return self._scan(written).select(*self.key)
+
+    def replace(self, rows: DataFrame, number: int | None = None, notes: Mapping | None = None) -> None:
         """Make `rows` the whole content."""
-        self._commit(rows, WHOLE, number)
+        self._add(rows, WHOLE, number, notes)
 
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
+    def append(self, rows: DataFrame, number: int | None = None, notes: Mapping | None = None) -> None:
         """Add rows. In a keyed table their keys must be ones it has never held."""
-        self._commit(rows, APPEND, number)
-
-    def upsert(self, rows: DataFrame, number: int | None = None, delete_where: Column | None = None) -> None:
+        self._add(rows, APPEND, number, notes)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        number: int | None = None,
+        delete_where: Column | None = None,
+        notes: Mapping | None = None,
+    ) -> None:
         """Add or replace one row per key, or remove it where `delete_where` holds.
 
         Only the given rows are written, so the cost follows the change rather than the table.
         """
-        columns = self.schema.names if self.schema else rows.columns
+        columns = (self._stored_schema() or rows.schema).names
         flagged = rows.select(*columns, (F.lit(False) if delete_where is None else delete_where).alias(DELETED))
-        live = self.live_versions()
-        if not live:
-            self.replace(flagged.where(~F.col(DELETED)).drop(DELETED), number)
-            return
-        if sum(version.kind == UPSERT for version in live) >= UPSERTS_BEFORE_COMPACTION:
-            self.compact()
-        self._commit(flagged, UPSERT, number)
+        if self.exists():
+            self._add(flagged, UPSERT, number, notes)
+        else:
+            self.replace(_without_deleted(flagged), number, notes)
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one whole version, so that reads have nothing to merge."""
+    def compact(self, first: int = 0) -> None:
+        """Merge the live folders from place `first` on into one, so that reads have less to do."""
         live = self.live_versions()
-        if len(live) > 1:
-            self._write(self.read(), self.new_folder(WHOLE, live[-1].number))
+        if len(live) - first < 2:
+            return
+        rows = self._merged(live[first:])
+        kind = WHOLE if first == 0 else UPSERT if DELETED in rows.columns else APPEND
+        rows = _without_deleted(rows) if kind == WHOLE else rows
+        self._write(rows, self.new_folder(kind, live[-1].number), self.notes(), live[:first])
 
     def new_folder(self, kind: str, number: int) -> str:
         """A folder for one attempt at a write. Its random suffix keeps it clear of stopped attempts."""
         return f"{self.path}/version={number:012d}-{kind}-{uuid4().hex[:12]}"
 
-    def _commit(self, rows: DataFrame, kind: str, number: int | None) -> None:
-        latest = self.latest_number()
+    def commit(self, folder: str, notes: Mapping | None = None, beside: Sequence[Version] = ()) -> None:
+        """Make the table consist of the versions `beside` and a `new_folder` that has been filled."""
+        name = folder.rpartition("/")[2]
+        number, kind, _ = name.removeprefix("version=").split("-")
+        version = Version(int(number), kind, name, filesystem.size_in_bytes(self.spark, folder))
+        schema = self.schema.jsonValue() if self.schema else None
+        commit = Commit([*beside, version], schema, dict(notes or {}), version.number == self.latest_number())
+        filesystem.create_text(self.spark, self._record(self._count_commits()), json.dumps(commit._asdict()))
+        self._known_commits += 1
+
+    def _record(self, place: int) -> str:
+        return f"{self.path}/_commits/{place:012d}.json"
+
+    def _count_commits(self) -> int:
+        """Search on from the count known so far, in steps that grow while they find a record and then shrink."""
+        count, step = self._known_commits, 1
+        while step:
+            if filesystem.exists(self.spark, self._record(count + step - 1)):
+                count, step = count + step, step * 2
+            else:
+                step //= 2
+        self._known_commits = count
+        return count
+
+    def _add(self, rows: DataFrame, kind: str, number: int | None, notes: Mapping | None) -> None:
+        live = self.live_versions()
+        latest = live[-1].number if live else -1
         if number is None:
             number = latest + 1
-        if number > latest:
-            self._write(rows, self.new_folder(kind, number))
+        if number <= latest:
+            return
+        if kind != WHOLE and len(live) >= MAX_LIVE_FOLDERS:
+            self.compact(_first_worth_merging(live))
+            live = self.live_versions()
+        self._write(rows, self.new_folder(kind, number), notes, [] if kind == WHOLE else live)
+
+    def _write(self, rows: DataFrame, folder: str, notes: Mapping | None, beside: Sequence[Version]) -> None:
+        if self.partition_by and self.key:
+            # A partition gets few files, and their key ranges let a lookup skip most of them.
+            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.key)
+        rows.write.parquet(folder, partitionBy=list(self.partition_by) or None)
+        self.schema = StructType([column for column in rows.schema if column.name != DELETED])
+        self.commit(folder, notes, beside)
+
+    def _merged(self, versions: Sequence[Version]) -> DataFrame:
+        """The last form of each key in these versions, with the flag for deleted rows if any is an upsert."""
+        upserts = [version for version in versions if version.kind == UPSERT]
+        others = [version for version in versions if version.kind != UPSERT]
+        if not upserts:
+            return self._scan(others)
+        if not self.key:
+            raise ValueError(f"The table at {self.path} holds upserts, so it must be opened with its key")
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=list(self.partition_by) or None)
-        if self.partition_by and not any(filesystem.matching(self.spark, f"{folder}/*=*")):
-            # A partitioned write of no rows leaves no file from which a reader could learn the schema.
-            rows.where(F.lit(False)).write.mode("append").parquet(folder)
-        self.schema = StructType([field for field in rows.schema if field.name != DELETED])
+        changes = latest = self._scan(upserts)
+        if len(upserts) > 1:
+            values = F.struct(*[name for name in changes.columns if name not in self.key])
+            latest = changes.groupBy(*self.key).agg(F.max_by(values, WRITE_NUMBER).alias("newest"))
+            latest = latest.select(*self.key, "newest.*").select(*changes.columns)
+        if not others:
+            return latest
+        # The changed keys come straight from their files, so Spark sees when they are few enough
+        # to broadcast and then leaves the large base unshuffled.
+        untouched = self._scan(others).join(changes.select(*self.key), list(self.key), "left_anti")
+        return untouched.withColumn(DELETED, F.lit(False)).select(*latest.columns).union(latest)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.path)
-        if self.schema is not None:
-            flag = [StructField(DELETED, BooleanType())] if versions[0].kind == UPSERT else []
-            reader = reader.schema(StructType([*self.schema, *flag]))
-        rows = reader.parquet(*[version.folder for version in versions])
-        return rows.withColumn(WRITE_NUMBER, F.substring_index("version", "-", 1).cast("bigint")).drop("version")
+        flag = [StructField(DELETED, BooleanType())] if versions[0].kind == UPSERT else []
+        schema = StructType([*self._stored_schema(), *flag])
+        with default_settings(self.spark, _LISTING_DEFAULTS):
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self.folder, versions))
+        if "version" not in rows.columns:
+            # A partitioned write of no rows leaves no file.
+            rows = rows.withColumn("version", F.lit("0"))
+        return rows.select(*schema.names, F.substring_index("version", "-", 1).cast("bigint").alias(WRITE_NUMBER))
+
+    def _stored_schema(self) -> StructType | None:
+        return self.schema or next((StructType.fromJson(commit.schema) for commit in self.commits()), None)
+
+
+def _without_deleted(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else rows
+
+
+def _first_worth_merging(live: Sequence[Version]) -> int:
+    """The oldest folder that the later ones outweigh together. A row is thus rewritten only as its folder doubles."""
+    sizes = [version.size for version in live]
+    return next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(live) - 2)

@@ -120,12 +120,25 @@ def stopped_while_writing(table_name: str) -> Iterator[None]:
     """Kill the job in the block once it has written the named table's files, before their commit."""
     write = VersionedTable._write
 
-    def write_or_stop(table: VersionedTable, rows: DataFrame, folder: str) -> None:
+    def write_or_stop(table: VersionedTable, rows: DataFrame, folder: str, *commit) -> None:
         if table.path.endswith(f"/{table_name}"):
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+            rows.write.parquet(folder)
             raise Stopped("stopped on purpose")
-        write(table, rows, folder)
+        write(table, rows, folder, *commit)
 
     # A stream reports the stop wrapped in an exception of its own.
     with patch.object(VersionedTable, "_write", write_or_stop), pytest.raises(Exception, match="stopped on purpose"):
         yield
+
+
+@contextmanager
+def opened_tables() -> Iterator[list[str]]:
+    """The names of the versioned tables whose files are read within the block, once per folder."""
+    scan, names = VersionedTable._scan, []
+
+    def note_and_scan(table: VersionedTable, versions: Sequence) -> DataFrame:
+        names.extend([Path(table.path).name] * len(versions))
+        return scan(table, versions)
+
+    with patch.object(VersionedTable, "_scan", note_and_scan):
+        yield names

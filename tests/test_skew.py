@@ -74,3 +74,18 @@ def test_running_max_equals_brute_force(spark, inclusive):
         [(row.key, row.time, row.running_max) for row in result for _ in range(row.weight)],
         [(key, time, greatest_so_far(key, time)) for key, time, _, _ in timeline],
     )
+
+
+def test_the_next_row_is_found_across_the_ranges_that_split_a_key(spark, rows):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        following = dict(skew.with_next(rows, "key", ["id"]).select("id", "next.id").collect())
+    assert following == {row: row + 1 if row < 1_499 and row != 999 else None for row in range(3_000)}
+
+
+def test_one_old_key_does_not_make_a_lookup_read_all_keys_after_it(spark, tmp_path):
+    spark.range(10_000).write.parquet(str(tmp_path / "history"))
+    wanted = skew.Lookup(spark.range(10_000).where("id = 5 OR id >= 9990"), ["id"])
+    matches = wanted.matches_in(spark.read.parquet(str(tmp_path / "history")))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "LessThanOrEqual(id,5)" in executed_plan(matches)
+    assert sorted(row.id for row in matches.collect()) == [5, *range(9_990, 10_000)]

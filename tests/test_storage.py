@@ -3,6 +3,7 @@
 import re
 from datetime import date
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from playtally.plans.monetization import recent_spenders
 from playtally.schemas import EVENTS, PLAYERS, SESSIONS
 from playtally.sources.dataset import SchemaMismatch
 from playtally.sources.layout import DateLayout, UserLayout
-from playtally.storage import scratch, versioned
+from playtally.storage import filesystem, scratch, versioned
 from tests.datasets import HEAVY_USER
 from tests.support import assert_same_rows, executed_plan, files_under, plain, settings, stopped_while_writing
 
@@ -61,20 +62,43 @@ class TestVersionedTable:
         assert files_under(tmp_path) == before
 
     def test_upserts_are_compacted_without_changing_the_rows(self, table, rows, monkeypatch):
-        monkeypatch.setattr(versioned, "UPSERTS_BEFORE_COMPACTION", 2)
+        monkeypatch.setattr(versioned, "MAX_LIVE_FOLDERS", 3)
         for number in range(6):
             table.upsert(rows(a=number, **{f"k{number}": 1}), number)
-        assert [version.kind for version in table.live_versions()] == ["whole", "upsert"]
+            assert len(table.live_versions()) <= 3
+        assert table.live_versions()[0][:2] in [(2, "whole"), (4, "whole")]
         assert self.content(table) == {"a": 5} | {f"k{number}": 1 for number in range(6)}
 
-    def test_changes_come_in_their_old_and_new_form(self, table, rows):
-        table.replace(rows(a=1, b=2))
-        assert table.rows_changed_since(0).collect() == []
-        table.upsert(rows(a=5, c=3))
+    def test_small_writes_are_merged_and_a_large_base_is_left_alone(self, table, rows, monkeypatch):
+        monkeypatch.setattr(versioned, "MAX_LIVE_FOLDERS", 3)
+        scores = {f"k{number}": number for number in range(5_000)}
+        table.replace(rows(gone=0, **scores))
+        (base,) = table.live_versions()
+        table.append(rows(a=1))
+        table.append(rows(b=2))
+        table.upsert(rows(a=3, gone=0), delete_where=F.col("score") == 0)
+        table.append(rows(c=4))
+        assert table.live_versions()[:-2] == [base]
+        assert self.content(table) == scores | {"a": 3, "b": 2, "c": 4}
+
+    def test_a_long_history_is_never_listed(self, table, rows, monkeypatch):
+        table.replace(rows(a=1))
+        folder = table.folder(table.live_versions()[0])
+        for _ in range(100):
+            table.commit(folder)
+        monkeypatch.delattr(filesystem, "matching")
+        with patch.object(filesystem, "exists", wraps=filesystem.exists) as probe:
+            assert table.latest_number() == 0 and probe.call_count == 1
+            assert self.content(table) == {"a": 1} and probe.call_count < 30
+
+    def test_changed_keys_include_those_of_removed_rows(self, table, rows):
+        table.replace(rows(a=1, b=2, d=4))
+        assert table.keys_changed_since(0).collect() == []
+        table.upsert(rows(a=5, c=3, d=0), delete_where=F.col("score") == 0)
         table.compact()
-        assert sorted(table.rows_changed_since(0).collect()) == [("a", 1), ("a", 5), ("c", 3)]
+        assert sorted(table.keys_changed_since(0).collect()) == [("a",), ("c",), ("d",)]
         table.replace(rows(z=9))
-        assert sorted(table.rows_changed_since(0).collect()) == [("a", 1), ("b", 2), ("z", 9)]
+        assert sorted(table.keys_changed_since(0).collect()) == [("a",), ("b",), ("d",), ("z",)]
 
     def test_upserts_cannot_be_read_without_the_key(self, table, rows):
         table.upsert(rows(a=1))
@@ -122,6 +146,15 @@ class TestScratch:
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             scratch.shared_folder(self.session(master, {}))
 
+    def test_a_jobs_tables_are_removed_when_it_ends_unless_they_are_kept(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+        (tmp_path / "not ours").mkdir()
+        with scratch.Scratch() as tables:
+            numbers = tables.materialize(spark.range(3), "numbers")
+            total = tables.keep(tables.materialize(numbers.agg(F.sum("id").alias("total")), "total"))
+        assert sorted(path.name[:15] for path in tmp_path.iterdir()) == ["not ours", "playtally-total"]
+        assert plain(total) == [(3,)]
+
 
 class TestLayouts:
     def test_a_date_range_opens_only_its_own_files(self, small, tmp_path):
@@ -157,3 +190,12 @@ class TestLayouts:
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
             assert "Exchange" not in executed_plan(layout.read(PLAYERS).join(layout.read(SESSIONS), "user_id"))
             assert "Exchange" not in executed_plan(user_volume(*map(layout.read_ordinary, tables)))
+
+    def test_heavy_users_get_a_file_per_shard(self, small, tmp_path):
+        user = F.when(F.col("id") < 200_020, F.col("id") % 20).otherwise(99).alias("user_id")
+        ids = small.spark.range(300_000).select(F.col("id").alias("event_id"), user)
+        events = ids.crossJoin(small.events.drop("event_id", "user_id").limit(1))
+        layout = UserLayout(small.spark, str(tmp_path))
+        layout.write({EVENTS: events}, buckets=32)
+        assert len(list(tmp_path.rglob("*.parquet"))) <= 20 * 2 + 10
+        assert layout.read_heavy(EVENTS).where("user_id = 99").select(F.input_file_name()).distinct().count() > 5
