@@ -1,41 +1,37 @@
 """Applying deliveries to the stored tables, and keeping the daily KPIs in step with them.
 
 Each job writes only the rows that change, in a single commit, and sets invalid deliveries aside in
-a quarantine. Running it again with the same deliveries changes no row. Arrival times decide between
-the deliveries of one run; between runs, the later run wins.
+a quarantine. A stored value remembers the arrival of the delivery that it came from, and only a later
+arrival replaces it. Sessions and players therefore end up the same however the deliveries are
+split into runs, ordered or repeated.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import date_literal, day_of
-from playtally.operators import deliveries
-from playtally.operators.activity import fact_day
+from playtally.operators import deliveries, kpis
 from playtally.operators.frames import stack
-from playtally.operators.kpis import daily_kpis
 from playtally.operators.skew import Lookup
-from playtally.outcomes import ACCEPTED, INCOMPLETE, INSERTED, MISSING_USER_ID, UNCHANGED, UPDATED
+from playtally.outcomes import ACCEPTED, INCOMPLETE, MISSING_USER_ID, UNCHANGED
 from playtally.parallel import run_for_each
-from playtally.schemas import DAY, EVENTS, FACT_TABLES, PLAYERS, SESSIONS, STORED_TABLES, Table
+from playtally.schemas import ARRIVAL, DAY, EVENTS, FACT_TABLES, INCOMING, PLAYERS, SESSIONS, STORED_TABLES, TEXT, Table
 from playtally.sources.dataset import Dataset, managed_table
 from playtally.storage.filesystem import require_path
-from playtally.storage.scratch import materialize
+from playtally.storage.scratch import Scratch
 from playtally.storage.versioned import WRITE_NUMBER, VersionedTable
 
-WRITE_NUMBER_BASE = 1_000_000
-
 
 @dataclass(frozen=True)
 class Warehouse:
     """Changeable copies, under `path`, of the tables of a read-only dataset.
 
     A table is copied the first time a job changes it. Until then it is read from the dataset. The
-    copies of the fact tables carry `day`, so that a refresh reads only the files it needs.
+    copies of the fact tables have a folder per `day`, so that a date's rows are read without the others'.
     """
 
     origin: Dataset
@@ -49,13 +45,13 @@ class Warehouse:
         """The changeable copy of a table."""
         copy = managed_table(self.origin.spark, self.path, table)
         if not copy.exists():
-            copy.replace(_as_stored(self.origin.table(table), table))
+            copy.replace(as_stored(self.origin.table(table), table))
         return copy
 
     def current(self, table: Table) -> DataFrame:
         """A table's rows with all changes so far."""
         copy = managed_table(self.origin.spark, self.path, table)
-        return copy.read() if copy.exists() else self.origin.table(table)
+        return copy.read().drop(ARRIVAL) if copy.exists() else self.origin.table(table)
 
     def dataset(self) -> Dataset:
         """Copy the tables that no job has changed yet, which makes `path` a location for any analysis."""
@@ -63,119 +59,174 @@ class Warehouse:
         return Dataset(self.origin.spark, self.path)
 
     def quarantine(self, table: Table) -> VersionedTable:
-        """The deliveries refused for a table, each once, with their `reason`."""
-        return VersionedTable(self.origin.spark, f"{self.path}/{table.name}_quarantine", key=["delivery_id"])
+        """The deliveries refused for a table, each once and as it was sent, with their `reason`."""
+        schema = INCOMING[table].schema.add("reason", TEXT)
+        return VersionedTable(self.origin.spark, f"{self.path}/{table.name}_quarantine", ["delivery_id"], schema)
 
     def last_write(self, table: Table) -> int:
         """The number of a table's last change, 0 if it has had none."""
         return max(managed_table(self.origin.spark, self.path, table).latest_number(), 0)
 
     def daily_kpis(self) -> VersionedTable:
-        """The daily KPI table."""
+        """The daily KPI table. Its notes say which write of each fact table it reflects."""
         return VersionedTable(self.origin.spark, f"{self.path}/daily_kpis", key=[DAY])
 
 
-def _as_stored(rows: DataFrame, table: Table) -> DataFrame:
-    declared = rows.select(*table.columns)
-    return declared.withColumn(DAY, day_of(table.time_column)) if table in FACT_TABLES else declared
+def as_stored(rows: DataFrame, table: Table) -> DataFrame:
+    """Rows with the columns of a changeable copy. Those that came by no delivery have a null arrival."""
+    columns = [*table.columns]
+    if table in deliveries.ARRIVAL_TYPES:
+        no_arrival = F.lit(None).cast(deliveries.ARRIVAL_TYPES[table]).alias(ARRIVAL)
+        columns.append(ARRIVAL if ARRIVAL in rows.columns else no_arrival)
+    if table in FACT_TABLES:
+        columns.append(day_of(table.time_column).alias(DAY))
+    return rows.select(*columns)
+
+
+def _with_held(warehouse: Warehouse, incoming: DataFrame, table: Table, reason: str | None) -> DataFrame:
+    """The distinct deliveries among the new ones and those in quarantine for `reason`, which are marked `held`."""
+    sent = INCOMING[table].columns
+    held = warehouse.quarantine(table).read_or_empty().where(F.col("reason") == F.lit(reason))
+    return stack([incoming.select(*sent), held]).groupBy(*sent).agg((F.count("reason") > 0).alias("held"))
+
+
+def _update_quarantine(warehouse: Warehouse, judged: DataFrame, table: Table) -> None:
+    """Add the deliveries that have a `reason`, and release the held ones that no longer do.
+
+    This comes after the table's commit, so that a stop between the two loses no held delivery.
+    """
+    is_sound = F.isnull("reason")
+    warehouse.quarantine(table).upsert(judged.where(is_sound == F.col("held")), delete_where=is_sound)
 
 
-def _screen(warehouse: Warehouse, incoming: DataFrame, table: Table) -> DataFrame:
-    """Check deliveries, quarantine the invalid ones, and return all with their outcome."""
-    checked = deliveries.check_deliveries(incoming.distinct(), table, warehouse.current(PLAYERS))
-    checked = materialize(checked, "deliveries")
-    refused = checked.where(F.col("outcome") != ACCEPTED).withColumnRenamed("outcome", "reason")
-    warehouse.quarantine(table).upsert(refused)
-    return checked
+def _checked(warehouse: Warehouse, incoming: DataFrame, table: Table, retry: str | None) -> DataFrame:
+    offered = _with_held(warehouse, incoming, table, retry)
+    return deliveries.check_deliveries(offered, table, warehouse.current(PLAYERS))
 
 
-def _apply(changes: DataFrame, table: Table, stored: VersionedTable) -> DataFrame:
-    """Write the inserted and updated rows, and return the whole table with each row's merge_action."""
-    effective = changes.where(F.col("merge_action").isin(INSERTED, UPDATED))
-    stored.upsert(_as_stored(effective, table))
+def _as_sent(checked: DataFrame, table: Table) -> DataFrame:
+    texts = {name: F.col(f"{name}_text") for name in table.temporal_types}
+    return checked.withColumns({**texts, "reason": F.nullif("outcome", F.lit(ACCEPTED))})
+
+
+def _with_merge_actions(stored: VersionedTable, changes: DataFrame, table: Table) -> DataFrame:
+    """The whole table, with what the write of `changes` did to each row."""
     rows, just_written = stored.read_with_write_numbers(), F.col(WRITE_NUMBER) == stored.latest_number()
-    touched = rows.where(just_written).join(effective.select(table.key, "merge_action"), table.key)
+    touched = rows.where(just_written).join(changes.select(table.key, "merge_action"), table.key)
     untouched = rows.where(~just_written).withColumn("merge_action", F.lit(UNCHANGED))
     return touched.unionByName(untouched).select(*table.columns, "merge_action")
 
 
-def upsert_sessions(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
-    """Add or replace sessions by their latest valid delivery. Returns the table with merge_action."""
+def merge_sessions(warehouse: Warehouse, incoming: DataFrame, retry: str | None = None) -> DataFrame:
+    """Add or replace sessions by their latest valid delivery. Returns the written rows with merge_action.
+
+    Deliveries that are in quarantine for the reason `retry` are offered again.
+    """
     stored = warehouse.table(SESSIONS)
-    checked = _screen(warehouse, incoming, SESSIONS)
-    winners = Lookup(deliveries.winning_deliveries(checked, SESSIONS, "latest"), stored.key)
-    changes = deliveries.row_changes(winners.rows, winners.matches_in(stored.read()), SESSIONS)
-    return _apply(materialize(changes, "session-changes"), SESSIONS, stored)
+    with Scratch() as scratch:
+        checked = scratch.materialize(_checked(warehouse, incoming, SESSIONS, retry), "deliveries")
+        winners = Lookup(deliveries.winning_deliveries(checked, SESSIONS, "latest"), [SESSIONS.key])
+        changes = deliveries.row_changes(winners.rows, winners.matches_in(stored.read()), SESSIONS)
+        changes = scratch.keep(scratch.materialize(changes, "session-changes"))
 
+        # The date is part of the stored key, so a session that moves must be removed from its old one.
+        moved = changes.where(day_of("session_start") != day_of("stored.session_start")).select("stored.*")
+        stored.upsert(stack(as_stored(rows, SESSIONS) for rows in (changes, moved)), delete_where=F.isnull(ARRIVAL))
+        _update_quarantine(warehouse, _as_sent(checked, SESSIONS), SESSIONS)
+    return changes
 
-def upsert_players(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
-    """Merge profile updates column by column. Returns the table with merge_action.
 
-    A null in a delivery means that the attribute is not being changed. A new user is added only
-    if the deliveries together give all their attributes.
+def upsert_sessions(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
+    """`merge_sessions`, returning the whole table with each row's merge_action."""
+    changes = merge_sessions(warehouse, incoming)
+    return _with_merge_actions(warehouse.table(SESSIONS), changes, SESSIONS)
+
+
+def merge_players(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
+    """Merge profile updates column by column. Returns the written rows with merge_action.
+
+    A null in a delivery means that the attribute is not being changed. A new user's deliveries are
+    held in the quarantine until, over any number of runs, they give all the user's attributes.
     """
     stored = warehouse.table(PLAYERS)
-    updates = Lookup(deliveries.latest_profile_values(incoming), stored.key)
-    changes = materialize(deliveries.profile_changes(updates.rows, updates.matches_in(stored.read())), "profiles")
+    offered = _with_held(warehouse, incoming, PLAYERS, INCOMPLETE)
+    updates = Lookup(deliveries.latest_profile_values(offered), [PLAYERS.key])
+    profiles = Lookup(deliveries.profile_changes(updates.rows, updates.matches_in(stored.read())), [PLAYERS.key])
+    changes = profiles.rows.where(F.col("merge_action") != INCOMPLETE)
+    stored.upsert(as_stored(changes, PLAYERS))
+
+    judged = profiles.attach(offered.select("user_id", F.struct("*").alias("sent")), "sent.delivery_id", "left")
+    reason = F.when(F.isnull("user_id"), MISSING_USER_ID).when(F.col("merge_action") == INCOMPLETE, INCOMPLETE)
+    _update_quarantine(warehouse, judged.select("sent.*", reason.alias("reason")), PLAYERS)
+    return changes
+
 
-    incomplete = changes.where(F.col("merge_action") == INCOMPLETE).select("user_id", "merge_action")
-    marked = Lookup(incomplete, stored.key).attach(incoming.distinct(), spread_by="delivery_id", how="left")
-    reason = F.when(F.isnull("user_id"), MISSING_USER_ID).otherwise(F.col("merge_action"))
-    refused = marked.select(*incoming.columns, reason.alias("reason")).where(F.isnotnull("reason"))
-    warehouse.quarantine(PLAYERS).upsert(refused)
-    return _apply(changes, PLAYERS, stored)
+def upsert_players(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
+    """`merge_players`, returning the whole table with each row's merge_action."""
+    changes = merge_players(warehouse, incoming)
+    return _with_merge_actions(warehouse.table(PLAYERS), changes, PLAYERS)
 
 
-def append_events(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
+def append_events(warehouse: Warehouse, incoming: DataFrame, retry: str | None = None) -> DataFrame:
     """Add each new event by its earliest valid delivery. Returns the added events with delivery_id.
 
-    The ledger is append-only: a delivery for an event that is already stored is ignored.
+    The ledger is append-only: a delivery for an event that is already stored is ignored. Deliveries
+    that are in quarantine for the reason `retry` are offered again.
     """
     ledger = warehouse.table(EVENTS)
-    checked = _screen(warehouse, incoming, EVENTS)
-    offered = Lookup(deliveries.winning_deliveries(checked, EVENTS, "earliest"), ledger.key)
-    added = materialize(offered.rows.join(offered.matches_in(ledger.read()), EVENTS.key, "left_anti"), "new-events")
-    ledger.append(_as_stored(added, EVENTS))
-    return added
-
-
-def _kpi_write_number(warehouse: Warehouse) -> int:
-    """The KPI table's write number spells out which writes of both facts it reflects."""
-    return warehouse.last_write(SESSIONS) * WRITE_NUMBER_BASE + warehouse.last_write(EVENTS)
+    with Scratch() as scratch:
+        checked = scratch.materialize(_checked(warehouse, incoming, EVENTS, retry), "deliveries")
+        offered = Lookup(deliveries.winning_deliveries(checked, EVENTS, "earliest"), [EVENTS.key])
+        added = offered.rows.join(offered.matches_in(ledger.read()), EVENTS.key, "left_anti")
+        added = scratch.keep(scratch.materialize(added, "new-events"))
+        ledger.append(as_stored(added, EVENTS))
+        _update_quarantine(warehouse, _as_sent(checked, EVENTS), EVENTS)
+    return added.select(*EVENTS.columns, f"{ARRIVAL}.delivery_id")
 
 
-def _stale_days(warehouse: Warehouse) -> list[date]:
-    """The old and new dates of the facts written since the KPI table was, each date once."""
-    reflected = divmod(warehouse.daily_kpis().latest_number(), WRITE_NUMBER_BASE)
-    days = [
-        warehouse.table(table).rows_changed_since(number).select(DAY)
-        for table, number in zip(FACT_TABLES, reflected)
-        if warehouse.last_write(table) > number
-    ]
-    return [day for (day,) in stack(days).distinct().collect()] if days else []
+def _is_stale(warehouse: Warehouse, table: Table, reflected_write: int) -> Column:
+    """Whether a row's `day` is one on which the fact table has changed since the given write."""
+    if warehouse.last_write(table) == reflected_write:
+        return F.lit(False)
+    days = warehouse.table(table).keys_changed_since(reflected_write).select(DAY).distinct()
+    return F.col(DAY).isin([date_literal(day) for (day,) in days.collect()])
 
 
-def refresh_daily_kpis(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
-    """Apply session deliveries and recompute only the dates they touch.
+def update_daily_kpis(warehouse: Warehouse) -> None:
+    """Create the KPI table, or recompute each fact's figures on the dates where that fact has changed.
 
-    Returns the KPI table with `changed`, true for a new or different row. The dates come from the
-    fact tables' own history, so rows written by another job or a stopped run are caught up too.
+    The dates come from the fact tables' own history, so rows written by another job or a stopped
+    run are caught up too. A fact that has not changed is not read at all.
     """
-    kpis, events = warehouse.daily_kpis(), warehouse.current(EVENTS)
-    if not kpis.exists():
-        kpis.replace(daily_kpis(warehouse.current(SESSIONS), events), _kpi_write_number(warehouse))
-    before = kpis.read()
-
-    upsert_sessions(warehouse, incoming)
-    if days := [date_literal(day) for day in _stale_days(warehouse)]:
+    table, writes = warehouse.daily_kpis(), {fact.name: warehouse.last_write(fact) for fact in FACT_TABLES}
+    reflected, events = table.notes(), F.coalesce(F.sum("events"), F.lit(0)).alias("events")
+    summaries = {SESSIONS: kpis.daily_play, EVENTS: kpis.daily_money}
+    if not table.exists():
+        parts = [summarize(warehouse.current(fact)) for fact, summarize in summaries.items()]
+        table.replace(kpis.total_daily_kpis(stack(parts), extra=[events]), notes=writes)
+    elif reflected != writes:
+        is_stale = {fact: _is_stale(warehouse, fact, reflected[fact.name]) for fact in FACT_TABLES}
+        before = table.read().where(is_stale[SESSIONS] | is_stale[EVENTS])
+        parts = [
+            before.select(DAY),
+            before.where(~is_stale[SESSIONS]).select(DAY, *kpis.PLAY_FIGURES),
+            before.where(~is_stale[EVENTS]).select(DAY, *kpis.MONEY_FIGURES),
+        ]
+        changed = [fact for fact in FACT_TABLES if reflected[fact.name] != writes[fact.name]]
+        parts += [summaries[fact](warehouse.current(fact).where(is_stale[fact])) for fact in changed]
+        different = kpis.total_daily_kpis(stack(parts), extra=[events]).subtract(before)
+        table.upsert(different, delete_where=(F.col("dau") == 0) & (F.col("events") == 0), notes=writes)
 
-        def on_days(rows: DataFrame, time: str) -> DataFrame:
-            return rows.where(fact_day(rows, time).isin(days))
 
-        recomputed = daily_kpis(on_days(warehouse.current(SESSIONS), "session_start"), on_days(events, "event_time"))
-        with_emptied_days = recomputed.join(on_days(before, DAY).select(DAY), DAY, "full")
-        kpis.upsert(with_emptied_days, _kpi_write_number(warehouse), delete_where=F.isnull("dau"))
+def refresh_daily_kpis(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
+    """Apply session deliveries and return the updated KPI table, with `changed` true for a new or different row."""
+    table = warehouse.daily_kpis()
+    if not table.exists():
+        update_daily_kpis(warehouse)
+    before = table.read().drop("events")
+    merge_sessions(warehouse, incoming)
+    update_daily_kpis(warehouse)
 
     row = F.struct(*before.columns)
-    compared = kpis.read().join(before.select(DAY, row.alias("before")), DAY, "left")
-    return compared.withColumn("changed", ~row.eqNullSafe(F.col("before"))).drop("before")
+    compared = table.read().join(before.select(DAY, row.alias("before")), DAY, "left")
+    return compared.select(*before.columns, (~row.eqNullSafe(F.col("before"))).alias("changed"))

@@ -12,15 +12,34 @@ from playtally.functions.arithmetic import MONEY_TOTAL, count_or_zero, mean_of,
 from playtally.functions.dates import day_of, month_of
 from playtally.operators.activity import SUMS_BY_TYPE, amount_if, user_activity
 from playtally.operators.calendars import along_series, fill_calendar
+from playtally.operators.frames import stack
 from playtally.schemas import DEPOSIT, PURCHASE
 
 DAILY_SUMS = ("purchases_sum", "deposits_sum", "revenue_sum")
+PLAY_FIGURES = ("dau", "revenue_sum")
+MONEY_FIGURES = ("purchases_sum", "deposits_sum", "events")
 
 
-def total_daily_kpis(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add up partial rows of `dau` and the `DAILY_SUMS` into the daily KPI table."""
+def daily_play(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `PLAY_FIGURES` of every date on which a session starts."""
+    return sessions.groupBy(*by, day_of("session_start").alias("day")).agg(
+        F.count_distinct("user_id").alias("dau"), F.sum("revenue").alias("revenue_sum")
+    )
+
+
+def daily_money(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `MONEY_FIGURES` of every date with an event of any type."""
+    return events.groupBy(*by, day_of("event_time").alias("day")).agg(
+        F.sum(amount_if(PURCHASE)).alias("purchases_sum"),
+        F.sum(amount_if(DEPOSIT)).alias("deposits_sum"),
+        F.count("*").alias("events"),
+    )
+
+
+def total_daily_kpis(parts: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
+    """Add up partial rows of `dau` and the `DAILY_SUMS` into the daily KPI table, with any `extra` aggregates."""
     totals = parts.groupBy(*by, "day").agg(
-        count_or_zero(F.sum("dau")).alias("dau"), *[money_sum(name).alias(name) for name in DAILY_SUMS]
+        count_or_zero(F.sum("dau")).alias("dau"), *[money_sum(name).alias(name) for name in DAILY_SUMS], *extra
     )
     return totals.withColumn("arpdau", ratio("purchases_sum", "dau", 2))
 
@@ -30,13 +49,7 @@ def daily_kpis(sessions: DataFrame, events: DataFrame, by: Sequence[str] = ()) -
 
     `by` names columns, present in both tables, that split the result further.
     """
-    play = sessions.groupBy(*by, day_of("session_start").alias("day")).agg(
-        F.count_distinct("user_id").alias("dau"), F.sum("revenue").alias("revenue_sum")
-    )
-    money = events.groupBy(*by, day_of("event_time").alias("day")).agg(
-        F.sum(amount_if(PURCHASE)).alias("purchases_sum"), F.sum(amount_if(DEPOSIT)).alias("deposits_sum")
-    )
-    return total_daily_kpis(play.unionByName(money, allowMissingColumns=True), by)
+    return total_daily_kpis(stack([daily_play(sessions, by), daily_money(events, by)]), by)
 
 
 def daily_cash_flow(events: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.jobs import merging
+from playtally.jobs import merging, nightly
 from playtally.plans import sql
-from playtally.schemas import EVENTS, PLAYERS, SESSIONS
+from playtally.schemas import EVENTS, INCOMING, PLAYERS, SESSIONS
 from playtally.sources.dataset import Dataset
 from playtally.storage.scratch import scratch_folder
 
@@ -15,11 +15,9 @@ def _warehouse(spark: SparkSession, location: str, output: str | None) -> mergin
     return merging.Warehouse(Dataset(spark, location), output or scratch_folder(spark, "warehouse"))
 
 
-def _valid_deliveries(table: str, *times: str) -> str:
+def _valid_deliveries(table: str, *times: str, users: str = "SEMI JOIN players") -> str:
     typed = ", ".join(f"{sql.readable(time, 'TIMESTAMP')} AS {time}" for time in times)
-    return f"""
-    (FROM (SELECT * REPLACE ({typed}) FROM {table} SEMI JOIN players USING (user_id)) WHERE COLUMNS(*) IS NOT NULL)
-    """
+    return f"(FROM (SELECT * REPLACE ({typed}) FROM {table} {users} USING (user_id)) WHERE COLUMNS(*) IS NOT NULL)"
 
 
 def _with_merge_action(merged: str, stored: str, key: str) -> str:
@@ -87,3 +85,35 @@ SELECT fresh.*, fresh IS DISTINCT FROM stale AS changed
 FROM ({sql.daily_kpis(_MERGED_SESSIONS, "money_events")}) fresh
 LEFT JOIN ({sql.daily_kpis("play_sessions", "money_events")}) stale ON fresh.day = stale.day
 """
+
+
+def nightly_update(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Run every outstanding night of deliveries, and return the daily KPIs as each night published them."""
+    warehouse = _warehouse(spark, location, output)
+    nightly.catch_up(warehouse, {table: warehouse.origin.incoming(table) for table in INCOMING})
+    return nightly.published_kpis(warehouse)
+
+
+NIGHTLY_UPDATE_SQL = f"""
+WITH nights AS (
+    SELECT DISTINCT received_at::DATE AS run_day
+    FROM (FROM incoming_players UNION ALL BY NAME FROM incoming_sessions UNION ALL BY NAME FROM incoming_events)),
+known AS (
+    SELECT run_day, user_id FROM nights, players
+    UNION
+    SELECT run_day, user_id FROM nights JOIN incoming_players ON received_at::DATE <= run_day GROUP BY 1, 2
+    HAVING least(count({sql.readable("registration_date", "DATE")}), count(country), count(source), count(device)) > 0),
+sessions AS (
+    FROM (FROM nights, play_sessions UNION ALL BY NAME
+          FROM {_valid_deliveries("incoming_sessions", "session_start", "session_end", users="JOIN known")}
+          WHERE received_at::DATE <= run_day)
+    QUALIFY row_number() OVER (
+        PARTITION BY run_day, session_id ORDER BY received_at DESC NULLS LAST, delivery_id DESC) = 1),
+added AS (
+    SELECT * RENAME (run_day AS added_on)
+    FROM {_valid_deliveries("incoming_events", "event_time", users="JOIN known")}
+    ANTI JOIN money_events USING (event_id) WHERE received_at::DATE <= run_day
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY run_day, received_at, delivery_id) = 1),
+ledger AS (FROM nights, money_events UNION ALL BY NAME FROM nights JOIN added ON added_on <= run_day)
+{sql.daily_kpis("sessions", "ledger", by="run_day,")}
+"""

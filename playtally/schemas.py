@@ -24,6 +24,8 @@ MONEY = DecimalType(12, 2)
 # A stored fact table may carry this extra column: the date of its time column. Spark cannot skip
 # Parquet files by a zone-free time, but it can by a date.
 DAY = "day"
+# In a table that deliveries change, this column tells when the stored values arrived. Analyses never see it.
+ARRIVAL = "arrival"
 
 # The documented kinds of money movement: cash in, spend in a game, marketing cost and withdrawal.
 DEPOSIT = "deposit"
@@ -102,6 +104,10 @@ ASSIGNMENTS = Table(
     export_name="ab_tests",
 )
 
+# The offer shop keeps tests and a ledger of its own.
+OFFER_ASSIGNMENTS = Table("offer_assignments", ASSIGNMENTS.types)
+OFFER_EVENTS = Table("offer_events", EVENTS.types, key=EVENTS.key)
+
 # In load order: players come first because the other three refer to them.
 STORED_TABLES = (PLAYERS, SESSIONS, EVENTS, ASSIGNMENTS)
 FACT_TABLES = (SESSIONS, EVENTS)

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Mapping
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.types import DecimalType, StructField, StructType, TimestampType
 
 from playtally.schemas import (
+    ARRIVAL,
     ASSIGNMENTS,
     DATE,
     DAY,
     EVENTS,
     FACT_TABLES,
+    ID,
     INCOMING,
     PLAYERS,
     SESSIONS,
@@ -30,7 +36,17 @@ class SchemaMismatch(ValueError):
 
 def managed_table(spark: SparkSession, location: str, table: Table) -> VersionedTable:
     """The changeable copy of a table that jobs keep under `location`."""
-    return VersionedTable(spark, f"{location}/{table.name}", key=[table.key] if table.key else [])
+    by_date = [DAY] if table in FACT_TABLES else []
+    key = [*by_date, table.key] if table.key else []
+    return VersionedTable(spark, f"{location}/{table.name}", key, partition_by=by_date)
+
+
+def published_nights(spark: SparkSession, location: str) -> VersionedTable:
+    """The daily KPIs of every nightly run. Its notes name the writes of the tables that the last one published."""
+    schema = StructType().add("run_day", DATE).add(DAY, DATE).add("dau", ID)
+    for name in ("purchases_sum", "deposits_sum", "revenue_sum", "arpdau"):
+        schema.add(name, DecimalType(22, 2))
+    return VersionedTable(spark, f"{location}/published_nights", schema=schema)
 
 
 def _read_plain(spark: SparkSession, path: str) -> DataFrame:
@@ -49,7 +65,7 @@ def _one_export(rows: DataFrame, export_id: str) -> DataFrame:
     return rows.where(F.col("export_id") == int(export_id or SINGLE_EXPORT)).drop("export_id")
 
 
-def open_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
+def open_table(spark: SparkSession, location: str, table: Table, as_of: int | None = None) -> DataFrame:
     """Read `<location>/<name>.parquet`, or else the table that a job keeps at `<location>/<name>`.
 
     One of several loaded exports is chosen with the location `<destination>/export_id=<id>`.
@@ -60,7 +76,7 @@ def open_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
         rows = _read_plain(spark, plain)
     else:
         folder, _, export_id = location.partition("/export_id=")
-        rows = managed_table(spark, folder, table).read()
+        rows = managed_table(spark, folder, table).read(as_of).drop(ARRIVAL)
         if "export_id" in rows.columns:
             rows = _one_export(rows, export_id)
     stored_types = {field.name: field.dataType for field in rows.schema}
@@ -75,19 +91,43 @@ def open_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
 
 
 class Dataset:
-    """Lazy access to the tables at one location. Each is opened once, on first use."""
+    """Lazy access to the tables at one location. Each is opened once, on first use.
+
+    Where the tables are updated nightly, all are read as one and the same night published them.
+    """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: Location) -> None:
         self.spark = spark
-        self.location = location
-        self._opened: dict[Table, DataFrame] = {}
+        self.location: str = location.location if isinstance(location, Dataset) else location
+        self._opened: dict[Table, DataFrame] = dict(location._opened) if isinstance(location, Dataset) else {}
+
+    def with_tables(self, tables: Mapping[Table, DataFrame]) -> Dataset:
+        """The same dataset with other rows standing in for some tables. Analyses accept it as their location."""
+        replaced = Dataset(self.spark, self)
+        replaced._opened |= tables
+        return replaced
 
     def table(self, table: Table) -> DataFrame:
         """The rows of any declared table."""
         if table not in self._opened:
-            self._opened[table] = open_table(self.spark, self.location, table)
+            self._opened[table] = open_table(self.spark, self.location, table, self._published.get(table.name))
         return self._opened[table]
 
+    @cached_property
+    def _published(self) -> dict[str, int]:
+        return published_nights(self.spark, self.location).notes()
+
+    def fingerprint(self) -> str:
+        """A digest that changes with the location and with any file or version of its stored tables."""
+        folder = self.location.partition("/export_id=")[0]
+        parts = [self.location, self._published]
+        parts += [managed_table(self.spark, folder, table).live_versions() for table in STORED_TABLES]
+        paths = [f"{self.location}/{table.name}.parquet" for table in STORED_TABLES]
+        if plain := [path for path in paths if filesystem.exists(self.spark, path)]:
+            files = self.spark.read.load(plain, format="binaryFile", recursiveFileLookup=True)
+            parts.append(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+        return hashlib.sha256(repr(parts).encode()).hexdigest()
+
     def incoming(self, table: Table) -> DataFrame:
         """The unchecked deliveries waiting for a stored table."""
         return self.table(INCOMING[table])
@@ -112,3 +152,6 @@ class Dataset:
         """Make the four stored tables reachable by name from `spark.sql`."""
         for table in STORED_TABLES:
             self.table(table).createOrReplaceTempView(table.name)
+
+
+Location = str | Dataset

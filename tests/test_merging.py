@@ -1,15 +1,17 @@
 """Merging deliveries: quarantines, reruns and stops. The faulty deliveries are made up."""
 
+from datetime import date
+
 import pytest
 
 from playtally import Dataset
-from playtally.jobs import merging
+from playtally.jobs import merging, nightly
 from playtally.operators.kpis import daily_kpis
 from playtally.schemas import EVENTS, INCOMING, PLAYERS, SESSIONS
 from tests.datasets import SMALL
 from tests.support import assert_same_rows, frame, plain, stopped_while_writing
 
-EARLY, LATE = "2025-06-02 08:00:00", "2025-06-02 09:00:00"
+EARLY, BETWEEN, LATE = "2025-06-02 08:00:00", "2025-06-02 08:30:00", "2025-06-02 09:00:00"
 NOON, ONE = "2025-05-19 12:00:00", "2025-05-19T13:00:00"
 
 
@@ -105,7 +107,8 @@ def test_a_kpi_refresh_rewrites_only_affected_days_and_catches_up_after_a_stop(s
     recomputed = daily_kpis(warehouse.current(SESSIONS), small.events)
     assert_same_rows(refreshed.drop("changed").collect(), recomputed.collect())
     assert plain(refreshed.where("changed"), "day", "dau") == [("2025-05-19", 2)]
-    last_write = small.spark.read.parquet(warehouse.daily_kpis().live_versions()[-1].folder)
+    stored = warehouse.daily_kpis()
+    last_write = small.spark.read.parquet(stored.folder(stored.live_versions()[-1]))
     assert sorted(plain(last_write, "day", "row_deleted")) == [("2025-05-17", True), ("2025-05-19", False)]
 
     again = merging.refresh_daily_kpis(warehouse, session_deliveries)
@@ -118,3 +121,74 @@ def test_a_kpi_refresh_also_catches_up_with_appended_events(spark, warehouse):
     merging.append_events(warehouse, frame(spark, INCOMING[EVENTS], [(1, LATE, 10, 1, NOON, "deposit", "7.00")]))
     refreshed = merging.refresh_daily_kpis(warehouse, no_sessions)
     assert plain(refreshed.where("changed"), "day", "deposits_sum") == [("2025-05-19", "7.00")]
+
+
+@pytest.mark.parametrize("order", [(0, 2, 1, 0), (2, 0, 1)])
+def test_the_latest_session_wins_however_the_deliveries_are_split_into_runs(spark, warehouse, order):
+    # The last delivery repeats the first one's values, and the one between moves the session to another date.
+    runs = [
+        (1, EARLY, 9, 1, NOON, ONE, "poker", "1.00"),
+        (2, BETWEEN, 9, 1, "2025-05-18 12:00:00", ONE, "poker", "2.00"),
+        (3, LATE, 9, 1, NOON, ONE, "poker", "1.00"),
+    ]
+    for run in order:
+        merging.merge_sessions(warehouse, frame(spark, INCOMING[SESSIONS], [runs[run]]))
+    assert plain(warehouse.current(SESSIONS).where("session_id = 9"), "session_start", "revenue") == [(NOON, "1.00")]
+
+
+@pytest.mark.parametrize("order", [(0, 2, 1, 0), (2, 1, 0)])
+def test_the_latest_attributes_win_however_the_deliveries_are_split_into_runs(spark, warehouse, order):
+    runs = [
+        [(1, EARLY, 1, None, "AT", None, "tablet"), (2, EARLY, 6, "2025-06-01", "ES", None, None)],
+        [(3, BETWEEN, 1, None, "CH", "mail", None), (4, BETWEEN, 6, None, "PT", "ads", None)],
+        [(5, LATE, 1, None, "AT", None, None), (6, LATE, 6, None, None, None, "web")],
+    ]
+    for run in order:
+        merging.merge_players(warehouse, frame(spark, INCOMING[PLAYERS], runs[run]))
+    assert sorted(plain(warehouse.current(PLAYERS).where("user_id IN (1, 6)"))) == [
+        (1, "2025-05-01", "AT", "mail", "tablet"),
+        (6, "2025-06-01", "PT", "ads", "web"),
+    ]
+    assert reasons(warehouse, PLAYERS) == []
+
+
+def test_recomputing_a_day_opens_only_its_session_files_and_no_event_file(spark, warehouse, tmp_path):
+    warehouse.dataset()
+    merging.update_daily_kpis(warehouse)
+    start = "2025-05-02 12:00:00"
+    merging.merge_sessions(warehouse, frame(spark, INCOMING[SESSIONS], [(1, LATE, 9, 5, start, start, "", "1.00")]))
+    expected = daily_kpis(warehouse.current(SESSIONS), warehouse.current(EVENTS)).collect()
+
+    # All other fact files are corrupted on purpose, so touching one would fail the update.
+    others = [path for path in (tmp_path / SESSIONS.name).rglob("*.parquet") if path.parent.name != "day=2025-05-02"]
+    for path in [*others, *(tmp_path / EVENTS.name).rglob("*.parquet")]:
+        path.write_bytes(b"not parquet")
+    merging.update_daily_kpis(warehouse)
+    assert_same_rows(warehouse.daily_kpis().read().drop("events").collect(), expected)
+
+
+def test_nights_hold_rows_for_their_player_and_appear_whole(spark, warehouse):
+    def night(players=(), sessions=(), events=()):
+        rows = {PLAYERS: players, SESSIONS: sessions, EVENTS: events}
+        return {table: frame(spark, INCOMING[table], rows[table]) for table in rows}
+
+    def visible_rows():
+        return [Dataset(spark, warehouse.path).table(table).where("user_id = 6").count() for table in INCOMING]
+
+    first = night(
+        players=[(1, EARLY, 6, "2025-05-19", "PT", None, None)],
+        sessions=[(1, EARLY, 9, 6, NOON, ONE, "poker", "1.00"), (2, EARLY, 10, 6, NOON, "soon", "poker", "1.00")],
+        events=[(1, EARLY, 10, 6, NOON, "deposit", "7.00")],
+    )
+    second = night(players=[(2, "2025-06-03 08:00:00", 6, None, None, "ads", "web")])
+    nightly.run_night(warehouse, date(2025, 6, 2), first)
+    with stopped_while_writing("published_nights"):
+        nightly.run_night(warehouse, date(2025, 6, 3), second)
+    assert visible_rows() == [0, 0, 0]
+
+    nightly.run_night(warehouse, date(2025, 6, 3), second)
+    nightly.run_night(warehouse, date(2025, 6, 2), first)
+    assert visible_rows() == [1, 1, 1]
+    published = nightly.published_kpis(warehouse).where("day = '2025-05-19'")
+    assert plain(published, "run_day", "dau", "deposits_sum") == [("2025-06-03", 1, "7.00")]
+    assert [reasons(warehouse, table) for table in INCOMING] == [[], [(2, "bad_value")], []]
