@@ -32,6 +32,11 @@ def cents(amount: ColumnOrName) -> Column:
     return (as_column(amount) * 100).cast("bigint")
 
 
+def from_cents(number: ColumnOrName) -> Column:
+    """A whole number of cents as a money total."""
+    return (as_column(number) * Decimal("0.01")).cast(MONEY_TOTAL)
+
+
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
     """Divide money or counts and round half away from zero; null on a zero or missing divisor.
 

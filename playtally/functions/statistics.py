@@ -32,6 +32,12 @@ def chi_square_upper_tail(chi2: ColumnOrName, degrees_of_freedom: Column | int =
     return _special_function("Gamma", "regularizedGammaQ", F.lit(degrees_of_freedom / 2), as_column(chi2) / 2)
 
 
+def f_upper_tail(f: ColumnOrName, upper_freedom: ColumnOrName, lower_freedom: ColumnOrName) -> Column:
+    """P(F >= f) for a ratio of variances with these degrees of freedom, which need not be whole."""
+    f, upper, lower = map(as_column, (f, upper_freedom, lower_freedom))
+    return _special_function("Beta", "regularizedBeta", lower / (lower + upper * f), lower / 2, upper / 2)
+
+
 def normal_lower_tail(z: ColumnOrName) -> Column:
     """P(Z <= z) for a standard normal variable."""
     return _special_function("Erf", "erfc", as_column(z) / -math.sqrt(2)) / 2

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from playtally.functions.arithmetic import cents
 from playtally.operators.experiments import CONTROL, TREATMENT
 
+ITERATIONS = 1_000
 # A task draws for the values of one arm in a range this wide, so it never holds more than this many.
 CENTS_PER_BLOCK = 4_096
 OBSERVED = 0
@@ -47,7 +48,7 @@ def _resampled_totals(metric: DataFrame, iterations: int, seed: int) -> DataFram
     return drawn.select("test_name", "test_group", exploded).select("test_name", "test_group", "resample", "sums.*")
 
 
-def ab_bootstrap(metric: DataFrame, iterations: int = 1_000, level: float = 0.95, seed: int = 42) -> DataFrame:
+def ab_bootstrap(metric: DataFrame, iterations: int = ITERATIONS, level: float = 0.95, seed: int = 42) -> DataFrame:
     """Per test: uplift_pct, its percentile interval ci_low to ci_high, and a two-sided p_value.
 
     Resamples with an empty arm or a zero control mean are dropped. If that is so for the observed

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.arithmetic import count_or_zero, mean_of, money_sum
@@ -16,6 +16,7 @@ from playtally.functions.columns import ColumnOrName, as_column
 from playtally.functions.dates import MICROS_PER_MINUTE, day_of, micros_between
 from playtally.functions.statistics import (
     chi_square_upper_tail,
+    f_upper_tail,
     normal_lower_tail,
     reported_p_value,
     sample_variance,
@@ -172,33 +173,39 @@ def ab_sensitivity(metric: DataFrame, target_pct: float = 5, alpha: float = 0.05
     )
 
 
-def _compare_by_segment(metric: DataFrame, players: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    stacked = metric.join(players, "user_id").unpivot(
-        ["test_name", "test_group", "metric"], list(dimensions), "dimension", "segment"
-    )
+def _compare_by_segment(users: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    stacked = users.unpivot(["test_name", "test_group", "metric"], list(dimensions), "dimension", "segment")
     return compare_arms(stacked, "metric", ["test_name", "dimension", "segment"])
 
 
 def ab_segments(metric: DataFrame, players: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """The effect within each value of each dimension, taken separately. P-values are not adjusted."""
-    return _compare_by_segment(metric, players, dimensions).drop("std_error", "df")
+    return _compare_by_segment(metric.join(players, "user_id"), dimensions).drop("std_error", "df")
 
 
-def ab_segment_differences(
-    metric: DataFrame, players: DataFrame, dimensions: Sequence[str] = DIMENSIONS, min_arm_size: int = 100
-) -> DataFrame:
-    """Cochran's Q test of whether the effect differs between a dimension's segments beyond chance.
+def ab_segment_differences(metric: DataFrame, players: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """The Welch-James test of whether the effect differs between a dimension's segments beyond chance.
 
-    Among many segments one always looks special; this gives a single p-value per dimension. The
-    test trusts each segment's standard error, so it needs `min_arm_size` users in both its arms.
+    Among many segments one always looks special; this gives a single p-value per test and dimension.
+    It allows for variances that are estimated from few users (Johansen, Biometrika 1980), so every
+    one of the `segments` that has a standard error counts. `q` is their heterogeneity and `f` its
+    scaled form, with `segments` - 1 and `df` degrees of freedom. With under two, all four results are null.
     """
-    effects = _compare_by_segment(metric, players, dimensions)
-    testable = effects.where((F.least("n_a", "n_b") >= min_arm_size) & F.isnotnull("std_error"))
-    weight, diff = F.col("std_error") ** -2, F.col("diff")
-    q = F.abs(F.sum(weight * diff * diff) - F.sum(weight * diff) ** 2 / F.sum(weight))
-    tests = testable.groupBy("test_name", "dimension").agg(F.count("*").alias("segments"), q.alias("q"))
-    p_value = reported_p_value(chi_square_upper_tail("q", F.col("segments") - 1))
-    return tests.where("segments > 1").withColumn("p_value", p_value)
+    effects = _compare_by_segment(metric.join(players, "user_id", "left"), dimensions)
+    weight = F.when(F.isnotnull("segment"), F.col("std_error") ** -2)
+    peers = Window.partitionBy("test_name", "dimension")
+    effects = effects.withColumns({"weight": weight, "share": weight / F.sum(weight).over(peers)})
+    effects = effects.withColumn("pooled", F.sum(F.col("share") * F.col("diff")).over(peers))
+    tests = effects.groupBy("test_name", "dimension").agg(
+        F.count("weight").alias("segments"),
+        (F.count("segment") - F.count("weight")).alias("untestable_segments"),
+        F.when(F.count("weight") > 1, F.sum(F.col("weight") * (F.col("diff") - F.col("pooled")) ** 2)).alias("q"),
+        F.sum((1 - F.col("share")) ** 2 / F.col("df")).alias("doubt"),
+    )
+    contrasts, doubt = F.when(F.isnotnull("q"), F.col("segments") - 1), F.col("doubt")
+    f = F.col("q") / (contrasts + 2 * doubt - 6 * doubt / (contrasts + 2))
+    scaled = tests.withColumns({"f": f, "df": F.try_divide(contrasts * (contrasts + 2), 3 * doubt)})
+    return scaled.withColumn("p_value", reported_p_value(f_upper_tail("f", contrasts, "df"))).drop("doubt")
 
 
 def ab_guardrails(

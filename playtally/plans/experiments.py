@@ -97,9 +97,9 @@ FROM {_welch(_SPEND, "metric", "test_name")}
 """
 
 
-def ab_bootstrap(spark: SparkSession, location: str) -> DataFrame:
+def ab_bootstrap(spark: SparkSession, location: str, iterations: int = bootstrap.ITERATIONS) -> DataFrame:
     """A 95% bootstrap interval and p-value for each test's percent uplift."""
-    return bootstrap.ab_bootstrap(ab_user_metric(spark, location))
+    return bootstrap.ab_bootstrap(ab_user_metric(spark, location), iterations)
 
 
 def ab_guardrails(spark: SparkSession, location: str) -> DataFrame:
@@ -151,12 +151,17 @@ def ab_segment_differences(spark: SparkSession, location: str) -> DataFrame:
 
 
 AB_SEGMENT_DIFFERENCES_SQL = f"""
-SELECT *, {sql.p_value(sql.chi_square_tail("q", "segments - 1"))} AS p_value
-FROM (SELECT test_name, dimension, count(*) AS segments, sum(pow((diff - pooled) / std_error, 2)) AS q
-      FROM (SELECT *, sum(diff / (a + b)) OVER peers / sum(1 / (a + b)) OVER peers AS pooled
-            FROM {_SEGMENT_EFFECTS} WHERE n_a >= 100 AND n_b >= 100 AND std_error > 0
-            WINDOW peers AS (PARTITION BY test_name, dimension))
-      GROUP BY 1, 2 HAVING segments > 1)
+SELECT * EXCLUDE (c, doubt), {sql.p_value(sql.f_tail("f", "c", "df"))} AS p_value
+FROM (SELECT *, q / (c + 2 * doubt - 6 * doubt / (c + 2)) AS f, c * (c + 2) / (3 * doubt) AS df
+      FROM (SELECT test_name, dimension, count(w) AS segments, count(segment) - segments AS untestable_segments,
+                   if(segments > 1, segments - 1, NULL) AS c, if(c > 0, sum(w * pow(diff - pooled, 2)), NULL) AS q,
+                   sum(pow(w * (1 - w / total), 2) * (a * a / (n_a - 1) + b * b / (n_b - 1))) AS doubt
+            FROM (SELECT *, 1 / nullif(a + b, 0) AS w, sum(w) OVER peers AS total,
+                         sum(w * diff) OVER peers / total AS pooled
+                  FROM (SELECT DISTINCT test_name, unnest(['device', 'source']) AS dimension FROM {PARTICIPANTS})
+                  LEFT JOIN {_SEGMENT_EFFECTS} USING (test_name, dimension)
+                  WINDOW peers AS (PARTITION BY test_name, dimension))
+            GROUP BY 1, 2))
 """
 
 

@@ -34,10 +34,11 @@ def t_tail(t: str, freedom: str) -> str:
     return _upper_tail(f"{constant} - ({freedom} + 1) / 2 * ln(1 + pow({{x}}, 2) / {freedom})", f"abs({t})")
 
 
-def chi_square_tail(chi2: str, freedom: str) -> str:
-    """P(X >= chi2) for a chi-square variable."""
-    half = f"({freedom}) / 2"
-    return _upper_tail(f"({half} - 1) * ln({{x}}) - {{x}} / 2 - {half} * ln(2) - lgamma({half})", chi2)
+def f_tail(f: str, upper_freedom: str, lower_freedom: str) -> str:
+    """P(F >= f) for a ratio of variances."""
+    a, b = f"(({upper_freedom}) / 2)", f"(({lower_freedom}) / 2)"
+    constant = f"lgamma({a} + {b}) - lgamma({a}) - lgamma({b})"
+    return _upper_tail(f"{constant} + ({a} - 1) * ln({{x}}) - ({a} + {b}) * ln(1 + {{x}})", f"{f} * {a} / {b}")
 
 
 def p_value(probability: str) -> str:
