@@ -6,40 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtally.functions.arithmetic import count_or_zero, money_sum, ratio
-from playtally.operators.activity import daily_purchases
-from playtally.operators.experiments import METRIC_DAYS, days_into_test, participants
+from playtally.functions.arithmetic import count_or_zero, from_cents, money_sum, ratio
+from playtally.functions.arrays import array_sum
+from playtally.operators.activity import purchases
+from playtally.operators.experiments import METRIC_DAYS, participants
 from playtally.operators.frames import stack
 from playtally.storage.scratch import materialize
-from playtally.streaming.base import StreamJob
+from playtally.streaming.base import StreamJob, cached
+from playtally.streaming.user_state import Records, with_user_state
 
 ARM = ["test_name", "test_group"]
-SPEND_COLUMNS = "test_name STRING, test_group STRING, user_id BIGINT, test_day INT, amount DECIMAL(22,2)"
 
 
-def cumulative_by_arm(members: DataFrame, spend: DataFrame, days: int) -> DataFrame:
-    """Per arm and test day: its size, and the buyers and purchases up to and including that day.
+def _buyer_updates(events: DataFrame) -> DataFrame:
+    """For each buyer in a batch, `[day, cents, is_old]` of the batch's purchase dates and of all earlier ones."""
 
-    `spend` has test_name, test_group, user_id, test_day and amount, in any number of rows.
-    """
-    sizes = members.groupBy(*ARM).agg(F.lit(0).alias("since"), F.count("*").alias("participants"))
-    first_days = spend.groupBy(*ARM, "user_id").agg(F.min("test_day").alias("since"))
-    buyers = first_days.groupBy(*ARM, "since").agg(F.count("*").alias("buyers"))
-    amounts = spend.groupBy(*ARM, F.col("test_day").alias("since")).agg(F.sum("amount").alias("amount"))
-    carried = stack([sizes, buyers, amounts]).withColumn("test_day", F.explode(F.sequence("since", F.lit(days - 1))))
-    totals = carried.groupBy(*ARM, "test_day").agg(
-        F.sum("participants").alias("participants"),
-        count_or_zero(F.sum("buyers")).alias("buyers"),
-        money_sum("amount").alias("purchase_amount"),
-    )
-    return totals.withColumn("mean_amount", ratio("purchase_amount", "participants", 5))
+    def update(known: Records, days: Records) -> tuple[Records, Records]:
+        news = [[day, cents, 0] for day, _, cents in days] + [[day, 0, 1] for (day,) in known]
+        return [[day] for day in {day for day, *_ in news}], news
+
+    return with_user_state(purchases(events), "event_time", "amount", update)
+
+
+def _gains(members: DataFrame, updates: DataFrame, days: int) -> DataFrame:
+    """What each participant in a batch adds to the cumulative `buyers` and `purchase_amount` of each test day."""
+    matched = members.join(updates, "user_id").withColumn("test_day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    start = F.unix_date("test_start_date")
+    so_far = F.filter("news", lambda entry: entry[0].between(start, start + F.col("test_day")))
+    is_new_buyer = (F.size(so_far) > 0) & ~F.exists(so_far, lambda entry: entry[2] == 1)
+    amount = from_cents(array_sum(F.transform(so_far, lambda entry: entry[1])))
+    return matched.select(*ARM, "test_day", is_new_buyer.cast("int").alias("buyers"), amount.alias("purchase_amount"))
 
 
 class AbMonitorStream(StreamJob):
     """Keeps cumulative purchases per participant for each arm and test day.
 
-    A batch adds its participants' in-window daily totals to a side table, from which the small
-    monitoring table is rebuilt. Neither step reads earlier events again.
+    The arms are counted once. A buyer's purchase dates are their state, which tells what a batch adds
+    to the small monitoring table, so earlier events are never read again.
     """
 
     name = "ab_monitor"
@@ -52,11 +55,18 @@ class AbMonitorStream(StreamJob):
     def start(self, events: DataFrame, assignments: DataFrame, days: int = METRIC_DAYS) -> StreamingQuery:
         """Follow a stream of money events; `assignments` is static."""
         members = materialize(participants(assignments), "participants")
-        spend = self._table("participant_spend", SPEND_COLUMNS)
+        sizes = members.groupBy(*ARM).agg(F.count("*").alias("participants"))
+        at_the_start = sizes.withColumn("test_day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            matched = members.join(daily_purchases(batch), "user_id").withColumn("test_day", days_into_test())
-            spend.append(matched.where(F.col("test_day").between(0, days - 1)).select(*spend.schema.names), batch_id)
-            self.table.replace(cumulative_by_arm(members, spend.read(), days), batch_id)
+            before = self.table.read() if self.table.exists() else at_the_start
+            with cached(batch):
+                totals = stack([before, _gains(members, batch, days)]).groupBy(*self.key).agg(
+                    F.sum("participants").alias("participants"),
+                    count_or_zero(F.sum("buyers")).alias("buyers"),
+                    money_sum("purchase_amount").alias("purchase_amount"),
+                )
+                mean = ratio("purchase_amount", "participants", 5)
+                self.table.replace(totals.withColumn("mean_amount", mean), batch_id)
 
-        return self._start(events.drop("event_id"), write_batch)
+        return self._start(_buyer_updates(events), write_batch)

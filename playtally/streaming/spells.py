@@ -2,55 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtally.functions.arithmetic import MONEY_TOTAL, money_sum
-from playtally.functions.dates import day_of
+from playtally.functions.arithmetic import from_cents
 from playtally.operators.activity import latest_day
 from playtally.operators.engagement import CHURN_DAYS
 from playtally.streaming.base import StreamJob
+from playtally.streaming.user_state import Records, with_user_state
 
 
-def merge_spells(stored: DataFrame, sessions: DataFrame, gap_days: int) -> DataFrame:
-    """The changes that new sessions make to stored spells.
+def spell_changes(sessions: DataFrame, gap_days: int) -> DataFrame:
+    """From a stream of sessions, every new or grown spell, and with 0 sessions those that an earlier one absorbed."""
 
-    Each new user and date is a one-day spell, and spells at most `gap_days` apart are joined.
-    Returns every new or grown spell, and, flagged `absorbed`, the stored spells that now lie inside
-    one that starts earlier. A user brings at most two rows per date to the windows.
-    """
-    days = sessions.groupBy("user_id", day_of("session_start").alias("first_day")).agg(
-        F.count("*").alias("sessions"), money_sum("revenue").alias("revenue")
-    )
-    affected = stored.join(days, "user_id", "left_semi").withColumn("is_new", F.lit(False))
-    pieces = affected.unionByName(days.withColumns({"last_day": F.col("first_day"), "is_new": F.lit(True)}))
+    def update(spells: Records, days: Records) -> tuple[Records, Records]:
+        merged = []
+        for first, last, count, cents in sorted([*spells, *([day, day, count, cents] for day, count, cents in days)]):
+            if merged and first - merged[-1][1] <= gap_days:
+                first, reached, earlier_count, earlier_cents = merged.pop()
+                last, count, cents = max(last, reached), count + earlier_count, cents + earlier_cents
+            merged.append([first, last, count, cents])
+        firsts = {first for first, *_ in merged}
+        absorbed = [[first, last, 0, 0] for first, last, *_ in spells if first not in firsts]
+        return merged, [spell for spell in merged if spell not in spells] + absorbed
 
-    in_order = Window.partitionBy("user_id").orderBy("first_day", "is_new")
-    reach = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.coalesce(F.datediff("first_day", reach) > gap_days, F.lit(True))
-    spell_start = F.max(F.when(F.col("opens"), F.col("first_day"))).over(in_order)
-    spell = Window.partitionBy("user_id", "spell_start")
-    merged = (
-        pieces.withColumn("opens", opens)
-        .withColumn("spell_start", spell_start)
-        .withColumns(
-            {
-                "last_day": F.max("last_day").over(spell),
-                "sessions": F.sum("sessions").over(spell),
-                "revenue": F.sum("revenue").over(spell).cast(MONEY_TOTAL),
-                "touched": F.max("is_new").over(spell),
-                "absorbed": ~F.col("is_new") & (F.col("first_day") > F.col("spell_start")),
-            }
-        )
+    changes = with_user_state(sessions, "session_start", "revenue", update)
+    first, last, count, cents = (F.col("spell")[place] for place in range(4))
+    return changes.withColumn("spell", F.explode("news")).select(
+        "user_id",
+        F.date_from_unix_date(first).alias("first_day"),
+        F.date_from_unix_date(last).alias("last_day"),
+        count.alias("sessions"),
+        from_cents(cents).alias("revenue"),
     )
-    return merged.where("touched AND (opens OR absorbed)").select(*stored.columns, "absorbed")
 
 
 class ActivitySpellStream(StreamJob):
     """Keeps a row per user and spell. A late session may join two spells into one.
 
-    The stored table is the only state, and a batch writes only the spells it changes.
+    A user's spells are their state, so a batch writes the spells it changes without reading the table.
     """
 
     name = "activity_spells"
@@ -65,13 +56,12 @@ class ActivitySpellStream(StreamJob):
 
     def start(self, sessions: DataFrame) -> StreamingQuery:
         """Follow a stream of sessions."""
-        return self._start(sessions.select("user_id", "session_start", "revenue"), self._write_batch)
+        return self._start(
+            spell_changes(sessions, self.gap_days),
+            lambda batch, batch_id: self.table.upsert(batch, batch_id, delete_where=F.col("sessions") == 0),
+        )
 
     def result(self) -> DataFrame:
         """The spells with `churned`. That depends on the latest date, so it is not stored with them."""
         spells = super().result()
         return spells.withColumn("churned", F.datediff(latest_day(spells, "last_day"), "last_day") > self.gap_days)
-
-    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changes = merge_spells(self.table.read_or_empty(), batch, self.gap_days)
-        self.table.upsert(changes, batch_id, delete_where=F.col("absorbed"))

@@ -15,7 +15,8 @@ from playtally.operators.deliveries import check_deliveries
 from playtally.operators.experiments import participants
 from playtally.operators.kpis import daily_kpis
 from playtally.schemas import EVENTS, INCOMING, SESSIONS
-from tests.support import Stopped, assert_same_rows, frame, plain, stopped_while_writing, to_arrow
+from tests.datasets import SMALL
+from tests.support import Stopped, assert_same_rows, frame, opened_tables, plain, stopped_while_writing, to_arrow
 
 ZERO = Decimal("0.00")
 
@@ -150,6 +151,21 @@ def test_ab_monitor(awkward, final_table):
     assert_same_rows(final_table(streaming.AbMonitorStream, [EVENTS], awkward.assignments), expected)
 
 
+@pytest.mark.parametrize(
+    ("job_type", "table", "folders_per_batch"),
+    [(streaming.AbMonitorStream, EVENTS, 1), (streaming.ActivitySpellStream, SESSIONS, 0)],
+)
+def test_a_batch_does_not_read_what_earlier_batches_brought(small, tmp_path, job_type, table, folders_per_batch):
+    static = [small.assignments] if table is EVENTS else []
+    inbox = Inbox(tmp_path, job_type(small.spark, str(tmp_path / "out")), [table], *static)
+    for _ in range(4):
+        inbox.drop(table, SMALL[table])
+    with opened_tables() as opened:
+        inbox.run()
+    # The first batch has no table to read yet, and the final result reads every live folder.
+    assert len(opened) == 3 * folders_per_batch + len(inbox.job.table.live_versions())
+
+
 def test_a_late_refund_withdraws_an_alert(spark, tmp_path):
     inbox = Inbox(tmp_path, streaming.SpendAlertStream(spark, str(tmp_path / "out")), [EVENTS])
     inbox.drop(EVENTS, [(1, 1, "2025-05-07", "purchase", "100.01")])
