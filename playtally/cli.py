@@ -42,7 +42,7 @@ def _list(_: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> DataFrame:
     """Run an analysis, model or job on the tables at a location."""
     plan = all_plans()[arguments.plan]
-    options = {name: value for name in ("output", "as_of") if (value := getattr(arguments, name))}
+    options = {name: value for name in ("output", "as_of", "iterations") if (value := getattr(arguments, name))}
     if unknown := options.keys() - inspect.signature(plan).parameters.keys():
         raise SystemExit(f"{arguments.plan} does not take: {', '.join(sorted(unknown))}")
     return plan(build_session(arguments.master), arguments.location, **options)
@@ -71,9 +71,9 @@ def _warehouse(arguments: argparse.Namespace) -> None:
 
 
 def _to_database(arguments: argparse.Namespace) -> None:
-    """Create the four tables in the configured database and fill them from a location."""
+    """Load the four tables into the configured database, each whole or not at all; rerun it after a stop."""
     spark = build_session(arguments.master)
-    transfer.export_dataset(Dataset(spark, arguments.location), Database.from_configuration(spark))
+    transfer.export_dataset(Dataset(spark, arguments.location), Database.from_configuration(spark), arguments.name)
 
 
 def _from_database(arguments: argparse.Namespace) -> None:
@@ -110,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("location")
     run.add_argument("--output", help="where a job keeps its tables")
     run.add_argument("--as-of", type=date.fromisoformat, help="the date that RFM scores refer to")
+    run.add_argument("--iterations", type=int, help="resamples for a bootstrap interval, such as 5000")
 
     sql = command("sql", _sql)
     sql.add_argument("location")
@@ -127,7 +128,10 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("location")
     warehouse.add_argument("folder")
 
-    command("to-database", _to_database).add_argument("location")
+    export = command("to-database", _to_database)
+    export.add_argument("location")
+    export.add_argument("--name", default=transfer.FIRST_LOAD, help="tells this load from earlier ones")
+
     command("from-database", _from_database).add_argument("location")
 
     stream = command("stream", _stream)

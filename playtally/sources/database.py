@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -13,18 +14,26 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from playtally.functions.columns import any_null
 from playtally.notices import logger
 from playtally.schemas import DATE, ID, MONEY, PLAYERS, TEXT, TIME, Table
-from playtally.storage.scratch import materialize
+from playtally.storage.scratch import Scratch
 
 URL_SETTING = "spark.playtally.database.url"
 URL_VARIABLE = "DATABASE_URL"
+STAGING_ATTEMPTS = 3
 
 _SQL_TYPES = {ID: "BIGINT", DATE: "DATE", TIME: "TIMESTAMP", MONEY: "NUMERIC(12,2)", TEXT: "TEXT"}
 # Derby has no TEXT; this is the longest string that it can compare.
 _VENDOR_TYPES = {"derby": {TEXT: "VARCHAR(32672)"}}
 # Without this property PostgreSQL refuses text for a date or time column.
 _VENDOR_PROPERTIES = {"postgresql": {"stringtype": "unspecified"}}
+# The class of SQLSTATE codes for broken constraints.
+_CONSTRAINT_VIOLATION = "23"
+
+
+class LoadRefused(ValueError):
+    """Rows break a constraint of their table, so none of them was added."""
 
 
 def _selected(column: StructField) -> str:
@@ -47,14 +56,30 @@ class Database:
 
     @classmethod
     def from_configuration(cls, spark: SparkSession) -> Database:
-        """Use the JDBC address in the Spark setting, or else in the environment variable."""
-        url = spark.conf.get(URL_SETTING, None) or os.environ.get(URL_VARIABLE)
-        if not url or not url.startswith("jdbc:"):
-            raise ValueError(f"No database address: set {URL_SETTING} or {URL_VARIABLE} to a JDBC URL")
-        return cls(spark, url)
+        """Use the JDBC or `postgresql://` address in the Spark setting, or else in the environment variable."""
+        address = spark.conf.get(URL_SETTING, None) or os.environ.get(URL_VARIABLE) or ""
+        if address.startswith("jdbc:"):
+            return cls(spark, address)
+        parts = urlsplit(address)
+        if parts.scheme.partition("+")[0] not in ("postgresql", "postgres"):
+            raise ValueError(f"No database address: set {URL_SETTING} or {URL_VARIABLE} to a jdbc: or postgresql: URL")
+        # As properties, the credentials stay out of query plans and logs.
+        login = {"user": parts.username, "password": parts.password}
+        url = parts._replace(scheme="postgresql", netloc=parts.netloc.rpartition("@")[2] or "localhost").geturl()
+        return cls(spark, f"jdbc:{url}", {name: unquote(value) for name, value in login.items() if value is not None})
+
+    def has_table(self, name: str) -> bool:
+        """Whether the connection's schema holds a table of this name."""
+        with self._connection() as connection:
+            catalog = connection.getMetaData()
+            spelled = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+            with closing(catalog.getTables(None, connection.getSchema(), spelled, None)) as tables:
+                return tables.next()
 
     def create_table(self, table: Table, foreign_key: bool = False) -> None:
-        """Create a table with all columns required, its primary key and, if asked, its key to the players."""
+        """Unless it exists, create a table with required columns, its key and, if asked, its key to the players."""
+        if self.has_table(table.name):
+            return
         sql_types = _SQL_TYPES | _VENDOR_TYPES.get(self._vendor, {})
         parts = [f"{name} {sql_types[data_type]} NOT NULL" for name, data_type in table.types.items()]
         if table.key:
@@ -84,41 +109,52 @@ class Database:
         rows = reader.load()
         return rows.select(*[rows[column.name].cast(column.dataType).alias(column.name.lower()) for column in schema])
 
-    def append(self, rows: DataFrame, table: Table, attempts: int = 3) -> None:
-        """Add rows to an existing table. Rows whose key is already there are left out.
+    def append(
+        self, rows: DataFrame, table: Table, *, skip_stored: bool = True, along_with: Sequence[str] = ()
+    ) -> None:
+        """Add rows to an existing table in one transaction, which also runs the statements `along_with`.
+
+        A row that breaks a constraint raises `LoadRefused`, and nothing is added. With `skip_stored`, a
+        keyed row that is already there with the very same values is passed over, so a rerun is harmless.
 
-        Each task commits on its own, so a task that is lost just after its commit meets its own
-        rows when it runs again, and the primary key refuses them. The next attempt, like a rerun of
-        the whole job, then sends only what is still missing.
+        Tasks commit one by one, so they fill a staging table, from which the database takes all rows at once.
         """
-        rows = rows.select(*table.columns)
-        if table.key is None:
-            self._append_unkeyed(rows, table, attempts)
-            return
-        for attempt in range(1, attempts + 1):
-            present = materialize(self.read(table.name, split_by=table.key).select(table.key), "stored-keys")
-            missing = rows.join(present, table.key, "left_anti")
+        staging = Table(f"staging_{uuid4().hex}", {"row_no": ID} | table.types, key="row_no")
+        columns = ", ".join(table.columns)
+        transfer = f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging.name} sent"
+        if skip_stored and table.key and not self._reader(table.name).load().isEmpty():
+            same = [f"held.{name} = sent.{name}" for name in table.columns]
+            # Some databases ignore trailing spaces when they compare text.
+            same += [f"LENGTH(held.{name}) = LENGTH(sent.{name})" for name, kind in table.types.items() if kind == TEXT]
+            transfer += f" WHERE NOT EXISTS (SELECT 1 FROM {table.name} held WHERE {' AND '.join(same)})"
+
+        with Scratch() as scratch, ExitStack() as cleanup:
+            numbered = rows.select(F.monotonically_increasing_id().alias("row_no"), *table.columns)
+            numbered = scratch.materialize(numbered, "numbered-rows")
+            if not numbered.where(any_null(table.columns)).isEmpty():
+                raise LoadRefused(f"{table.name} takes no NULL")
+            self.create_table(staging)
+            cleanup.callback(self._execute, f"DROP TABLE {staging.name}")
+            self._stage(numbered, staging, scratch)
+            self._execute(transfer, *along_with)
+
+    def _stage(self, numbered: DataFrame, staging: Table, scratch: Scratch) -> None:
+        """A task that is lost just after its commit meets its own rows when it runs again, and the key
+        refuses them. The next attempt then sends only what is still missing.
+        """
+        missing = numbered
+        for attempt in range(1, STAGING_ATTEMPTS + 1):
             # Disjoint key ranges, each in order, keep the connections off each other's index pages.
-            ordered = missing.repartitionByRange(self.connections, table.key).sortWithinPartitions(table.key)
+            ordered = missing.repartitionByRange(self.connections, staging.key).sortWithinPartitions(staging.key)
             try:
-                self._insert(ordered, table)
+                self._insert(ordered, staging)
                 return
             except Py4JJavaError:
-                if attempt == attempts:
+                if attempt == STAGING_ATTEMPTS:
                     raise
-                logger.warning("Appending to %s failed; sending the rows that are still missing", table.name)
-
-    def _append_unkeyed(self, rows: DataFrame, table: Table, attempts: int) -> None:
-        """Only a key lets the database refuse a repeated task, so the rows go through a table that has one."""
-        staging = Table(f"staging_{uuid4().hex}", {"row_no": ID} | table.types, key="row_no")
-        numbered = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()), "numbered-rows")
-        columns = ", ".join(table.columns)
-        self.create_table(staging)
-        try:
-            self.append(numbered, staging, attempts)
-            self._execute(f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging.name}")
-        finally:
-            self._execute(f"DROP TABLE {staging.name}")
+            logger.warning("Writing to the database failed; sending the rows that are still missing")
+            present = self.read(staging.name, split_by=staging.key).select(staging.key)
+            missing = numbered.join(scratch.materialize(present, "staged-rows"), staging.key, "left_anti")
 
     @property
     def _vendor(self) -> str:
@@ -140,14 +176,26 @@ class Database:
             **self._properties, url=self.url, dbtable=relation, fetchsize=self.rows_per_trip, preferTimestampNTZ=True
         )
 
-    def _execute(self, statement: str) -> None:
-        """Run, as one transaction, a statement that Spark's reader and writer cannot send."""
+    def _connection(self) -> closing:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self._properties.items():
             properties.setProperty(name, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            connection.createStatement().execute(statement)
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
+
+    def _execute(self, *statements: str) -> None:
+        """Run, as one transaction, statements that Spark's reader and writer cannot send."""
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except Py4JJavaError as error:
+                connection.rollback()
+                if (error.java_exception.getSQLState() or "").startswith(_CONSTRAINT_VIOLATION):
+                    raise LoadRefused(error.java_exception.getMessage()) from error
+                raise
 
 
 @contextmanager

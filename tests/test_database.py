@@ -3,11 +3,11 @@
 from contextlib import contextmanager
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from playtally.jobs import transfer
 from playtally.schemas import ASSIGNMENTS, EVENTS, PLAYERS, STORED_TABLES
-from playtally.sources.database import URL_VARIABLE, Database, embedded_database
+from playtally.sources.database import URL_VARIABLE, Database, LoadRefused, embedded_database
 from tests.support import assert_same_rows, frame, plain, settings
 
 
@@ -23,6 +23,15 @@ def test_an_address_must_be_configured(spark, monkeypatch):
         Database.from_configuration(spark)
 
 
+@pytest.mark.parametrize("scheme", ["postgresql", "postgresql+psycopg2"])
+def test_a_postgresql_address_becomes_a_jdbc_one_without_its_credentials(spark, monkeypatch, scheme):
+    # The address and its password are made up, and nothing connects to it.
+    monkeypatch.setenv(URL_VARIABLE, f"{scheme}://analyst:made%40up@db.example.com:5433/games?sslmode=require")
+    database = Database.from_configuration(spark)
+    assert database.url == "jdbc:postgresql://db.example.com:5433/games?sslmode=require"
+    assert database.properties == {"user": "analyst", "password": "made@up"}
+
+
 def test_every_table_comes_back_unchanged_from_a_split_read(database, awkward):
     for table in STORED_TABLES:
         database.create_table(table)
@@ -102,7 +111,29 @@ def test_appending_keyed_rows_again_adds_nothing(database, small):
 def test_the_database_enforces_the_declared_constraints(database, small):
     database.create_table(PLAYERS)
     database.create_table(EVENTS, foreign_key=True)
-    with pytest.raises(Py4JJavaError, match="foreign key"):
-        database.append(small.events, EVENTS, attempts=1)
-    with pytest.raises(Py4JJavaError, match="NULL"):
-        database.append(small.players.withColumn("user_id", F.lit(None).cast("bigint")), PLAYERS, attempts=1)
+    with pytest.raises(LoadRefused, match="foreign key"):
+        database.append(small.events, EVENTS)
+    with pytest.raises(LoadRefused, match="NULL"):
+        database.append(small.players.withColumn("user_id", F.lit(None).cast("bigint")), PLAYERS)
+
+
+def test_a_key_that_is_stored_with_other_values_fails_the_whole_append(spark, database):
+    stored = (1, 1, "2025-05-01 10:00:00", "purchase", "1.00")
+    database.create_table(EVENTS)
+    database.append(frame(spark, EVENTS, [stored]), EVENTS)
+    with pytest.raises(LoadRefused, match="duplicate key"):
+        database.append(frame(spark, EVENTS, [(2, *stored[1:]), (*stored[:3], "purchase ", "1.00")]), EVENTS)
+    assert plain(database.read(EVENTS.name)) == [stored]
+
+
+def test_a_failed_load_keeps_the_earlier_tables_and_a_restart_finishes_it(database, small):
+    tables = {table: small.table(table) for table in STORED_TABLES}
+    outcomes = list(transfer.load_tables(database, tables | {EVENTS: small.events.union(small.events)}))
+    assert [outcome.status for outcome in outcomes] == ["loaded", "loaded", "failed", "not_reached"]
+    assert "duplicate key" in outcomes[2].reason and database.read(EVENTS.name).isEmpty()
+
+    tables[ASSIGNMENTS] = small.assignments.join(small.players, "user_id", "left_semi")
+    statuses = [outcome.status for outcome in transfer.load_tables(database, tables)]
+    assert statuses == ["skipped", "skipped", "loaded", "loaded"]
+    for table, rows in tables.items():
+        assert_same_rows(database.read(table.name).collect(), rows.collect())
