@@ -22,10 +22,10 @@ from playtally.operators.skew import Lookup
 from playtally.outcomes import DUPLICATE_KEY, FAILED, LOADED, NOT_REACHED, SKIPPED, UNKNOWN_USER
 from playtally.parallel import run_for_each
 from playtally.schemas import CSV_LINES, EVENTS, ID, PLAYERS, SESSIONS, STORED_TABLES, Table
-from playtally.sources.csv_exports import FILE, CsvExports
+from playtally.sources.csv_exports import FILE, CsvExports, UnnumberedExports
 from playtally.sources.dataset import Dataset
 from playtally.storage.filesystem import require_path
-from playtally.storage.scratch import materialize
+from playtally.storage.scratch import Scratch, materialize
 from playtally.storage.versioned import VersionedTable
 
 EXPORT = ["export_id"]
@@ -75,15 +75,6 @@ class LoadedExports:
         self.table(table).replace(records.select(*table.columns, "export_id"), number)
 
 
-def _parse(exports: CsvExports, tables: Sequence[Table]) -> dict[Table, DataFrame]:
-    """Each table's records, parsed once for the checks and the write that follow."""
-
-    def parse(table: Table) -> DataFrame:
-        return materialize(exports.records(table), "csv-records")
-
-    return dict(zip(tables, run_for_each(exports.lines.sparkSession, parse, tables)))
-
-
 def _audit(records: Mapping[Table, DataFrame], users: DataFrame) -> DataFrame:
     """Per export_id and file_name: its `records`, and their faults and broken keys as `violations`."""
 
@@ -141,18 +132,19 @@ def load_pending_tables(source: str, loaded: LoadedExports) -> None:
     pending = STORED_TABLES[log.latest_number() + 1 :]
     if not pending:
         return
-    exports = CsvExports.from_folder(loaded.spark, source)
-    records = _parse(exports, pending)
-    users = loaded.table(PLAYERS).read() if loaded.table(PLAYERS).exists() else records[PLAYERS]
-    statuses = Lookup(_statuses(exports, _audit(records, users), _progress(exports, log), pending), LOG_KEY)
-    problems = statuses.rows.where(F.col("status").isin(SKIPPED, FAILED))
-    warn_of_rows(problems.select(*LOG_KEY, "status"), "File is missing or faulty")
+    exports = UnnumberedExports.from_folder(loaded.spark, source)
+    with Scratch() as scratch:
+        records = exports.parse(pending, scratch)
+        users = loaded.table(PLAYERS).read() if loaded.table(PLAYERS).exists() else records[PLAYERS]
+        statuses = Lookup(_statuses(exports, _audit(records, users), _progress(exports, log), pending), LOG_KEY)
+        problems = statuses.rows.where(F.col("status").isin(SKIPPED, FAILED))
+        warn_of_rows(problems.select(*LOG_KEY, "status"), "File is missing or faulty")
 
-    for table in pending:
-        judged = statuses.attach(records[table].withColumn("table_name", F.lit(table.export_name)), "line_no")
-        # A fixed write number keeps a table that was committed just before a stop from being rewritten.
-        loaded.commit(table, judged.where(F.col("status") == LOADED), number=0)
-        log.append(statuses.rows.where(F.col("table_name") == table.export_name), STORED_TABLES.index(table))
+        for table in pending:
+            judged = statuses.attach(records[table].withColumn("table_name", F.lit(table.export_name)), "line_no")
+            # A fixed write number keeps a table that was committed just before a stop from being rewritten.
+            loaded.commit(table, judged.where(F.col("status") == LOADED), number=0)
+            log.append(statuses.rows.where(F.col("table_name") == table.export_name), STORED_TABLES.index(table))
 
 
 def load_dataset(spark: SparkSession, source: str, destination: str, *, resume: bool = False) -> DataFrame:
@@ -179,20 +171,20 @@ def csv_to_daily_kpis(spark: SparkSession, source: str, destination: str) -> Dat
     empty table. The others are listed in `refused_exports` with their faulty files.
     """
     loaded = LoadedExports(spark, require_path(destination, "destination folder"))
-    records = _parse(CsvExports.from_folder(spark, source), (PLAYERS, SESSIONS, EVENTS))
-
-    faulty_files = _audit(records, records[PLAYERS]).where("violations > 0")
-    refusals = faulty_files.groupBy("export_id").agg(
-        F.sort_array(F.collect_set("file_name")).alias("faulty_files"), F.sum("violations").alias("violations")
-    )
-    refused = Lookup(refusals, EXPORT)
-    loaded.report("refused_exports").replace(refused.rows)
-    warn_of_rows(refused.rows, "Export was refused")
+    with Scratch() as scratch:
+        records = UnnumberedExports.from_folder(spark, source).parse((PLAYERS, SESSIONS, EVENTS), scratch)
+        faulty_files = _audit(records, records[PLAYERS]).where("violations > 0")
+        refusals = faulty_files.groupBy("export_id").agg(
+            F.sort_array(F.collect_set("file_name")).alias("faulty_files"), F.sum("violations").alias("violations")
+        )
+        refused = Lookup(refusals, EXPORT)
+        loaded.report("refused_exports").replace(refused.rows)
+        warn_of_rows(refused.rows, "Export was refused")
 
-    def commit(table: Table) -> None:
-        loaded.commit(table, refused.attach(records[table], "line_no", "left").where(F.isnull("violations")))
+        def commit(table: Table) -> None:
+            loaded.commit(table, refused.attach(records[table], "line_no", "left").where(F.isnull("violations")))
 
-    run_for_each(spark, commit, records)
+        run_for_each(spark, commit, records)
     kpis = loaded.report("daily_kpis")
     kpis.replace(daily_kpis(loaded.table(SESSIONS).read(), loaded.table(EVENTS).read(), by=EXPORT))
     return kpis.read()
@@ -231,15 +223,17 @@ def load_with_quarantine(exports: CsvExports, destination: str) -> DataFrame:
     """
     spark = exports.lines.sparkSession
     loaded = LoadedExports(spark, require_path(destination, "destination folder"))
-    records = _parse(exports, STORED_TABLES)
-    users = _screen(records.pop(PLAYERS), PLAYERS, loaded)
-    outcomes = stack([users, *run_for_each(spark, lambda table: _screen(records[table], table, loaded), records)])
-
-    rejected = Lookup(outcomes.where(F.col("outcome") != LOADED), [*FILE, "line_no"])
-    with_text = rejected.attach(exports.lines, spread_by="line_no")
-    loaded.report("quarantine").replace(with_text.select(*CSV_LINES.columns, F.col("outcome").alias("reason")))
-    return outcomes.groupBy("export_id", "table_name", "outcome").agg(
-        F.count("*").alias("line_count"),
-        F.min("line_no").alias("first_line_no"),
-        F.max("line_no").alias("last_line_no"),
-    )
+    with Scratch() as scratch:
+        records = exports.parse(STORED_TABLES, scratch)
+        users = _screen(records.pop(PLAYERS), PLAYERS, loaded)
+        outcomes = stack([users, *run_for_each(spark, lambda table: _screen(records[table], table, loaded), records)])
+
+        rejected = Lookup(outcomes.where(F.col("outcome") != LOADED), [*FILE, "line_no"])
+        with_text = rejected.attach(exports.lines, spread_by="line_no")
+        loaded.report("quarantine").replace(with_text.select(*CSV_LINES.columns, F.col("outcome").alias("reason")))
+        counts = outcomes.groupBy("export_id", "table_name", "outcome").agg(
+            F.count("*").alias("line_count"),
+            F.min("line_no").alias("first_line_no"),
+            F.max("line_no").alias("last_line_no"),
+        )
+        return materialize(counts, "line-outcomes")

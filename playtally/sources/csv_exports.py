@@ -10,6 +10,7 @@ not number lines. The files are therefore read as text and cut with column expre
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,11 +19,14 @@ from pyspark.sql import functions as F
 from playtally.functions.columns import any_null, any_of
 from playtally.functions.parsing import DELIMITERS, delimiter_number, field_text, parse_value, split_fields
 from playtally.notices import warn_of_rows
+from playtally.operators.frames import stack
 from playtally.operators.skew import Lookup
 from playtally.outcomes import BAD_VALUE, FIELD_COUNT, MISSING_VALUE
+from playtally.parallel import run_for_each
 from playtally.schemas import ID, SINGLE_EXPORT, STORED_TABLES, Table
 from playtally.storage import filesystem
-from playtally.storage.scratch import materialize
+from playtally.storage.scratch import Scratch, materialize
+from playtally.storage.versioned import VersionedTable
 
 FILE = ["export_id", "file_name"]
 
@@ -38,11 +42,8 @@ def _path_name(levels_above_file: int) -> Column:
     return F.substring_index(name, "=", -1)
 
 
-def _land_text(spark: SparkSession, source: str) -> DataFrame:
-    """Copy the files' lines to scratch with their file, their split and a `serial` that rises within it.
-
-    Serials depend on how Spark cuts the files into splits, so they must be fixed before they are used.
-    """
+def _read_text(spark: SparkSession, source: str) -> DataFrame:
+    """The files' lines, each with its file and the split that it was read from."""
     source = filesystem.require_path(source, "source folder")
     names = [table.file_name for table in STORED_TABLES]
     paths = [f"{source}/{name}" for name in names if filesystem.exists(spark, f"{source}/{name}")]
@@ -53,15 +54,14 @@ def _land_text(spark: SparkSession, source: str) -> DataFrame:
         export_id = F.coalesce(_path_name(1).try_cast(ID), F.when(_path_name(0).isin(names), misplaced))
 
     line = F.col("value")
-    landed = spark.read.text(paths or source, recursiveFileLookup=True, lineSep="\n").select(
+    lines = spark.read.text(paths or source, recursiveFileLookup=True, lineSep="\n").select(
         export_id.alias("export_id"),
         _path_name(0).alias("file_name"),
         F.col("_metadata.file_name").alias("part"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("serial"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
     )
-    return materialize(landed.where(F.isnotnull("export_id")), "csv-text")
+    return lines.where(F.isnotnull("export_id"))
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,9 @@ class CsvExports:
         A large file may be a folder of `part-*` files, which follow each other in name order. Files
         are read in parallel splits, and a running total of the splits' sizes numbers their lines.
         """
-        landed, split = _land_text(spark, source), [*FILE, "part", "split_start"]
+        # Serials depend on how Spark cuts the files into splits, so they must be fixed before they are used.
+        numbered = _read_text(spark, source).withColumn("serial", F.monotonically_increasing_id())
+        landed, split = materialize(numbered, "csv-text"), [*FILE, "part", "split_start"]
         splits = landed.groupBy(*split).agg(
             F.count("*").alias("size"),
             F.min("serial").alias("first_serial"),
@@ -120,9 +122,7 @@ class CsvExports:
         """
         delimiter = F.element_at(F.lit(list(DELIMITERS.values())), F.col("delimiter_no"))
         place = [*FILE, "line_no"]
-        split = self.lines.where(F.col("file_name") == table.file_name).select(
-            *place, split_fields("line_text", delimiter).alias("fields")
-        )
+        split = self._lines_of(table).select(*place, split_fields("line_text", delimiter).alias("fields"))
         complete = F.array_size("fields").eqNullSafe(len(table.columns))
         texts = {name: f"{name}_text" for name in table.columns}
         bound = split.select(
@@ -140,18 +140,67 @@ class CsvExports:
         malformed = ~F.col("complete") | unreadable
         return typed.select(*place, *table.columns, fault.alias("fault"), malformed.alias("malformed"))
 
+    def parse(self, tables: Sequence[Table], scratch: Scratch) -> dict[Table, DataFrame]:
+        """Each table's `records`, stored once for the checks and the write that follow."""
+
+        def store(table: Table) -> DataFrame:
+            return scratch.materialize(self.records(table), "csv-records")
+
+        return dict(zip(tables, run_for_each(self.lines.sparkSession, store, tables)))
+
+    def _lines_of(self, table: Table) -> DataFrame:
+        return self.lines.where(F.col("file_name") == table.file_name)
+
 
-def read_csv_table(exports: CsvExports, table: Table) -> tuple[DataFrame, DataFrame]:
+@dataclass(frozen=True)
+class UnnumberedExports(CsvExports):
+    """Exports that are parsed straight from their files, for jobs that never name a line.
+
+    Their `line_no` only tells lines apart and is lowest for the header, which `parse` removes.
+    """
+
+    headers: Lookup
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, source: str) -> UnnumberedExports:
+        """Find each file's delimiter, without copying any text."""
+        lines = _read_text(spark, source)
+        beginnings = lines.where("split_start = 0").withColumn("serial", F.monotonically_increasing_id())
+        first_lines = beginnings.groupBy(*FILE).agg(F.min(F.struct("part", "serial", "line_text")).alias("header"))
+        delimiter = delimiter_number("header.line_text").alias("delimiter_no")
+        headers = Lookup(first_lines.select(*FILE, F.col("header.part").alias("first_part"), delimiter), FILE)
+        return cls(headers.rows, lines, headers)
+
+    def parse(self, tables: Sequence[Table], scratch: Scratch) -> dict[Table, DataFrame]:
+        """Each table's `records` without the headers, stored once for the checks and the write that follow."""
+        parsed = super().parse(tables, scratch)
+        places = stack(records.select(*FILE, "line_no") for records in parsed.values())
+        headers = Lookup(places.groupBy(*FILE).agg(F.min("line_no").alias("header_no")), FILE)
+        return {
+            table: headers.attach(records, spread_by="line_no").where("line_no > header_no").drop("header_no")
+            for table, records in parsed.items()
+        }
+
+    def _lines_of(self, table: Table) -> DataFrame:
+        lines = super()._lines_of(table).withColumn("serial", F.monotonically_increasing_id())
+        in_first_split = (F.col("part") == F.col("first_part")) & (F.col("split_start") == 0)
+        line_no = F.col("serial") + F.when(in_first_split, -(2**62)).otherwise(0)
+        return self.headers.attach(lines, spread_by="line_text").withColumn("line_no", line_no)
+
+
+def read_csv_table(exports: CsvExports, table: Table, report: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Read one table's files without checking constraints, and return (rows, failures).
 
     A file with a malformed record gives no rows. `failures` has export_id, malformed_lines and
-    first_line_no for each such file, and is also logged.
+    first_line_no for each such file. It is also logged, and kept as a table in the folder `report`, if given.
     """
     records = materialize(exports.records(table), "csv-records")
     failures = records.where("malformed").groupBy("export_id").agg(
         F.count("*").alias("malformed_lines"), F.min("line_no").alias("first_line_no")
     )
     failed = Lookup(failures, ["export_id"])
+    if report:
+        VersionedTable(records.sparkSession, report).replace(failed.rows)
     warn_of_rows(failed.rows, f"{table.file_name} is malformed and was not read")
     sound = failed.attach(records, spread_by="line_no", how="left").where(F.isnull("malformed_lines"))
     return sound.select("export_id", *table.columns), failed.rows

@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from playtally import Dataset
+from playtally import Dataset, VersionedTable
 from playtally.jobs import loading
 from playtally.plans import loading as plans
 from playtally.schemas import EVENTS, PLAYERS, SESSIONS, STORED_TABLES
 from playtally.sources.csv_exports import CsvExports, read_csv_table
+from playtally.storage import scratch
 from tests.support import assert_matches_sql, assert_same_rows, files_under, plain, settings, stopped_while_writing
 
 USERS = "id,date,country,source,device\n1,2025-05-01,DE,ads,ios\n"
@@ -111,7 +112,7 @@ class TestStrictLoad:
 
         self.assert_fully_loaded(loading.load_dataset(spark, source, loaded.path, resume=True), loaded)
         finished = files_under(tmp_path)
-        assert committed.items() <= finished.items() and len(list(loaded.table(PLAYERS).versions())) == 1
+        assert committed.items() <= finished.items() and len(list(loaded.table(PLAYERS).commits())) == 1
         loading.load_dataset(spark, source, loaded.path, resume=True)
         assert files_under(tmp_path) == finished
 
@@ -144,3 +145,26 @@ def test_faulty_lines_are_quarantined_and_a_rerun_doubles_nothing(spark, source,
 def test_screening_does_not_depend_on_broadcasts(awkward, no_broadcast, low_skew_limit):
     result = plans.load_with_quarantine(awkward.spark, awkward.location)
     assert_matches_sql(result, awkward.location, plans.LOAD_WITH_QUARANTINE_SQL)
+
+
+def test_every_failed_file_is_logged_and_written_to_the_report(spark, tmp_path, caplog):
+    lines = spark.range(2_400).selectExpr(
+        "id DIV 2 AS export_id", "'sessions.csv' AS file_name", "id % 2 + 1 AS line_no", "'too,few' AS line_text"
+    )
+    read_csv_table(CsvExports.from_lines(lines), SESSIONS, report=str(tmp_path))
+    assert caplog.text.count("is malformed") == VersionedTable(spark, str(tmp_path)).read().count() == 1_200
+
+
+def test_a_strict_load_copies_the_records_once_and_frees_the_copy(spark, tmp_path, monkeypatch):
+    # The header reads like a record, and the file comes in parts that Spark cuts into several splits.
+    lines = [f"{user};2025-05-01;DE;ads;web\n" for user in range(201)]
+    files = {"users.csv/part-0": "".join(lines[:60]), "users.csv/part-1": "".join(lines[60:])}
+    source, made = write_files(tmp_path / "source", files), []
+    new_folder = scratch._new_folder
+    monkeypatch.setattr(scratch, "_new_folder", lambda *place: made.append(folder := new_folder(*place)) or folder)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        loading.load_dataset(spark, source, str(tmp_path / "loaded"))
+
+    assert sorted(plain(Dataset(spark, str(tmp_path / "loaded")).players, "user_id")) == [(n,) for n in range(1, 201)]
+    copies = [Path(folder.path) for folder in made if "-csv-" in folder.path]
+    assert len(copies) == len(STORED_TABLES) and not any(path.exists() for path in copies)
