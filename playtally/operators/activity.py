@@ -18,6 +18,7 @@ from playtally.schemas import BONUS, DAY, DEPOSIT, PURCHASE, REDEEM
 
 Period = Callable[[str], Column]
 
+MERGED_ROWS = "merged_rows"
 SUMS_BY_TYPE = {"deposits_sum": DEPOSIT, "purchases_sum": PURCHASE, "bonuses_sum": BONUS, "redeems_sum": REDEEM}
 
 
@@ -46,6 +47,31 @@ def latest_date(rows: DataFrame, time: str) -> date | None:
     return rows.select(F.max(fact_day(rows, time))).first()[0]
 
 
+def sessions_by_user_day(sessions: DataFrame) -> DataFrame:
+    """A user's sessions of one game and date as one, from the first start to the last end, with their number.
+
+    It can stand in for the sessions in any analysis that needs neither their ids nor their lengths.
+    """
+    return sessions.groupBy("user_id", day_of("session_start").alias(DAY), "game_played").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("revenue").alias("revenue"),
+        F.count("*").alias(MERGED_ROWS),
+    )
+
+
+def events_by_user_day(events: DataFrame) -> DataFrame:
+    """Like `sessions_by_user_day`: a user's events of one type and date as one, at the time of the first."""
+    return events.groupBy("user_id", day_of("event_time").alias(DAY), "event_type").agg(
+        F.min("event_time").alias("event_time"), F.sum("amount").alias("amount"), F.count("*").alias(MERGED_ROWS)
+    )
+
+
+def row_weight(facts: DataFrame) -> Column:
+    """How many facts a row stands for."""
+    return F.col(MERGED_ROWS) if MERGED_ROWS in facts.columns else F.lit(1)
+
+
 def first_sessions(sessions: DataFrame) -> DataFrame:
     """Columns: user_id, first_session."""
     return sessions.groupBy("user_id").agg(F.min("session_start").alias("first_session"))

@@ -58,12 +58,11 @@ def weekly_retention(players: DataFrame, sessions: DataFrame) -> DataFrame:
 def retention_matrix(cells: DataFrame, weeks: int | None = None) -> DataFrame:
     """Lay out `weekly_retention` as a heatmap: a row per cohort and a column week_<N> per life week.
 
-    Without `weeks`, `cells` is evaluated once to find the last life week. Empty cells are null.
+    Without `weeks`, `cells` is evaluated once to find the life weeks that occur. Empty cells are null.
     """
-    if weeks is None:
-        weeks = (cells.agg(F.max("life_week")).first()[0] or 0) + 1
+    shown = range(weeks) if weeks else sorted(week for (week,) in cells.select("life_week").distinct().collect())
     labelled = cells.withColumn("label", F.concat(F.lit("week_"), "life_week"))
-    by_week = labelled.groupBy("cohort_week", "cohort_size").pivot("label", [f"week_{n}" for n in range(weeks)])
+    by_week = labelled.groupBy("cohort_week", "cohort_size").pivot("label", [f"week_{n}" for n in shown or [0]])
     return by_week.agg(F.max("retention")).orderBy("cohort_week")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.arithmetic import count_or_zero, ratio
 from playtally.functions.dates import MICROS_PER_MINUTE, day_of, micros_between, month_of, week_of
-from playtally.operators.activity import latest_day, visits
+from playtally.operators.activity import latest_day, row_weight, visits
 from playtally.operators.calendars import along_series, fill_calendar, whole_series
 
 CHURN_DAYS = 14
@@ -72,7 +72,7 @@ def avg_session_minutes(sessions: DataFrame, by: str = "game_played") -> DataFra
 def daily_event_counts(events: DataFrame) -> DataFrame:
     """Money events per type and date, undocumented types included."""
     by_type_and_day = events.groupBy("event_type", day_of("event_time").alias("day"))
-    return by_type_and_day.agg(F.count("*").alias("events")).orderBy("day", "event_type")
+    return by_type_and_day.agg(F.sum(row_weight(events)).alias("events")).orderBy("day", "event_type")
 
 
 def churned_users(sessions: DataFrame, days: int = CHURN_DAYS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.arithmetic import cents, count_or_zero, money_or_zero
 from playtally.functions.dates import date_literal, day_of, midnight
-from playtally.operators.activity import SUMS_BY_TYPE, active_dates, amount_if, fact_day, latest_day, purchases
+from playtally.operators.activity import SUMS_BY_TYPE, amount_if, fact_day, latest_day, purchases, row_weight
 from playtally.operators.engagement import CHURN_DAYS
 from playtally.operators.ranking import with_tiles
 from playtally.storage.scratch import materialize
@@ -35,7 +35,7 @@ def rfm_measures(
     since = today - days
     play = sessions.groupBy("user_id").agg(
         F.datediff(today, day_of(F.max("session_end"))).alias("recency_days"),
-        F.sum(F.when(F.col("session_start") >= midnight(since), 1)).alias("frequency"),
+        F.sum(F.when(F.col("session_start") >= midnight(since), row_weight(sessions))).alias("frequency"),
     )
     recent = purchases(events).where(fact_day(events, "event_time") >= since)
     spend = recent.groupBy("user_id").agg(F.sum("amount").alias("monetary"))
@@ -105,19 +105,25 @@ def player_summary(
 ) -> DataFrame:
     """One lifetime record per player: activity, most played game, money by type and churn state."""
     per_game = sessions.groupBy("user_id", "game_played").agg(
-        F.count("*").alias("sessions"), F.sum("revenue").alias("revenue")
+        F.count("*").alias("sessions"),
+        F.sum("revenue").alias("revenue"),
+        F.collect_set(day_of("session_start")).alias("dates"),
     )
     most_played = F.min(F.struct((-F.col("sessions")).alias("fewer"), "game_played"))["game_played"]
+    dates = F.array_distinct(F.flatten(F.collect_list("dates")))
     play = per_game.groupBy("user_id").agg(
-        F.sum("sessions").alias("sessions"), most_played.alias("top_game"), F.sum("revenue").alias("revenue")
+        F.sum("sessions").alias("sessions"),
+        F.size(dates).cast("bigint").alias("active_days"),
+        F.array_max(dates).alias("last_session"),
+        most_played.alias("top_game"),
+        F.sum("revenue").alias("revenue"),
     )
+    play = materialize(play, "play-per-user")
     money = events.groupBy("user_id").agg(
         *[F.sum(amount_if(event_type)).alias(name) for name, event_type in SUMS_BY_TYPE.items()]
     )
-    last_session = F.array_max("dates")
     return (
         players.join(play, "user_id", "left")
-        .join(active_dates(sessions), "user_id", "left")
         .join(money, "user_id", "left")
         .select(
             "user_id",
@@ -125,10 +131,10 @@ def player_summary(
             "source",
             "device",
             count_or_zero("sessions").alias("sessions"),
-            count_or_zero(F.array_size("dates")).cast("bigint").alias("active_days"),
-            last_session.alias("last_session"),
+            count_or_zero("active_days").alias("active_days"),
+            "last_session",
             "top_game",
             *[money_or_zero(name).alias(name) for name in ("revenue", *SUMS_BY_TYPE)],
-            (F.datediff(latest_day(sessions, "session_start"), last_session) > churn_days).alias("churned"),
+            (F.datediff(latest_day(play, "last_session"), "last_session") > churn_days).alias("churned"),
         )
     )

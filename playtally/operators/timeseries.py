@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 from itertools import count
 from typing import Literal
@@ -11,10 +12,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.arithmetic import MONEY_TOTAL, mean_of, money_sum
+from playtally.functions.arithmetic import MONEY_TOTAL, mean_of, money_or_zero, money_sum, percent, ratio
 from playtally.functions.dates import day_of
 from playtally.operators.activity import daily_purchases
 from playtally.operators.calendars import along_series, fill_calendar, whole_series
+from playtally.storage.scratch import materialize
 
 # A z-score is a square root, so one that is exactly on the limit may come out a last bit short.
 Z_SCORE_SLACK = 1e-13
@@ -65,18 +67,12 @@ def rolling_user_purchases(events: DataFrame, days: int = 7) -> DataFrame:
     return repeated.select("user_id", F.date_add("day", "offset").alias("day"), "rolling_amount")
 
 
-def revenue_anomalies(
-    sessions: DataFrame, z: float = 3, side: Literal["both", "high", "low"] = "both"
-) -> DataFrame:
-    """Dates whose net revenue lies at least `z` population deviations from the mean of all dates.
-
-    Only dates with sessions take part. Constant revenue gives no rows.
-    """
+def _outliers(series: DataFrame, z: float, side: str) -> DataFrame:
     score = F.col("z_score")
     distances = {"both": F.abs(score), "high": score, "low": -score}
     if side not in distances:
         raise ValueError(f"side must be one of {list(distances)}, not {side!r}")
-    series = _daily_revenue(sessions).withColumns(
+    series = series.withColumns(
         {
             "days": F.count("*").over(whole_series()).cast("int"),
             "total": F.sum("revenue").over(whole_series()).cast(MONEY_TOTAL),
@@ -95,6 +91,59 @@ def revenue_anomalies(
     return scored.where(distances[side] >= z - Z_SCORE_SLACK).orderBy("day")
 
 
+def revenue_anomalies(
+    sessions: DataFrame, z: float = 3, side: Literal["both", "high", "low"] = "both"
+) -> DataFrame:
+    """Dates whose net revenue lies at least `z` population deviations from the mean of all dates.
+
+    Only dates with sessions take part. Constant revenue gives no rows.
+    """
+    return _outliers(_daily_revenue(sessions), z, side)
+
+
+def revenue_anomaly_drivers(
+    players: DataFrame,
+    sessions: DataFrame,
+    dimensions: Sequence[str] = ("source", "device", "country", "game_played"),
+    z: float = 3,
+) -> DataFrame:
+    """For each of the `revenue_anomalies`, what every segment of every dimension contributed to it.
+
+    Columns: day, dimension, segment, revenue, usual_revenue (its mean over all dates with sessions),
+    excess, and pct_of_deviation, which adds up to 100 within a day and dimension. Dimensions are
+    columns of either table; a user who is not in `players` has the null segment.
+    """
+    series = materialize(_daily_revenue(sessions), "daily-revenue")
+    n_days, total = series.agg(F.count("*"), money_sum("revenue")).first()
+    anomalies = _outliers(series, z, "both").select("day", F.col("revenue").alias("day_revenue"))
+
+    # All ordinary dates become one null date, so a user has few rows by the time they meet the players.
+    dated = sessions.withColumn("day", day_of("session_start")).join(F.broadcast(anomalies), "day", "left")
+    own = [name for name in dimensions if name in sessions.columns]
+    by_user = dated.groupBy("user_id", *own, F.when(F.isnotnull("day_revenue"), F.col("day")).alias("day"))
+    stacked = by_user.agg(F.sum("revenue").alias("revenue")).join(players, "user_id", "left")
+    cells = stacked.unpivot(["day", "revenue"], list(dimensions), "dimension", "segment")
+    cells = cells.groupBy("dimension", "segment", "day").agg(money_sum("revenue").alias("revenue"))
+    segments = cells.groupBy("dimension", "segment").agg(
+        money_sum("revenue").alias("total"),
+        F.map_from_entries(F.collect_list(F.when(F.isnotnull("day"), F.struct("day", "revenue")))).alias("by_day"),
+    )
+
+    every_anomaly = anomalies.select(F.collect_list(F.struct("day", "day_revenue"))).scalar()
+    rows = segments.withColumn("anomalies", every_anomaly).select(*segments.columns, F.inline("anomalies"))
+    revenue, days = money_or_zero(F.try_element_at("by_day", "day")), F.lit(n_days)
+    excess_times_days = revenue * days - F.col("total")
+    return rows.select(
+        "day",
+        "dimension",
+        "segment",
+        revenue.alias("revenue"),
+        ratio("total", days, 2).alias("usual_revenue"),
+        ratio(excess_times_days, days, 2).alias("excess"),
+        percent(excess_times_days, F.col("day_revenue") * days - total).alias("pct_of_deviation"),
+    )
+
+
 def revenue_anomalies_iterated(sessions: DataFrame, by: str = "game_played", z: float = 3) -> DataFrame:
     """Anomalous dates per value of `by`, retesting what remains so large outliers hide no others.
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators import cohorts
 from playtally.plans import sql
-from playtally.sources.dataset import Dataset
+from playtally.sources.dataset import Dataset, Location
 from playtally.storage.scratch import materialize
 
 
-def cohort_retention(spark: SparkSession, location: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, location: Location) -> DataFrame:
     """Day-1, day-7 and day-30 retention of each daily cohort."""
     data = Dataset(spark, location)
     return cohorts.cohort_retention(data.players, data.sessions).drop("cohort_size")
@@ -27,7 +27,7 @@ FROM players LEFT JOIN {sql.PLAYS} USING (user_id) GROUP BY registration_date
 """
 
 
-def cohort_retention_mature(spark: SparkSession, location: str) -> DataFrame:
+def cohort_retention_mature(spark: SparkSession, location: Location) -> DataFrame:
     """Daily cohort retention in which a day not yet observed is null rather than 0."""
     data = Dataset(spark, location)
     return cohorts.cohort_retention(data.players, data.sessions, mask_immature=True)
@@ -42,7 +42,7 @@ JOIN (SELECT registration_date, count(*) AS cohort_size, {sql.LAST_PLAY_DAY} - r
 """
 
 
-def weekly_retention(spark: SparkSession, location: str) -> DataFrame:
+def weekly_retention(spark: SparkSession, location: Location) -> DataFrame:
     """Retention by registration week and week of life, one row per heatmap cell."""
     data = Dataset(spark, location)
     return cohorts.weekly_retention(data.players, data.sessions)
@@ -58,12 +58,12 @@ JOIN {sql.PLAYS} USING (user_id) WHERE day >= registration_date GROUP BY 1, 2, 3
 """
 
 
-def weekly_retention_matrix(spark: SparkSession, location: str) -> DataFrame:
+def weekly_retention_matrix(spark: SparkSession, location: Location) -> DataFrame:
     """The retention heatmap: a row per registration week and a column per week of life."""
     return cohorts.retention_matrix(materialize(weekly_retention(spark, location), "retention-cells"))
 
 
-def cohort_ltv(spark: SparkSession, location: str) -> DataFrame:
+def cohort_ltv(spark: SparkSession, location: Location) -> DataFrame:
     """Each daily cohort's 30-day purchases per purchaser."""
     data = Dataset(spark, location)
     return cohorts.cohort_ltv(data.players, data.events)
@@ -76,7 +76,7 @@ FROM players JOIN {sql.PURCHASES} USING (user_id) WHERE day - registration_date
 """
 
 
-def cohort_ltv_per_user(spark: SparkSession, location: str) -> DataFrame:
+def cohort_ltv_per_user(spark: SparkSession, location: Location) -> DataFrame:
     """Each daily cohort's 30-day purchases per registered user, which is what an install is worth."""
     data = Dataset(spark, location)
     return cohorts.cohort_ltv(data.players, data.events, per="user")
@@ -90,7 +90,7 @@ FROM (SELECT registration_date, {sql.total("amount", "day - registration_date <
 """
 
 
-def cohort_ltv_curve(spark: SparkSession, location: str) -> DataFrame:
+def cohort_ltv_curve(spark: SparkSession, location: Location) -> DataFrame:
     """Purchases per user after 7 to 90 days, by registration week and acquisition source."""
     data = Dataset(spark, location)
     return cohorts.cohort_ltv_curve(data.players, data.events)
@@ -107,7 +107,7 @@ FROM (SELECT cohort_week, source, horizon_days, count(DISTINCT user_id) AS users
 """
 
 
-def retention_curve_fit(spark: SparkSession, location: str) -> DataFrame:
+def retention_curve_fit(spark: SparkSession, location: Location) -> DataFrame:
     """A power-law retention curve per acquisition source, projected to day 90."""
     data = Dataset(spark, location)
     return cohorts.retention_curve_fit(data.players, data.sessions)

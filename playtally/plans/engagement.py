@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators import engagement, sketches
 from playtally.plans import sql
-from playtally.sources.dataset import Dataset
+from playtally.sources.dataset import Dataset, Location
 from playtally.storage.scratch import scratch_folder
 from playtally.storage.versioned import VersionedTable
 
 
-def daily_registrations(spark: SparkSession, location: str) -> DataFrame:
+def daily_registrations(spark: SparkSession, location: Location) -> DataFrame:
     """New users per registration date."""
     return engagement.daily_registrations(Dataset(spark, location).players)
 
@@ -19,7 +19,7 @@ def daily_registrations(spark: SparkSession, location: str) -> DataFrame:
 DAILY_REGISTRATIONS_SQL = "SELECT registration_date, count(*) AS new_users FROM players GROUP BY ALL"
 
 
-def top_countries(spark: SparkSession, location: str) -> DataFrame:
+def top_countries(spark: SparkSession, location: Location) -> DataFrame:
     """The ten countries with the most users."""
     return engagement.top_countries(Dataset(spark, location).players)
 
@@ -29,7 +29,7 @@ SELECT country, count(*) AS users FROM players GROUP BY ALL ORDER BY users DESC,
 """
 
 
-def dau(spark: SparkSession, location: str) -> DataFrame:
+def dau(spark: SparkSession, location: Location) -> DataFrame:
     """Daily active users."""
     return engagement.dau(Dataset(spark, location).sessions)
 
@@ -37,7 +37,7 @@ def dau(spark: SparkSession, location: str) -> DataFrame:
 DAU_SQL = f"SELECT day, count(DISTINCT user_id) AS dau FROM {sql.PLAYS} GROUP BY ALL"
 
 
-def mau(spark: SparkSession, location: str) -> DataFrame:
+def mau(spark: SparkSession, location: Location) -> DataFrame:
     """Monthly active users."""
     return engagement.mau(Dataset(spark, location).sessions)
 
@@ -45,7 +45,7 @@ def mau(spark: SparkSession, location: str) -> DataFrame:
 MAU_SQL = f"SELECT month, count(DISTINCT user_id) AS mau FROM {sql.PLAYS} GROUP BY ALL"
 
 
-def stickiness(spark: SparkSession, location: str) -> DataFrame:
+def stickiness(spark: SparkSession, location: Location) -> DataFrame:
     """Each month's mean daily active users over its monthly active users."""
     return engagement.stickiness(Dataset(spark, location).sessions)
 
@@ -58,7 +58,7 @@ FROM (SELECT month, {sql.ratio("count(DISTINCT (day, user_id))", "count(DISTINCT
 """
 
 
-def avg_session_minutes(spark: SparkSession, location: str) -> DataFrame:
+def avg_session_minutes(spark: SparkSession, location: Location) -> DataFrame:
     """The mean session length of each game."""
     return engagement.avg_session_minutes(Dataset(spark, location).sessions)
 
@@ -68,7 +68,7 @@ SELECT game_played, avg({sql.SESSION_MINUTES}) AS avg_minutes FROM play_sessions
 """
 
 
-def daily_event_counts(spark: SparkSession, location: str) -> DataFrame:
+def daily_event_counts(spark: SparkSession, location: Location) -> DataFrame:
     """Money events of each type per day."""
     return engagement.daily_event_counts(Dataset(spark, location).events)
 
@@ -76,7 +76,7 @@ def daily_event_counts(spark: SparkSession, location: str) -> DataFrame:
 DAILY_EVENT_COUNTS_SQL = f"SELECT event_type, day, count(*) AS events FROM {sql.MONEY} GROUP BY ALL"
 
 
-def churned_users(spark: SparkSession, location: str) -> DataFrame:
+def churned_users(spark: SparkSession, location: Location) -> DataFrame:
     """Users who once played but have been away for more than 14 days."""
     return engagement.churned_users(Dataset(spark, location).sessions)
 
@@ -87,7 +87,7 @@ HAVING {sql.LAST_PLAY_DAY} - max(day) > 14
 """
 
 
-def rolling_active_users(spark: SparkSession, location: str) -> DataFrame:
+def rolling_active_users(spark: SparkSession, location: Location) -> DataFrame:
     """Exact daily, trailing 7-day and trailing 30-day active users for every date."""
     return engagement.rolling_active_users(Dataset(spark, location).sessions)
 
@@ -101,7 +101,7 @@ FROM (SELECT c.day, count(DISTINCT user_id) FILTER (p.day = c.day) AS dau,
 """
 
 
-def weekly_user_flow(spark: SparkSession, location: str) -> DataFrame:
+def weekly_user_flow(spark: SparkSession, location: Location) -> DataFrame:
     """Each week's new, retained, returned and lapsed users."""
     return engagement.weekly_user_flow(Dataset(spark, location).sessions)
 
@@ -121,7 +121,7 @@ LEFT JOIN states USING (week) GROUP BY week
 """
 
 
-def approx_active_users(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def approx_active_users(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """Store a sketch per source and day, and estimate rolling active users from the sketches alone."""
     data = Dataset(spark, location)
     stored = VersionedTable(spark, f"{output or scratch_folder(spark, 'sketches')}/daily_user_sketches")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.functions.dates import month_of
 from playtally.operators import funnels
 from playtally.plans import sql
-from playtally.sources.dataset import Dataset
+from playtally.sources.dataset import Dataset, Location
 
 _FIRST_STEPS = f"""
 (SELECT *, (SELECT min(session_start) FROM play_sessions WHERE user_id = p.user_id) AS played,
@@ -32,7 +32,7 @@ _STEP_MEDIANS = f"""
 """
 
 
-def activation_funnel(spark: SparkSession, location: str) -> DataFrame:
+def activation_funnel(spark: SparkSession, location: Location) -> DataFrame:
     """One row: the percent of players reaching each step, in any order, and the median times."""
     data = Dataset(spark, location)
     funnel = funnels.activation_funnel(data.players, data.sessions, data.events)
@@ -45,7 +45,7 @@ FROM (SELECT {_STEP_COUNTS}, {_STEP_MEDIANS} FROM {_FIRST_STEPS})
 """
 
 
-def activation_funnel_ordered(spark: SparkSession, location: str) -> DataFrame:
+def activation_funnel_ordered(spark: SparkSession, location: Location) -> DataFrame:
     """The funnel per registration month, counting a step only if it follows the previous one."""
     data = Dataset(spark, location)
     players = data.players.withColumn("cohort_month", month_of("registration_date"))
@@ -66,7 +66,7 @@ FROM third_step GROUP BY 1
 """
 
 
-def funnel_by_source(spark: SparkSession, location: str) -> DataFrame:
+def funnel_by_source(spark: SparkSession, location: Location) -> DataFrame:
     """Conversion from registration to session to purchase per acquisition source."""
     data = Dataset(spark, location)
     return funnels.funnel_by_source(data.players, data.sessions, data.events)
@@ -75,7 +75,7 @@ def funnel_by_source(spark: SparkSession, location: str) -> DataFrame:
 FUNNEL_BY_SOURCE_SQL = f"SELECT source, {_STEP_COUNTS} FROM {_FIRST_STEPS} GROUP BY source"
 
 
-def user_milestones(spark: SparkSession, location: str) -> DataFrame:
+def user_milestones(spark: SparkSession, location: Location) -> DataFrame:
     """Each player's first session date, first purchase date and days to first purchase."""
     data = Dataset(spark, location)
     return funnels.user_milestones(data.players, data.sessions, data.events)

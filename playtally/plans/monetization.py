@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.operators import monetization
 from playtally.plans import sql
 from playtally.plans.engagement import DAU_SQL
-from playtally.sources.dataset import Dataset
+from playtally.sources.dataset import Dataset, Location
 
 
-def top_games(spark: SparkSession, location: str) -> DataFrame:
+def top_games(spark: SparkSession, location: Location) -> DataFrame:
     """The five games with the highest net revenue."""
     return monetization.top_games(Dataset(spark, location).sessions)
 
@@ -20,7 +20,7 @@ SELECT game_played, {sql.total("revenue")} AS revenue FROM play_sessions GROUP B
 """
 
 
-def paying_users(spark: SparkSession, location: str) -> DataFrame:
+def paying_users(spark: SparkSession, location: Location) -> DataFrame:
     """How many users ever deposited or purchased."""
     return monetization.paying_users(Dataset(spark, location).events)
 
@@ -30,7 +30,7 @@ SELECT count(DISTINCT user_id) FILTER (event_type IN ('deposit', 'purchase')) AS
 """
 
 
-def recent_spenders(spark: SparkSession, location: str) -> DataFrame:
+def recent_spenders(spark: SparkSession, location: Location) -> DataFrame:
     """Users whose purchases on the data's last eight dates reach 100."""
     return monetization.recent_spenders(Dataset(spark, location).events)
 
@@ -41,7 +41,7 @@ WHERE {sql.LAST_EVENT_DAY} - day <= 7 GROUP BY user_id HAVING sum(p.amount) >= 1
 """
 
 
-def recent_spenders_strict(spark: SparkSession, location: str) -> DataFrame:
+def recent_spenders_strict(spark: SparkSession, location: Location) -> DataFrame:
     """Users whose purchases on exactly the data's last seven dates exceed 100."""
     return monetization.recent_spenders(Dataset(spark, location).events, lookback_days=6, strict=True)
 
@@ -52,7 +52,7 @@ WHERE {sql.LAST_EVENT_DAY} - day < 7 GROUP BY user_id HAVING sum(p.amount) > 100
 """
 
 
-def first_deposit(spark: SparkSession, location: str) -> DataFrame:
+def first_deposit(spark: SparkSession, location: Location) -> DataFrame:
     """Each player's first deposit date and the days it took."""
     data = Dataset(spark, location)
     return monetization.first_deposit(data.players, data.events)
@@ -65,7 +65,7 @@ FROM players LEFT JOIN {sql.MONEY} USING (user_id) GROUP BY 1, 2
 """
 
 
-def deposit_conversion(spark: SparkSession, location: str) -> DataFrame:
+def deposit_conversion(spark: SparkSession, location: Location) -> DataFrame:
     """Per acquisition source, the share of players who deposit within seven days."""
     data = Dataset(spark, location)
     return monetization.deposit_conversion(data.players, data.events)
@@ -78,7 +78,7 @@ FROM (SELECT source, count(*) AS users, nullif(count(*) FILTER (days_to_deposit
 """
 
 
-def time_to_deposit(spark: SparkSession, location: str) -> DataFrame:
+def time_to_deposit(spark: SparkSession, location: Location) -> DataFrame:
     """How each source's deposit conversion builds up by day of life, allowing for young players."""
     data = Dataset(spark, location)
     return monetization.time_to_deposit(data.players, data.events)
@@ -97,7 +97,7 @@ FROM (SELECT source, d.life_day, count(*) AS at_risk,
 """
 
 
-def payer_conversion(spark: SparkSession, location: str) -> DataFrame:
+def payer_conversion(spark: SparkSession, location: Location) -> DataFrame:
     """Each day's purchasers as a ratio of its active users."""
     data = Dataset(spark, location)
     return monetization.payer_conversion(data.sessions, data.events)
@@ -110,7 +110,7 @@ FROM ({DAU_SQL}) LEFT JOIN {sql.PURCHASES} USING (day) GROUP BY day, dau
 """
 
 
-def payer_conversion_active(spark: SparkSession, location: str) -> DataFrame:
+def payer_conversion_active(spark: SparkSession, location: Location) -> DataFrame:
     """The share of each day's active users who also purchased that day."""
     data = Dataset(spark, location)
     return monetization.payer_conversion(data.sessions, data.events, active_only=True)
@@ -123,7 +123,7 @@ LEFT JOIN (SELECT DISTINCT day, user_id, true AS paid FROM {sql.PURCHASES}) USIN
 """
 
 
-def arppu(spark: SparkSession, location: str) -> DataFrame:
+def arppu(spark: SparkSession, location: Location) -> DataFrame:
     """Each month's purchases per paying user."""
     return monetization.arppu(Dataset(spark, location).events)
 
@@ -135,7 +135,7 @@ count(DISTINCT user_id) AS payers, {sql.total("amount")} AS purchase_amount,
 ARPPU_SQL = f"SELECT month, {_PER_PAYER} FROM {sql.PURCHASES} GROUP BY month"
 
 
-def arpdau(spark: SparkSession, location: str) -> DataFrame:
+def arpdau(spark: SparkSession, location: Location) -> DataFrame:
     """Each day's purchases per active user."""
     data = Dataset(spark, location)
     return monetization.arpdau(data.sessions, data.events)
@@ -147,7 +147,7 @@ FROM ({DAU_SQL}) LEFT JOIN {sql.PURCHASES} USING (day) GROUP BY day, dau
 """
 
 
-def revenue_mix(spark: SparkSession, location: str) -> DataFrame:
+def revenue_mix(spark: SparkSession, location: Location) -> DataFrame:
     """Net revenue by source and device, with each segment's monthly and overall share."""
     data = Dataset(spark, location)
     return monetization.revenue_mix(data.players, data.sessions)
@@ -168,7 +168,7 @@ FROM totals
 """
 
 
-def spend_concentration(spark: SparkSession, location: str) -> DataFrame:
+def spend_concentration(spark: SparkSession, location: Location) -> DataFrame:
     """How much of all purchases each tenth of the purchasers accounts for."""
     return monetization.spend_concentration(Dataset(spark, location).events)
 
@@ -182,7 +182,7 @@ GROUP BY tier, overall
 """
 
 
-def purchases_by_game(spark: SparkSession, location: str) -> DataFrame:
+def purchases_by_game(spark: SparkSession, location: Location) -> DataFrame:
     """Purchases attributed to the game being played, with their value per payer."""
     data = Dataset(spark, location)
     return monetization.purchases_by_game(data.sessions, data.events)

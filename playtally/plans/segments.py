@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators import segments
 from playtally.plans import sql
-from playtally.sources.dataset import Dataset
+from playtally.sources.dataset import Dataset, Location
 
 # The closing date of the standard reports. Pinning it keeps their scores reproducible.
 REPORTING_DATE = date(2025, 11, 26)
 
 
-def rfm_scores(spark: SparkSession, location: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def rfm_scores(spark: SparkSession, location: Location, as_of: date = REPORTING_DATE) -> DataFrame:
     """Every player's quintiles of recency, frequency and spend; missing activity sorts highest."""
     data = Dataset(spark, location)
     scores = segments.rfm_scores(data.players, data.sessions, data.events, as_of)
@@ -38,7 +38,7 @@ concat(r_score, f_score, m_score) AS rfm_score
 RFM_SCORES_SQL = f"SELECT user_id, {_QUINTILES} FROM {_MEASURES}"
 
 
-def rfm_scores_inactive_lowest(spark: SparkSession, location: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def rfm_scores_inactive_lowest(spark: SparkSession, location: Location, as_of: date = REPORTING_DATE) -> DataFrame:
     """Recency, frequency and spend with quintiles fit for targeting: inactivity counts as zero."""
     data = Dataset(spark, location)
     return segments.rfm_scores(data.players, data.sessions, data.events, as_of, inactive_lowest=True)
@@ -50,13 +50,13 @@ FROM (SELECT * REPLACE (coalesce(frequency, 0) AS frequency, coalesce(monetary,
 """
 
 
-def approx_rfm_scores(spark: SparkSession, location: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def approx_rfm_scores(spark: SparkSession, location: Location, as_of: date = REPORTING_DATE) -> DataFrame:
     """Recency, frequency and spend scored against estimated quintile limits; equal values score alike."""
     data = Dataset(spark, location)
     return segments.approx_rfm_scores(data.players, data.sessions, data.events, as_of)
 
 
-def player_summary(spark: SparkSession, location: str) -> DataFrame:
+def player_summary(spark: SparkSession, location: Location) -> DataFrame:
     """One lifetime record per player: activity, favourite game, money by type and churn state."""
     data = Dataset(spark, location)
     return segments.player_summary(data.players, data.sessions, data.events)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators import timeseries
 from playtally.plans import sql
-from playtally.sources.dataset import Dataset
+from playtally.sources.dataset import Dataset, Location
 
 
-def kpi_trends(spark: SparkSession, location: str) -> DataFrame:
+def kpi_trends(spark: SparkSession, location: Location) -> DataFrame:
     """The gap-free daily series of active users, revenue and trailing 7-day revenue."""
     return timeseries.kpi_trends(Dataset(spark, location).sessions)
 
@@ -21,7 +21,7 @@ FROM {sql.PLAY_CALENDAR} c LEFT JOIN {sql.PLAYS} p ON p.day BETWEEN c.day - 6 AN
 """
 
 
-def rolling_revenue(spark: SparkSession, location: str) -> DataFrame:
+def rolling_revenue(spark: SparkSession, location: Location) -> DataFrame:
     """The platform's trailing 7-day net revenue for every date."""
     return timeseries.rolling_revenue(Dataset(spark, location).sessions)
 
@@ -29,7 +29,7 @@ def rolling_revenue(spark: SparkSession, location: str) -> DataFrame:
 ROLLING_REVENUE_SQL = f"SELECT day, rolling_revenue FROM ({KPI_TRENDS_SQL})"
 
 
-def rolling_user_purchases(spark: SparkSession, location: str) -> DataFrame:
+def rolling_user_purchases(spark: SparkSession, location: Location) -> DataFrame:
     """Each buyer's trailing 7-day purchases for every date of their purchasing span."""
     return timeseries.rolling_user_purchases(Dataset(spark, location).events)
 
@@ -42,7 +42,7 @@ LEFT JOIN {sql.PURCHASES} p ON p.user_id = c.user_id AND p.day BETWEEN c.day - 6
 """
 
 
-def revenue_anomalies(spark: SparkSession, location: str) -> DataFrame:
+def revenue_anomalies(spark: SparkSession, location: Location) -> DataFrame:
     """Days whose net revenue lies at least three standard deviations from the mean."""
     return timeseries.revenue_anomalies(Dataset(spark, location).sessions)
 
@@ -55,7 +55,7 @@ QUALIFY sigma > 0 AND abs(z_score) >= 3 - 1e-12
 """
 
 
-def revenue_spikes(spark: SparkSession, location: str) -> DataFrame:
+def revenue_spikes(spark: SparkSession, location: Location) -> DataFrame:
     """Days whose net revenue lies at least three standard deviations above the mean."""
     return timeseries.revenue_anomalies(Dataset(spark, location).sessions, side="high")
 
@@ -63,7 +63,29 @@ def revenue_spikes(spark: SparkSession, location: str) -> DataFrame:
 REVENUE_SPIKES_SQL = f"FROM ({REVENUE_ANOMALIES_SQL}) WHERE z_score > 0"
 
 
-def revenue_anomalies_iterated(spark: SparkSession, location: str) -> DataFrame:
+def revenue_anomaly_drivers(spark: SparkSession, location: Location) -> DataFrame:
+    """How much each source, device, country and game contributed to each anomalous revenue day."""
+    data = Dataset(spark, location)
+    return timeseries.revenue_anomaly_drivers(data.players, data.sessions)
+
+
+REVENUE_ANOMALY_DRIVERS_SQL = f"""
+WITH segmented AS (
+    SELECT day, revenue, unnest(['source', 'device', 'country', 'game_played']) AS dimension,
+           unnest([source, device, country, game_played]) AS segment
+    FROM {sql.PLAYS} LEFT JOIN players USING (user_id)),
+cells AS (
+    SELECT a.day, dimension, segment, a.revenue AS day_revenue, {sql.total("s.revenue", "s.day = a.day")} AS revenue,
+           sum(s.revenue) AS total
+    FROM ({REVENUE_ANOMALIES_SQL}) a, segmented s GROUP BY 1, 2, 3, 4)
+SELECT day, dimension, segment, revenue, {sql.ratio("total", "n", 2)} AS usual_revenue,
+       {sql.ratio("revenue * n - total", "n", 2)} AS excess,
+       {sql.ratio("100 * (revenue * n - total)", "day_revenue * n - overall", 2)} AS pct_of_deviation
+FROM cells, (SELECT count(DISTINCT day)::INT AS n, sum(revenue) AS overall FROM {sql.PLAYS})
+"""
+
+
+def revenue_anomalies_iterated(spark: SparkSession, location: Location) -> DataFrame:
     """Each game's anomalous days, repeating the three-sigma test until it removes nothing."""
     return timeseries.revenue_anomalies_iterated(Dataset(spark, location).sessions)
 

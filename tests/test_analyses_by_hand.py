@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from playtally.operators import cohorts, engagement, funnels, kpis, monetization, profiling, segments, timeseries
+from playtally.operators.timelines import game_transitions, peak_concurrency
 from playtally.schemas import EVENTS, PLAYERS, SESSIONS
 from tests.support import frame, plain
 
@@ -144,6 +145,10 @@ class TestCohorts:
             ("2025-05-05", 2, None, None, None, "0.50000", None),
         ]
 
+    def test_a_session_in_the_far_future_adds_only_one_column(self, small):
+        sessions = frame(small.spark, SESSIONS, [(1, 1, "2052-05-01", "2052-05-01", "", "0")])
+        assert cohorts.retention_matrix(cohorts.weekly_retention(small.players, sessions)).columns[2:] == ["week_1408"]
+
     def test_ltv_takes_day_29_but_not_day_30(self, small):
         per_payer = cohorts.cohort_ltv(small.players, small.events)
         per_user = cohorts.cohort_ltv(small.players, small.events, per="user")
@@ -243,3 +248,34 @@ def test_unknown_options_are_refused(small):
         cohorts.cohort_ltv(small.players, small.events, per="head")
     with pytest.raises(ValueError, match="side must be"):
         timeseries.revenue_anomalies(small.sessions, side="up")
+
+
+class TestTimelines:
+    @pytest.fixture
+    def sessions(self, spark):
+        rows = [
+            (1, "2025-05-01 12:00", "2025-05-03 06:00", "slots"),
+            (1, "2025-05-01 12:00", "2025-05-01 13:00", "poker"),
+            (2, "2025-05-01 18:00", "2025-05-01 21:00", "slots"),
+            (2, "2025-05-01 21:00", "2025-05-02 00:00", "poker"),
+            (3, "2025-05-05 12:00", "2025-05-07 00:00", "slots"),
+            (4, "2025-05-09 12:00", "2025-05-09 12:00", ""),
+        ]
+        return frame(spark, SESSIONS, [(number, *row, "0") for number, row in enumerate(rows)])
+
+    def test_a_user_is_online_once_and_no_longer_at_the_end_of_a_session(self, sessions):
+        assert keyed(peak_concurrency(sessions)) == {
+            "2025-05-01": (2, 2, "2025-05-01 18:00:00", 0.75),
+            "2025-05-02": (1, 1, "2025-05-02 00:00:00", 1.0),
+            "2025-05-03": (1, 1, "2025-05-03 00:00:00", 0.25),
+            "2025-05-05": (1, 1, "2025-05-05 12:00:00", 0.5),
+            "2025-05-06": (1, 1, "2025-05-06 00:00:00", 1.0),
+        }
+
+    def test_every_session_makes_one_transition(self, sessions):
+        assert set(plain(game_transitions(sessions))) == {
+            ("slots", "poker", 2, 2, "0.66667", 90.0),
+            ("slots", None, 1, 1, "0.33333", None),
+            ("poker", None, 2, 2, "1.00000", None),
+            ("", None, 1, 1, "1.00000", None),
+        }
