@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators import engagement, experiments, profiling
-from playtally.operators.bootstrap import ab_bootstrap
+from playtally.operators.bootstrap import ITERATIONS, ab_bootstrap
 from playtally.operators.frames import stack, stack_labelled
 from playtally.parallel import run_for_each
 from playtally.schemas import FACT_TABLES, STORED_TABLES
@@ -29,23 +29,26 @@ def read_report(spark: SparkSession, output: str, name: str) -> DataFrame:
 class ReportRun:
     """One run of a reporting job in an output folder.
 
-    A run ends by writing its summary, and takes the number after the last summary. So a rerun gets
-    a new number and replaces every report, while a restart after a stop gets the same number again
-    and skips the reports already written under it.
+    Each report notes the run that wrote it: the `job`, the fingerprint of its `data`, and the number
+    of runs completed before. A restart after a stop skips a report only if all three are the same.
+    A rerun, or a restart on other or changed tables, replaces every report.
     """
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        self.spark = spark
+    def __init__(self, job: str, data: Dataset, output: str) -> None:
+        self.spark = data.spark
         self.output = require_path(output, "output folder")
-        self._summary = VersionedTable(spark, f"{self.output}/{SUMMARY}")
+        self._summary = VersionedTable(self.spark, f"{self.output}/{SUMMARY}")
         self._reports: dict[str, VersionedTable] = {}
-        self.number = self._summary.latest_number() + 1
+        self._identity = {"job": job, "input": data.fingerprint(), "run": self._summary.latest_number() + 1}
 
     def write(self, builders: Mapping[str, Callable[[], DataFrame]]) -> None:
         """Build and write, side by side, those of the reports that this run has not written yet."""
+
+        def build(name: str) -> None:
+            self._reports[name].replace(builders[name](), notes=self._identity)
+
         self._reports |= {name: VersionedTable(self.spark, f"{self.output}/{name}") for name in builders}
-        unfinished = [name for name in builders if self._reports[name].latest_number() < self.number]
-        run_for_each(self.spark, lambda name: self._reports[name].replace(builders[name](), self.number), unfinished)
+        run_for_each(self.spark, build, [name for name in builders if self._reports[name].notes() != self._identity])
 
     def read(self, name: str) -> DataFrame:
         """A report of this run, read back from storage."""
@@ -54,28 +57,39 @@ class ReportRun:
     def finish(self) -> DataFrame:
         """Complete the run. Returns report and row_count, counted from the written tables."""
         counts = {name: self.read(name).agg(F.count("*").alias("row_count")) for name in self._reports}
-        self._summary.replace(stack_labelled(counts, "report"), self.number)
+        self._summary.replace(stack_labelled(counts, "report"), notes=self._identity)
         return self._summary.read()
 
 
 def run_reports(
-    spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], output: str, shared: Sequence[DataFrame] = ()
+    data: Dataset, builders: Mapping[str, Callable[[], DataFrame]], output: str, shared: Sequence[DataFrame] = ()
 ) -> DataFrame:
     """Write independent reports as one restartable run and return their row counts.
 
-    `shared` lists small results that several reports are built on. They are cached for the run, and
+    `shared` lists results that several reports are built on. They are cached for the run, and
     Spark then computes each once, if an unfinished report needs it.
     """
-    run = ReportRun(spark, output)
+    run = ReportRun(", ".join(builders), data, output)
     with ExitStack() as cleanup:
         # Lets a cached result's partitions be merged to fit its size, as an uncached one's would be.
-        with default_settings(spark, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        with default_settings(data.spark, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
             for rows in shared:
                 cleanup.callback(rows.persist().unpersist)
         run.write(builders)
     return run.finish()
 
 
+def write_with_report(
+    data: Dataset, output: str, name: str, fit: Callable[[], DataFrame], report: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Write a model's results as `name` and, computed from those very rows, its `report`. Returns the results."""
+    run = ReportRun(name, data, output)
+    run.write({name: fit})
+    run.write({report.__name__: lambda: report(run.read(name))})
+    run.finish()
+    return run.read(name)
+
+
 def declared_columns(data: Dataset) -> DataFrame:
     """`column_profile` of the declared columns of each stored table, labelled with table_name."""
     return stack_labelled(
@@ -103,7 +117,7 @@ def profile_dataset(data: Dataset, output: str) -> DataFrame:
     def column_profile() -> DataFrame:
         return columns.join(money_statistics(data).drop("value_count"), ["table_name", "column_name"], "left")
 
-    run = ReportRun(data.spark, output)
+    run = ReportRun("profile", data, output)
     run.write(
         {
             "column_profile": column_profile,
@@ -131,7 +145,7 @@ def _readout(metric: DataFrame, split: DataFrame, guardrails: DataFrame) -> Data
     )
 
 
-def ab_readout(data: Dataset, output: str) -> DataFrame:
+def ab_readout(data: Dataset, output: str, iterations: int = ITERATIONS) -> DataFrame:
     """Evaluate every A/B test and return the readout, one row per test.
 
     Writes excluded_assignments, split_check, participant_metric, guardrails, readout,
@@ -139,7 +153,7 @@ def ab_readout(data: Dataset, output: str) -> DataFrame:
     and events are each read once.
     """
     assignments = data.assignments
-    run = ReportRun(data.spark, output)
+    run = ReportRun(f"readout with {iterations} resamples", data, output)
     run.write(
         {
             "participant_metric": lambda: experiments.ab_user_metric(assignments, data.events),
@@ -151,7 +165,7 @@ def ab_readout(data: Dataset, output: str) -> DataFrame:
     metric = run.read("participant_metric")
     run.write(
         {
-            "uplift_interval": lambda: ab_bootstrap(metric),
+            "uplift_interval": lambda: ab_bootstrap(metric, iterations),
             "segments": lambda: experiments.ab_segments(metric, data.players),
             "readout": lambda: _readout(metric, run.read("split_check"), run.read("guardrails")),
         }

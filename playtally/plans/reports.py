@@ -8,10 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.jobs import reporting
+from playtally.operators.activity import events_by_user_day, sessions_by_user_day
+from playtally.operators.bootstrap import ITERATIONS
 from playtally.operators.engagement import daily_activity
 from playtally.plans import cohorts, engagement, experiments, funnels, monetization, profiling, segments, timeseries
 from playtally.plans.catalog import Plan, definition_sql
 from playtally.plans.storage import SCAN_TABLE_SQL
+from playtally.schemas import EVENTS, PLAYERS, SESSIONS
 from playtally.sources.dataset import Dataset
 from playtally.storage.scratch import scratch_folder
 
@@ -49,9 +52,16 @@ ADVANCED_REPORTS = (
 
 
 def _run(spark: SparkSession, location: str, output: str | None, plans: Sequence[Plan]) -> DataFrame:
-    builders = {plan.__name__: partial(plan, spark, location) for plan in plans}
-    shared = [daily_activity(Dataset(spark, location).sessions)]
-    return reporting.run_reports(spark, builders, output or scratch_folder(spark, "reports"), shared)
+    """All reports are built on one summary of each fact, but for the session lengths, which it does not keep."""
+    data = Dataset(spark, location)
+    sessions, events = sessions_by_user_day(data.sessions), events_by_user_day(data.events)
+    summarized = data.with_tables({PLAYERS: data.players, SESSIONS: sessions, EVENTS: events})
+    builders = {
+        plan.__name__: partial(plan, spark, data if plan is engagement.avg_session_minutes else summarized)
+        for plan in plans
+    }
+    shared = [sessions, events, daily_activity(sessions)]
+    return reporting.run_reports(data, builders, output or scratch_folder(spark, "reports"), shared)
 
 
 def _row_counts_sql(plans: Sequence[Plan]) -> str:
@@ -97,9 +107,11 @@ LEFT JOIN ({profiling.DESCRIBE_COLUMN_SQL}) d USING (table_name, column_name)
 """
 
 
-def ab_readout(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def ab_readout(
+    spark: SparkSession, location: str, output: str | None = None, iterations: int = ITERATIONS
+) -> DataFrame:
     """Write the full evaluation of every A/B test, and return its one-row-per-test readout."""
-    return reporting.ab_readout(Dataset(spark, location), output or scratch_folder(spark, "readout"))
+    return reporting.ab_readout(Dataset(spark, location), output or scratch_folder(spark, "readout"), iterations)
 
 
 AB_READOUT_SQL = f"""

@@ -1,10 +1,13 @@
 """The shape of the executed plans: what is scanned, what is shuffled and what stays in the JVM."""
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from playtally.plans.catalog import all_plans
+from playtally.schemas import FACT_TABLES
 from tests.support import executed_plan, settings
 
 PLANS = all_plans()
@@ -54,3 +57,28 @@ def test_a_scan_reads_only_the_needed_columns_and_rows(typical):
 def test_the_daily_rows_per_buyer_are_generated_after_the_last_shuffle(typical):
     plan = plan_at_scale("rolling_user_purchases", typical)
     assert plan.index("Generate explode") < min(plan.index("Exchange"), plan.index("Sort"))
+
+
+def fact_scans(run) -> tuple[int, int]:
+    """How often the writes of a job and its result scan the sessions and the events. A cached scan counts once."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        plans.append(run()._jdf.queryExecution().optimizedPlan().toString())
+    text = "\n".join(plans)
+    return tuple(
+        text.count(f"Relation [{table.key}") + bool(re.search(rf"FileScan parquet \[[^]]*{table.time_column}", text))
+        for table in FACT_TABLES
+    )
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [("basic_reports_run", (2, 1)), ("cohort_reports_run", (1, 1)), ("player_summary", (1, 1))],
+)
+def test_jobs_with_many_results_share_their_scans(small, name, scans):
+    assert fact_scans(lambda: PLANS[name](small.spark, small.location)) == scans

@@ -5,10 +5,12 @@ import pytest
 from playtally.jobs.reporting import read_report, run_reports
 from playtally.plans import engagement, experiments, profiling, reports
 from playtally.plans.catalog import definition_sql
+from playtally.schemas import PLAYERS
+from tests import datasets
 from tests.support import assert_matches_sql, assert_same_rows, stopped_while_writing
 
 
-def test_a_restart_finishes_a_run_and_a_rerun_replaces_it(spark, tmp_path):
+def test_a_restart_finishes_a_run_and_a_rerun_replaces_it(spark, small, tmp_path):
     built = []
 
     def run(rows):
@@ -16,7 +18,7 @@ def test_a_restart_finishes_a_run_and_a_rerun_replaces_it(spark, tmp_path):
             return lambda: built.append(name) or spark.range(rows)
 
         built.clear()
-        return dict(run_reports(spark, {name: builder(name) for name in "abc"}, str(tmp_path)).collect())
+        return dict(run_reports(small, {name: builder(name) for name in "abc"}, str(tmp_path)).collect())
 
     assert run(rows=1) == {"a": 1, "b": 1, "c": 1}
     with stopped_while_writing("b"):
@@ -28,6 +30,18 @@ def test_a_restart_finishes_a_run_and_a_rerun_replaces_it(spark, tmp_path):
     assert run(rows=0) == {"a": 0, "b": 0, "c": 0}
 
 
+@pytest.mark.parametrize("second_folder", ["tables", "other tables"])
+def test_a_restart_on_changed_input_rewrites_every_report(spark, tmp_path, second_folder):
+    def run(folder, players):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        data = datasets.store(spark, tmp_path / folder, {PLAYERS: datasets.SMALL[PLAYERS][:players]})
+        return dict(run_reports(data, dict.fromkeys("ab", lambda: data.players), str(tmp_path / "out")).collect())
+
+    with stopped_while_writing("b"):
+        run("tables", players=1)
+    assert run(second_folder, players=3) == {"a": 3, "b": 3}
+
+
 @pytest.mark.parametrize(
     ("job", "plans"),
     [
@@ -52,7 +66,7 @@ def test_the_profile_also_writes_amounts_and_active_users(awkward, tmp_path):
 
 def test_the_readout_writes_every_part_of_the_evaluation(awkward, tmp_path):
     spark, location, output = awkward.spark, awkward.location, str(tmp_path)
-    reports.ab_readout(spark, location, output)
+    reports.ab_readout(spark, location, output, iterations=1_500)
     parts = {
         "split_check": experiments.AB_SRM_SQL,
         "participant_metric": experiments.AB_USER_METRIC_SQL,
@@ -63,7 +77,8 @@ def test_the_readout_writes_every_part_of_the_evaluation(awkward, tmp_path):
         assert_matches_sql(read_report(spark, output, name), location, query)
 
     interval = read_report(spark, output, "uplift_interval")
-    assert_same_rows(interval.collect(), experiments.ab_bootstrap(spark, location).collect())
+    assert_same_rows(interval.collect(), experiments.ab_bootstrap(spark, location, iterations=1_500).collect())
+    assert set(interval.collect()) != set(experiments.ab_bootstrap(spark, location).collect())
     excluded = read_report(spark, output, "excluded_assignments").select(*awkward.assignments.columns)
     others = f"SELECT DISTINCT * FROM ab_assignments ANTI JOIN {experiments.PARTICIPANTS} USING (test_name, user_id)"
     assert_matches_sql(excluded, location, others)
