@@ -1,11 +1,13 @@
 """Forecasting which recently active players will not come back.
 
 The forecast is made as of a cutoff in the past, so that it can be checked against what happened.
-The model learns from earlier snapshots whose outcomes were already known at that cutoff.
+The model learns from all earlier snapshots, whose outcomes were already known at that cutoff.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -13,41 +15,49 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import date_literal, day_of
 from playtally.operators.activity import latest_date, user_activity
+from playtally.operators.ranking import magnitude_band
 from playtally.storage.scratch import materialize
 
 ACTIVE_DAYS = 30
-TRAINING_SNAPSHOTS = 2
-SCORE_DECIMALS = 5
 # The ridge penalty weighs as much as this many examples, so it matters only when there are few.
 PRIOR_EXAMPLES = 5
 
 
 def snapshots(players: DataFrame, sessions: DataFrame, events: DataFrame, horizon_days: int) -> DataFrame:
-    """What was known of each recently active player at the cutoff and at earlier dates.
+    """What was known of each recently active player at the cutoff and at earlier dates, back to the first.
 
     Snapshot 0 is the cutoff, `horizon_days` before the latest session, and each further one lies
     another horizon back. `churned` tells whether the horizon after a snapshot had no session; it is
     the only column that looks past the snapshot.
     """
     last_day = date_literal(latest_date(sessions, "session_start"))
-    # A user's days are brought together before they are repeated per snapshot, not after.
-    days = (
-        user_activity(sessions, events, day_of)
-        .repartition("user_id")
-        .withColumn("snapshot", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_SNAPSHOTS))))
-        .withColumn("as_of", F.date_sub(last_day, (F.col("snapshot") + 1) * horizon_days))
-        .withColumn("ago", F.datediff("as_of", "period"))
-    )
-    ago = F.col("ago")
-    played, purchased = (F.col(name) & (ago >= 0) for name in ("played", "purchased"))
-    history = days.groupBy("user_id", "snapshot", "as_of").agg(
-        F.min(F.when(played, ago)).alias("idle_days"),
-        F.min(F.when(ago >= 0, ago)).alias("days_since_seen"),
-        F.count_if(played & (ago < 7)).alias("days_played_7"),
-        F.count_if(played & (ago < ACTIVE_DAYS)).alias("days_played_30"),
-        F.count_if(played).alias("days_played"),
-        F.count_if(purchased & (ago < ACTIVE_DAYS)).alias("days_purchased_30"),
-        (F.count_if(F.col("played") & ago.between(-horizon_days, -1)) == 0).alias("churned"),
+    day = F.struct(F.datediff(last_day, "period").alias("age"), "played", "purchased")
+    users = user_activity(sessions, events, day_of).groupBy("user_id").agg(F.collect_list(day).alias("days"))
+
+    def snapshots_that_see(day: Column) -> Column:
+        oldest = F.floor(day.age / horizon_days) - 1
+        return F.sequence(oldest - ACTIVE_DAYS // horizon_days, oldest)
+
+    # A user is repeated only for the snapshots shortly after a day on which they played.
+    nearby = F.array_distinct(F.flatten(F.transform(F.filter("days", lambda day: day.played), snapshots_that_see)))
+    repeated = users.withColumn("snapshot", F.explode(nearby.cast("array<int>"))).where("snapshot >= 0")
+    snapshot_age = (F.col("snapshot") + 1) * horizon_days
+
+    def days_ago(kind: str | None, since: int = 0, before: float = math.inf) -> Column:
+        ages = F.col("days.age") if kind is None else F.filter("days", lambda day: day[kind]).age
+        return F.filter(F.transform(ages, lambda age: age - snapshot_age), lambda ago: (ago >= since) & (ago < before))
+
+    history = repeated.select(
+        "user_id",
+        "snapshot",
+        F.date_sub(last_day, snapshot_age).alias("as_of"),
+        F.array_min(days_ago("played")).alias("idle_days"),
+        F.array_min(days_ago(None)).alias("days_since_seen"),
+        F.size(days_ago("played", before=7)).alias("days_played_7"),
+        F.size(days_ago("played", before=ACTIVE_DAYS)).alias("days_played_30"),
+        F.size(days_ago("played")).alias("days_played"),
+        F.size(days_ago("purchased", before=ACTIVE_DAYS)).alias("days_purchased_30"),
+        (F.size(days_ago("played", since=-horizon_days, before=0)) == 0).alias("churned"),
     )
     active = history.where(F.col("idle_days") < ACTIVE_DAYS).join(players, "user_id")
     return active.select(*history.columns, F.datediff("as_of", "registration_date").alias("tenure"))
@@ -83,14 +93,14 @@ def churn_prediction(players: DataFrame, sessions: DataFrame, events: DataFrame,
 def churn_quality(predictions: DataFrame) -> DataFrame:
     """One row comparing the forecast with its baselines: ranking by idle days, and the best constant.
 
-    The area under the ROC curve comes from counts per score. Probabilities are rounded to
-    `SCORE_DECIMALS` places for it, which bounds the rows of its window.
+    The area under the ROC curve is exact. It comes from counts per score, which are summed up within
+    narrow bands of scores and then across the bands, so that no task ranks all users.
     """
     error = (F.col("churn_probability") - F.col("churned").cast("double")) ** 2
     scores = predictions.select(
         "churned",
         error.alias("error"),
-        F.round("churn_probability", SCORE_DECIMALS).alias("model"),
+        F.col("churn_probability").alias("model"),
         F.col("idle_days").cast("double"),
     ).unpivot(["churned", "error"], ["model", "idle_days"], "scorer", "score")
     counts = scores.groupBy("scorer", "score").agg(
@@ -98,8 +108,15 @@ def churn_quality(predictions: DataFrame) -> DataFrame:
         F.count_if(~F.col("churned")).alias("stayed"),
         F.sum("error").alias("error"),
     )
-    outranked = F.sum("stayed").over(Window.partitionBy("scorer").orderBy("score")) - F.col("stayed") / 2
-    ranked = counts.withColumn("ordered_pairs", F.col("left") * outranked)
+    counts = counts.withColumn("band", magnitude_band("score"))
+
+    def stayed_below(order: str, *scope: str) -> Column:
+        return F.sum("stayed").over(Window.partitionBy("scorer", *scope).orderBy(order)) - F.col("stayed")
+
+    bands = counts.groupBy("scorer", "band").agg(F.sum("stayed").alias("stayed"))
+    bands = bands.select("scorer", "band", stayed_below("band").alias("in_lower_bands"))
+    outranked = F.col("in_lower_bands") + stayed_below("score", "band") + F.col("stayed") / 2
+    ranked = counts.join(bands, ["scorer", "band"]).withColumn("ordered_pairs", F.col("left") * outranked)
 
     def total(column: str, scorer: str = "model") -> Column:
         return F.sum(F.when(F.col("scorer") == scorer, F.col(column)))

@@ -3,18 +3,23 @@
 A treatment is taken to scale what a player would usually spend, by a factor that adds up over their
 device, source, country and activity before the test. Each test's factors come from an R-learner
 (Nie and Wager, Biometrika 2021): outcome and arm are both centred among players of similar earlier
-activity, and one is regressed on the other. Spark aggregates the normal equations, whose size is
-fixed, and one task per test solves them.
+activity, and one is regressed on the other. Spark reduces the participants to a few sums per
+combination of traits, and one task per test solves for a coefficient per trait value.
+
+Everything that goes into a participant's prediction is learned without their own fold.
 """
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import day_of
+from playtally.functions.statistics import normal_lower_tail, reported_p_value
 from playtally.operators.activity import user_activity
 from playtally.operators.experiments import (
     METRIC_DAYS,
@@ -30,11 +35,11 @@ from playtally.operators.skew import Lookup
 from playtally.storage.scratch import materialize
 
 FOLDS = 5
-# Trait values are hashed into this many coefficients, so the model does not grow with the data.
-SLOTS = 1_024
 ATTRIBUTES = ["device", "source", "country"]
-STRATUM = ["test_name", "activity_tier", "spend_tier"]
-TRAITS = [*ATTRIBUTES, "activity_tier", "spend_tier"]
+STRATUM = ["activity_tier", "spend_tier"]
+TRAITS = [*ATTRIBUTES, *STRATUM]
+CELL = ["test_name", "fold", *TRAITS]
+RESPONSES_DIFFER, NO_EVIDENCE = "responses_differ", "no_evidence"
 
 
 def _examples(
@@ -57,65 +62,93 @@ def _examples(
             "activity_tier": F.ceil(F.log2(F.col("prior_active_days") + 1)),
             "spend_tier": F.ceil(F.log10(F.greatest("prior_amount", F.lit(0)) + 1)),
             "fold": F.pmod(F.hash("user_id"), F.lit(FOLDS)),
-            "treated": (F.col("test_group") == TREATMENT).cast("double"),
+            "treated": (F.col("test_group") == TREATMENT).cast("int"),
         }
     )
 
 
-def _slots() -> Column:
-    """The coefficients that apply to a row: slot 0 is the test's overall effect, then one per trait."""
-    hashed = [F.pmod(F.hash(F.lit(trait), trait), F.lit(SLOTS - 1)) + 1 for trait in TRAITS]
-    return F.array(F.lit(0), *hashed)
+def _cells(examples: DataFrame) -> DataFrame:
+    """The sums from which every mean and regression below can be formed."""
+    metric = F.col("metric")
+    return examples.groupBy(*CELL).agg(
+        F.count("*").alias("users"),
+        F.sum("treated").alias("treated"),
+        F.sum(metric).cast("double").alias("spend"),
+        F.sum(metric * F.col("treated")).cast("double").alias("treated_spend"),
+        F.sum(metric.cast("double") ** 2).alias("square"),
+    )
 
 
-def _strata(examples: DataFrame) -> DataFrame:
-    """Per group of like earlier activity: its `peers`, their `usual` spend, its mean `square`, the share treated."""
-    outcome = F.col("metric").cast("double")
-    return examples.groupBy(*STRATUM).agg(
-        F.count("*").alias("peers"),
-        F.avg(outcome).alias("usual"),
-        F.avg(outcome * outcome).alias("square"),
-        F.avg("treated").alias("propensity"),
-    )
+def _held_out_fits(cells: DataFrame, trait_effect: float) -> DataFrame:
+    """Per cell, what the other folds give it: its `factor` with its `factor_error`, and its stratum's figures.
+
+    Those are the `usual` spend, its mean `square`, and the `propensity` to be treated. Cells are
+    absent if the other folds lack an arm or any spend.
+    """
+    sums = ["users", "treated", "spend", "square"]
+    results = ["usual", "square", "propensity", "factor", "factor_error"]
+
+    def fit(test: pd.DataFrame, slots: np.ndarray, fold: int) -> pd.DataFrame:
+        is_training = test["fold"] != fold
+        training = test[sums].mul(is_training, axis=0)
+        # A stratum that only the held-out fold has is taken to be like the whole test.
+        peers = training.groupby([test[name] for name in STRATUM]).transform("sum")
+        peers = peers.where(peers["users"] > 0, training.sum(), axis=1)
+        propensity, usual, square = (peers[name] / peers["users"] for name in sums[1:])
+
+        # Dividing by the stratum's mean square keeps the noise of big spenders from drowning the rest.
+        scale = (usual / square * is_training).fillna(0)
+        arm_spread = test["treated"] * (1 - 2 * propensity) + test["users"] * propensity**2
+        surplus = test["spend"] - usual * test["users"]
+        covariation = test["treated_spend"] - usual * test["treated"] - propensity * surplus
+        size, pairs = slots.max() + 1, (slots[:, :, None], slots[:, None, :])
+        gram, moment = np.zeros((size, size)), np.zeros(size)
+        np.add.at(gram, pairs, (scale * usual * arm_spread).to_numpy()[:, None, None])
+        np.add.at(moment, slots, (scale * covariation).to_numpy()[:, None])
+        if not gram[0, 0] > 0:
+            return test.iloc[:0].assign(**dict.fromkeys(results, 0.0))
+
+        # The overall effect in slot 0 is not shrunk.
+        covariance = np.linalg.inv(gram + np.diag([0, *[trait_effect**-2] * (size - 1)]))
+        factor, error = (covariance @ moment)[slots].sum(axis=1), np.sqrt(covariance[pairs].sum(axis=(1, 2)))
+        return test.assign(**dict(zip(results, (usual, square, propensity, factor, error))))[~is_training]
 
+    def fit_all_folds(test: pd.DataFrame) -> pd.DataFrame:
+        slots = [np.zeros(len(test), int)]
+        for trait in TRAITS:
+            slots.append(slots[-1].max() + 1 + pd.factorize(test[trait], sort=True, use_na_sentinel=False)[0])
+        return pd.concat(fit(test, np.column_stack(slots), fold) for fold in range(FOLDS))[[*CELL, *results]]
 
-def _normal_equations(centred: DataFrame) -> DataFrame:
-    """Per test and fold, the entries `gram` at (row, column); `moment` counts in column 0 only.
+    schema = cells.select(*CELL, *[F.lit(None).cast("double").alias(name) for name in results]).schema
+    return cells.groupBy("test_name").applyInPandas(fit_all_folds, schema)
 
-    Dividing by the stratum's mean square keeps the noise of big spenders from drowning the rest.
+
+def _verdicts(fitted: DataFrame, alpha: float) -> DataFrame:
+    """Per test, whether those with a higher held-out factor really responded more.
+
+    The outcome is regressed on the treatment and on the treatment times the factor, and the second
+    slope is tested with a robust error (Chernozhukov et al., "Generic machine learning inference on
+    heterogeneous treatment effects", 2018).
     """
     exposure = (F.col("treated") - F.col("propensity")) * F.col("usual")
-    cells = centred.groupBy("test_name", "fold", *TRAITS).agg(
-        F.sum(F.try_divide(exposure * exposure, "square")).alias("gram"),
-        F.sum(F.try_divide(exposure * (F.col("metric") - F.col("usual")), "square")).alias("moment"),
-    )
-    entries = cells.withColumn("row", F.explode(_slots())).withColumn("column", F.explode(_slots()))
-    totals = [F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("gram", "moment")]
-    return entries.groupBy("test_name", "fold", "row", "column").agg(*totals)
-
+    surprise, factor = F.col("metric").cast("double") - F.col("usual"), F.col("factor")
+    weight = F.try_divide(exposure, "square")
 
-def _held_out_coefficients(equations: DataFrame, trait_effect: float) -> DataFrame:
-    """Per test and fold, the ridge solution from the other folds; null if they lack an arm or any spend."""
+    def total(term: Column, factor_power: int) -> Column:
+        return F.sum(term * factor**factor_power)
 
-    def solve(entries: pd.DataFrame) -> pd.DataFrame:
-        used = np.unique(entries["row"])
-        # The overall effect in slot 0 is not shrunk.
-        penalty = np.diag(np.where(used == 0, 0.0, trait_effect**-2))
-        models = []
-        for fold in range(FOLDS):
-            others = entries[entries["fold"] != fold]
-            place = (np.searchsorted(used, others["row"]), np.searchsorted(used, others["column"]))
-            gram, moment = np.zeros_like(penalty), np.zeros_like(penalty)
-            np.add.at(gram, place, others["gram"].to_numpy())
-            np.add.at(moment, place, others["moment"].to_numpy())
-            coefficients = None
-            if gram[0, 0] > 0:
-                coefficients = np.zeros(SLOTS)
-                coefficients[used] = np.linalg.solve(gram + penalty, moment[:, 0])
-            models.append((entries["test_name"].iloc[0], fold, coefficients))
-        return pd.DataFrame(models)
-
-    return equations.groupBy("test_name").applyInPandas(solve, "test_name STRING, fold INT, coefficients ARRAY<DOUBLE>")
+    centre = F.try_divide(total(weight * exposure, 1), total(weight * exposure, 0))
+    score, noise = weight * surprise, (weight * surprise) ** 2
+    variance = total(noise, 2) - 2 * centre * total(noise, 1) + centre**2 * total(noise, 0)
+    folds = fitted.groupBy("test_name", "fold").agg(
+        (total(score, 1) - centre * total(score, 0)).alias("score"), variance.alias("variance")
+    )
+    # Any two folds predict each other, which can double the variance of their sum.
+    z = F.try_divide(F.sum("score"), F.when(F.sum("variance") > 1e-12, F.sqrt(2 * F.sum("variance"))))
+    tested = folds.groupBy("test_name").agg(z.alias("z"))
+    tested = tested.select("test_name", reported_p_value(normal_lower_tail(-F.col("z"))).alias("targeting_p_value"))
+    verdict = F.when(F.col("targeting_p_value") < alpha, RESPONSES_DIFFER).otherwise(NO_EVIDENCE)
+    return tested.withColumn("verdict", verdict)
 
 
 def ab_user_effect_model(
@@ -125,22 +158,23 @@ def ab_user_effect_model(
     events: DataFrame,
     days: int = METRIC_DAYS,
     trait_effect: float = 0.1,
+    alpha: float = 0.05,
 ) -> DataFrame:
-    """Each participant in `players` with their traits, `predicted_uplift` and whether to `target` them.
+    """Each participant in `players` with their traits, `predicted_uplift`, its `std_error`, and `target`.
 
     The prediction is the change in their purchases over `days` days that the treatment causes, and
-    is null in a test with one arm. Its factor is fitted without the participant's own fold.
-    `trait_effect` is the relative change that one trait is typically expected to make; smaller values
-    shrink the predictions harder towards the test's overall effect.
+    is null in a test with one arm. `trait_effect` is the relative change that one trait is typically
+    expected to make; smaller values shrink the predictions harder towards the test's overall effect.
+
+    A test's `verdict` is 'responses_differ' if its held-out `targeting_p_value` is below `alpha`, and
+    otherwise 'no_evidence'. Without evidence nobody is targeted; with it, those whose uplift is positive at that level.
     """
     examples = materialize(_examples(assignments, players, sessions, events, days), "uplift-examples")
-    centred = Lookup(_strata(examples), STRATUM).attach(examples, spread_by="user_id")
-    models = Lookup(_held_out_coefficients(_normal_equations(centred), trait_effect), ["test_name", "fold"])
-    factor = F.aggregate(_slots(), F.lit(0.0), lambda total, slot: total + F.col("coefficients")[slot])
-    # A participant's own outcome must not show through the group mean that their factor scales.
-    of_other_peers = F.try_divide(F.col("usual") * F.col("peers") - F.col("metric"), F.col("peers") - 1)
-    expected_spend = F.greatest(F.round(F.coalesce(of_other_peers, "prior_amount"), 6), F.lit(0.0))
-    scored = models.attach(centred, spread_by="user_id").select(
+    fitted = Lookup(_held_out_fits(_cells(examples), trait_effect), CELL).attach(examples, "user_id", "left")
+    usual = F.greatest("usual", F.lit(0.0))
+    uplift, error = F.col("factor") * usual, F.col("factor_error") * usual
+    target = (F.col("verdict") == RESPONSES_DIFFER) & (uplift > NormalDist().inv_cdf(1 - alpha) * error)
+    return Lookup(_verdicts(fitted, alpha), ["test_name"]).attach(fitted, spread_by="user_id").select(
         "test_name",
         "user_id",
         "test_group",
@@ -148,11 +182,15 @@ def ab_user_effect_model(
         "prior_active_days",
         "prior_amount",
         "metric",
-        (factor * expected_spend).alias("predicted_uplift"),
+        uplift.alias("predicted_uplift"),
+        error.alias("std_error"),
+        F.when(uplift.isNotNull(), target).alias("target"),
+        "targeting_p_value",
+        "verdict",
     )
-    return scored.withColumn("target", F.col("predicted_uplift") > 0)
 
 
 def targeting_gain(predictions: DataFrame) -> DataFrame:
-    """The effect measured among those the model would and would not target, as a held-out check."""
-    return compare_arms(predictions.where(F.isnotnull("target")), "metric", ["test_name", "target"])
+    """Each test's verdict, and the effect measured among those the model would and would not target."""
+    by = ["test_name", "verdict", "targeting_p_value", "target"]
+    return compare_arms(predictions.where(F.isnotnull("target")), "metric", by)

@@ -2,26 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.jobs.reporting import write_with_report
 from playtally.models import churn, clusters, ltv, uplift
-from playtally.notices import logger
+from playtally.schemas import OFFER_ASSIGNMENTS, OFFER_EVENTS
 from playtally.sources.dataset import Dataset
+from playtally.storage.scratch import scratch_folder
 
 
-def _logged(result: DataFrame, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Log a model's report, which has a fixed, small number of rows, and pass the result on."""
-    for row in report(result).collect():
-        logger.info("%s: %s", report.__name__, row.asDict())
-    return result
-
-
-def rfm_clusters(spark: SparkSession, location: str) -> DataFrame:
-    """Five behavioural segments of the users active in the last 30 days; their profiles are logged."""
-    data = Dataset(spark, location)
-    return _logged(clusters.rfm_clusters(data.sessions, data.events), clusters.segment_profiles)
+def rfm_clusters(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Five behavioural segments of the users active in the last 30 days, written with their `segment_profiles`."""
+    data, output = Dataset(spark, location), output or scratch_folder(spark, "model")
+    fit = partial(clusters.rfm_clusters, data.sessions, data.events)
+    return write_with_report(data, output, "rfm_clusters", fit, clusters.segment_profiles)
 
 
 def rfm_cluster_profiles(spark: SparkSession, location: str) -> DataFrame:
@@ -30,10 +26,11 @@ def rfm_cluster_profiles(spark: SparkSession, location: str) -> DataFrame:
     return clusters.segment_profiles(clusters.rfm_clusters(data.sessions, data.events))
 
 
-def churn_prediction(spark: SparkSession, location: str) -> DataFrame:
-    """Churn probabilities as of 15 days before the data ends, beside what happened; quality is logged."""
-    data = Dataset(spark, location)
-    return _logged(churn.churn_prediction(data.players, data.sessions, data.events), churn.churn_quality)
+def churn_prediction(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Churn probabilities as of 15 days before the data ends, beside what happened, written with `churn_quality`."""
+    data, output = Dataset(spark, location), output or scratch_folder(spark, "model")
+    fit = partial(churn.churn_prediction, data.players, data.sessions, data.events)
+    return write_with_report(data, output, "churn_prediction", fit, churn.churn_quality)
 
 
 def churn_prediction_quality(spark: SparkSession, location: str) -> DataFrame:
@@ -42,10 +39,11 @@ def churn_prediction_quality(spark: SparkSession, location: str) -> DataFrame:
     return churn.churn_quality(churn.churn_prediction(data.players, data.sessions, data.events))
 
 
-def ltv_prediction(spark: SparkSession, location: str) -> DataFrame:
-    """Recent players' 30-day purchases, predicted from their first week; the error is logged."""
-    data = Dataset(spark, location)
-    return _logged(ltv.ltv_prediction(data.players, data.sessions, data.events), ltv.ltv_quality)
+def ltv_prediction(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Recent players' 30-day purchases, predicted from their first week and written with `ltv_quality`."""
+    data, output = Dataset(spark, location), output or scratch_folder(spark, "model")
+    fit = partial(ltv.ltv_prediction, data.players, data.sessions, data.events)
+    return write_with_report(data, output, "ltv_prediction", fit, ltv.ltv_quality)
 
 
 def ltv_prediction_quality(spark: SparkSession, location: str) -> DataFrame:
@@ -63,3 +61,10 @@ def ab_user_effect_model(spark: SparkSession, location: str) -> DataFrame:
 def ab_targeting_gain(spark: SparkSession, location: str) -> DataFrame:
     """Each test's measured effect among the users that the response model would and would not target."""
     return uplift.targeting_gain(ab_user_effect_model(spark, location))
+
+
+def offer_targeting_gain(spark: SparkSession, location: str) -> DataFrame:
+    """The same check of the response model for the offer shop, on its own tests and ledger."""
+    data = Dataset(spark, location)
+    assignments, events = data.table(OFFER_ASSIGNMENTS), data.table(OFFER_EVENTS)
+    return uplift.targeting_gain(uplift.ab_user_effect_model(assignments, data.players, data.sessions, events))

@@ -7,12 +7,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from playtally.jobs.reporting import read_report
 from playtally.models import churn, clusters, ltv, uplift
 from playtally.operators.activity import latest_date
 from playtally.plans import models as plans
 from playtally.plans import sql
 from playtally.schemas import ASSIGNMENTS, EVENTS, PLAYERS, SESSIONS
-from tests.support import assert_matches_sql, frame
+from tests.support import assert_matches_sql, assert_same_rows, frame
 
 
 def by_user(result, column):
@@ -29,7 +30,7 @@ class TestChurn:
         predictions = churn.churn_prediction(large.players, large.sessions, large.events)
         report, rows = churn.churn_quality(predictions).first(), predictions.toPandas()
 
-        assert report.model_auc == pytest.approx(self.area_under_curve(rows.churn_probability, rows.churned), abs=1e-4)
+        assert abs(report.model_auc - self.area_under_curve(rows.churn_probability, rows.churned)) < 1e-12
         assert report.idle_days_auc == pytest.approx(self.area_under_curve(rows.idle_days, rows.churned))
         assert report.model_mse == pytest.approx(((rows.churn_probability - rows.churned) ** 2).mean())
         assert report.constant_mse == pytest.approx(rows.churned.var(ddof=0))
@@ -45,6 +46,17 @@ class TestChurn:
         assert_matches_sql(predictions.drop("churn_probability"), awkward.location, query)
         assert all(0 <= probability <= 1 for probability in by_user(predictions, "churn_probability").values())
 
+    def test_every_snapshot_back_to_the_first_session_gives_examples(self, awkward):
+        query = f"""
+            SELECT user_id, snapshot, count(DISTINCT ago) FILTER (ago BETWEEN 0 AND 29) AS days_played_30,
+                   count(*) FILTER (ago BETWEEN -7 AND -1) = 0 AS churned
+            FROM (SELECT user_id, snapshot, {sql.LAST_PLAY_DAY} - day - 7 * (snapshot + 1) AS ago
+                  FROM {sql.PLAYS} JOIN players USING (user_id), range(1000) snapshots(snapshot))
+            GROUP BY 1, 2 HAVING days_played_30 > 0
+        """
+        history = churn.snapshots(awkward.players, awkward.sessions, awkward.events, 7).where("snapshot < 1000")
+        assert_matches_sql(history.select("user_id", "snapshot", "days_played_30", "churned"), awkward.location, query)
+
     def test_nothing_after_the_cutoff_affects_a_probability(self, typical):
         last_day = latest_date(typical.sessions, "session_start")
         cutoff = last_day - timedelta(15)
@@ -118,27 +130,54 @@ class TestClusters:
 
 
 class TestUplift:
-    def test_it_finds_the_device_that_responds(self, spark):
-        # The made-up treatment adds 8 to what phone users spend and takes 4 from the others.
+    @staticmethod
+    def predict(spark, effects):
         random = np.random.default_rng(0)
         users = [(user, random.choice(["phone", "web"]).item(), "AB"[user % 2]) for user in range(6_000)]
-        effects = {("phone", "B"): 8, ("web", "B"): -4}
         spend = [(user, random.exponential(20) + effects.get((device, group), 0)) for user, device, group in users]
         assigned = [(user, "offer", group, "2025-06-01") for user, _, group in users]
-        predictions = uplift.ab_user_effect_model(
+        return uplift.ab_user_effect_model(
             frame(spark, ASSIGNMENTS, [*assigned, (1, "one_arm", "A", "2025-06-01")]),
             frame(spark, PLAYERS, [(user, "2025-05-01", f"c{user % 7}", "ads", device) for user, device, _ in users]),
             frame(spark, SESSIONS, []),
             frame(spark, EVENTS, [(user, user, "2025-06-02", "purchase", f"{amount:.2f}") for user, amount in spend]),
         )
 
+    def test_it_finds_the_device_that_responds(self, spark):
+        # The made-up treatment adds 8 to what phone users spend and takes 4 from the others.
+        predictions = self.predict(spark, {("phone", "B"): 8, ("web", "B"): -4})
         rows = predictions.toPandas()
         offer = rows[rows.test_name == "offer"]
+        assert set(offer.verdict) == {"responses_differ"}
         assert (offer.target == (offer.device == "phone")).mean() > 0.95
+        true_effect = offer.device.map({"phone": 8, "web": -4})
+        assert ((offer.predicted_uplift - true_effect).abs() < 2 * offer.std_error).mean() > 0.9
         assert rows[rows.test_name == "one_arm"].predicted_uplift.isna().all()
         measured = dict(uplift.targeting_gain(predictions).select("target", "diff").collect())
         assert measured == pytest.approx({True: 8, False: -4}, abs=2)
 
+    def test_without_an_effect_it_reports_no_evidence_and_targets_nobody(self, spark):
+        report = uplift.targeting_gain(self.predict(spark, {}))
+        assert report.select("verdict", "target").collect() == [("no_evidence", False)]
+
+    def test_in_the_offer_shop_the_targeted_gain_clearly_more(self, large):
+        report = plans.offer_targeting_gain(large.spark, large.location).where("verdict = 'responses_differ'")
+        others, targeted = report.orderBy("target").collect()
+        assert targeted["diff"] - others["diff"] > 3 * np.hypot(targeted.std_error, others.std_error)
+
+
+@pytest.mark.parametrize(
+    ("plan", "report"),
+    [
+        (plans.rfm_clusters, clusters.segment_profiles),
+        (plans.churn_prediction, churn.churn_quality),
+        (plans.ltv_prediction, ltv.ltv_quality),
+    ],
+)
+def test_a_models_report_is_written_beside_its_results(awkward, tmp_path, plan, report):
+    results = plan(awkward.spark, awkward.location, str(tmp_path))
+    assert_same_rows(read_report(awkward.spark, str(tmp_path), report.__name__).collect(), report(results).collect())
+
 
 @pytest.mark.parametrize("name", ["small", "empty"])
 @pytest.mark.parametrize(
