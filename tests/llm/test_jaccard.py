@@ -24,8 +24,9 @@ def shingles(text, length):
 
 def links(sets, percent):
     for (first, one), (second, other) in combinations(sorted(sets.items()), 2):
-        if one and 100 * len(one & other) >= percent * len(one | other):
-            yield first, second, len(one & other) / len(one | other)
+        shared = len(one & other)
+        if shared and 100 * shared >= percent * (len(one) + len(other) - shared):
+            yield first, second, shared / len(one | other)
 
 
 def smallest_reachable(nodes, edges):
