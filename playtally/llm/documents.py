@@ -19,8 +19,11 @@ def words_of(text: Column) -> Column:
 
 
 def row_key(*content: str) -> Column:
-    """A join key for a document that also works if its id is null, or is shared with different `content`."""
-    return F.struct("doc_id", F.xxhash64(*content).alias("content"))
+    """A join key for a document that also works if its id is null, or is shared with different `content`.
+
+    Keys sort by doc_id, with null last.
+    """
+    return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64(*content).alias("content"))
 
 
 def boxed(docs: DataFrame, **working_columns: Column) -> DataFrame:
@@ -28,14 +31,17 @@ def boxed(docs: DataFrame, **working_columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *[value.alias(name) for name, value in working_columns.items()])
 
 
-def unboxed(rows: DataFrame, text: Column | None = None) -> DataFrame:
-    """The rows that `boxed` put away. Given a new `text`, their `n_chars` follows it, if they have one."""
-    if text is not None:
-        rows = rows.select(F.col("row").withField("text", text).alias("row"))
-    docs = rows.select("row.*")
-    if text is not None and "n_chars" in docs.columns:
-        return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return docs
+def unboxed(rows: DataFrame, new_text: Column | None = None) -> DataFrame:
+    """The rows that `boxed` put away. Where `new_text` is not null it replaces their text, and any `n_chars`."""
+    if new_text is not None:
+        row = F.col("row")
+        changed = row.withField("text", F.col("text"))
+        for field in rows.schema["row"].dataType:
+            if field.name == "n_chars":
+                changed = changed.withField(field.name, F.length("text").cast(field.dataType))
+        rows = rows.select(row, new_text.alias("text"))
+        rows = rows.select(F.when(F.isnull("text"), row).otherwise(changed).alias("row"))
+    return rows.select("row.*")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -27,7 +27,7 @@ from xxhash import xxh3_128_digest
 
 from playtally.llm.batches import batch_of, offsets_of
 from playtally.llm.components import connected_components
-from playtally.llm.documents import boxed, text_or_empty, unboxed
+from playtally.llm.documents import boxed, row_key, text_or_empty, unboxed
 from playtally.llm.prefix_filter import Similarity, Tile
 from playtally.llm.tally import Finish, with_corpus_counts
 from playtally.llm.words import Words, window_fingerprints
@@ -39,7 +39,7 @@ SHARD_SHINGLES = 500_000
 
 _SETS = pa.schema(
     {
-        "doc_id": pa.int64(),
+        "key": pa.struct({"lacks_id": pa.bool_(), "doc_id": pa.int64(), "content": pa.int64()}),
         "size": pa.int64(),
         "digest": pa.binary(),
         "n_probing": pa.int32(),
@@ -48,8 +48,8 @@ _SETS = pa.schema(
         "frequencies": pa.list_(pa.int64()),
     }
 )
-_EDGES = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64()})
-_PAIRS = _EDGES.append(pa.field("jaccard", pa.float64()))
+_EDGES = pa.schema({"label": pa.int64(), "other_label": pa.int64()})
+_PAIRS = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64(), "jaccard": pa.float64()})
 
 
 def _shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
@@ -71,18 +71,18 @@ def _rare_first(docs: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarra
     """Describe each document's set. Shingles that no other document has are only counted, as they match nothing."""
     sets = _shingle_sets(docs["text"], similarity.shingle_words)
 
-    def described(doc_id: int | None, shingles: np.ndarray, frequencies: np.ndarray) -> tuple:
+    def described(key: dict, shingles: np.ndarray, frequencies: np.ndarray) -> tuple:
         size, private = len(shingles), int(np.count_nonzero(frequencies == 1))
         digest = xxh3_128_digest(shingles) if size else None
         n_probing, n_indexed = similarity.probing_prefix(size) - private, similarity.indexing_prefix(size) - private
         if size == 0 or n_probing <= 0:
-            return doc_id, size, digest, None, None, None, None
+            return key, size, digest, None, None, None, None
         shared = np.argsort(frequencies, kind="stable")[private:]
-        return doc_id, size, digest, n_probing, n_indexed, shingles[shared], frequencies[shared]
+        return key, size, digest, n_probing, n_indexed, shingles[shared], frequencies[shared]
 
     def finish(counts: np.ndarray) -> pa.Table:
         frequencies = np.split(counts.astype(np.int64), offsets_of(list(map(len, sets)))[1:-1])
-        return pa.table(batch_of(list(map(described, docs["doc_id"].to_pylist(), sets, frequencies)), _SETS))
+        return pa.table(batch_of(list(map(described, docs["key"].to_pylist(), sets, frequencies)), _SETS))
 
     return np.concatenate(sets)[:, None], finish
 
@@ -97,10 +97,13 @@ def _spanning_edges(tile: Tile) -> list[tuple]:
 
 
 def _all_pairs(tile: Tile) -> list[tuple]:
-    return [
-        (*sorted(tile.labels[[row, partner]]), overlap / (tile.sizes[row] + tile.sizes[partner] - overlap))
-        for row, partner, overlap in tile.links()
-    ]
+    keys, sizes = [tuple(key.values()) for key in tile.rows["first"].to_pylist()], tile.sizes
+
+    def pair(row: int, partner: int, overlap: int) -> tuple:
+        ids = [doc_id for _, doc_id, _ in sorted([keys[row], keys[partner]])]
+        return *ids, overlap / (sizes[row] + sizes[partner] - overlap)
+
+    return [pair(*link) for link in tile.links()]
 
 
 def _shards_for(load: Column) -> Column:
@@ -108,16 +111,19 @@ def _shards_for(load: Column) -> Column:
 
 
 class _Join:
-    """The tables of one run: `sets` has a row per document, and `classes` one per distinct set that may link."""
+    """The tables of one run: `sets` has a row per document, and `classes` one per distinct set that may link.
+
+    A class has a `set_no`, and the `row_key` of its `first` document.
+    """
 
     def __init__(self, docs: DataFrame, similarity: Similarity, scratch: Scratch) -> None:
         self._similarity, self._scratch = similarity, scratch
-        texts = docs.select("doc_id", text_or_empty().alias("text"))
+        texts = docs.select(row_key("text").alias("key"), text_or_empty().alias("text"))
         describe = partial(_rare_first, similarity=similarity)
         self.sets = with_corpus_counts(texts, describe, from_arrow_schema(_SETS), scratch)
-        described = [F.first(name).alias(name) for name in _SETS.names if name not in ("doc_id", "digest")]
-        classes = self.sets.where(F.isnotnull("n_probing") & F.isnotnull("doc_id")).groupBy("digest")
-        classes = classes.agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"), *described)
+        described = [F.first(name).alias(name) for name in _SETS.names if name not in ("key", "digest")]
+        classes = self.sets.where(F.isnotnull("n_probing")).groupBy("digest")
+        classes = classes.agg(F.min("key").alias("first"), F.count("*").alias("copies"), *described)
         numbered = classes.withColumns({"set_no": F.monotonically_increasing_id(), "n_shared": F.size("shingles")})
         self.classes = scratch.materialize(numbered, "distinct-sets")
         self._members = self._group_by_prefix()
@@ -144,7 +150,7 @@ class _Join:
         routed = salted_join(postings.select("shingle", "set_no", "place"), hubs, ["shingle"], spread_by="set_no")
         members = routed.groupBy("hub", "set_no").agg(F.sort_array(F.collect_list("place")).alias("places"))
         load = F.greatest("n_shared", F.lit(SHARD_SHINGLES // SHARD_SETS)).alias("load")
-        members = members.join(self.classes.select("set_no", F.col("class_id").alias("label"), load), "set_no")
+        members = members.join(self.classes.select("set_no", F.col("set_no").alias("label"), load), "set_no")
         members = self._scratch.materialize(members, "group-members")
 
         shards = members.groupBy("hub").agg(_shards_for(F.sum("load")).alias("shards"))
@@ -189,15 +195,34 @@ class _Join:
             return pa.table(batch_of(report(Tile(rows, similarity)), schema))
 
         placed = placed.select("hub", "tile", "set_no", "label", "side", "shard", "places")
-        filled = placed.join(self.classes.select("set_no", "size", "n_indexed", "shingles", "frequencies"), "set_no")
-        links = filled.groupBy("hub", "tile").applyInArrow(join_tile, from_arrow_schema(schema))
+        sets = self.classes.select("set_no", "first", "size", "n_indexed", "shingles", "frequencies")
+        links = placed.join(sets, "set_no").groupBy("hub", "tile").applyInArrow(join_tile, from_arrow_schema(schema))
         return self._scratch.materialize(links, "links")
 
-    def membership(self) -> DataFrame:
-        """Per document: doc_id, n_shingles, and class_id, the smallest doc_id with the same non-empty set."""
-        sets = self.sets.select("doc_id", F.col("size").alias("n_shingles"), "digest")
-        members = salted_join(sets, self.classes.select("digest", "class_id"), ["digest"], "doc_id", "left")
-        return members.select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id"))
+    def components(self) -> DataFrame:
+        """Per class: its `digest`, and the `first` document of all the classes that it is connected with."""
+        scratch = self._scratch
+        roots = connected_components(self.run(self.within_shards(), _spanning_edges, _EDGES), scratch)
+        if not self.split_members().isEmpty():
+            members = _relabelled(self.split_members(), "label", roots)
+            sizes = members.groupBy("hub", "label").count()
+            largest = sizes.groupBy("hub").agg(F.max(F.struct("count", "label")).label.alias("largest"))
+            members = members.join(scratch.materialize(largest, "largest-components"), "hub")
+            placed = self.across_shards(members.withColumn("is_outside", F.col("label") != F.col("largest")))
+            more_edges = self.run(placed, _spanning_edges, _EDGES)
+            if not more_edges.isEmpty():
+                roots = connected_components(roots.union(more_edges), scratch)
+
+        rooted = _relabelled(self.classes.select("set_no", "digest", "first"), "set_no", roots)
+        firsts = scratch.materialize(rooted.groupBy("set_no").agg(F.min("first").alias("first")), "first-documents")
+        return rooted.drop("first").join(firsts, "set_no")
+
+    def membership(self, classes: DataFrame) -> DataFrame:
+        """Per document: its `key`, n_shingles, and the `first` that `classes` give its digest, or else itself."""
+        sets = self.sets.select("key", F.col("size").alias("n_shingles"), "digest")
+        members = salted_join(sets, classes.select("digest", "first"), ["digest"], spread_by="key", how="left")
+        members = members.select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
+        return self._scratch.keep(self._scratch.materialize(members, "membership"))
 
 
 def _relabelled(rows: DataFrame, label: str, components: DataFrame) -> DataFrame:
@@ -205,31 +230,20 @@ def _relabelled(rows: DataFrame, label: str, components: DataFrame) -> DataFrame
     return rows.withColumn(label, F.coalesce("root", label)).drop("root")
 
 
+def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    with Scratch() as scratch:
+        join = _Join(docs, similarity, scratch)
+        return join.membership(join.components())
+
+
 def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: doc_id, n_shingles, and component_id, the smallest doc_id that its links lead to.
 
     Texts are lower-cased in A to Z and split at ASCII white space. A text with fewer words than a
     shingle has one shingle, and a null text or one without words has none and links with nothing.
-    Rows that share a doc_id count as one document with several texts. A row without a doc_id links
-    nothing: it gets the component of an equal set if there is one, and null otherwise.
+    Rows link by their texts alone, whatever their ids. The component_id is null only if all its ids are.
     """
-    with Scratch() as scratch:
-        join = _Join(docs, similarity, scratch)
-        components = connected_components(join.run(join.within_shards(), _spanning_edges, _EDGES), scratch)
-
-        if not join.split_members().isEmpty():
-            members = _relabelled(join.split_members(), "label", components)
-            sizes = members.groupBy("hub", "label").count()
-            largest = sizes.groupBy("hub").agg(F.max(F.struct("count", "label")).label.alias("largest"))
-            members = members.join(scratch.materialize(largest, "largest-components"), "hub")
-            placed = join.across_shards(members.withColumn("is_outside", F.col("label") != F.col("largest")))
-            more_edges = join.run(placed, _spanning_edges, _EDGES)
-            if not more_edges.isEmpty():
-                components = connected_components(components.union(more_edges), scratch)
-
-        result = _relabelled(join.membership(), "class_id", components)
-        result = result.select("doc_id", "n_shingles", F.col("class_id").alias("component_id"))
-        return scratch.keep(scratch.materialize(result, "components"))
+    return _grouped(docs, similarity).select("key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -242,15 +256,15 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
         join = _Join(docs, similarity, scratch)
         across = join.across_shards(join.split_members().withColumn("is_outside", F.lit(True)))
         near, far = (scratch.keep(join.run(placed, _all_pairs, _PAIRS)) for placed in (join.within_shards(), across))
-        return near.union(far), scratch.keep(scratch.materialize(join.membership(), "classes"))
+        members = join.membership(join.classes)
+    return near.union(far), members.select("key.doc_id", "n_shingles", F.col("first.doc_id").alias("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each of the `similarity_components`, unchanged: the one with the smallest doc_id.
 
-    If several rows have that id, their content decides. Rows without a doc_id stand for no component and go.
+    A null id counts as the largest. If several rows have that id, their content decides.
     """
-    components = similarity_components(docs, similarity)
-    firsts = components.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = boxed(docs, doc_id=F.col("doc_id")).join(firsts, "doc_id", "left_semi").groupBy("doc_id")
+    others = _grouped(docs, similarity).where(F.col("key") != F.col("first")).select("key")
+    kept = boxed(docs, key=row_key("text")).join(others, "key", "left_anti").groupBy("key")
     return unboxed(kept.agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")))

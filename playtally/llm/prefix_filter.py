@@ -58,7 +58,7 @@ class Tile:
 
     def __init__(self, rows: pa.Table, similarity: Similarity) -> None:
         rows = rows.sort_by([("size", "ascending"), ("set_no", "ascending")])
-        self._similarity = similarity
+        self._similarity, self.rows = similarity, rows
         self.labels, self.sizes = rows["label"].to_numpy().copy(), rows["size"].to_numpy()
         self._sides, self._shards = rows["side"].to_numpy(), rows["shard"].to_numpy()
 

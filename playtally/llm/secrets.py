@@ -91,7 +91,7 @@ def _scan(text: Column, rule: Rule) -> Column:
 
 
 def _masked(text: Column, findings: Column) -> Column:
-    """The text with every stretch of secrets replaced by one mask."""
+    """The text with every stretch of secrets replaced by one mask, or null if it has none."""
 
     def gaps(characters: Column) -> Column:
         # With starts and ends each sorted, no secret covers the stretch from the nth end to the next start.
@@ -100,7 +100,7 @@ def _masked(text: Column, findings: Column) -> Column:
         kept = F.zip_with(after, before, lambda at, end: F.when(at <= end, F.slice(characters, at + 1, end - at)))
         return F.transform(kept, lambda gap: F.array_join(gap, ""))
 
-    return F.when(F.size(findings) > 0, F.array_join(let(F.split(text, ""), gaps), MASK)).otherwise(text)
+    return F.when(F.size(findings) > 0, F.array_join(let(F.split(text, ""), gaps), MASK))
 
 
 class SecretLedger:

@@ -115,7 +115,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """The documents without the words that `find_repeats` removes. Texts that lose none keep their white space."""
     text, spans = F.col("row.text"), F.col("spans")
     kept = F.array_join(let(words_of(text), partial(_outside, spans=spans)), " ")
-    return unboxed(_with_repeated_spans(docs, window), F.when(F.size(spans) > 0, kept).otherwise(text))
+    return unboxed(_with_repeated_spans(docs, window), F.when(F.size(spans) > 0, kept))
 
 
 def longest_repeats(docs: DataFrame, shortest: int = SHORTEST_WINDOW) -> DataFrame:

@@ -72,12 +72,12 @@ def test_every_link_between_different_sets_is_reported_once(spark, small_shards)
 
 def test_one_unchanged_row_of_each_group_stays(spark):
     draw = random.Random(4)
-    text, other = prose(draw, 200), prose(draw, 30)
-    rows = [(3, text), (2, edited(draw, text, 1)), (5, other), (5, other), (None, other), (6, None), (7, None)]
-    docs = documents(spark, rows)
+    text, other, nameless = prose(draw, 200), prose(draw, 30), prose(draw, 30)
+    staying = [(2, edited(draw, text, 1)), (5, other), (5, prose(draw, 30)), (6, None), (7, None), (None, nameless)]
+    docs = documents(spark, [(3, text), (5, other), (None, other), (None, edited(draw, text, 1)), *staying])
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert rows_of(kept, "doc_id", "text") == [rows[1], rows[2], (6, None), (7, None)]
+    assert rows_of(kept, "doc_id", "text") == ordered(staying)
 
 
 def test_an_empty_table_has_no_components(spark):
