@@ -113,15 +113,15 @@ def source_schedule(spark: SparkSession, location: str) -> DataFrame:
 
 
 def piece_layout(sequences: DataFrame) -> DataFrame:
-    """Where each piece lies in its document and in its sequence, with a checksum of the ids found there."""
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return unpack_pieces(sequences).select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+    """Where each piece lies in its document and in its sequence, with the `token_ids` there and their checksum."""
+    pieces, checksum = unpack_pieces(sequences), F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "token_ids")
 
 
 def packed_pieces(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The layout of all documents in training sequences of 2,048 tokens."""
     docs = read_table(spark, location, "documents")
-    return piece_layout(pack_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)))
+    return piece_layout(pack_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))).drop("token_ids")
 
 
 def document_token_counts(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:
