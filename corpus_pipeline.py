@@ -40,7 +40,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack each stretch of the mixture into sequences of 2,048 tokens, and return a row per piece."""
+    """Pack each stretch of the mixture into sequences of 2,048 tokens, and return each piece with its ids."""
     return piece_layout(pack_documents(docs, tokenizer_file(PACKING_TOKENIZER)))
 
 
