@@ -59,7 +59,8 @@ def test_tables_go_to_a_database_and_back(small, tmp_path):
         main(["to-database", small.location])
         main(["from-database", str(tmp_path)])
     for table in STORED_TABLES:
-        assert_same_rows(Dataset(small.spark, str(tmp_path)).table(table).collect(), small.table(table).collect())
+        copied = Dataset(small.spark, str(tmp_path)).table(table).drop("day")
+        assert_same_rows(copied.collect(), small.table(table).collect())
 
 
 def test_a_stream_handles_what_has_arrived(small, tmp_path, capsys):
