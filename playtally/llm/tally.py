@@ -1,8 +1,9 @@
-"""Telling every window of a corpus how often its fingerprint occurs, without a shuffled row per window.
+"""Telling every window of a corpus how often its fingerprint occurs.
 
 Documents are packed into blocks. Each block sends its distinct fingerprints, with their counts, to
 buckets as packed arrays. A bucket adds them up and answers with the totals in the order asked, so
-no address has to travel, and a window costs about five bytes of shuffle. However common a
+no address has to travel. A window costs about five bytes of shuffle, plus its share of one row per
+block and bucket; those rows outweigh the windows from about a terabyte of text on. However common a
 fingerprint is, its bucket gets it once per block. The blocks are stored first, so a repeated task
 asks exactly what the lost one asked.
 """
@@ -43,7 +44,7 @@ _BLOCK_FILE_OPTIONS = {
 }
 
 
-def _pack(rows: pa.RecordBatch) -> bytes:
+def _serialize(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
@@ -51,7 +52,7 @@ def _pack(rows: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _unpack(block: pa.Scalar) -> pa.RecordBatch:
+def _deserialize(block: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(block.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
@@ -64,6 +65,18 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct.reshape(-1, width), rows.indices.to_numpy()
 
 
+def _packed(numbers: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """The rows of `numbers` as binaries, each from one of `firsts` up to the next."""
+    offsets = np.append(firsts, len(numbers)) * numbers[:1].nbytes
+    return pa.Array.from_buffers(pa.large_binary(), len(firsts), [None, *map(pa.py_buffer, (offsets, numbers.ravel()))])
+
+
+def _unpacked(binaries: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers in the binaries, and the place of each one's first."""
+    data, offsets = flat_bytes(binaries.combine_chunks())
+    return data.view(_COUNT), offsets[:-1] // _COUNT.itemsize
+
+
 class _Routing:
     """A block's distinct fingerprints in the order in which it asks about them. 32 bits choose the bucket."""
 
@@ -74,25 +87,21 @@ class _Routing:
 
     def questions(self, block: int) -> pa.RecordBatch:
         buckets, firsts = np.unique(self._buckets[self._order], return_index=True)
-        keys = np.split(self._distinct[self._order, 1:], firsts[1:])
-        counts = np.split(np.bincount(self._places).astype(_COUNT)[self._order], firsts[1:])
-        rows = zip(buckets.tolist(), keys, counts)
-        return batch_of([(bucket, block, key.tobytes(), count.tobytes()) for bucket, key, count in rows], _QUESTIONS)
+        keys, counts = self._distinct[self._order, 1:], np.bincount(self._places).astype(_COUNT)[self._order]
+        columns = [buckets, np.full(len(buckets), block), _packed(keys, firsts), _packed(counts, firsts)]
+        return pa.record_batch(columns, schema=_QUESTIONS)
 
     def per_window(self, answers: pa.Table) -> np.ndarray:
         totals = np.empty(len(self._order), _COUNT)
-        totals[self._order] = np.frombuffer(b"".join(answers.sort_by("bucket")["totals"].to_pylist()), _COUNT)
+        totals[self._order] = _unpacked(answers.sort_by("bucket")["totals"])[0]
         return totals[self._places]
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    counts, offsets = flat_bytes(questions["counts"].combine_chunks())
-    keys, _ = flat_bytes(questions["keys"].combine_chunks())
-    counts = counts.view(_COUNT)
-    _, places = _distinct(keys.view(_COUNT).reshape(len(counts), -1))
+    (counts, firsts), (keys, _) = _unpacked(questions["counts"]), _unpacked(questions["keys"])
+    _, places = _distinct(keys.reshape(len(counts), -1))
     totals = np.minimum(np.bincount(places, weights=counts), np.iinfo(_COUNT).max).astype(_COUNT)[places]
-    packed = pa.Array.from_buffers(pa.large_binary(), len(questions), [None, *map(pa.py_buffer, (offsets, totals))])
-    return pa.table([questions["bucket"], questions["block"], packed], schema=_ANSWERS)
+    return pa.table([questions["bucket"], questions["block"], _packed(totals, firsts)], schema=_ANSWERS)
 
 
 def with_corpus_counts(rows: DataFrame, fingerprint: Fingerprint, schema: StructType, scratch: Scratch) -> DataFrame:
@@ -108,7 +117,7 @@ def with_corpus_counts(rows: DataFrame, fingerprint: Fingerprint, schema: Struct
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in bounded(batches, block_bytes):
-            yield batch_of([(pc.sum(pc.binary_length(block["text"])).as_py(), _pack(block))], _BLOCKS)
+            yield batch_of([(pc.sum(pc.binary_length(block["text"])).as_py(), _serialize(block))], _BLOCKS)
 
     blocks = rows.mapInArrow(pack, from_arrow_schema(_BLOCKS)).withColumn("block", F.monotonically_increasing_id())
     blocks = scratch.materialize(blocks, "blocks", _BLOCK_FILE_OPTIONS)
@@ -118,10 +127,10 @@ def with_corpus_counts(rows: DataFrame, fingerprint: Fingerprint, schema: Struct
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, packed in zip(batch["block"].to_pylist(), batch["rows"]):
-                yield _Routing(fingerprint(_unpack(packed))[0], buckets).questions(block)
+                yield _Routing(fingerprint(_deserialize(packed))[0], buckets).questions(block)
 
     def act(block: pa.Table, answers: pa.Table) -> pa.Table:
-        fingerprints, finish = fingerprint(_unpack(block["rows"][0]))
+        fingerprints, finish = fingerprint(_deserialize(block["rows"][0]))
         return finish(_Routing(fingerprints, buckets).per_window(answers))
 
     questions = blocks.mapInArrow(ask, from_arrow_schema(_QUESTIONS)).repartitionById(partitions, "bucket")
