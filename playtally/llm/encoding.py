@@ -1,45 +1,62 @@
-"""Token ids for many texts at once, encoding each distinct word only once."""
+"""Token ids for many texts at once, encoding each distinct word only once.
+
+A byte-level tokenizer first splits a text by a pattern, and no token spans two of those parts. Texts
+are cut here only where that pattern always splits, whatever stands around, so no id can change.
+"""
 
 from __future__ import annotations
 
 import json
 import os
-from itertools import batched
+import re
+from collections.abc import Iterable
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from playtally.llm.batches import flat_bytes
+from playtally.llm.batches import flat_bytes, offsets_of
 
 TOKEN_ID = np.dtype("<u4")
 CACHE_BYTES = 128 * 2**20
 _CACHE_ENTRY_BYTES = 130
-_WORDS_PER_CALL = 1_024
+_WORDS_PER_CALL = 256
+
+_SPACES, _PUNCTUATION = " \n", ".,"
+# Printable ASCII and U+00C0 to U+07FF, where Unicode has no white space.
+_VISIBLE = frozenset(map(chr, [*range(0x21, 0x7F), *range(0xC0, 0x800)]))
 
 
-def _encodes_words_independently(definition: dict) -> bool:
-    """Whether a space after a visible character always starts a new token, whatever surrounds the two."""
+def _splits_by_pattern(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
-    splits_at_spaces = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    added_tokens_take_spaces = any(
-        " " in token["content"] or token["lstrip"] or token["rstrip"] for token in definition["added_tokens"]
+    has_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    added_tokens_span_cuts = any(
+        re.search(f"[{_SPACES}{_PUNCTUATION}]", token["content"]) or token["lstrip"] or token["rstrip"]
+        for token in definition["added_tokens"]
     )
     changes_text = definition.get("normalizer") or splitter.get("add_prefix_space")
-    return splits_at_spaces and not changes_text and not added_tokens_take_spaces
+    return has_pattern and not changes_text and not added_tokens_span_cuts
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Where white space follows a visible character, or punctuation follows a letter from a to z."""
+
+    def places_of(characters: str) -> np.ndarray:
+        return np.flatnonzero(np.logical_or.reduce([data[2:] == byte for byte in characters.encode()])) + 2
 
+    def is_between(places: np.ndarray, low: int, high: int) -> np.ndarray:
+        return (data[places] >= low) & (data[places] <= high)
 
-def _spaces_after_visible_characters(data: np.ndarray) -> np.ndarray:
-    """The places of spaces that follow printable ASCII or U+00C0 to U+07FF, where Unicode has no white space."""
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    previous, lead = data[spaces - 1], data[spaces - 2]
-    return spaces[((previous > 0x20) & (previous < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]
+    spaces, marks = places_of(_SPACES), places_of(_PUNCTUATION)
+    follows_visible = is_between(spaces - 1, 0x21, 0x7E) | is_between(spaces - 2, 0xC3, 0xDF)
+    return np.concatenate([spaces[follows_visible], marks[is_between(marks - 1, ord("a"), ord("z"))]])
 
 
 class TextEncoder:
     """Gives the ids that a `tokenizers` definition gives, without special tokens, truncation or padding.
 
-    Texts are cut into words only for byte-level tokenizers, for which that cannot change an id.
+    For a tokenizer of another kind, each whole text is one word.
     """
 
     def __init__(self, definition: str) -> None:
@@ -48,7 +65,11 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _encodes_words_independently(json.loads(definition))
+        self._by_word = _splits_by_pattern(parsed := json.loads(definition))
+        if self._by_word:
+            sizes = {token: len(spelling) for spelling, token in parsed["model"]["vocab"].items()}
+            sizes |= {token["id"]: len(token["content"].encode()) for token in parsed["added_tokens"]}
+            self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
         self._cache: dict[str, bytes] = {}
         self._cached_bytes = 0
 
@@ -58,7 +79,7 @@ class TextEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_offsets] = True
         if self._by_word:
-            is_cut[_spaces_after_visible_characters(data)] = True
+            is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
@@ -70,10 +91,27 @@ class TextEncoder:
     def _ids_of(self, words: list[str]) -> list[bytes]:
         if self._cached_bytes > CACHE_BYTES:
             self._cache, self._cached_bytes = {}, 0
-        cache = self._cache
-        for unknown in batched([word for word in words if word not in cache], _WORDS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-            ids = [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
-            cache.update(zip(unknown, ids))
-            self._cached_bytes += sum(map(len, unknown)) + sum(map(len, ids)) + _CACHE_ENTRY_BYTES * len(ids)
-        return [cache[word] for word in words]
+        chainable = []
+        for word in set(words).difference(self._cache):
+            if self._by_word and word[0] in _SPACES and word[-1] in _VISIBLE:
+                chainable.append(word)
+            else:
+                self._remember([word], [self._encoded([word]).tobytes()])
+        if chainable:
+            self._remember(chainable, self._encoded_in_chains(chainable))
+        return list(map(self._cache.__getitem__, words))
+
+    def _encoded_in_chains(self, words: list[str]) -> list[bytes]:
+        """A call costs more than a word does, so words are strung together and told apart by their tokens' sizes."""
+        ids = self._encoded(map("".join, batched(words, _WORDS_PER_CALL)))
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(pa.array(words))[1])
+        packed = ids.tobytes()
+        return [packed[start:end] for start, end in pairwise((bounds * TOKEN_ID.itemsize).tolist())]
+
+    def _encoded(self, texts: Iterable[str]) -> np.ndarray:
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN_ID)
+
+    def _remember(self, words: list[str], ids: list[bytes]) -> None:
+        self._cache.update(zip(words, ids))
+        self._cached_bytes += sum(map(len, words)) + sum(map(len, ids)) + _CACHE_ENTRY_BYTES * len(words)
