@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
-from string import ascii_uppercase, digits
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.llm.documents import WORD
 from playtally.llm.jaccard import similarity_components
 from playtally.llm.language import identify_languages, train_language_model
 from playtally.llm.mixing import damped_weights, schedule_documents
@@ -27,6 +28,7 @@ CONTEXT_TOKENS = 4_096
 FOLDS, HELD_OUT_FOLD = 4, 2
 CLOSE_COPIES = Similarity(shingle_words=3, percent=90)
 QUERY_ID_STEP = 100
+BASE32_ALPHABET = ascii_uppercase + "234567"
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -42,16 +44,37 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def _words_sql(text: str) -> str:
+    return f"""
+    (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words
+     FROM (SELECT doc_id, regexp_extract_all({text}, '{WORD}') AS words FROM documents))
+    """
+
+
 def repeated_substrings(spark: SparkSession, location: str) -> DataFrame:
     """How many of each document's words lie in repeated 35-word windows, with a digest of the words that remain."""
     repeats = find_repeats(read_table(spark, location, "documents"))
     return repeats.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+REPEATED_SUBSTRINGS_SQL = f"""
+WITH windows AS (
+    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS passage
+    FROM {_words_sql("text")}),
+ends AS (SELECT *, place >= 35 AND count(*) OVER (PARTITION BY passage) > 1 AS ends_repeat FROM windows),
+judged AS (
+    SELECT *, bool_or(ends_repeat) OVER (PARTITION BY doc_id ORDER BY place DESC ROWS 34 PRECEDING) AS removed
+    FROM ends)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+
 def _base32(sha1: Column) -> Column:
     """Forty hex digits in the base 32 of RFC 4648, converted ten at a time."""
     groups = [F.lpad(F.conv(F.substring(sha1, start, 10), 16, 32), 8, "0") for start in range(1, 41, 10)]
-    return F.translate(F.concat(*groups), digits + ascii_uppercase[:22], ascii_uppercase + "234567")
+    return F.translate(F.concat(*groups), digits + ascii_uppercase[:22], BASE32_ALPHABET)
 
 
 def archived_pages(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -67,6 +90,16 @@ def archived_pages(spark: SparkSession, location: str, output: str | None = None
     )
 
 
+ARCHIVED_PAGES_SQL = f"""
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string(['{BASE32_ALPHABET}'[
+           (('0x' || substr(sha1(payload), digit // 8 * 10 + 1, 10))::BIGINT >> (35 - digit % 8 * 5)) % 32 + 1]
+           FOR digit IN range(32)], '') AS payload_digest,
+       if(page_id = response, 'response', 'revisit') AS record_type, nullif(response, page_id) AS refers_to
+FROM (SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY payload) AS response FROM pages)
+"""
+
+
 def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
     """Each document's quality signals, and whether the rules calibrated on `labels` keep it."""
     verdicts = assess_quality(read_table(spark, location, "documents"), read_table(spark, location, "labels"))
@@ -78,6 +111,24 @@ def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
     return similarity_components(read_table(spark, location, "documents"), CLOSE_COPIES)
 
 
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING) AS shingle
+    FROM {_words_sql(f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')")}
+    QUALIFY place >= least(n_words, 3)),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+sized AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle) GROUP BY 1, 2
+    HAVING 100 * count(*) >= 90 * (max(a.n_shingles + b.n_shingles) - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS origin FROM sizes
+    UNION
+    SELECT other, origin FROM reached JOIN links USING (doc_id))
+SELECT doc_id, n_shingles, min(origin) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY 1, 2
+"""
+
+
 def secret_findings(spark: SparkSession, location: str, ledger: str | None = None) -> DataFrame:
     """Each document's secrets, as counts and spans. Given a `ledger` folder, earlier runs' scans are reused."""
     docs = read_table(spark, location, "documents").select("doc_id", "text")

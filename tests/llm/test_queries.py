@@ -1,6 +1,5 @@
-"""The ready-made queries on the sample tables, against plain Python."""
+"""The ready-made queries on the sample tables, against SQL or plain Python."""
 
-import base64
 import hashlib
 import zlib
 
@@ -11,8 +10,10 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from playtally.llm import queries
-from tests.llm import test_jaccard, test_secrets, test_substrings
+from playtally.plans.catalog import definition_sql
+from tests.llm import test_secrets
 from tests.llm.corpus import ordered, rows_of
+from tests.support import assert_matches_sql
 
 
 @pytest.fixture
@@ -34,24 +35,9 @@ def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def test_repeated_substrings(run, texts):
-    expected = [(*counts, sha256(kept)) for *counts, kept in test_substrings.brute_force(texts.items(), 35)]
-    assert rows_of(run(queries.repeated_substrings)) == ordered(expected)
-
-
-def test_archived_pages(run, read):
-    payloads = read("pages").set_index("page_id").sort_index().html.str.encode("utf-8").to_dict()
-    responses, expected = {payload: page_id for page_id, payload in payloads.items()}, []
-    for page_id, payload in payloads.items():
-        record = ("response", None) if responses[payload] == page_id else ("revisit", responses[payload])
-        expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *record))
-    assert rows_of(run(queries.archived_pages)) == ordered(expected)
-
-
-def test_near_duplicate_groups(run, texts):
-    sets = {doc_id: frozenset(map(hash, test_jaccard.shingles(text, 3))) for doc_id, text in texts.items()}
-    roots = test_jaccard.smallest_reachable(sets, test_jaccard.links(sets, 90))
-    assert rows_of(run(queries.near_duplicate_groups)) == ordered((key, len(sets[key]), roots[key]) for key in sets)
+@pytest.mark.parametrize("query", [queries.repeated_substrings, queries.archived_pages, queries.near_duplicate_groups])
+def test_query_matches_its_sql(run, typical, query):
+    assert_matches_sql(run(query), typical.location, definition_sql(query))
 
 
 def test_secret_findings(run, texts):

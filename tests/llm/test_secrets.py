@@ -35,7 +35,8 @@ def test_spans_equal_brute_force(request, spark, tmp_path, low_skew_limit, looku
     if lookups == "shuffled":
         request.getfixturevalue("no_broadcast")
     draw = random.Random(1)
-    parts = ["token", "API_KEY", "PassWd", "ſecret", " ", "=", ": ", '"', "😀", "\n", HEX, HEX[1:], ACCESS, ACCESS[:-1]]
+    parts = ["token", "API_KEY", "PassWd", "ſecret", " ", "=", ": ", '"', "😀", "\n"]
+    parts += [HEX, HEX[1:], ACCESS, ACCESS[:-1]]
     texts = ["".join(draw.choices(parts, k=12)) for _ in range(300)]
     texts += [*ODD_TEXTS, f"token: secret = {HEX}", f"é {HEX}" * 5_000, *[f"token={HEX}"] * 40]
     rows = [*enumerate(texts), (None, HEX), (None, HEX)]

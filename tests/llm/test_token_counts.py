@@ -11,7 +11,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, ordered, prose, rows_of
 @pytest.mark.parametrize(("chunk_chars", "overlap_chars"), [(2, 1), (50, 6), (16_384, 32)])
 def test_spliced_counts_equal_those_of_whole_texts(spark, chunk_chars, overlap_chars):
     draw, path = random.Random(1), tokenizer_file(COUNTING_TOKENIZER)
-    parts = [" ", "    ", "\n", "the", "ing", "=", "😀", "\U0010fffd", "漢", "\N{LOWER ONE EIGHTH BLOCK}", "<s>", "12"]
+    parts = [" ", "    ", "\n", "the", "ing", "=", "😀", "\U0010fffd", "漢"]
+    parts += ["\N{LOWER ONE EIGHTH BLOCK}", "<s>", "12"]
     texts = [*ODD_TEXTS, prose(draw, 4_000), *("".join(draw.choices(parts, k=60)) for _ in range(30))]
     # Runs without a stable boundary, in which the tokens depend on where the encoding starts.
     texts += ["=" * 1_001, f"{prose(draw, 40)}{' ' * 333}{prose(draw, 40)}{'a' * 777}"]
