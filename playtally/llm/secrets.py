@@ -8,6 +8,7 @@ path and version that holds the blob. The ledger stores positions, never the sec
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
@@ -93,14 +94,17 @@ def _scan(text: Column, rule: Rule) -> Column:
 def _masked(text: Column, findings: Column) -> Column:
     """The text with every stretch of secrets replaced by one mask, or null if it has none."""
 
-    def gaps(characters: Column) -> Column:
+    def gaps(code_points: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            part = F.substring(code_points, 4 * start + 1, 4 * (end - start))
+            return F.when(start <= end, F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32"))
+
         # With starts and ends each sorted, no secret covers the stretch from the nth end to the next start.
         after = F.array_prepend(F.sort_array(findings.end), 0)
-        before = F.array_append(F.sort_array(findings.secret_start), F.size(characters))
-        kept = F.zip_with(after, before, lambda at, end: F.when(at <= end, F.slice(characters, at + 1, end - at)))
-        return F.transform(kept, lambda gap: F.array_join(gap, ""))
+        return F.zip_with(after, F.array_append(F.sort_array(findings.secret_start), F.length(text)), between)
 
-    return F.when(F.size(findings) > 0, F.array_join(let(F.split(text, ""), gaps), MASK))
+    # In UTF-32 a position is reached at once, whereas UTF-8 would be walked from its start for every secret.
+    return F.when(F.size(findings) > 0, F.array_join(let(F.encode(text, "UTF-32"), gaps), MASK))
 
 
 class SecretLedger:

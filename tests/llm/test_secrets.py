@@ -68,6 +68,7 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
 def test_redaction_masks_each_stretch_of_secrets_once(spark, tmp_path):
     masked = {
         f'😀 token = "{HEX}" é {ACCESS}': '😀 token = "[SECRET]" é [SECRET]',
+        f"\ufeff{HEX}\ufeff" * 20_000: "\ufeff[SECRET]\ufeff" * 20_000,
         f"secret:x{HEX}x{HEX}x!": "secret:[SECRET]!",
         f"ghp_{'x' * 36} xoxb-made-up-token eyJmade.eyJup.token": "[SECRET] [SECRET] [SECRET]",
         "ftp://user:madeup@example.com:21/": "ftp://user:[SECRET]@example.com:21/",
