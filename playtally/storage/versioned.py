@@ -23,6 +23,8 @@ MAX_LIVE_FOLDERS = 32
 
 # A year of date folders is listed sooner in place than by a job with a task for each.
 _LISTING_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "400"}
+# A few rows for many dates take longer to write than their size suggests, so they are spread over the cores.
+_MANY_FILES_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
 
 class Version(NamedTuple):
@@ -202,7 +204,8 @@ class VersionedTable:
         if self.partition_by and self.key:
             # A partition gets few files, and their key ranges let a lookup skip most of them.
             rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.key)
-        rows.write.parquet(folder, partitionBy=list(self.partition_by) or None)
+        with default_settings(self.spark, _MANY_FILES_DEFAULTS if self.partition_by else {}):
+            rows.write.parquet(folder, partitionBy=list(self.partition_by) or None)
         self.schema = StructType([column for column in rows.schema if column.name != DELETED])
         self.commit(folder, notes, beside)
 
