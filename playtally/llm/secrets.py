@@ -137,7 +137,7 @@ class SecretLedger:
         pairs = unseen.rows.agg(F.sum(F.bit_count("due"))).first()[0] or 0
         if not pairs:
             return 0
-        if unseen.is_small:
+        if unseen.is_small and self.table.exists():
             # Texts that were seen before drop out as they are read, and are never shuffled.
             pending = blobs.join(F.broadcast(unseen.rows), "blob_id").dropDuplicates(["blob_id"])
         else:
