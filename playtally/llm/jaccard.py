@@ -128,26 +128,29 @@ class _Join:
         self.classes = scratch.materialize(numbered, "distinct-sets")
         self._members = self._group_by_prefix()
 
-    def _group_by_prefix(self) -> DataFrame:
-        """A row per group and set in it: hub, set_no, label, load, `places`, and its `shard` out of `shards`."""
+    def _postings(self) -> DataFrame:
+        """A row per class and `shingle` in its prefix that another class has too, with the shingle's `place`."""
         prefixes = [F.slice(name, 1, F.col("n_probing")).alias(name) for name in ("shingles", "frequencies")]
-        postings = self.classes.select(
-            "set_no",
-            "n_indexed",
-            "copies",
-            (F.col("size") - F.col("n_shared")).alias("n_private"),
-            F.col("frequencies")[0].alias("rarest"),
-            F.posexplode(F.arrays_zip(*prefixes)).alias("place", "entry"),
-        )
+        entries = F.posexplode(F.arrays_zip(*prefixes)).alias("place", "entry")
+        rarest = F.col("frequencies")[0].alias("rarest")
+        postings = self.classes.select("set_no", "size", "n_shared", "n_indexed", "copies", rarest, entries)
         occurs_in_other_sets = F.col("entry.frequencies") > F.col("copies")
-        postings = postings.where(occurs_in_other_sets).withColumn("shingle", F.col("entry.shingles"))
+        return postings.where(occurs_in_other_sets).withColumn("shingle", F.col("entry.shingles"))
 
-        most_central = F.min(F.struct("n_private", -F.col("rarest"), "set_no")).set_no
-        can_link = (F.count("*") > 1) & F.bool_or(F.col("place") < F.col("n_indexed"))
-        hubs = postings.groupBy("shingle").agg(F.when(can_link, most_central).alias("hub")).where(F.isnotnull("hub"))
-        hubs = self._scratch.materialize(hubs, "hubs")
+    def _group_by_prefix(self) -> DataFrame:
+        """A row per group and set in it: hub, set_no, label, load, `places`, and its `shard` out of `shards`."""
+        postings, size, place = self._postings(), F.col("size"), F.col("place")
+        most_central = F.min(F.struct(size - F.col("n_shared"), -F.col("rarest"), "set_no")).set_no
+        hubs = postings.groupBy("shingle").agg(
+            F.when(F.count("*") > 1, most_central).alias("hub"),
+            F.min(F.when(place < F.col("n_indexed"), size)).alias("smallest"),
+        )
+        hubs = self._scratch.materialize(hubs.dropna(), "hubs")
 
-        routed = salted_join(postings.select("shingle", "set_no", "place"), hubs, ["shingle"], spread_by="set_no")
+        # A set stays at home if it would fail the positional filter even with the smallest partner there is.
+        percent, remaining = self._similarity.percent, (F.col("n_shared") - place).cast("bigint")
+        can_link = remaining * (100 + percent) >= (size + F.col("smallest")) * percent
+        routed = salted_join(postings, hubs, ["shingle"], spread_by="set_no").where(can_link)
         members = routed.groupBy("hub", "set_no").agg(F.sort_array(F.collect_list("place")).alias("places"))
         load = F.greatest("n_shared", F.lit(SHARD_SHINGLES // SHARD_SETS)).alias("load")
         members = members.join(self.classes.select("set_no", F.col("set_no").alias("label"), load), "set_no")
