@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -15,6 +15,8 @@ from playtally.functions.dates import day_of
 
 Records = list[list[int]]
 _RECORDS = "ARRAY<ARRAY<BIGINT>>"
+# Visiting an entry of the state costs far more than a user's records do, so up to 32 neighbouring ids share one.
+_SHARED_ID_BITS = 5
 
 
 def with_user_state(
@@ -30,18 +32,20 @@ def with_user_state(
     def totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (batch.groupby(["user_id", "day"], as_index=False).sum() for batch in batches)
 
-    def step(key: tuple[int], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        counts, sums = Counter(), Counter()
+    def step(_: tuple[int], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        days = defaultdict(dict)
         for part in parts:
-            for _, day, count, total in part.to_numpy().tolist():
-                counts[day] += count
-                sums[day] += total
-        kept, news = update(state.get[0] if state.exists else [], [[day, counts[day], sums[day]] for day in counts])
-        state.update((kept,))
-        yield pd.DataFrame({"user_id": key, "news": [news]})
+            for user, day, count, total, _ in part.to_numpy().tolist():
+                _, earlier_count, earlier_total = days[user].get(day, [day, 0, 0])
+                days[user][day] = [day, earlier_count + count, earlier_total + total]
+        kept, news = dict(zip(*state.get)) if state.exists else {}, {}
+        for user, own_days in days.items():
+            kept[user], news[user] = update(kept.get(user, []), list(own_days.values()))
+        state.update((list(kept), list(kept.values())))
+        yield pd.DataFrame({"user_id": list(news), "news": list(news.values())})
 
     day = F.unix_date(day_of(time)).cast("bigint").alias("day")
     rows = facts.select("user_id", day, F.lit(1).cast("bigint").alias("rows"), cents(amount).alias("cents"))
-    return rows.mapInPandas(totals, rows.schema).groupBy("user_id").applyInPandasWithState(
-        step, f"user_id BIGINT, news {_RECORDS}", f"kept {_RECORDS}", "update", GroupStateTimeout.NoTimeout
-    )
+    keyed = rows.mapInPandas(totals, rows.schema).withColumn("users", F.shiftright("user_id", _SHARED_ID_BITS))
+    output, state = f"user_id BIGINT, news {_RECORDS}", f"user_ids ARRAY<BIGINT>, kept ARRAY<{_RECORDS}>"
+    return keyed.groupBy("users").applyInPandasWithState(step, output, state, "update", GroupStateTimeout.NoTimeout)
