@@ -9,16 +9,17 @@ cells. Only cell counts ever reach a window.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.arithmetic import count_or_zero
-from playtally.functions.columns import ColumnOrName, as_column
+from playtally.functions.columns import ColumnOrName, any_of, as_column
 
 BANDS_PER_E_FOLD = 2_048
-ID_BITS_PER_LEVEL = 14
+BITS_PER_LEVEL = 14
 
 
 def magnitude_band(value: ColumnOrName) -> Column:
@@ -111,25 +112,51 @@ def exact_quantiles(
     return found.select(*group_columns(by), "value_count", *quantiles)
 
 
+def _cells_at(candidates: DataFrame, origin: Column, cell: Column, ranks: Sequence[int]) -> list[Row]:
+    """The cells that hold one of the `ranks`: their group, size, the rows `before` them and their extent.
+
+    `origin` is the number of rows before the coarser cell that a candidate lies in.
+    """
+    extent = [bound(name).alias(f"{bound.__name__}_{name}") for name in ("value", "id") for bound in (F.min, F.max)]
+    cells = candidates.groupBy("group", origin.alias("origin"), cell.alias("cell"))
+    cells = cells.agg(F.count("*").alias("size"), *extent)
+    size, before = F.col("size"), F.col("before")
+    so_far = F.sum(size).over(Window.partitionBy("group", "origin").orderBy("cell"))
+    cells = cells.withColumn("before", F.col("origin") + so_far - size)
+    return cells.where(any_of([(before <= rank) & (before + size > rank) for rank in ranks])).collect()
+
+
+def _lies_in(cell: Row) -> Column:
+    in_values = F.col("value").between(cell.min_value, cell.max_value)
+    return (F.col("group") == cell.group) & in_values & F.col("id").between(cell.min_id, cell.max_id)
+
+
+def _part_of(cell: Row) -> Column:
+    """Cut a cell into a bounded number of ordered parts: by value, or by id once all its values are tied."""
+    if cell.size <= 2**BITS_PER_LEVEL:
+        return F.array("value", "id")
+    name = "value" if cell.min_value < cell.max_value else "id"
+    width = cell[f"max_{name}"] - cell[f"min_{name}"]
+    return F.array(F.shiftright(name, max(width.bit_length() - BITS_PER_LEVEL, 0)))
+
+
 def _tile_limits(rows: DataFrame, orders: Mapping[str, Column], identifier: Column, tiles: int) -> list[Row]:
     """The `value` and `id` of the first row of every tile but the lowest, with its order's name as `group`."""
-    total, lowest, highest = rows.agg(F.count("*"), F.min(identifier), F.max(identifier)).first()
-    if total < 2:
-        return []
-    size, larger_tiles = divmod(total, tiles)
-    first_ranks = [F.lit(size * tile + min(tile, larger_tiles)) for tile in range(1, tiles)]
-
-    # Ties are narrowed by ever longer prefixes of the id, in as many levels as its range needs.
-    shifts = reversed(range(ID_BITS_PER_LEVEL, (highest - lowest).bit_length(), ID_BITS_PER_LEVEL))
-    prefixes = {f"id_above_bit_{shift}": F.shiftright("id", shift) for shift in shifts}
-    coarsest, *finer = [*prefixes, "id"]
-    levels = [["band"], ["value", coarsest], *[[name] for name in finer]]
-
+    size, larger_tiles = divmod(rows.count(), tiles)
+    ranks = [size * tile + min(tile, larger_tiles) for tile in range(1, tiles)]
     stacked = rows.select(identifier.alias("id"), *[order.alias(name) for name, order in orders.items()])
-    cells = stacked.unpivot("id", list(orders), "group", "value").withColumns(
-        {"weight": F.lit(1), "band": magnitude_band("value"), **prefixes}
-    )
-    return locate_ranks(cells, levels, lambda _: first_ranks, fixed_groups=True).collect()
+    candidates = stacked.unpivot("id", list(orders), "group", "value")
+    cells = _cells_at(candidates, F.lit(0).cast("bigint"), magnitude_band("value"), ranks)
+    with ExitStack() as held:
+        while wide := [cell for cell in cells if cell.size > 1]:
+            # The survivors are kept by the pass that counts them, and the next level reads nothing else.
+            candidates = candidates.where(any_of([_lies_in(cell) for cell in wide]))
+            if any(cell.size > 2**BITS_PER_LEVEL for cell in wide):
+                held.callback(candidates.persist().unpersist)
+            origin = F.coalesce(*[F.when(_lies_in(cell), cell.before) for cell in wide])
+            part = F.coalesce(*[F.when(_lies_in(cell), _part_of(cell)) for cell in wide])
+            cells = [cell for cell in cells if cell.size == 1] + _cells_at(candidates, origin, part, ranks)
+    return [Row(group=cell.group, value=cell.min_value, id=cell.min_id) for cell in cells]
 
 
 def with_tiles(rows: DataFrame, orders: Mapping[str, Column], tie_breaker: str, tiles: int) -> DataFrame:
@@ -137,8 +164,8 @@ def with_tiles(rows: DataFrame, orders: Mapping[str, Column], tie_breaker: str,
 
     The orders are non-null integers and `tie_breaker` is a unique integer column. Only the first
     row of each tile is searched for, and every row is then compared with those few limits where it
-    lies. It does not matter if most rows share one value. `rows` is read several times and should
-    be materialized.
+    lies. It does not matter if most rows share one value. The search reads the values of `rows` at
+    most twice, however many levels it takes, so `rows` should be materialized.
     """
     if tiles < 2:
         raise ValueError("At least two tiles are needed")

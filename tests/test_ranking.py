@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from playtally.operators import ranking
 from playtally.operators.ranking import exact_quantiles, with_tiles
 
 QUANTILES = {"lowest": 0, "p01": 0.01, "p25": 0.25, "median": 0.5, "p99": 0.99, "highest": 1}
@@ -44,3 +45,21 @@ def test_tiles_equal_ntile(spark, size, id_range, tiles):
 
     agrees = [F.col(name) == F.ntile(tiles).over(Window.orderBy(order, "key")) for name, order in orders.items()]
     assert tiled.select(*agrees).collect() == [(True, True)] * size
+
+
+def test_deeper_levels_read_only_the_survivors(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "BITS_PER_LEVEL", 3)
+    rows = [(key * 1_009 - 50_000, 10**12 + max(key - 400, 0)) for key in range(600)] + [(2**62, 10**12)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    table = spark.createDataFrame(rows, "key BIGINT, amount BIGINT").coalesce(2)
+    tiled = with_tiles(table.mapInArrow(counted, table.schema), {"tile": F.col("amount")}, "key", 5)
+    # Once to count the rows, and once for each of the first two levels.
+    assert reads.value == 3 * len(rows)
+    agrees = F.col("tile") == F.ntile(5).over(Window.orderBy("amount", "key"))
+    assert tiled.select(agrees).collect() == [(True,)] * len(rows)
