@@ -17,7 +17,7 @@ from playtally.functions.columns import any_null, any_of
 from playtally.functions.dates import MICROS_PER_DAY, epoch_micros
 from playtally.operators.frames import stack
 from playtally.storage import filesystem
-from playtally.storage.scratch import materialize, write_scratch
+from playtally.storage.scratch import Scratch, materialize, write_scratch
 
 HEAVY_KEY_ROWS = 10_000
 MAX_HEAVY_KEYS = 10_000
@@ -54,22 +54,37 @@ def salted_join(
     and its lookup row is repeated in each shard. Rows with a null key are scattered as well.
     """
     key = list(key)
-    heavy = F.broadcast(heavy_keys(rows, key))
-    shards = F.coalesce("shards", F.lit(1))
+    count, salt = (_unused_name(name, rows, lookup) for name in ("shards", "shard"))
+    heavy = F.broadcast(heavy_keys(rows, key).withColumnRenamed("shards", count))
+    shards = F.coalesce(count, F.lit(1))
     row_shards = F.when(any_null(key), MAX_SHARDS).otherwise(shards)
-    scattered = rows.join(heavy, key, "left").withColumn("shard", F.pmod(F.hash(spread_by), row_shards))
-    repeated = lookup.join(heavy, key, "left").withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return scattered.drop("shards").join(repeated.drop("shards"), [*key, "shard"], how).drop("shard")
+    scattered = rows.join(heavy, key, "left").withColumn(salt, F.pmod(F.hash(spread_by), row_shards))
+    repeated = lookup.join(heavy, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), shards - 1)))
+    return scattered.drop(count).join(repeated.drop(count), [*key, salt], how).drop(salt)
+
+
+def _unused_name(name: str, *frames: DataFrame) -> str:
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 class Lookup:
-    """One row per key, usually few but with no fixed bound. Computed at once, and measured."""
+    """One row per key, usually few but with no fixed bound. Computed at once, and measured.
+
+    Its `rows` last as long as the application, or as the job whose `scratch` is given.
+    """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, key: Sequence[str], scratch: Scratch | None = None) -> None:
         spark = rows.sparkSession
-        path = write_scratch(rows, "lookup")
         self.key = list(key)
-        self.rows = spark.read.schema(rows.schema).parquet(path)
+        if scratch:
+            self.rows = scratch.materialize(rows, "lookup")
+            path = scratch.path_of(self.rows)
+        else:
+            path = write_scratch(rows, "lookup")
+            self.rows = spark.read.schema(rows.schema).parquet(path)
         # Files are compressed, so their size alone says too little.
         few_bytes = filesystem.size_in_bytes(spark, path) <= MAX_BROADCAST_BYTES
         self.is_small = few_bytes and self.rows.count() <= MAX_BROADCAST_ROWS

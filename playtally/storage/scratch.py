@@ -75,6 +75,10 @@ class Scratch:
         self._tables.append((table, folder))
         return table
 
+    def path_of(self, table: DataFrame) -> str:
+        """The folder of a table that was made here."""
+        return next(folder.path for made, folder in self._tables if made is table)
+
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that are no longer needed. Frames that were not made here are left alone."""
         for folder in self._forget(tables):

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.operators import skew
+from playtally.storage import filesystem
+from playtally.storage.scratch import Scratch
 from tests.support import assert_same_rows, executed_plan, settings
 
 pytestmark = pytest.mark.usefixtures("low_skew_limit")
@@ -89,3 +91,14 @@ def test_one_old_key_does_not_make_a_lookup_read_all_keys_after_it(spark, tmp_pa
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "LessThanOrEqual(id,5)" in executed_plan(matches)
     assert sorted(row.id for row in matches.collect()) == [5, *range(9_990, 10_000)]
+
+
+def test_salting_leaves_columns_of_its_own_names_alone(spark, low_skew_limit, no_broadcast):
+    rows = spark.createDataFrame([(min(shard, 2), shard) for shard in range(60)], "key INT, shard INT")
+    sizes = spark.createDataFrame([(1, 10), (2, 20)], "key INT, Shards INT")
+    with Scratch() as scratch:
+        lookup = skew.Lookup(sizes, ["key"], scratch)
+        joined, folder = lookup.attach(rows, spread_by="shard", how="left"), scratch.path_of(lookup.rows)
+        assert joined.columns == ["key", "shard", "Shards"]
+        assert sorted(joined.collect()) == [(0, 0, None), (1, 1, 10), *[(2, shard, 20) for shard in range(2, 60)]]
+    assert not filesystem.exists(spark, folder)
