@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.operators.skew import Lookup
 from playtally.storage.scratch import Scratch
 
 
@@ -26,16 +27,16 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     Roots themselves get no row. In each round a node hands its smaller neighbours over to the
     smallest of them, and every edge skips ahead to where its target points, so long paths halve.
     The edges never grow in number. A node with very many is reduced before the shuffle when it is
-    grouped, and split by Spark's skew handling when it is joined.
+    grouped, and its edges stay where they are or are salted when it is joined.
     """
     edges = scratch.materialize(_downhill(links), "edges")
     while not _are_stars(edges):
-        lowest = scratch.materialize(edges.groupBy("node").agg(F.min("root").alias("lowest")), "lowest")
-        new_owner = F.coalesce(F.nullif("lowest", "root"), "node").alias("node")
-        handed_over = edges.join(lowest, "node").select(new_owner, "root")
-        skipped = handed_over.join(lowest.toDF("root", "beyond"), "root", "left")
-        skipped = skipped.select("node", F.coalesce("beyond", "root").alias("root"))
+        lowest = Lookup(edges.groupBy("node").agg(F.min("root").alias("lowest")), ["node"], scratch)
+        owner = F.coalesce(F.nullif("lowest", "root"), "node").alias("owner")
+        handed_over = lowest.attach(edges, spread_by="root").select(owner, F.col("root").alias("node"))
+        skipped = lowest.attach(handed_over, spread_by="owner", how="left")
+        skipped = skipped.select("owner", F.coalesce("lowest", "node").alias("target"))
         moved = scratch.materialize(_downhill(skipped), "edges")
-        scratch.release(edges, lowest)
+        scratch.release(edges, lowest.rows)
         edges = moved
     return edges

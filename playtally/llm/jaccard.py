@@ -31,7 +31,7 @@ from playtally.llm.documents import boxed, row_key, text_or_empty, unboxed
 from playtally.llm.prefix_filter import Similarity, Tile
 from playtally.llm.tally import Finish, with_corpus_counts
 from playtally.llm.words import Words, window_fingerprints
-from playtally.operators.skew import salted_join
+from playtally.operators.skew import Lookup, salted_join
 from playtally.storage.scratch import Scratch
 
 SHARD_SETS = 500
@@ -157,9 +157,13 @@ class _Join:
         members = self._scratch.materialize(members, "group-members")
 
         shards = members.groupBy("hub").agg(_shards_for(F.sum("load")).alias("shards"))
-        members = members.join(self._scratch.materialize(shards, "group-sizes"), "hub")
+        members = self._with_group_facts(members, shards)
         return members.withColumn("shard", F.pmod(F.xxhash64("hub", "set_no"), F.col("shards")))
 
+    def _with_group_facts(self, members: DataFrame, per_hub: DataFrame) -> DataFrame:
+        """Join a row per group to its members, without bringing a huge group together."""
+        return Lookup(per_hub, ["hub"], self._scratch).attach(members, spread_by="set_no")
+
     def within_shards(self) -> DataFrame:
         """A tile per shard. The hub is in all of them, which connects the shards of a group of near copies."""
         every_shard = F.sequence(F.lit(0), F.col("shards") - 1)
@@ -180,7 +184,7 @@ class _Join:
             _shards_for(F.sum(F.when(outside, 0).otherwise(load))).alias("inner"),
         )
         outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("set_no")
-        members = members.join(self._scratch.materialize(blocks.where(outer > 0), "blocks"), "hub")
+        members = self._with_group_facts(members, blocks.where(outer > 0))
         block = F.when(outside, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
         to_meet = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
         return members.select("*", block.alias("block"), F.explode(to_meet).alias("other")).withColumns(
@@ -210,15 +214,15 @@ class _Join:
             members = _relabelled(self.split_members(), "label", roots)
             sizes = members.groupBy("hub", "label").count()
             largest = sizes.groupBy("hub").agg(F.max(F.struct("count", "label")).label.alias("largest"))
-            members = members.join(scratch.materialize(largest, "largest-components"), "hub")
+            members = self._with_group_facts(members, largest)
             placed = self.across_shards(members.withColumn("is_outside", F.col("label") != F.col("largest")))
             more_edges = self.run(placed, _spanning_edges, _EDGES)
             if not more_edges.isEmpty():
                 roots = connected_components(roots.union(more_edges), scratch)
 
         rooted = _relabelled(self.classes.select("set_no", "digest", "first"), "set_no", roots)
-        firsts = scratch.materialize(rooted.groupBy("set_no").agg(F.min("first").alias("first")), "first-documents")
-        return rooted.drop("first").join(firsts, "set_no")
+        firsts = Lookup(rooted.groupBy("set_no").agg(F.min("first").alias("first")), ["set_no"], scratch)
+        return firsts.attach(rooted.drop("first"), spread_by="digest")
 
     def membership(self, classes: DataFrame) -> DataFrame:
         """Per document: its `key`, n_shingles, and the `first` that `classes` give its digest, or else itself."""

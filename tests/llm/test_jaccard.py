@@ -62,6 +62,15 @@ def test_components_equal_brute_force(spark, small_shards, similarity):
     assert rows_of(found) == ordered((doc_id, len(sets[doc_id]), roots[doc_id]) for doc_id in sets)
 
 
+def test_huge_groups_are_salted_when_nothing_may_be_broadcast(spark, small_shards, low_skew_limit, no_broadcast):
+    draw = random.Random(6)
+    original = prose(draw, 150)
+    texts = [*(edited(draw, original, draw.randint(0, 4)) for _ in range(60)), *(prose(draw, 40) for _ in range(20))]
+    sets = {doc_id: shingles(text, 5) for doc_id, text in enumerate(texts)}
+    found = jaccard.similarity_components(documents(spark, list(enumerate(texts))))
+    assert dict(rows_of(found, "doc_id", "component_id")) == smallest_reachable(sets, links(sets, 80))
+
+
 def test_every_link_between_different_sets_is_reported_once(spark, small_shards):
     sets = {doc_id: shingles(text, 3) for doc_id, text in corpus()}
     classes = {found: doc_id for doc_id, found in reversed(sets.items()) if found}
