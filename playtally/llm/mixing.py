@@ -7,7 +7,10 @@ number of slots, each source is less than one block from its weight (Baruah et a
 progress: a notion of fairness in resource allocation", 1996).
 
 Weights are whole numbers of shares, so the schedule repeats after as many slots as there are shares.
-Only that one period is scheduled slot by slot; every later slot follows from it by arithmetic.
+Only that one period is scheduled; every later slot follows from it by arithmetic. Sources with equal
+shares form a *tier*, in which each has a *lane*. They have the same releases and deadlines, so a
+tier's *turn* of one block per lane is scheduled as a whole, and interrupted only by a release. That
+work depends on how fine the weights are, and not on the number of sources or documents.
 """
 
 from __future__ import annotations
@@ -20,9 +23,12 @@ from pyspark.sql import functions as F
 
 from playtally.functions.arrays import let
 from playtally.llm.documents import boxed, shuffle_partitions, unboxed
+from playtally.operators.ranking import locate_ranks, magnitude_band
 from playtally.storage.scratch import materialize
 
-MAX_SHARES = 20_000
+MAX_TURNS = 20_000
+
+_RUNS = "ARRAY<STRUCT<shares: BIGINT, turn: BIGINT, first_lane: BIGINT, length: BIGINT, offset: BIGINT>>"
 
 
 def _divided(numerator: Column | str, denominator: Column | int) -> Column:
@@ -52,7 +58,8 @@ def fixed_weights(spark: SparkSession, shares: Mapping[str | None, int]) -> Data
 def damped_weights(docs: DataFrame, exponent: float = 0.5, resolution: int = 1_000) -> DataFrame:
     """Targets that hold large sources back: one of k times the mean size counts as k ** `exponent` times.
 
-    Smaller sources keep their proportions. There are about `resolution` shares, and at least one per source.
+    Smaller sources keep their proportions. There are about `resolution` shares, and at least one per source,
+    so choose a resolution well above the number of sources if the small ones are to differ.
     """
     sizes = materialize(docs.groupBy("source").count(), "source-sizes")
     relative = F.col("count") / sizes.select(F.avg("count")).scalar()
@@ -61,53 +68,103 @@ def damped_weights(docs: DataFrame, exponent: float = 0.5, resolution: int = 1_0
     return damped.select("source", F.greatest(shares, F.lit(1)).alias("shares"))
 
 
-def _one_period(lanes: DataFrame, period: int) -> DataFrame:
-    """Earliest deadline first over one period: the `offset` of each lane's every `turn`. Ties go to the lower lane."""
-    shares = F.col("shares")
+def _range_starts(rows: DataFrame, group: str) -> DataFrame:
+    """Per group and `range` of its order: the `count` of rows in it, and the number `before` it."""
+    sizes = materialize(rows.groupBy(group, "range").count(), "range-sizes")
+    return sizes.withColumn("before", F.sum("count").over(Window.partitionBy(group).orderBy("range")) - F.col("count"))
+
+
+def _rank_in(group: str, *order: Column | str) -> Column:
+    """A row's place in its group, from 0, once it has its `_range_starts`. Every range is sorted on its own."""
+    return F.col("before") + F.row_number().over(Window.partitionBy(group, "range").orderBy(*order)) - 1
+
+
+def _one_period(tier_sizes: DataFrame, period: int, turns: int) -> DataFrame:
+    """Earliest deadline first over one period, as a row per `run` of slots that go to consecutive lanes of a turn."""
+    tiers = F.col("tiers")
+
+    def progress(slot: Column, served: Column, runs: Column) -> Column:
+        return F.struct(slot.alias("slot"), served.alias("served"), runs.alias("runs"))
 
-    def serve(state: Column, slot: Column) -> Column:
-        def next_deadline(served: Column, own_shares: Column) -> Column:
-            return F.when(_release(served, own_shares, period) <= slot, _deadline(served, own_shares, period))
+    def open_turn(served: Column, tier: Column) -> Column:
+        turn, lane = _divided(served, tier.lanes), served % tier.lanes
+        return F.struct(
+            _deadline(turn, tier.shares, period).alias("deadline"),
+            (-tier.shares).alias("precedence"),
+            _release(turn, tier.shares, period).alias("release"),
+            tier.alias("tier"),
+            turn.alias("number"),
+            lane.alias("lane"),
+        )
 
-        def advanced(lane: Column) -> Column:
-            served = F.transform(state.served, lambda blocks, other: blocks + (other == lane).cast("int"))
-            return F.struct(served.alias("served"), F.array_append(state.order, lane).alias("order"))
+    def serve(state: Column, _: Column) -> Column:
+        def next_run(waiting: Column) -> Column:
+            due = F.array_min(F.filter(waiting, lambda turn: turn.release <= state.slot))
+            quiet = F.array_min(F.filter(waiting.release, lambda release: release > state.slot)) - state.slot
 
-        deadlines = F.zip_with(state.served, shares, next_deadline)
-        return let(let(deadlines, lambda due: (F.array_position(due, F.array_min(due)) - 1).cast("int")), advanced)
+            def run_of(turn: Column) -> Column:
+                return F.struct(
+                    turn.tier.shares.alias("shares"),
+                    turn.number.alias("turn"),
+                    turn.lane.alias("first_lane"),
+                    F.least(turn.tier.lanes - turn.lane, quiet).alias("length"),
+                    state.slot.alias("offset"),
+                )
 
-    none_served = F.array_repeat(F.lit(0), F.size(shares)).alias("served")
-    beginning = F.struct(none_served, F.array().cast("array<int>").alias("order"))
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), beginning, serve).order
-    in_one_row = lanes.agg(F.sort_array(F.collect_list(F.struct("lane", "shares"))).shares.alias("shares"))
-    slots = in_one_row.where(F.size(shares) > 0).select(F.posexplode(order).alias("offset", "lane"))
-    return slots.withColumn("turn", F.row_number().over(Window.partitionBy("lane").orderBy("offset")) - 1)
+            return let(due, run_of)
+
+        def advanced(run: Column) -> Column:
+            def after_run(served: Column, tier: Column) -> Column:
+                return F.when(tier.shares == run.shares, served + run.length).otherwise(served)
+
+            served = F.zip_with(state.served, tiers, after_run)
+            return progress(state.slot + run.length, served, F.array_append(state.runs, run))
+
+        run = let(F.zip_with(state.served, tiers, open_turn), next_run)
+        return F.when(state.slot < period, let(run, advanced)).otherwise(state)
+
+    zero = F.lit(0).cast("bigint")
+    beginning = progress(zero, F.array_repeat(zero, F.size(tiers)), F.array().cast(_RUNS))
+    # A run ends with its turn or at the release of another, so there are at most two per turn.
+    runs = F.aggregate(F.sequence(F.lit(1), F.lit(2 * turns)), beginning, serve).runs
+    in_one_row = tier_sizes.agg(F.collect_list(F.struct("shares", "lanes")).alias("tiers"))
+    return in_one_row.where(F.size(tiers) > 0).select(F.explode_outer(runs).alias("run"))
 
 
 class _Schedule:
-    """The slots of all blocks. Its tables have at most `MAX_SHARES` rows, so they are safe to broadcast."""
+    """The slots of all blocks. `lanes` has a row per source: its source_key, shares and lane."""
 
     def __init__(self, weights: DataFrame) -> None:
-        lanes = weights.where(F.col("shares") > 0).groupBy(_source_key().alias("source_key"))
-        lanes = materialize(lanes.agg(F.sum("shares").cast("bigint").alias("shares")), "source-shares")
-        self.period = lanes.agg(F.sum("shares")).first()[0] or 1
-        if self.period > MAX_SHARES:
-            raise ValueError(f"The weights have {self.period} shares; use at most {MAX_SHARES}, or group the sources")
-        self.lanes = lanes.withColumn("lane", F.row_number().over(Window.orderBy("source_key")) - 1)
-        self._turns = materialize(_one_period(self.lanes, self.period), "schedule")
+        sources = weights.where(F.col("shares") > 0).groupBy(_source_key().alias("source_key"))
+        sources = sources.agg(F.sum("shares").cast("bigint").alias("shares")).repartitionByRange("shares", "source_key")
+        sources = materialize(sources.withColumn("range", F.spark_partition_id()), "source-shares")
+        starts = _range_starts(sources, "shares")
+        tier_sizes = starts.groupBy("shares").agg(F.sum("count").alias("lanes"))
+        totals = tier_sizes.agg(F.sum(F.col("shares") * F.col("lanes")), F.sum("shares")).first()
+        self.period, turns = (total or 1 for total in totals)
+        if turns > MAX_TURNS:
+            raise ValueError(f"The different numbers of shares add up to {turns}; round them to at most {MAX_TURNS}")
+        lanes = sources.join(starts, ["shares", "range"]).withColumn("lane", _rank_in("shares", "source_key"))
+        self.lanes = materialize(lanes.select("source_key", "shares", "lane"), "lanes")
+        self._runs = materialize(_one_period(tier_sizes, self.period, turns), "schedule")
 
     def with_slots(self, blocks: DataFrame) -> DataFrame:
         """Add the `slot` of each row's `block`, given its `lane` and `shares`."""
-        block, shares = F.col("block"), F.col("shares")
-        placed = blocks.withColumn("turn", block % shares).join(F.broadcast(self._turns), ["lane", "turn"], "left")
-        return placed.withColumn("slot", _divided(block, shares) * self.period + F.col("offset"))
-
-    def end_of_mixture(self, sizes: DataFrame, block_docs: int, shortfall: float) -> Column:
+        block, shares, run = F.col("block"), F.col("shares"), F.col("run")
+        into_run = F.col("lane") - run.first_lane
+        in_run = (run.shares == shares) & (run.turn == block % shares) & (into_run >= 0) & (into_run < run.length)
+        # There are at most 2 * MAX_TURNS runs.
+        placed = blocks.join(F.broadcast(self._runs), in_run, "left")
+        return placed.withColumn("slot", _divided(block, shares) * self.period + run.offset + into_run)
+
+    def end_of_mixture(self, sizes: DataFrame, block_docs: int, shortfall: float) -> int:
         """The first slot by which sources with more than `shortfall` of the weight have had no block to give."""
         first_missing = _divided(F.coalesce("count", F.lit(0)) + block_docs - 1, block_docs)
-        gaps = self.with_slots(self.lanes.join(sizes, "lane", "left").withColumn("block", first_missing))
-        gaps = gaps.withColumn("exhausted", F.sum("shares").over(Window.orderBy("slot")))
-        return F.lit(gaps.where(F.col("exhausted") > shortfall * self.period).agg(F.min("slot")).first()[0] or 0)
+        gaps = self.with_slots(self.lanes.join(sizes, "source_key", "left").withColumn("block", first_missing))
+        gaps = gaps.select(F.isnull("slot"), "shares", magnitude_band("slot"), "slot")
+        gaps, tolerated = gaps.toDF("group", "weight", "band", "end"), F.lit(math.floor(shortfall * self.period))
+        found = locate_ranks(gaps, [["band"], ["end"]], lambda _: [tolerated], fixed_groups=True).collect()
+        return found[0].end if found else 0
 
 
 def _scheduled(docs: DataFrame, weights: DataFrame, block_docs: int, shortfall: float, seed: int) -> DataFrame:
@@ -115,18 +172,16 @@ def _scheduled(docs: DataFrame, weights: DataFrame, block_docs: int, shortfall:
         raise ValueError("A block needs a document, and the shortfall must be at least 0 and below 1")
     schedule = _Schedule(weights)
     rows = boxed(docs, source_key=_source_key(), draw=F.xxhash64(F.lit(seed), "doc_id"))
-    rows = rows.join(F.broadcast(schedule.lanes), "source_key", "left").fillna(-1, ["lane"])
 
-    # A source is ranked in many ranges of its random order, each offset by the size of those before it.
+    # A source is ranked in many ranges of its random order, so no task or join key has all of it.
     range_bits = (16 * shuffle_partitions(docs)).bit_length()
     rows = rows.withColumn("range", F.shiftright("draw", 64 - range_bits))
-    sizes = materialize(rows.groupBy("lane", "range").count(), "range-sizes")
-    before = F.sum("count").over(Window.partitionBy("lane").orderBy("range")) - F.col("count")
-    rows = rows.join(sizes.select("lane", "range", before.alias("before")), ["lane", "range"])
-    in_range = Window.partitionBy("lane", "range").orderBy("draw", F.xxhash64(F.col("row").cast("string")))
-    rows = rows.withColumn("rank", F.col("before") + F.row_number().over(in_range) - 1)
+    starts = _range_starts(rows, "source_key")
+    rows = rows.join(starts.drop("count").join(schedule.lanes, "source_key", "left"), ["source_key", "range"])
+    rows = rows.withColumn("rank", _rank_in("source_key", "draw", F.xxhash64(F.col("row").cast("string"))))
 
-    end = schedule.end_of_mixture(sizes.groupBy("lane").agg(F.sum("count").alias("count")), block_docs, shortfall)
+    sizes = starts.groupBy("source_key").agg(F.sum("count").alias("count"))
+    end = schedule.end_of_mixture(sizes, block_docs, shortfall)
     block, shares = F.col("block"), F.col("shares")
     placed = schedule.with_slots(rows.withColumn("block", F.when(shares > 0, _divided("rank", block_docs))))
     return placed.select(
@@ -148,7 +203,10 @@ def schedule_documents(
 
     `weights` has a `source` and its whole number of `shares`. Null is a source like any other, and
     one without shares gets weight 0 and no slot. `position` orders the documents of the stream. It
-    depends on `seed` but not on partitioning, and repeated rows get positions of their own.
+    depends on `seed` but not on partitioning, and repeated rows get positions of their own. Of blocks
+    that are due together, the source with more shares goes first, and then the one that sorts first.
+    There may be any number of sources, but the different values of `shares` must add up to at most
+    `MAX_TURNS`; finer weights raise a ValueError.
 
     Nothing is repeated, so sources run out. The mixture ends once those that have run out hold more
     than `shortfall` of the weight; with 0 it ends with the first. Later blocks keep their slots.

@@ -1,3 +1,4 @@
+import heapq
 import math
 from collections import Counter
 from fractions import Fraction
@@ -31,6 +32,28 @@ def test_every_slot_goes_to_the_released_block_that_is_due_first(spark):
         assert all(abs(served[source] - weight * (slot + 1)) < 1 for source, weight in weights.items())
 
 
+def slot_by_slot(shares, slots):
+    """The source and block of every slot, from a queue of released blocks."""
+    period, released = sum(shares.values()), []
+    waiting = sorted((0, source, 0) for source in shares)
+    for slot in range(slots):
+        while waiting and waiting[0][0] <= slot:
+            _, source, block = heapq.heappop(waiting)
+            heapq.heappush(released, (-(-(block + 1) * period // shares[source]), -shares[source], source, block))
+        *_, source, block = heapq.heappop(released)
+        heapq.heappush(waiting, ((block + 1) * period // shares[source], source, block + 1))
+        yield slot, source, block
+
+
+def test_tens_of_thousands_of_sources_get_the_slot_by_slot_schedule(spark):
+    shares = {"web": 311, "books": 40, "code": 40, **{f"site{n}": 1 + (n % 50 == 0) * 6 for n in range(25_000)}}
+    slots = 2 * sum(shares.values())
+    docs = corpus(spark, {source: 2 * number for source, number in shares.items()})
+    weights = spark.createDataFrame(list(shares.items()), "source STRING, shares INT")
+    scheduled = schedule_documents(docs, weights, block_docs=1).where("in_mixture")
+    assert sorted(map(tuple, scheduled.select("slot", "source", "block").collect())) == [*slot_by_slot(shares, slots)]
+
+
 def test_the_mixture_has_the_target_weights_whatever_the_partitioning(spark):
     docs = corpus(spark, {"large": 300, "small": 10, "unwanted": 5})
     weights = fixed_weights(spark, {"large": 50, "small": 25, "unwanted": 0})
