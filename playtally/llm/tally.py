@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from playtally.llm.batches import batch_of, bounded, flat_bytes
+from playtally.llm.batches import batch_of, bounded, flat_bytes, ranges
 from playtally.llm.documents import shuffle_partitions
 from playtally.storage.scratch import Scratch
 
@@ -56,13 +56,42 @@ def _deserialize(block: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(block.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
+def _starts_run(rows: np.ndarray) -> np.ndarray:
+    """Whether each row of a matrix differs from the one before it."""
+    differs = np.zeros(len(rows), bool)
+    differs[:1] = True
+    for column in rows.T:
+        differs[1:] |= column[1:] != column[:-1]
+    return differs
+
+
+def _sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of the rows of a matrix of 32-bit numbers, and whether each then `_starts_run`."""
+    # Plain numbers sort fastest, so a row is stood in for by its first number joined to its place.
+    tagged = np.sort(keys[:, 0].astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
+    leading, order = tagged >> 32, (tagged & 0xFFFFFFFF).view(np.int64)
+    rows = keys.take(order, axis=0)
+
+    # Different fingerprints seldom begin alike. Only those that do are sorted in full.
+    clashes = np.unique(leading[1:][_starts_run(rows)[1:] & (leading[1:] == leading[:-1])])
+    mixed = ranges(np.searchsorted(leading, clashes), np.searchsorted(leading, clashes, "right"))
+    resorted = mixed[np.lexsort(rows[mixed].T[::-1])]
+    order[mixed], rows[mixed] = order[resorted], rows[resorted]
+    return order, _starts_run(rows)
+
+
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of a matrix of 32-bit numbers in order of appearance, and each row's place among them."""
-    count, width = keys.shape
-    rows = pa.Array.from_buffers(pa.binary(4 * width), count, [None, pa.py_buffer(keys.reshape(-1))])
-    rows = rows.dictionary_encode()
-    distinct = np.frombuffer(rows.dictionary.buffers()[1], keys.dtype, len(rows.dictionary) * width)
-    return distinct.reshape(-1, width), rows.indices.to_numpy()
+    """The distinct rows of a matrix of 32-bit numbers in order of appearance, and each row's place among them.
+
+    In that order the windows of a copied passage stay together, so their equal counts compress well.
+    """
+    order, is_first = _sorted_runs(keys)
+    repeats, earliest = np.flatnonzero(~is_first), np.arange(len(keys))
+    # Every row before a repeat is either another repeat or the start of a run.
+    runs = repeats - np.arange(1, len(repeats) + 1)
+    earliest[order[repeats]] = order[is_first][runs]
+    is_new = earliest == np.arange(len(keys))
+    return keys.compress(is_new, axis=0), (np.cumsum(is_new, dtype=np.int32) - 1)[earliest]
 
 
 def _packed(numbers: np.ndarray, firsts: np.ndarray) -> pa.Array:
