@@ -3,8 +3,9 @@
 from collections import defaultdict
 from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
-from itertools import count
+from itertools import count, pairwise
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,8 +16,19 @@ from playtally.operators.deliveries import check_deliveries
 from playtally.operators.experiments import participants
 from playtally.operators.kpis import daily_kpis
 from playtally.schemas import EVENTS, INCOMING, SESSIONS
+from playtally.storage import filesystem
+from playtally.storage.versioned import MAX_LIVE_FOLDERS
 from tests.datasets import SMALL
-from tests.support import Stopped, assert_same_rows, frame, opened_tables, plain, stopped_while_writing, to_arrow
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    frame,
+    opened_tables,
+    plain,
+    settings,
+    stopped_while_writing,
+    to_arrow,
+)
 
 ZERO = Decimal("0.00")
 
@@ -166,6 +178,42 @@ def test_a_batch_does_not_read_what_earlier_batches_brought(small, tmp_path, job
     assert len(opened) == 3 * folders_per_batch + len(inbox.job.table.live_versions())
 
 
+@pytest.mark.parametrize(
+    ("job_type", "table", "static", "folders_per_batch"),
+    [
+        (streaming.AbMonitorStream, EVENTS, ["assignments"], 1),
+        (streaming.ActivitySpellStream, SESSIONS, [], 0),
+        (streaming.EventIntakeStream, INCOMING[EVENTS], ["players"], 0),
+    ],
+)
+def test_the_fortieth_batch_costs_what_the_second_did(small, tmp_path, job_type, table, static, folders_per_batch):
+    job, time = job_type(small.spark, str(tmp_path / "out")), "2025-05-07 12:00:00"
+    inbox = Inbox(tmp_path, job, [table], *[getattr(small, name) for name in static])
+    for user in range(40):
+        event = (user, user, time, "purchase", "1.00")
+        rows = {EVENTS: event, SESSIONS: (user, user, time, time, "", "1.00"), INCOMING[EVENTS]: (user, time, *event)}
+        inbox.drop(table, [rows[table]])
+    add, totals = job.table._add, []
+
+    def add_and_note(*arguments):
+        add(*arguments)
+        totals.append((len(opened), path_lookups.call_count))
+
+    with (
+        settings(small.spark, {"spark.sql.shuffle.partitions": "1"}),
+        opened_tables() as opened,
+        patch.object(filesystem, "_resolve", wraps=filesystem._resolve) as path_lookups,
+        patch.object(job.table, "_add", add_and_note),
+    ):
+        inbox.run()
+
+    costs = [(after[0] - before[0], after[1] - before[1]) for before, after in pairwise(totals)]
+    # One batch also merges the small folders that have gathered.
+    del costs[MAX_LIVE_FOLDERS - 1]
+    assert costs == [(folders_per_batch, costs[0][1])] * 38
+    assert len(job.table.live_versions()) <= 40 - MAX_LIVE_FOLDERS + 1
+
+
 def test_a_late_refund_withdraws_an_alert(spark, tmp_path):
     inbox = Inbox(tmp_path, streaming.SpendAlertStream(spark, str(tmp_path / "out")), [EVENTS])
     inbox.drop(EVENTS, [(1, 1, "2025-05-07", "purchase", "100.01")])
