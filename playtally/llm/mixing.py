@@ -9,8 +9,10 @@ progress: a notion of fairness in resource allocation", 1996).
 Weights are whole numbers of shares, so the schedule repeats after as many slots as there are shares.
 Only that one period is scheduled; every later slot follows from it by arithmetic. Sources with equal
 shares form a *tier*, in which each has a *lane*. They have the same releases and deadlines, so a
-tier's *turn* of one block per lane is scheduled as a whole, and interrupted only by a release. That
-work depends on how fine the weights are, and not on the number of sources or documents.
+tier's *turn* of one block per lane is scheduled as a whole, and interrupted only by a release.
+
+A period may be as long as the whole mixture, so it is cut into *stretches* that are scheduled side by
+side. The blocks that still wait when a stretch starts follow exactly from the releases before it.
 """
 
 from __future__ import annotations
@@ -43,29 +45,39 @@ def _deadline(block: Column, shares: Column, period: int) -> Column:
     return _divided((block.cast("bigint") + 1) * period + shares - 1, shares)
 
 
+def _turns_before(slot: Column, shares: Column, period: int) -> Column:
+    """How many of a tier's turns are released before `slot`."""
+    return _divided(slot * shares + period - 1, period)
+
+
 def _source_key() -> Column:
     """Within a struct null equals null, so that it can be a source like any other."""
     return F.struct(F.col("source").alias("name"))
 
 
 def fixed_weights(spark: SparkSession, shares: Mapping[str | None, int]) -> DataFrame:
-    """Targets given by hand, such as `{"web": 60, "books": 25, "code": 15}`."""
+    """Targets given by hand, such as `{"web": 60, "books": 25, "code": 15}`.
+
+    A whole period is scheduled however few the documents are, so targets whose different values add up
+    to more than `MAX_TURNS` in lowest terms raise a ValueError.
+    """
     unit = math.gcd(*shares.values()) or 1
+    if (turns := sum({number // unit for number in shares.values() if number > 0})) > MAX_TURNS:
+        raise ValueError(f"The different numbers of shares add up to {turns}; round them to at most {MAX_TURNS}")
     rows = [F.struct(F.lit(source).cast("string"), F.lit(number // unit)) for source, number in shares.items()]
     return spark.range(1).select(F.inline(F.array(*rows))).toDF("source", "shares")
 
 
-def damped_weights(docs: DataFrame, exponent: float = 0.5, resolution: int = 1_000) -> DataFrame:
+def damped_weights(docs: DataFrame, exponent: float = 0.5, *, block_docs: int = 4) -> DataFrame:
     """Targets that hold large sources back: one of k times the mean size counts as k ** `exponent` times.
 
-    Smaller sources keep their proportions. There are about `resolution` shares, and at least one per source,
-    so choose a resolution well above the number of sources if the small ones are to differ.
+    A source has one share for each block that its damped size takes up. In a schedule with the same
+    `block_docs` none runs out within the first period, so every source up to the mean size is kept whole.
     """
     sizes = materialize(docs.groupBy("source").count(), "source-sizes")
-    relative = F.col("count") / sizes.select(F.avg("count")).scalar()
-    damped = sizes.select("source", F.least(relative, F.pow(relative, exponent)).alias("size"))
-    shares = F.round(resolution * F.col("size") / damped.select(F.sum("size")).scalar()).cast("int")
-    return damped.select("source", F.greatest(shares, F.lit(1)).alias("shares"))
+    size, mean = F.col("count"), sizes.select(F.avg("count")).scalar()
+    damped = F.least(size, mean * F.pow(size / mean, exponent))
+    return sizes.select("source", F.ceil(damped / block_docs).alias("shares"))
 
 
 def _range_starts(rows: DataFrame, group: str) -> DataFrame:
@@ -79,9 +91,73 @@ def _rank_in(group: str, *order: Column | str) -> Column:
     return F.col("before") + F.row_number().over(Window.partitionBy(group, "range").orderBy(*order)) - 1
 
 
-def _one_period(tier_sizes: DataFrame, period: int, turns: int) -> DataFrame:
-    """Earliest deadline first over one period, as a row per `run` of slots that go to consecutive lanes of a turn."""
-    tiers = F.col("tiers")
+def _open_turns(tier_sizes: DataFrame, period: int, stretch: int) -> DataFrame:
+    """Per `start` of a stretch, the last `turn` that each tier released before it.
+
+    The backlog, the number of blocks released and not served, does not depend on the order of service.
+    A turn's `room` is the least backlog since its release: no more blocks that old can still be waiting.
+    """
+    tiers, start, stop, shares, turn = map(F.col, ("tiers", "start", "stop", "shares", "turn"))
+
+    def backlog(slot: Column) -> Column:
+        return F.aggregate(tiers, -slot, lambda total, tier: total + tier.lanes * released(slot, tier))
+
+    def released(slot: Column, tier: Column) -> Column:
+        return _turns_before(slot, tier.shares, period)
+
+    def last_turns(backlogs: Column) -> Column:
+        def last_turn(tier: Column) -> Column:
+            number = released(stop, tier) - 1
+            first = F.greatest(_release(number, tier.shares, period) - start, F.lit(0)).cast("int") + 1
+            room = F.array_min(F.slice(backlogs, first, stretch))
+            return tier.withField("turn", number).withField("room", room)
+
+        return F.transform(tiers, last_turn)
+
+    # Tiers differ in their shares, so there are fewer than the square root of twice the period.
+    in_one_row = F.broadcast(tier_sizes.agg(F.collect_list(F.struct("shares", "lanes")).alias("tiers")))
+    stretches = tier_sizes.sparkSession.range(0, period, stretch, shuffle_partitions(tier_sizes)).toDF("start")
+    stretches = stretches.withColumn("stop", F.least(start + stretch, F.lit(period))).crossJoin(in_one_row)
+    backlogs = F.transform(F.sequence(start + 1, stop), backlog)
+    turns = stretches.where(F.size(tiers) > 0).select(stop, F.inline_outer(let(backlogs, last_turns)))
+    turns = turns.withColumn("room", F.min("room").over(Window.partitionBy(shares, turn).orderBy(stop)))
+    deadline, release = _deadline(turn, shares, period), _release(turn, shares, period)
+    fields = deadline.alias("deadline"), (-shares).alias("precedence"), release.alias("release")
+    return turns.select((stop % period).alias("start"), F.struct(*fields, "shares", "lanes", "room").alias("turn"))
+
+
+def _stretch_starts(tier_sizes: DataFrame, period: int, stretch: int) -> DataFrame:
+    """Per stretch: its `start`, the `tiers`, and how many blocks each was `served` before it.
+
+    Earliest deadline first leaves the least urgent blocks waiting, so those are the first to take up room.
+    """
+    tiers, start = F.col("tiers"), F.col("start")
+
+    def progress(rooms: Column, served: Column) -> Column:
+        return F.struct(rooms.alias("rooms"), served.alias("served"))
+
+    def take_room(state: Column, turn: Column) -> Column:
+        def taken(waiting: Column) -> Column:
+            def left(room: Column, other: Column) -> Column:
+                return F.when(other.release >= turn.release, room - waiting).otherwise(room)
+
+            served = turn.lanes * _turns_before(start, turn.shares, period) - waiting
+            return progress(F.zip_with(state.rooms, tiers, left), F.array_append(state.served, served))
+
+        rooms = F.zip_with(state.rooms, tiers, lambda room, other: F.when(other.release >= turn.release, room))
+        return let(F.least(turn.lanes, F.array_min(rooms)), taken)
+
+    # The rows are small and the work on them is not, so the number of partitions is fixed.
+    turns = _open_turns(tier_sizes, period, stretch).repartition(shuffle_partitions(tier_sizes), start)
+    stretches = turns.groupBy(start).agg(F.sort_array(F.collect_list("turn"), asc=False).alias("tiers"))
+    beginning = progress(tiers.room, F.array().cast("array<bigint>"))
+    return stretches.withColumn("served", F.aggregate(tiers, beginning, take_room).served)
+
+
+def _one_period(tier_sizes: DataFrame, period: int) -> DataFrame:
+    """Earliest deadline first over one period: the shares, turn and lane that get the slot at each `offset`."""
+    stretch = math.isqrt(period)
+    tiers, stop = F.col("tiers"), F.least(F.col("start") + stretch, F.lit(period))
 
     def progress(slot: Column, served: Column, runs: Column) -> Column:
         return F.struct(slot.alias("slot"), served.alias("served"), runs.alias("runs"))
@@ -107,7 +183,7 @@ def _one_period(tier_sizes: DataFrame, period: int, turns: int) -> DataFrame:
                     turn.tier.shares.alias("shares"),
                     turn.number.alias("turn"),
                     turn.lane.alias("first_lane"),
-                    F.least(turn.tier.lanes - turn.lane, quiet).alias("length"),
+                    F.least(turn.tier.lanes - turn.lane, quiet, stop - state.slot).alias("length"),
                     state.slot.alias("offset"),
                 )
 
@@ -121,14 +197,15 @@ def _one_period(tier_sizes: DataFrame, period: int, turns: int) -> DataFrame:
             return progress(state.slot + run.length, served, F.array_append(state.runs, run))
 
         run = let(F.zip_with(state.served, tiers, open_turn), next_run)
-        return F.when(state.slot < period, let(run, advanced)).otherwise(state)
+        return F.when(state.slot < stop, let(run, advanced)).otherwise(state)
 
-    zero = F.lit(0).cast("bigint")
-    beginning = progress(zero, F.array_repeat(zero, F.size(tiers)), F.array().cast(_RUNS))
-    # A run ends with its turn or at the release of another, so there are at most two per turn.
-    runs = F.aggregate(F.sequence(F.lit(1), F.lit(2 * turns)), beginning, serve).runs
-    in_one_row = tier_sizes.agg(F.collect_list(F.struct("shares", "lanes")).alias("tiers"))
-    return in_one_row.where(F.size(tiers) > 0).select(F.explode_outer(runs).alias("run"))
+    beginning = progress(F.col("start"), F.col("served"), F.array().cast(_RUNS))
+    # A run gives one slot or more to consecutive lanes of a turn.
+    runs = F.aggregate(F.sequence(F.lit(1), F.lit(stretch)), beginning, serve).runs
+    slots, step = _stretch_starts(tier_sizes, period, stretch).select(F.inline_outer(runs)), F.col("step")
+    slots = slots.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
+    lane, offset = F.col("first_lane") + step, F.col("offset") + step
+    return slots.select("shares", "turn", lane.alias("lane"), offset.alias("offset"))
 
 
 class _Schedule:
@@ -140,22 +217,18 @@ class _Schedule:
         sources = materialize(sources.withColumn("range", F.spark_partition_id()), "source-shares")
         starts = _range_starts(sources, "shares")
         tier_sizes = starts.groupBy("shares").agg(F.sum("count").alias("lanes"))
-        totals = tier_sizes.agg(F.sum(F.col("shares") * F.col("lanes")), F.sum("shares")).first()
-        self.period, turns = (total or 1 for total in totals)
-        if turns > MAX_TURNS:
-            raise ValueError(f"The different numbers of shares add up to {turns}; round them to at most {MAX_TURNS}")
+        self.period = tier_sizes.agg(F.sum(F.col("shares") * F.col("lanes"))).first()[0] or 1
         lanes = sources.join(starts, ["shares", "range"]).withColumn("lane", _rank_in("shares", "source_key"))
         self.lanes = materialize(lanes.select("source_key", "shares", "lane"), "lanes")
-        self._runs = materialize(_one_period(tier_sizes, self.period, turns), "schedule")
+        self._slots = materialize(_one_period(tier_sizes, self.period), "schedule")
 
     def with_slots(self, blocks: DataFrame) -> DataFrame:
         """Add the `slot` of each row's `block`, given its `lane` and `shares`."""
-        block, shares, run = F.col("block"), F.col("shares"), F.col("run")
-        into_run = F.col("lane") - run.first_lane
-        in_run = (run.shares == shares) & (run.turn == block % shares) & (into_run >= 0) & (into_run < run.length)
-        # There are at most 2 * MAX_TURNS runs.
-        placed = blocks.join(F.broadcast(self._runs), in_run, "left")
-        return placed.withColumn("slot", _divided(block, shares) * self.period + run.offset + into_run)
+        block, shares = F.col("block"), F.col("shares")
+        # Blocks without shares match no slot, and turns of their own spread them over the tasks.
+        turns = blocks.withColumn("turn", F.coalesce(block % shares, block))
+        placed = turns.join(self._slots, ["shares", "turn", "lane"], "left")
+        return placed.withColumn("slot", _divided(block, shares) * self.period + F.col("offset"))
 
     def end_of_mixture(self, sizes: DataFrame, block_docs: int, shortfall: float) -> int:
         """The first slot by which sources with more than `shortfall` of the weight have had no block to give."""
@@ -182,12 +255,13 @@ def _scheduled(docs: DataFrame, weights: DataFrame, block_docs: int, shortfall:
 
     sizes = starts.groupBy("source_key").agg(F.sum("count").alias("count"))
     end = schedule.end_of_mixture(sizes, block_docs, shortfall)
-    block, shares = F.col("block"), F.col("shares")
-    placed = schedule.with_slots(rows.withColumn("block", F.when(shares > 0, _divided("rank", block_docs))))
+    placed = schedule.with_slots(rows.withColumn("block", _divided("rank", block_docs)))
+    shares = F.col("shares")
+    block = F.when(shares > 0, F.col("block"))
     return placed.select(
         "row",
         F.coalesce(shares / schedule.period, F.lit(0.0)).alias("weight"),
-        "block",
+        block.alias("block"),
         _release(block, shares, schedule.period).alias("release"),
         _deadline(block, shares, schedule.period).alias("deadline"),
         "slot",
@@ -205,8 +279,7 @@ def schedule_documents(
     one without shares gets weight 0 and no slot. `position` orders the documents of the stream. It
     depends on `seed` but not on partitioning, and repeated rows get positions of their own. Of blocks
     that are due together, the source with more shares goes first, and then the one that sorts first.
-    There may be any number of sources, but the different values of `shares` must add up to at most
-    `MAX_TURNS`; finer weights raise a ValueError.
+    There may be any number of sources. The work of scheduling grows with the sum of their shares.
 
     Nothing is repeated, so sources run out. The mixture ends once those that have run out hold more
     than `shortfall` of the weight; with 0 it ends with the first. Later blocks keep their slots.

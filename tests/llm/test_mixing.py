@@ -71,6 +71,23 @@ def test_a_dominant_source_is_damped_and_a_tiny_one_does_not_end_the_mixture(spa
     assert kept == {"a": 1_000, "b": 1_000, "c": 1_000, "tiny": 1}
 
 
+@pytest.mark.parametrize("tail", [[1] * 12, [600 // rank for rank in range(1, 601)]], ids=["a dozen", "zipf"])
+def test_tiny_sources_leave_every_undamped_source_whole(spark, tail):
+    sizes = {f"site{n}": size for n, size in enumerate([12_000, *[900] * 19, *tail])}
+    docs, mean = corpus(spark, sizes), sum(sizes.values()) / len(sizes)
+    kept = Counter(dict(rows_of(mix_sources(docs, damped_weights(docs)).groupBy("source").count())))
+    for source, size in sizes.items():
+        assert kept[source] == (size if size <= mean else pytest.approx(math.sqrt(size * mean), rel=0.05, abs=8))
+
+
+def test_fine_weights_get_the_slot_by_slot_schedule(spark):
+    shares = {"web": 20_011, "books": 4_999, **{f"site{rank}": 300 // rank for rank in range(1, 301)}}
+    weights, period = spark.createDataFrame(list(shares.items()), "source STRING, shares INT"), sum(shares.values())
+    rows = schedule_documents(corpus(spark, shares), weights, block_docs=1).collect()
+    assert sorted((row.slot, row.source, row.block) for row in rows) == [*slot_by_slot(shares, period)]
+    assert all(row.in_mixture and row.release <= row.slot < row.deadline for row in rows)
+
+
 def test_repeated_rows_get_their_own_places_and_sources_without_weight_none(spark):
     docs = documents(spark, [(1, "x", "a"), (1, "x", "a"), (None, "", "a"), (2, "y", "b")], ", source STRING")
     scheduled = schedule_documents(docs, fixed_weights(spark, {"a": 1}))
