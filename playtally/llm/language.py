@@ -10,22 +10,28 @@ A *gram* is a byte with its context, held as one number in which the latest byte
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playtally.llm.batches import bounded, flat_bytes, slices_by_size
+from playtally.llm.batches import SLICE_BYTES, bounded, flat_bytes, slices_by_size
 from playtally.llm.documents import text_or_empty
 from playtally.storage.scratch import Scratch
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
+# A larger model is joined to the texts instead, with the same results.
+MAX_BROADCAST_NODES = 2_000_000
+# For that join, a block's bytes of text times the number of languages.
+BLOCK_CELLS = 32 * 2**20
 
 # UTF-8 never uses this byte, so it can stand for what precedes a text.
 _START = 0xFF
@@ -38,6 +44,10 @@ def _mask(order: int) -> int:
     return (1 << 8 * (order + 1)) - 1
 
 
+def _shortened(order: int) -> Column:
+    return F.col("gram").bitwiseAND(_mask(order))
+
+
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The gram that ends at every byte of the texts, and the offsets at which each text's grams start."""
     padded, offsets = flat_bytes(pc.binary_join_element_wise(_PADDING, texts.cast(pa.binary()), b""))
@@ -90,23 +100,28 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The nodes of all trees: lang, order, gram and count. Their number is bounded by training."""
+    """The `counts` of all trees, as a table of `size` nodes: lang, order, gram and count.
 
-    nodes: pa.Table
+    `languages` are in alphabetical order, and `order` is the length of the longest context.
+    """
 
-    @property
-    def languages(self) -> list[str]:
-        """The learned languages, in alphabetical order."""
-        return sorted(pc.unique(self.nodes["lang"]).to_pylist())
+    counts: DataFrame
+    size: int
+    languages: list[str]
+    order: int
 
-    @property
-    def order(self) -> int:
-        """The length of the longest context."""
-        return pc.max(self.nodes["order"]).as_py() or 0
+    @cached_property
+    def nodes(self) -> pa.Table:
+        """All counts, sorted and in local memory."""
+        return self.counts.toArrow().sort_by([(name, "ascending") for name in ("lang", "order", "gram")])
 
     def tree(self, language: str) -> ContextTree:
         """The statistics of one language."""
-        return ContextTree(self.nodes.filter(pc.equal(self.nodes["lang"], language)))
+        return _tree(self.nodes, language)
+
+
+def _tree(nodes: pa.Table, language: str) -> ContextTree:
+    return ContextTree(nodes.filter(pc.equal(nodes["lang"], language)))
 
 
 def _count_longest_grams(labelled: DataFrame, order: int) -> DataFrame:
@@ -140,11 +155,11 @@ def _most_frequent(nodes: DataFrame, per_language: int) -> DataFrame:
     return nodes.join(F.broadcast(floors), "lang").where(F.col("count") >= F.col("floor")).drop("floor")
 
 
-def train_language_model(docs: DataFrame, order: int = 4, max_nodes: int = 2_000_000) -> LanguageModel:
+def train_language_model(docs: DataFrame, order: int = 4, max_nodes: int | None = None) -> LanguageModel:
     """Count the contexts of up to `order` bytes in the whole `text` of every row whose `lang` is not null.
 
-    The languages share `max_nodes` equally. A tree that would be larger loses its rarest grams,
-    which the escapes then cover, so contexts are long only where the text supports them.
+    Every count is kept, unless a smaller, lossy model is asked for with `max_nodes`. The languages then
+    share that number equally, and a tree that would be larger loses its rarest grams to the escapes.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must lie between 0 and {MAX_ORDER}")
@@ -154,9 +169,106 @@ def train_language_model(docs: DataFrame, order: int = 4, max_nodes: int = 2_000
     nodes = suffixes.groupBy("lang", "order", F.col("gram").bitwiseAND(F.col("mask")).alias("gram"))
     with Scratch() as scratch:
         nodes = scratch.materialize(nodes.agg(F.sum("count").alias("count")), "context-counts")
-        languages = nodes.where(F.col("order") == 0).select("lang").distinct().count()
-        kept = _most_frequent(nodes, max_nodes // max(languages, 1)).toArrow()
-    return LanguageModel(kept.sort_by([(name, "ascending") for name in ("lang", "order", "gram")]))
+        if max_nodes is not None:
+            languages = nodes.where(F.col("order") == 0).select("lang").distinct().count()
+            nodes = scratch.materialize(_most_frequent(nodes, max_nodes // max(languages, 1)), "frequent-counts")
+        size, names, longest = nodes.agg(F.count("*"), F.collect_set("lang"), F.max("order")).first()
+        return LanguageModel(scratch.keep(nodes), size, sorted(names), longest or 0)
+
+
+def _text_bits(texts: pa.Array, order: int, code_lengths: Callable[[np.ndarray], Iterable[np.ndarray]]) -> pa.Array:
+    """Each text's bits under every language. `code_lengths` gives those of some grams, language by language."""
+    bits = []
+    for rows in slices_by_size(texts):
+        grams, offsets = _grams(texts[rows], order)
+        grams = pa.array(grams).dictionary_encode()
+        distinct, places = grams.dictionary.to_numpy(), grams.indices.to_numpy()
+        has_bytes = np.diff(offsets) > 0
+        sums = [np.add.reduceat(lengths[places], offsets[:-1][has_bytes]) for lengths in code_lengths(distinct)]
+        totals = np.zeros((len(has_bytes), len(sums)))
+        totals[has_bytes] = np.transpose(sums)
+        bits += totals.tolist()
+    return pa.array(bits, pa.list_(pa.float64()))
+
+
+def _coded_by_broadcast(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Replace `text` by its `bits`, with the whole model in every task."""
+    languages, order = model.languages, model.order
+    nodes = texts.sparkSession.sparkContext.broadcast(model.nodes)
+
+    @F.arrow_udf("array<double>")
+    def code_lengths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        trees = []
+        for batch in batches:
+            trees = trees or [_tree(nodes.value, language) for language in languages]
+            yield _text_bits(batch, order, lambda grams: (tree.code_lengths(grams) for tree in trees))
+
+    return texts.withColumn("bits", code_lengths("text")).drop("text")
+
+
+def _gram_bits(grams: DataFrame, model: LanguageModel, scratch: Scratch) -> DataFrame:
+    """`ContextTree.code_lengths` by joins: each `gram` with its `bits` under every language.
+
+    A gram that a tree lacks costs an escape plus the next shorter gram, less what the exclusion saves
+    there. So each order builds on the one below, and no join key has more than 256 rows.
+    """
+    total, escapes = F.col("total"), F.col("escapes")
+    context, coded, shorter = F.shiftright("gram", 8).alias("context"), None, None
+    for order in range(model.order + 1):
+        suffix = _shortened(order - 1).alias("suffix")
+        nodes = model.counts.where(F.col("order") == order).select("lang", "gram", "count", context, suffix)
+        wanted = grams.select(_shortened(order).alias("gram")).distinct()
+        wanted = wanted.select("gram", context, suffix, F.explode(F.lit(model.languages)).alias("lang"))
+        if order:
+            followers = nodes.join(shorter.toDF("lang", "suffix", "weight", "shorter_total"), ["lang", "suffix"])
+            after_escape = F.log2((F.max("shorter_total") - F.sum("weight")) / F.max("shorter_total"))
+            wanted = wanted.join(coded.toDF("lang", "suffix", "shorter_bits"), ["lang", "suffix"])
+        else:
+            followers, after_escape = nodes, F.log2(256 - F.count("*"))
+            wanted = wanted.withColumn("shorter_bits", F.lit(0.0))
+        contexts = followers.groupBy("lang", "context").agg(
+            F.sum(F.col("count") + 1).alias("total"), F.count("*").alias("escapes"), after_escape.alias("after_escape")
+        )
+        contexts = scratch.materialize(contexts, "contexts")
+        wanted = wanted.join(contexts, ["lang", "context"], "left")
+        wanted = wanted.join(nodes.select("lang", "gram", "count"), ["lang", "gram"], "left")
+        escaped = F.coalesce(F.log2(total / escapes) + F.col("after_escape"), F.lit(0.0)) + F.col("shorter_bits")
+        bits = F.coalesce(F.log2(total / F.col("count")), escaped)
+        previous, coded = coded, scratch.materialize(wanted.select("lang", "gram", bits.alias("bits")), "gram-bits")
+        scratch.release(previous)
+        shorter = nodes.join(contexts, ["lang", "context"]).select("lang", "gram", "count", "total")
+    return coded.groupBy("gram").agg(F.sort_array(F.collect_list(F.struct("lang", "bits"))).bits.alias("bits"))
+
+
+def _coded_by_join(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Replace `text` by its `bits`. A task holds one block of texts and the code lengths of the grams in it."""
+    order, languages = model.order, len(model.languages)
+    block_bytes = max(BLOCK_CELLS // languages, 1)
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, passed = TaskContext.get().partitionId() << 32, 0
+        for batch in bounded(batches, min(block_bytes // 4 + 1, SLICE_BYTES)):
+            yield batch.append_column("block", pa.repeat(first + passed // block_bytes, len(batch)))
+            passed += batch.nbytes
+
+    def distinct_grams(block: pa.Table) -> pa.Table:
+        grams = np.sort(pc.unique(_grams(block["text"].combine_chunks(), order)[0]).to_numpy())
+        return pa.table({"block": pa.repeat(block["block"][0], len(grams)), "gram": grams})
+
+    def coded(block: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.sort_by("gram")
+        keys, lengths = known["gram"].to_numpy(), pc.list_flatten(known["bits"]).to_numpy().reshape(-1, languages)
+        bits = _text_bits(block["text"].combine_chunks(), order, lambda grams: lengths[np.searchsorted(keys, grams)].T)
+        return block.drop_columns(["text", "block"]).append_column("bits", bits)
+
+    with_block = texts.withColumn("block", F.lit(None).cast("bigint")).schema
+    with_bits = texts.drop("text").withColumn("bits", F.lit(None).cast("array<double>")).schema
+    with Scratch() as scratch:
+        blocks = scratch.materialize(texts.mapInArrow(numbered, with_block), "text-blocks").groupBy("block")
+        grams = scratch.materialize(blocks.applyInArrow(distinct_grams, "block BIGINT, gram BIGINT"), "block-grams")
+        distinct = scratch.materialize(grams.select("gram").distinct(), "distinct-grams")
+        known = grams.join(_gram_bits(distinct, model, scratch), "gram").groupBy("block")
+        return scratch.keep(scratch.materialize(blocks.cogroup(known).applyInArrow(coded, with_bits), "text-bits"))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -166,29 +278,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     equally likely beforehand, and a tie goes to the first language in alphabetical order. A text
     that is null or has no letter, or a model without languages, gives `und` with a score of 0.
     """
-    languages, order = model.languages, model.order
-    nodes = docs.sparkSession.sparkContext.broadcast(model.nodes)
-
-    def bits_of(texts: pa.Array, trees: list[ContextTree]) -> np.ndarray:
-        grams, offsets = _grams(texts, order)
-        grams = pa.array(grams).dictionary_encode()
-        distinct, places = grams.dictionary.to_numpy(), grams.indices.to_numpy()
-        has_bytes = np.diff(offsets) > 0
-        bits = np.zeros((len(texts), len(trees)))
-        for column, tree in enumerate(trees):
-            bits[has_bytes, column] = np.add.reduceat(tree.code_lengths(distinct)[places], offsets[:-1][has_bytes])
-        return bits
-
-    @F.arrow_udf("array<double>")
-    def code_lengths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        trees = []
-        for texts in batches:
-            trees = trees or [LanguageModel(nodes.value).tree(language) for language in languages]
-            bits = [row for rows in slices_by_size(texts) for row in bits_of(texts[rows], trees).tolist()]
-            yield pa.array(bits, pa.list_(pa.float64()))
-
+    languages = model.languages
     is_determined = text_or_empty().rlike(r"\p{L}") & F.lit(bool(languages))
-    coded = docs.select("doc_id", is_determined.alias("is_determined"), code_lengths(text_or_empty()).alias("bits"))
+    texts = docs.select("doc_id", is_determined.alias("is_determined"), text_or_empty().alias("text"))
+    coded = (_coded_by_broadcast if model.size <= MAX_BROADCAST_NODES else _coded_by_join)(texts, model)
     names, shortest = F.lit(languages).cast("array<string>"), F.array_min("bits")
     winner = F.element_at(names, F.array_position("bits", shortest).cast("int"))
     odds = F.aggregate("bits", F.lit(0.0), lambda total, bits: total + F.pow(2, shortest - bits))

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from playtally.llm import language
 from playtally.llm.language import identify_languages, train_language_model
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of
 
@@ -54,6 +55,30 @@ def test_code_lengths_equal_a_byte_by_byte_coder(spark):
         assert row.bits == pytest.approx({lang: code_length(texts[row.doc_id], examples[lang], 3) for lang in examples})
 
 
+def test_stray_languages_take_no_counts_from_the_others(spark):
+    # The stray labels are made up for the test.
+    text, strays = prose(random.Random(1), 1_500), [("x", f"stray{number}") for number in range(500)]
+    model = train_language_model(frame(spark, [(text, "north"), *strays]))
+    row = identify_languages(documents(spark, [(0, text)]), model).first()
+    assert row.bits["north"] == pytest.approx(code_length(text, [text], 4))
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_code_lengths(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_BROADCAST_NODES", 0)
+    monkeypatch.setattr(language, "BLOCK_CELLS", 40)
+    monkeypatch.delattr(language.LanguageModel, "nodes")
+    training = [*labelled(1, 20), ("same", "b"), ("same", "a")]
+    texts = ["same", *ODD_TEXTS, training[0][0], prose(random.Random(2), 500), None]
+    docs = documents(spark, [*enumerate(texts), (0, "same"), (None, "same")])
+    rows = identify_languages(docs, train_language_model(frame(spark, training))).collect()
+    assert Counter(row.doc_id for row in rows) == Counter([*range(len(texts)), 0, None])
+    assert {row.lang_pred for row in rows if not row.doc_id} == {"a"}
+    examples = {lang: [text for text, own in training if own == lang] for _, lang in training}
+    for row in rows:
+        expected = {lang: code_length(texts[row.doc_id or 0], examples[lang], 4) for lang in examples}
+        assert row.bits == pytest.approx(expected, rel=1e-12)
+
+
 def test_a_pruned_model_is_still_a_code_and_predicts_unseen_texts(spark):
     model = train_language_model(frame(spark, labelled(1, 100)), max_nodes=600)
     assert 300 < len(model.nodes) <= 600
