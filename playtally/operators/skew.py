@@ -52,6 +52,9 @@ def salted_join(
 
     A heavy key's rows are scattered over shards by `spread_by`, a column that varies among them,
     and its lookup row is repeated in each shard. Rows with a null key are scattered as well.
+
+    The lookup is always shuffled. Spark judges it by a share of its compressed files, and would
+    otherwise gather millions of narrow rows in one process to broadcast them.
     """
     key = list(key)
     count, salt = (_unused_name(name, rows, lookup) for name in ("shards", "shard"))
@@ -60,7 +63,7 @@ def salted_join(
     row_shards = F.when(any_null(key), MAX_SHARDS).otherwise(shards)
     scattered = rows.join(heavy, key, "left").withColumn(salt, F.pmod(F.hash(spread_by), row_shards))
     repeated = lookup.join(heavy, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), shards - 1)))
-    return scattered.drop(count).join(repeated.drop(count), [*key, salt], how).drop(salt)
+    return scattered.drop(count).join(repeated.drop(count).hint("merge"), [*key, salt], how).drop(salt)
 
 
 def _unused_name(name: str, *frames: DataFrame) -> str:
@@ -105,7 +108,7 @@ class Lookup:
         cells = self.rows.withColumn("cell", F.floor(key / step)).groupBy("cell")
         ranges = [key.between(low, high) for _, low, high in cells.agg(F.min(key), F.max(key)).collect()]
         nearby = keyed.where(any_of([F.lit(False), *ranges]))
-        return nearby.join(F.broadcast(self.rows) if self.is_small else self.rows, self.key, "left_semi")
+        return nearby.join(F.broadcast(self.rows) if self.is_small else self.rows.hint("merge"), self.key, "left_semi")
 
 
 def running_max(timeline: DataFrame, key: str, time: str, value: str, *, inclusive: bool) -> DataFrame:

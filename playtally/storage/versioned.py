@@ -20,6 +20,7 @@ APPEND, UPSERT, WHOLE = "append", "upsert", "whole"
 DELETED = "row_deleted"
 WRITE_NUMBER = "write_number"
 MAX_LIVE_FOLDERS = 32
+MAX_BROADCAST_UPSERT_BYTES = 8 * 2**20
 
 # A year of date folders is listed sooner in place than by a job with a task for each.
 _LISTING_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "400"}
@@ -225,9 +226,12 @@ class VersionedTable:
             latest = latest.select(*self.key, "newest.*").select(*changes.columns)
         if not others:
             return latest
-        # The changed keys come straight from their files, so Spark sees when they are few enough
-        # to broadcast and then leaves the large base unshuffled.
-        untouched = self._scan(others).join(changes.select(*self.key), list(self.key), "left_anti")
+        # Broadcasting a few changed keys leaves the large base unshuffled. But they add up with every
+        # upsert, and Spark, which takes them for a small share of their compressed files, stops too late.
+        changed_keys = changes.select(*self.key)
+        if sum(version.size for version in upserts) > MAX_BROADCAST_UPSERT_BYTES:
+            changed_keys = changed_keys.hint("merge")
+        untouched = self._scan(others).join(changed_keys, list(self.key), "left_anti")
         return untouched.withColumn(DELETED, F.lit(False)).select(*latest.columns).union(latest)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:

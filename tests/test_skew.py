@@ -45,6 +45,12 @@ def test_heavy_keys_beyond_the_broadcast_limit_still_join_in_full(spark, lookup,
     assert skew.salted_join(rows, lookup, ["key"], "id").count() == 600
 
 
+def test_a_large_lookup_is_not_broadcast_however_small_its_files_look(rows, lookup, no_broadcast):
+    large = skew.Lookup(lookup, ["key"])
+    assert "SortMergeJoin" in executed_plan(skew.salted_join(rows, large.rows, ["key"], "id", "left"))
+    assert "BroadcastExchange" not in executed_plan(large.matches_in(lookup))
+
+
 def test_a_small_lookup_is_attached_without_a_shuffle(rows, lookup):
     assert "Exchange hashpartitioning" not in executed_plan(skew.Lookup(lookup, ["key"]).attach(rows, "id"))
 

@@ -81,6 +81,18 @@ class TestVersionedTable:
         assert table.live_versions()[:-2] == [base]
         assert self.content(table) == scores | {"a": 3, "b": 2, "c": 4}
 
+    def test_changed_keys_are_broadcast_only_while_the_upserts_are_small(self, spark, table):
+        def scores(first, end):
+            return spark.range(first, end).withColumns({f"score_{n}": F.xxhash64("id", F.lit(n)) for n in range(8)})
+
+        table.replace(scores(0, 100))
+        table.upsert(scores(50, 75_000))
+        assert "BroadcastExchange" in executed_plan(table.read().groupBy().count())
+        table.upsert(scores(74_000, 150_000))
+        counted = table.read().groupBy().count()
+        assert "BroadcastExchange" not in executed_plan(counted)
+        assert counted.collect() == [(150_000,)]
+
     def test_a_long_history_is_never_listed(self, table, rows, monkeypatch):
         table.replace(rows(a=1))
         folder = table.folder(table.live_versions()[0])
