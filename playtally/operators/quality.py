@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playtally.functions.arithmetic import count_or_zero
 from playtally.functions.dates import day_of
 from playtally.operators.frames import stack, stack_labelled
-from playtally.operators.skew import Lookup, running_max
+from playtally.operators.skew import Lookup, aggregate_small_groups, running_max
 from playtally.schemas import EVENT_TYPES, EVENTS, SESSIONS, Table
 from playtally.storage.scratch import materialize
 
@@ -59,11 +59,13 @@ def _tally(counts: DataFrame) -> DataFrame:
     return per_user.agg(F.array(*map(totals, findings)).alias("totals")).select(F.inline("totals"))
 
 
-def _before_registration(counts: DataFrame, time: str, players: DataFrame) -> DataFrame:
-    """From rows that each stand for `count` stored ones: those dated before their user's registration."""
-    user_days = counts.groupBy("user_id", day_of(time).alias("day")).agg(F.sum("count").alias("before_registration"))
-    early = user_days.join(players, "user_id").where(F.col("day") < F.col("registration_date"))
-    return early.select("user_id", "before_registration")
+def _before_registration(rows: DataFrame, table: Table, players: DataFrame) -> DataFrame:
+    """The rows dated before their user's registration. Only users whose first row is one are looked at row by row."""
+    day, registered = day_of(table.time_column), F.col("registration_date")
+    firsts = rows.groupBy("user_id").agg(F.min(day).alias("first_day"))
+    early = firsts.join(players.hint("merge"), "user_id").where(F.col("first_day") < registered)
+    dated = Lookup(early.select("user_id", registered), ["user_id"]).attach(rows, spread_by=table.key)
+    return dated.where(day < registered).select("user_id", F.lit(1).alias("before_registration"))
 
 
 def _content(table: Table) -> list[str]:
@@ -80,7 +82,9 @@ def _session_findings(players: DataFrame, sessions: DataFrame) -> DataFrame:
     """
     instant = ["user_id", "session_start"]
     start, end = F.col("session_start"), F.col("session_end")
-    starts = sessions.groupBy(*instant).agg(
+    starts = aggregate_small_groups(
+        sessions,
+        instant,
         F.count("*").alias("count"),
         F.count_if(end < start).alias("ends_before_start"),
         F.min(F.when(end > start, F.col("session_id"))).alias("opener"),
@@ -99,7 +103,7 @@ def _session_findings(players: DataFrame, sessions: DataFrame) -> DataFrame:
     overlaps = F.when(F.col("running_max") > start, F.col("count")).otherwise(F.col("after_opener"))
     return stack(
         [
-            _before_registration(starts, "session_start", players),
+            _before_registration(sessions, SESSIONS, players),
             copies.select("user_id", "repeated"),
             starts.where("ends_before_start > 0").select("user_id", "ends_before_start"),
             running_max(timeline, *instant, "session_end", inclusive=False)
@@ -111,11 +115,11 @@ def _session_findings(players: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def _event_findings(players: DataFrame, events: DataFrame) -> DataFrame:
     """Partial counts per user of early, repeated, negative and oddly typed events."""
-    copies = events.groupBy(*_content(EVENTS)).count().where("count > 1")
+    copies = aggregate_small_groups(events, _content(EVENTS), F.count("*").alias("count")).where("count > 1")
     negative, undocumented = F.col("amount") < 0, ~F.col("event_type").isin(*EVENT_TYPES)
     return stack(
         [
-            _before_registration(events.withColumn("count", F.lit(1)), "event_time", players),
+            _before_registration(events, EVENTS, players),
             copies.select("user_id", (F.col("count") - 1).alias("repeated")),
             events.where(negative | undocumented).select(
                 "user_id",

@@ -8,9 +8,10 @@ work is spread, never the result.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import any_null, any_of
@@ -25,6 +26,7 @@ MAX_SHARDS = 4_096
 MAX_BROADCAST_BYTES = 16 * 2**20
 MAX_BROADCAST_ROWS = 1_000_000
 KEY_RANGES = 32
+TASK_ROWS = 500_000
 
 JoinType = Literal["inner", "left"]
 
@@ -45,6 +47,29 @@ def heavy_keys(rows: DataFrame, key: Sequence[str], shard_rows: int = 0) -> Data
     return heaviest.select(*key, shards.cast("int").alias("shards"))
 
 
+def _in_tasks(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """Shuffle about `count` rows by key, some `TASK_ROWS` to a task, or fewer if cores would be idle.
+
+    Spark itself sizes tasks by compressed bytes, which leaves each to hold millions of narrow rows.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, ceil(count / TASK_ROWS)), *key)
+
+
+def aggregate_small_groups(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`groupBy(key).agg(...)` for keys that nearly all differ, in tasks that do not grow with the data.
+
+    Merging such rows before the shuffle saves nothing and holds a whole input split in memory, so
+    they are shuffled first. Only the keys that a sample shows to be heavy are merged where they are read.
+    """
+    key, count = list(key), rows.count()
+    share = TASK_ROWS / max(count, TASK_ROWS)
+    sizes = rows.select(*key).sample(share, seed=0).groupBy(*key).count()
+    heavy = F.broadcast(materialize(_heaviest(sizes, key, ceil(HEAVY_KEY_ROWS * share)).select(*key), "heavy-keys"))
+    parts = [_in_tasks(rows.join(heavy, key, "left_anti"), key, count), rows.join(heavy, key, "left_semi")]
+    return stack(part.groupBy(*key).agg(*aggregates) for part in parts)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, how: JoinType = "inner"
 ) -> DataFrame:
@@ -134,6 +159,7 @@ def running_max(timeline: DataFrame, key: str, time: str, value: str, *, inclusi
     instants = sliced.join(crowded, window_key, "left_semi").groupBy(*window_key, time)
     merged = instants.agg(F.max(value).alias(value), *[F.sum(name).alias(name) for name in measures])
     rows = stack([sliced.join(crowded, window_key, "left_anti"), merged, openings])
+    rows = _in_tasks(rows, window_key, timeline.count())
 
     so_far = Window.partitionBy(*window_key).orderBy(epoch_micros(time).asc_nulls_first())
     greatest = F.max(value).over(so_far.rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1))

@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from playtally.operators import skew
 from playtally.plans.catalog import all_plans
 from playtally.schemas import FACT_TABLES
 from tests.support import executed_plan, settings
@@ -59,6 +60,15 @@ def test_the_daily_rows_per_buyer_are_generated_after_the_last_shuffle(typical):
     assert plan.index("Generate explode") < min(plan.index("Exchange"), plan.index("Sort"))
 
 
+def test_the_audit_takes_more_tasks_for_more_rows_and_does_not_attach_all_players(typical, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 500)
+    plan = executed_plan(PLANS["plausibility_audit"](typical.spark, typical.location))
+    assert "players.parquet" not in plan
+    for key, rows in {"slice": typical.sessions, "amount": typical.events}.items():
+        tasks = re.findall(rf"hashpartitioning\(.*{key}#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
+        assert tasks and rows.count() / min(map(int, tasks)) < 550
+
+
 def fact_scans(run) -> tuple[int, int]:
     """How often the writes of a job and its result scan the sessions and the events. A cached scan counts once."""
     plans, write = [], DataFrameWriter.parquet

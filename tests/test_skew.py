@@ -1,5 +1,6 @@
 """Splitting heavy keys spreads the work and changes no result."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 from random import Random
 
@@ -84,6 +85,23 @@ def test_running_max_equals_brute_force(spark, inclusive):
     )
 
 
+def largest_task(result) -> int:
+    return max(Counter(row.task for row in result.withColumn("task", F.spark_partition_id()).collect()).values())
+
+
+def test_running_max_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    timeline = spark.range(3_000).selectExpr("id AS key", "TIMESTAMP_NTZ '2025-05-01' AS time", "id AS value")
+    assert largest_task(skew.running_max(timeline, "key", "time", "value", inclusive=True)) < 200
+
+
+def test_small_groups_equal_a_plain_aggregate_in_bounded_tasks(rows, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    totals = skew.aggregate_small_groups(rows, ["key"], F.count("*"), F.sum("id"))
+    assert_same_rows(totals.collect(), rows.groupBy("key").agg(F.count("*"), F.sum("id")).collect())
+    assert largest_task(totals) <= 100
+
+
 def test_the_next_row_is_found_across_the_ranges_that_split_a_key(spark, rows):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         following = dict(skew.with_next(rows, "key", ["id"]).select("id", "next.id").collect())
