@@ -8,6 +8,7 @@ split into runs, ordered or repeated.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -48,10 +49,10 @@ class Warehouse:
             copy.replace(as_stored(self.origin.table(table), table))
         return copy
 
-    def current(self, table: Table) -> DataFrame:
-        """A table's rows with all changes so far."""
+    def current(self, table: Table, as_of: int | None = None) -> DataFrame:
+        """A table's rows with all changes so far, or with those up to write number `as_of`."""
         copy = managed_table(self.origin.spark, self.path, table)
-        return copy.read().drop(ARRIVAL) if copy.exists() else self.origin.table(table)
+        return copy.read(as_of).drop(ARRIVAL) if copy.exists() else self.origin.table(table)
 
     def dataset(self) -> Dataset:
         """Copy the tables that no job has changed yet, which makes `path` a location for any analysis."""
@@ -85,6 +86,8 @@ def as_stored(rows: DataFrame, table: Table) -> DataFrame:
 
 def _with_held(warehouse: Warehouse, incoming: DataFrame, table: Table, reason: str | None) -> DataFrame:
     """The distinct deliveries among the new ones and those in quarantine for `reason`, which are marked `held`."""
+    if "held" in incoming.columns:
+        return incoming
     sent = INCOMING[table].columns
     held = warehouse.quarantine(table).read_or_empty().where(F.col("reason") == F.lit(reason))
     return stack([incoming.select(*sent), held]).groupBy(*sent).agg((F.count("reason") > 0).alias("held"))
@@ -99,9 +102,24 @@ def _update_quarantine(warehouse: Warehouse, judged: DataFrame, table: Table) ->
     warehouse.quarantine(table).upsert(judged.where(is_sound == F.col("held")), delete_where=is_sound)
 
 
-def _checked(warehouse: Warehouse, incoming: DataFrame, table: Table, retry: str | None) -> DataFrame:
+def gather_deliveries(
+    warehouse: Warehouse, incoming: DataFrame, table: Table, retry: str, scratch: Scratch
+) -> DataFrame:
+    """The new deliveries and those held for the reason `retry`, computed once. A merge takes them as they are."""
+    return scratch.materialize(_with_held(warehouse, incoming, table, retry), "offered")
+
+
+def named_players(warehouse: Warehouse, offered: Iterable[DataFrame], scratch: Scratch) -> DataFrame:
+    """The stored players whom any of the deliveries name, found in one pass that several merges can share."""
+    users = Lookup(stack(rows.select(PLAYERS.key) for rows in offered).dropna().distinct(), [PLAYERS.key], scratch)
+    return scratch.materialize(warehouse.table(PLAYERS).read(only=users.matches_in), "named-players")
+
+
+def _checked(
+    warehouse: Warehouse, incoming: DataFrame, table: Table, retry: str | None, players: DataFrame | None
+) -> DataFrame:
     offered = _with_held(warehouse, incoming, table, retry)
-    return deliveries.check_deliveries(offered, table, warehouse.current(PLAYERS))
+    return deliveries.check_deliveries(offered, table, warehouse.current(PLAYERS) if players is None else players)
 
 
 def _as_sent(checked: DataFrame, table: Table) -> DataFrame:
@@ -117,16 +135,19 @@ def _with_merge_actions(stored: VersionedTable, changes: DataFrame, table: Table
     return touched.unionByName(untouched).select(*table.columns, "merge_action")
 
 
-def merge_sessions(warehouse: Warehouse, incoming: DataFrame, retry: str | None = None) -> DataFrame:
+def merge_sessions(
+    warehouse: Warehouse, incoming: DataFrame, retry: str | None = None, players: DataFrame | None = None
+) -> DataFrame:
     """Add or replace sessions by their latest valid delivery. Returns the written rows with merge_action.
 
-    Deliveries that are in quarantine for the reason `retry` are offered again.
+    Deliveries that are in quarantine for the reason `retry` are offered again. `players` spares a pass
+    over the stored ones, and must hold every player whom a delivery names.
     """
     stored = warehouse.table(SESSIONS)
     with Scratch() as scratch:
-        checked = scratch.materialize(_checked(warehouse, incoming, SESSIONS, retry), "deliveries")
+        checked = scratch.materialize(_checked(warehouse, incoming, SESSIONS, retry, players), "deliveries")
         winners = Lookup(deliveries.winning_deliveries(checked, SESSIONS, "latest"), [SESSIONS.key])
-        changes = deliveries.row_changes(winners.rows, winners.matches_in(stored.read()), SESSIONS)
+        changes = deliveries.row_changes(winners.rows, stored.read(only=winners.matches_in), SESSIONS)
         changes = scratch.keep(scratch.materialize(changes, "session-changes"))
 
         # The date is part of the stored key, so a session that moves must be removed from its old one.
@@ -142,16 +163,23 @@ def upsert_sessions(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
     return _with_merge_actions(warehouse.table(SESSIONS), changes, SESSIONS)
 
 
-def merge_players(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
+def merge_players(warehouse: Warehouse, incoming: DataFrame, players: DataFrame | None = None) -> DataFrame:
     """Merge profile updates column by column. Returns the written rows with merge_action.
 
     A null in a delivery means that the attribute is not being changed. A new user's deliveries are
     held in the quarantine until, over any number of runs, they give all the user's attributes.
+    `players`, the result of `named_players`, spares a pass over the stored ones.
     """
     stored = warehouse.table(PLAYERS)
     offered = _with_held(warehouse, incoming, PLAYERS, INCOMPLETE)
-    updates = Lookup(deliveries.latest_profile_values(offered), [PLAYERS.key])
-    profiles = Lookup(deliveries.profile_changes(updates.rows, updates.matches_in(stored.read())), [PLAYERS.key])
+    updates = deliveries.latest_profile_values(offered)
+    if players is None:
+        wanted = Lookup(updates, [PLAYERS.key])
+        updates, players = wanted.rows, stored.read(only=wanted.matches_in)
+    else:
+        # Judging by their compressed files, Spark would broadcast millions of them.
+        players = players.hint("merge")
+    profiles = Lookup(deliveries.profile_changes(updates, players), [PLAYERS.key])
     changes = profiles.rows.where(F.col("merge_action") != INCOMPLETE)
     stored.upsert(as_stored(changes, PLAYERS))
 
@@ -167,15 +195,17 @@ def upsert_players(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
     return _with_merge_actions(warehouse.table(PLAYERS), changes, PLAYERS)
 
 
-def append_events(warehouse: Warehouse, incoming: DataFrame, retry: str | None = None) -> DataFrame:
+def append_events(
+    warehouse: Warehouse, incoming: DataFrame, retry: str | None = None, players: DataFrame | None = None
+) -> DataFrame:
     """Add each new event by its earliest valid delivery. Returns the added events with delivery_id.
 
     The ledger is append-only: a delivery for an event that is already stored is ignored. Deliveries
-    that are in quarantine for the reason `retry` are offered again.
+    that are in quarantine for the reason `retry` are offered again. `players` is as in `merge_sessions`.
     """
     ledger = warehouse.table(EVENTS)
     with Scratch() as scratch:
-        checked = scratch.materialize(_checked(warehouse, incoming, EVENTS, retry), "deliveries")
+        checked = scratch.materialize(_checked(warehouse, incoming, EVENTS, retry, players), "deliveries")
         offered = Lookup(deliveries.winning_deliveries(checked, EVENTS, "earliest"), [EVENTS.key])
         added = offered.rows.join(offered.matches_in(ledger.read()), EVENTS.key, "left_anti")
         added = scratch.keep(scratch.materialize(added, "new-events"))
@@ -196,25 +226,29 @@ def update_daily_kpis(warehouse: Warehouse) -> None:
     """Create the KPI table, or recompute each fact's figures on the dates where that fact has changed.
 
     The dates come from the fact tables' own history, so rows written by another job or a stopped
-    run are caught up too. A fact that has not changed is not read at all.
+    run are caught up too. A fact that has not changed is not read at all. Money figures are sums, so
+    events that were only appended are added to them without reading the older events of their dates.
     """
     table, writes = warehouse.daily_kpis(), {fact.name: warehouse.last_write(fact) for fact in FACT_TABLES}
     reflected, events = table.notes(), F.coalesce(F.sum("events"), F.lit(0)).alias("events")
     summaries = {SESSIONS: kpis.daily_play, EVENTS: kpis.daily_money}
     if not table.exists():
-        parts = [summarize(warehouse.current(fact)) for fact, summarize in summaries.items()]
+        parts = [summarize(warehouse.current(fact, writes[fact.name])) for fact, summarize in summaries.items()]
         table.replace(kpis.total_daily_kpis(stack(parts), extra=[events]), notes=writes)
     elif reflected != writes:
         is_stale = {fact: _is_stale(warehouse, fact, reflected[fact.name]) for fact in FACT_TABLES}
         before = table.read().where(is_stale[SESSIONS] | is_stale[EVENTS])
-        parts = [
-            before.select(DAY),
-            before.where(~is_stale[SESSIONS]).select(DAY, *kpis.PLAY_FIGURES),
-            before.where(~is_stale[EVENTS]).select(DAY, *kpis.MONEY_FIGURES),
-        ]
-        changed = [fact for fact in FACT_TABLES if reflected[fact.name] != writes[fact.name]]
-        parts += [summaries[fact](warehouse.current(fact).where(is_stale[fact])) for fact in changed]
-        different = kpis.total_daily_kpis(stack(parts), extra=[events]).subtract(before)
+        kept, parts = before, []
+        for fact, figures in {SESSIONS: kpis.PLAY_FIGURES, EVENTS: kpis.MONEY_FIGURES}.items():
+            since, as_of = reflected[fact.name], writes[fact.name]
+            if since == as_of:
+                continue
+            rows = warehouse.table(fact).appended_since(since, as_of) if fact is EVENTS else None
+            if rows is None:
+                rows = warehouse.current(fact, as_of)
+                kept = kept.withColumns({name: F.when(~is_stale[fact], F.col(name)) for name in figures})
+            parts.append(summaries[fact](rows.where(is_stale[fact])))
+        different = kpis.total_daily_kpis(stack([kept, *parts]), extra=[events]).subtract(before)
         table.upsert(different, delete_where=(F.col("dau") == 0) & (F.col("events") == 0), notes=writes)
 
 

@@ -9,12 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import date_literal, day_of
-from playtally.jobs.merging import Warehouse, append_events, merge_players, merge_sessions, update_daily_kpis
+from playtally.jobs.merging import (
+    Warehouse,
+    append_events,
+    gather_deliveries,
+    merge_players,
+    merge_sessions,
+    named_players,
+    update_daily_kpis,
+)
 from playtally.operators.frames import stack
-from playtally.outcomes import UNKNOWN_USER
+from playtally.outcomes import INCOMPLETE, INSERTED, UNKNOWN_USER
 from playtally.parallel import run_for_each
 from playtally.schemas import EVENTS, INCOMING, PLAYERS, SESSIONS, Table
 from playtally.sources.dataset import published_nights
+from playtally.storage.scratch import Scratch, scratch_folder
+
+RECEIVED_ON = "received_on"
+HELD_FOR = {PLAYERS: INCOMPLETE, SESSIONS: UNKNOWN_USER, EVENTS: UNKNOWN_USER}
 
 
 def _publish(warehouse: Warehouse, kpis: DataFrame, number: int) -> None:
@@ -39,21 +51,41 @@ def run_night(warehouse: Warehouse, run_day: date, incoming: Mapping[Table, Data
         warehouse.dataset()
         _publish(warehouse, nights.read_or_empty(), number=0)
 
-    merge_players(warehouse, incoming[PLAYERS])
-    merges = {SESSIONS: merge_sessions, EVENTS: append_events}
-    run_for_each(spark, lambda table: merges[table](warehouse, incoming[table], retry=UNKNOWN_USER), merges)
+    with Scratch() as scratch:
+        offered = {
+            table: gather_deliveries(warehouse, incoming[table], table, reason, scratch)
+            for table, reason in HELD_FOR.items()
+        }
+        players = named_players(warehouse, offered.values(), scratch)
+        newcomers = merge_players(warehouse, offered[PLAYERS], players).where(F.col("merge_action") == INSERTED)
+        known = stack(rows.select(PLAYERS.key) for rows in (players, newcomers))
+        merges = {SESSIONS: merge_sessions, EVENTS: append_events}
+        run_for_each(spark, lambda table: merges[table](warehouse, offered[table], players=known), merges)
     update_daily_kpis(warehouse)
     kpis = warehouse.daily_kpis().read().withColumn("run_day", date_literal(run_day))
     _publish(warehouse, kpis.select(*nights.schema.names).hint("rebalance"), run_day.toordinal())
 
 
+def _filed_by_date(rows: DataFrame, first_day: date) -> DataFrame:
+    """The deliveries from `first_day` on, with a folder per `received_on`, so that a night reads only its own."""
+    dated = rows.withColumn(RECEIVED_ON, day_of("received_at")).where(F.col(RECEIVED_ON) >= date_literal(first_day))
+    folder = scratch_folder(rows.sparkSession, "backlog")
+    dated.hint("rebalance", RECEIVED_ON).write.mode("append").partitionBy(RECEIVED_ON).parquet(folder)
+    return rows.sparkSession.read.schema(dated.schema).parquet(folder)
+
+
 def catch_up(warehouse: Warehouse, incoming: Mapping[Table, DataFrame]) -> None:
     """Run a night for every date on which a delivery was received, oldest first."""
     received_on = day_of("received_at")
     dates = stack(rows.select(received_on.alias("day")) for rows in incoming.values()).distinct()
-    for (day,) in sorted(dates.collect()):
-        that_day = received_on == date_literal(day)
-        run_night(warehouse, day, {table: rows.where(that_day) for table, rows in incoming.items()})
+    last_published = published_nights(warehouse.origin.spark, warehouse.path).latest_number()
+    outstanding = sorted(day for (day,) in dates.collect() if day.toordinal() > last_published)
+    if not outstanding:
+        return
+    backlog = {table: _filed_by_date(rows, outstanding[0]) for table, rows in incoming.items()}
+    for day in outstanding:
+        that_day = F.col(RECEIVED_ON) == date_literal(day)
+        run_night(warehouse, day, {table: rows.where(that_day).drop(RECEIVED_ON) for table, rows in backlog.items()})
 
 
 def published_kpis(warehouse: Warehouse, run_day: date | None = None) -> DataFrame:

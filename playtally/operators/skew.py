@@ -8,6 +8,7 @@ work is spread, never the result.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 from math import ceil
 from typing import Literal
 
@@ -128,12 +129,16 @@ class Lookup:
 
         Ids tend to grow with time, so a few ranges around the wanted ones let Spark skip most of a long history.
         """
+        nearby = keyed.where(self._in_key_ranges)
+        return nearby.join(F.broadcast(self.rows) if self.is_small else self.rows.hint("merge"), self.key, "left_semi")
+
+    @cached_property
+    def _in_key_ranges(self) -> Column:
         key = F.col(self.key[0])
         step = self.rows.select((F.max(key).cast("double") - F.min(key)) / KEY_RANGES + 1).scalar()
         cells = self.rows.withColumn("cell", F.floor(key / step)).groupBy("cell")
         ranges = [key.between(low, high) for _, low, high in cells.agg(F.min(key), F.max(key)).collect()]
-        nearby = keyed.where(any_of([F.lit(False), *ranges]))
-        return nearby.join(F.broadcast(self.rows) if self.is_small else self.rows.hint("merge"), self.key, "left_semi")
+        return any_of([F.lit(False), *ranges])
 
 
 def running_max(timeline: DataFrame, key: str, time: str, value: str, *, inclusive: bool) -> DataFrame:

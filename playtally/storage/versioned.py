@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import takewhile
 from typing import NamedTuple
@@ -27,6 +27,8 @@ _LISTING_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "
 # A few rows for many dates take longer to write than their size suggests, so they are spread over the cores.
 _MANY_FILES_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 class Version(NamedTuple):
     """One written folder, by its name within the table and its size in bytes."""
@@ -97,16 +99,19 @@ class VersionedTable:
         """Where a version's files are."""
         return f"{self.path}/{version.name}"
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table's rows now, or as they were after write number `as_of`."""
-        return self.read_with_write_numbers(as_of).drop(WRITE_NUMBER)
+    def read(self, as_of: int | None = None, only: KeyFilter | None = None) -> DataFrame:
+        """The table's rows now, or as they were after write number `as_of`.
+
+        `only` picks rows by their key alone. It is applied before the upserts, so the other rows are never merged.
+        """
+        return self.read_with_write_numbers(as_of, only).drop(WRITE_NUMBER)
 
-    def read_with_write_numbers(self, as_of: int | None = None) -> DataFrame:
+    def read_with_write_numbers(self, as_of: int | None = None, only: KeyFilter | None = None) -> DataFrame:
         """Like `read`, with the `write_number` of the folder that each row comes from."""
         versions = self.live_versions(as_of)
         if not versions:
             raise FileNotFoundError(f"No committed table at {self.path}")
-        return _without_deleted(self._merged(versions))
+        return _without_deleted(self._merged(versions, only))
 
     def read_or_empty(self) -> DataFrame:
         """Like `read`, but before the first write it gives no rows of the declared `schema`."""
@@ -117,14 +122,18 @@ class VersionedTable:
 
     def keys_changed_since(self, number: int) -> DataFrame:
         """The keys of all rows written or removed after write `number`, for jobs that follow along."""
-        later = takewhile(lambda commit: commit.number > number, self.commits())
-        written = [commit.live[-1] for commit in later if not commit.is_compaction]
+        written = self._written_since(number)
         if not written:
             return self.read().where(F.lit(False)).select(*self.key)
         if any(version.kind == WHOLE for version in written):
             return self.read(as_of=number).unionByName(self.read()).select(*self.key)
         return self._scan(written).select(*self.key)
 
+    def appended_since(self, number: int, as_of: int) -> DataFrame | None:
+        """The rows added after write `number` and up to `as_of`. None unless there were appends and nothing else."""
+        written = [version for version in self._written_since(number) if version.number <= as_of]
+        return self._scan(written).drop(WRITE_NUMBER) if {version.kind for version in written} == {APPEND} else None
+
     def replace(self, rows: DataFrame, number: int | None = None, notes: Mapping | None = None) -> None:
         """Make `rows` the whole content."""
         self._add(rows, WHOLE, number, notes)
@@ -175,6 +184,10 @@ class VersionedTable:
         filesystem.create_text(self.spark, self._record(self._count_commits()), json.dumps(commit._asdict()))
         self._known_commits += 1
 
+    def _written_since(self, number: int) -> list[Version]:
+        later = takewhile(lambda commit: commit.number > number, self.commits())
+        return [commit.live[-1] for commit in later if not commit.is_compaction]
+
     def _record(self, place: int) -> str:
         return f"{self.path}/_commits/{place:012d}.json"
 
@@ -210,16 +223,17 @@ class VersionedTable:
         self.schema = StructType([column for column in rows.schema if column.name != DELETED])
         self.commit(folder, notes, beside)
 
-    def _merged(self, versions: Sequence[Version]) -> DataFrame:
+    def _merged(self, versions: Sequence[Version], only: KeyFilter | None = None) -> DataFrame:
         """The last form of each key in these versions, with the flag for deleted rows if any is an upsert."""
+        only = only or (lambda rows: rows)
         upserts = [version for version in versions if version.kind == UPSERT]
         others = [version for version in versions if version.kind != UPSERT]
         if not upserts:
-            return self._scan(others)
+            return only(self._scan(others))
         if not self.key:
             raise ValueError(f"The table at {self.path} holds upserts, so it must be opened with its key")
 
-        changes = latest = self._scan(upserts)
+        changes = latest = only(self._scan(upserts))
         if len(upserts) > 1:
             values = F.struct(*[name for name in changes.columns if name not in self.key])
             latest = changes.groupBy(*self.key).agg(F.max_by(values, WRITE_NUMBER).alias("newest"))
@@ -231,7 +245,7 @@ class VersionedTable:
         changed_keys = changes.select(*self.key)
         if sum(version.size for version in upserts) > MAX_BROADCAST_UPSERT_BYTES:
             changed_keys = changed_keys.hint("merge")
-        untouched = self._scan(others).join(changed_keys, list(self.key), "left_anti")
+        untouched = only(self._scan(others)).join(changed_keys, list(self.key), "left_anti")
         return untouched.withColumn(DELETED, F.lit(False)).select(*latest.columns).union(latest)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:

@@ -1,15 +1,17 @@
 """Merging deliveries: quarantines, reruns and stops. The faulty deliveries are made up."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtally import Dataset
 from playtally.jobs import merging, nightly
 from playtally.operators.kpis import daily_kpis
 from playtally.schemas import EVENTS, INCOMING, PLAYERS, SESSIONS
-from tests.datasets import SMALL
-from tests.support import assert_same_rows, frame, plain, stopped_while_writing
+from tests.datasets import SMALL, store
+from tests.support import assert_same_rows, frame, opened_tables, plain, stopped_while_writing
 
 EARLY, BETWEEN, LATE = "2025-06-02 08:00:00", "2025-06-02 08:30:00", "2025-06-02 09:00:00"
 NOON, ONE = "2025-05-19 12:00:00", "2025-05-19T13:00:00"
@@ -192,3 +194,76 @@ def test_nights_hold_rows_for_their_player_and_appear_whole(spark, warehouse):
     published = nightly.published_kpis(warehouse).where("day = '2025-05-19'")
     assert plain(published, "run_day", "dau", "deposits_sum") == [("2025-06-03", 1, "7.00")]
     assert [reasons(warehouse, table) for table in INCOMING] == [[], [(2, "bad_value")], []]
+
+
+def test_appended_events_reach_the_kpis_without_the_older_ones_being_read(spark, warehouse, tmp_path):
+    warehouse.table(EVENTS)
+    merging.update_daily_kpis(warehouse)
+    older = list((tmp_path / EVENTS.name).rglob("*.parquet"))
+    for event_id in (10, 11):
+        late = frame(spark, EVENTS, [(event_id, 1, "2025-05-02 12:00:00", "purchase", "1.50")])
+        warehouse.table(EVENTS).append(merging.as_stored(late, EVENTS))
+    expected = daily_kpis(warehouse.current(SESSIONS), warehouse.current(EVENTS)).collect()
+
+    # The older files are corrupted on purpose, so touching one would fail the update.
+    for path in older:
+        path.write_bytes(b"not parquet")
+    with stopped_while_writing("daily_kpis"):
+        merging.update_daily_kpis(warehouse)
+    for _ in range(2):
+        merging.update_daily_kpis(warehouse)
+        assert_same_rows(warehouse.daily_kpis().read().drop("events").collect(), expected)
+
+
+def test_events_that_were_not_just_appended_have_their_dates_recomputed(warehouse):
+    ledger = warehouse.table(EVENTS)
+    merging.update_daily_kpis(warehouse)
+    ledger.upsert(ledger.read().where("event_id IN (3, 7)"), delete_where=F.lit(True))
+    merging.update_daily_kpis(warehouse)
+    expected = daily_kpis(warehouse.current(SESSIONS), warehouse.current(EVENTS))
+    assert_same_rows(warehouse.daily_kpis().read().drop("events").collect(), expected.collect())
+
+
+def test_a_night_opens_the_players_once(spark, warehouse):
+    with opened_tables() as opened:
+        nightly.run_night(warehouse, date(2025, 6, 2), {table: frame(spark, INCOMING[table], []) for table in INCOMING})
+    assert opened.count(PLAYERS.name) == 1
+
+
+def test_a_longer_backlog_is_not_read_more_often(spark, warehouse):
+    sent = frame(spark, INCOMING[EVENTS], [(n, f"2025-06-0{n} 08:00:00", n, 1, NOON, "", "1.00") for n in range(1, 7)])
+    reads, nights = spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    with patch.object(nightly, "run_night", lambda _, day, rows: nights.append((day, rows[EVENTS].collect()))):
+        nightly.catch_up(warehouse, {EVENTS: sent.coalesce(1).mapInArrow(counted, sent.schema)})
+    assert nights == [(row.received_at.date(), [row]) for row in sent.collect()]
+    # Once to find the dates, and once to file the rows by them.
+    assert reads.value == 2 * len(nights)
+
+
+def test_nights_keep_stored_rows_with_nulls_or_repeated_ids(spark, tmp_path):
+    next_day = "2025-06-03 08:00:00"
+    tables = {
+        PLAYERS: [(1, None, None, None, None), (None, "2025-05-01", "DE", "ads", "ios")] * 2,
+        SESSIONS: [(1, 1, NOON, ONE, None, "1.00"), (None, None, NOON, ONE, "", None), (2, 1, *[None] * 3, "4.00")] * 2,
+        EVENTS: [(1, 1, NOON, "deposit", "1.00"), (None, None, None, "deposit", "2.00")] * 2,
+        INCOMING[SESSIONS]: [(1, EARLY, 3, None, NOON, ONE, "", "9.00"), (2, next_day, 3, 1, NOON, ONE, "", "0.50")],
+        INCOMING[EVENTS]: [(n, next_day, n, 1, NOON, "deposit", "5.00") for n in (1, 2)] * 2,
+    }
+    data = store(spark, tmp_path, tables)
+    warehouse = merging.Warehouse(data, str(tmp_path / "warehouse"))
+    for _ in range(2):
+        nightly.catch_up(warehouse, {table: data.incoming(table) for table in INCOMING})
+    published = nightly.published_kpis(warehouse).orderBy("run_day", "day")
+    assert plain(published, "run_day", "day", "dau", "deposits_sum", "revenue_sum") == [
+        ("2025-06-02", None, 1, "4.00", "8.00"),
+        ("2025-06-02", "2025-05-19", 1, "2.00", "2.00"),
+        ("2025-06-03", None, 1, "4.00", "8.00"),
+        ("2025-06-03", "2025-05-19", 1, "7.00", "2.50"),
+    ]
+    assert reasons(warehouse, SESSIONS) == [(1, "missing_value")]

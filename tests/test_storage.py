@@ -112,6 +112,13 @@ class TestVersionedTable:
         table.replace(rows(z=9))
         assert sorted(table.keys_changed_since(0).collect()) == [("a",), ("b",), ("d",), ("z",)]
 
+    def test_keys_picked_before_the_merge_have_their_latest_rows(self, table, rows):
+        table.replace(rows(a=1, b=2, c=3, d=4))
+        table.upsert(rows(a=5, b=0, d=6), delete_where=F.col("score") == 0)
+        table.upsert(rows(a=7, e=8))
+        picked = table.read(only=lambda stored: stored.join(rows(a=0, b=0, c=0, e=0), "id", "left_semi"))
+        assert sorted(picked.collect()) == [("a", 7), ("c", 3), ("e", 8)]
+
     def test_upserts_cannot_be_read_without_the_key(self, table, rows):
         table.upsert(rows(a=1))
         table.upsert(rows(a=2))
