cohort_reports_run: share just what the reports use

Symptom: cohort_reports_run scanned the players five times and repeated its per-player joins.
Evidence: the funnel's aggregates and joins ran twice and the first-deposit join three times, while the cached summaries carried games and event types that no cohort report reads.
Fix: compute the players, their first deposits and their funnel steps once per run, and leave the unused games and event types out of the summaries.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1063 -> 854 s, shuffle 3.34 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 12.71 -> 8.15 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 3762 -> 3173 s, shuffle 21.72 -> 15.64 GB, spill 1.06 -> 1.06 GB, read 73.84 -> 49.66 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 1092 -> 862 s, shuffle 2.93 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 10.60 -> 7.09 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -47,12 +47,14 @@ def latest_date(rows: DataFrame, time: str) -> date | None:
     return rows.select(F.max(fact_day(rows, time))).first()[0]
 
 
-def sessions_by_user_day(sessions: DataFrame) -> DataFrame:
+def sessions_by_user_day(sessions: DataFrame, by_game: bool = True) -> DataFrame:
     """A user's sessions of one game and date as one, from the first start to the last end, with their number.
 
     It can stand in for the sessions in any analysis that needs neither their ids nor their lengths.
+    Without `by_game` the games of a date are merged too.
     """
-    return sessions.groupBy("user_id", day_of("session_start").alias(DAY), "game_played").agg(
+    game = ["game_played"] if by_game else []
+    return sessions.groupBy("user_id", day_of("session_start").alias(DAY), *game).agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("revenue").alias("revenue"),

@@ -49,7 +49,8 @@ def recent_spenders(
     return totals.where(F.col("amount") > threshold if strict else F.col("amount") >= threshold)
 
 
-def _with_first_deposit(players: DataFrame, events: DataFrame) -> DataFrame:
+def with_first_deposit(players: DataFrame, events: DataFrame) -> DataFrame:
+    """Players with `first_deposit`, `first_deposit_date` and `days_to_deposit`, all null without a deposit."""
     date = day_of("first_deposit")
     return players.join(first_events(events, DEPOSIT), "user_id", "left").withColumns(
         {"first_deposit_date": date, "days_to_deposit": F.datediff(date, "registration_date")}
@@ -59,7 +60,7 @@ def _with_first_deposit(players: DataFrame, events: DataFrame) -> DataFrame:
 def first_deposit(players: DataFrame, events: DataFrame) -> DataFrame:
     """Every player's first deposit date and the calendar days it took; both null without a deposit."""
     columns = ["user_id", "registration_date", "first_deposit_date", "days_to_deposit"]
-    return _with_first_deposit(players, events).select(*columns).orderBy("user_id")
+    return with_first_deposit(players, events).select(*columns).orderBy("user_id")
 
 
 def deposit_conversion(
@@ -72,7 +73,7 @@ def deposit_conversion(
     converted = F.count_if(F.col("days_to_deposit") < days)
     if not fill_zero:
         converted = F.when(converted > 0, converted)
-    counts = _with_first_deposit(players, events).groupBy(by).agg(
+    counts = with_first_deposit(players, events).groupBy(by).agg(
         F.count("*").alias("users"), converted.alias("converted")
     )
     return counts.withColumn("conversion", ratio("converted", "users", 5))
@@ -87,7 +88,7 @@ def time_to_deposit(players: DataFrame, events: DataFrame, by: str = "source") -
     days_lived = F.datediff(latest_day(events, "event_time"), "registration_date")
     deposited = F.isnotnull("days_to_deposit")
     last_day = F.when(deposited, F.greatest("days_to_deposit", F.lit(0))).otherwise(days_lived)
-    observed = _with_first_deposit(players, events).withColumn("life_day", last_day).where("life_day >= 0")
+    observed = with_first_deposit(players, events).withColumn("life_day", last_day).where("life_day >= 0")
     exits = observed.groupBy(by, "life_day").agg(
         F.count("*").alias("leaving"), F.count_if(deposited).alias("first_deposits")
     )

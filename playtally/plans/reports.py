@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playtally.jobs import reporting
 from playtally.operators.activity import events_by_user_day, sessions_by_user_day
 from playtally.operators.bootstrap import ITERATIONS
 from playtally.operators.engagement import daily_activity
+from playtally.operators.funnels import funnel_steps
+from playtally.operators.monetization import with_first_deposit
 from playtally.plans import cohorts, engagement, experiments, funnels, monetization, profiling, segments, timeseries
 from playtally.plans.catalog import Plan, definition_sql
 from playtally.plans.storage import SCAN_TABLE_SQL
-from playtally.schemas import EVENTS, PLAYERS, SESSIONS
+from playtally.schemas import DEPOSIT, EVENTS, PLAYERS, PURCHASE, SESSIONS
 from playtally.sources.dataset import Dataset
 from playtally.storage.scratch import scratch_folder
 
@@ -51,16 +55,47 @@ ADVANCED_REPORTS = (
 )
 
 
-def _run(spark: SparkSession, location: str, output: str | None, plans: Sequence[Plan]) -> DataFrame:
+class _Summaries(NamedTuple):
+    """What a set's reports read in place of the three tables, and `further` results that they need repeatedly."""
+
+    players: DataFrame
+    sessions: DataFrame
+    events: DataFrame
+    further: Sequence[DataFrame] = ()
+
+
+def _summaries(data: Dataset) -> _Summaries:
+    return _Summaries(data.players, sessions_by_user_day(data.sessions), events_by_user_day(data.events))
+
+
+def _cohort_summaries(data: Dataset) -> _Summaries:
+    """Spark neither filters nor prunes below a cache, so what no cohort report uses is left out here.
+
+    The deposits serve two reports, and the funnel's exact medians pass over its steps twice.
+    """
+    players = data.players.select("user_id", "registration_date", "source")
+    sessions = sessions_by_user_day(data.sessions, by_game=False)
+    events = events_by_user_day(data.events).where(F.col("event_type").isin(DEPOSIT, PURCHASE))
+    steps = funnel_steps(players.select("user_id", "registration_date"), sessions, events)
+    return _Summaries(players, sessions, events, [players, with_first_deposit(players, events), steps])
+
+
+def _run(
+    spark: SparkSession,
+    location: str,
+    output: str | None,
+    plans: Sequence[Plan],
+    summarize: Callable[[Dataset], _Summaries] = _summaries,
+) -> DataFrame:
     """All reports are built on one summary of each fact, but for the session lengths, which it does not keep."""
     data = Dataset(spark, location)
-    sessions, events = sessions_by_user_day(data.sessions), events_by_user_day(data.events)
-    summarized = data.with_tables({PLAYERS: data.players, SESSIONS: sessions, EVENTS: events})
+    players, sessions, events, further = summarize(data)
+    summarized = data.with_tables({PLAYERS: players, SESSIONS: sessions, EVENTS: events})
     builders = {
         plan.__name__: partial(plan, spark, data if plan is engagement.avg_session_minutes else summarized)
         for plan in plans
     }
-    shared = [sessions, events, daily_activity(sessions)]
+    shared = [sessions, events, daily_activity(sessions), *further]
     return reporting.run_reports(data, builders, output or scratch_folder(spark, "reports"), shared)
 
 
@@ -80,7 +115,7 @@ BASIC_REPORTS_RUN_SQL = _row_counts_sql(BASIC_REPORTS)
 
 def cohort_reports_run(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Write the ten conversion, cohort, funnel and rolling reports, and return their row counts."""
-    return _run(spark, location, output, COHORT_REPORTS)
+    return _run(spark, location, output, COHORT_REPORTS, _cohort_summaries)
 
 
 COHORT_REPORTS_RUN_SQL = _row_counts_sql(COHORT_REPORTS)

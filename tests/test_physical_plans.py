@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from playtally.operators import skew
 from playtally.plans.catalog import all_plans
 from playtally.schemas import FACT_TABLES
+from playtally.storage.versioned import VersionedTable
 from tests.support import executed_plan, settings
 
 PLANS = all_plans()
@@ -92,3 +93,20 @@ def fact_scans(run) -> tuple[int, int]:
 )
 def test_jobs_with_many_results_share_their_scans(small, name, scans):
     assert fact_scans(lambda: PLANS[name](small.spark, small.location)) == scans
+
+
+def test_the_cohort_reports_share_the_players_and_their_joins_and_cache_only_what_they_use(small):
+    plans, replace = {}, VersionedTable.replace
+
+    def note_and_replace(table, rows, **options):
+        plans[table.path.rpartition("/")[2]] = rows._jdf.queryExecution().optimizedPlan().toString()
+        replace(table, rows, **options)
+
+    whole_filters = {"spark.sql.maxMetadataStringLength": "1000"}
+    with settings(small.spark, whole_filters), patch.object(VersionedTable, "replace", note_and_replace):
+        PLANS["cohort_reports_run"](small.spark, small.location)
+    text = "\n".join(plans.values())
+    assert not re.search(r"Relation \[user_id#\w+,registration_date#\w+,country", text)
+    assert "PushedFilters: [In(event_type, [deposit,purchase])]" in text and "game_played" not in text
+    for name in ("first_deposit", "deposit_conversion", "activation_funnel"):
+        assert "Join LeftOuter" not in plans[name]

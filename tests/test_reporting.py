@@ -3,9 +3,10 @@
 import pytest
 
 from playtally.jobs.reporting import read_report, run_reports
+from playtally.parallel import run_for_each
 from playtally.plans import engagement, experiments, profiling, reports
 from playtally.plans.catalog import definition_sql
-from playtally.schemas import PLAYERS
+from playtally.schemas import EVENTS, PLAYERS, SESSIONS
 from tests import datasets
 from tests.support import assert_matches_sql, assert_same_rows, stopped_while_writing
 
@@ -58,6 +59,28 @@ def test_each_written_report_holds_its_plans_rows(awkward, tmp_path, job, plans)
         assert_matches_sql(written, awkward.location, definition_sql(plan))
 
 
+def test_cohort_reports_treat_nulls_and_repeated_rows_as_their_plans_do(spark, tmp_path):
+    # These rows are made up, and break the tables' constraints on purpose.
+    noon = "2025-05-02 12:00:00"
+    odd = {
+        PLAYERS: [(6, None, None, None, None)],
+        SESSIONS: [(9, None, noon, noon, "", "1.00"), (9, 1, noon, None, None, None), (9, 6, *[None] * 3, "2.00")] * 2,
+        EVENTS: [
+            (10, user, time, event_type, amount)
+            for user, time, amount in [(None, noon, "1.00"), (3, None, "2.00"), (6, noon, None)] * 2
+            for event_type in ("deposit", "purchase", "Purchase", None)
+        ],
+    }
+    data = datasets.store(spark, tmp_path, {table: [*datasets.SMALL[table], *rows] for table, rows in odd.items()})
+    output = str(tmp_path / "out")
+    reports.cohort_reports_run(spark, data.location, output)
+
+    def compare(plan):
+        assert_same_rows(read_report(spark, output, plan.__name__).collect(), plan(spark, data.location).collect())
+
+    run_for_each(spark, compare, reports.COHORT_REPORTS)
+
+
 def test_the_profile_also_writes_amounts_and_active_users(awkward, tmp_path):
     reports.profile_dataset(awkward.spark, awkward.location, str(tmp_path))
     for name, query in {"amounts_by_event_type": profiling.DESCRIBE_BY_SQL, "dau": engagement.DAU_SQL}.items():
